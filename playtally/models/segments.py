@@ -70,7 +70,9 @@ def _centres(habits: DataFrame, segments: int, attempts: int) -> list[list[float
         .sortWithinPartitions("user_id")
         .select(array_to_vector(F.array(*SHARES)).alias("features"))
     )
-    models = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points) for seed in range(attempts)]
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    kmeans = KMeans(k=segments, maxIter=100, tol=1e-3, solver="row")
+    models = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return sorted(centre.round(9).tolist() for centre in best.clusterCenters())
 

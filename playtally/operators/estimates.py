@@ -67,8 +67,9 @@ def heavy_songs(plays: DataFrame, share: float = 0.005, error: float = 0.001) ->
         .select("song_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(summary.alias("summary"), row_count("total_plays"))
+        # A constant group gives no row without plays, where an ungrouped merge would fail.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("summary"), *sums("total_plays"))
-        .where("total_plays > 0")
         .select(F.inline(frequent).alias("song_id", "approx_plays"), "total_plays")
         .where(F.col("approx_plays") >= F.col("total_plays") * (share - error / 2))
     )

@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +34,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -116,7 +116,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     for got, wanted in zip(actual, expected):
         if got != wanted:
             assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _close(a, b) -> bool:

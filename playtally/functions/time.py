@@ -75,6 +75,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(since_epoch(moment))))
 
 
+def midnight(day: date) -> Column:
+    """The instant at which ``day`` begins in UTC, as a literal."""
+    return instant(datetime(day.year, day.month, day.day))
+
+
 def shifted(time: Column | str, span: timedelta) -> Column:
     """``time`` plus ``span`` of elapsed time, whatever clock changes lie between."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))

@@ -38,9 +38,8 @@ def compact_lake(
     wanted = F.least("files", F.ceil(F.col("bytes") / file_bytes))
     before = materialize(folder_inventory(rows).withColumn("wanted", wanted))
     size = before.agg(F.sum("bytes").alias("bytes"), F.max("wanted").alias("most")).first()
-    tasks = max(
-        math.ceil((size.bytes or 0) / file_bytes), size.most or 0, spark.sparkContext.defaultParallelism
-    )
+    full_files = math.ceil((size.bytes or 0) / file_bytes)
+    tasks = max(full_files, size.most or 0, spark.sparkContext.defaultParallelism)
 
     # A folder's files go to consecutive tasks. A row's place in its old file picks the new one,
     # which spreads exact copies too and picks the same again if a task is retried.

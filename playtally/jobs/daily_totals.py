@@ -1,18 +1,20 @@
 """A table of daily totals per song that is kept current without recounting the lake."""
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import completed_plays, row_count, sums, total_duration
-from playtally.functions.time import instant, utc_date
+from playtally.functions.time import DAY, midnight, utc_date
 from playtally.operators.codec import decode_plays
 from playtally.sources.stores import with_arrival_date
 from playtally.sources.table import Table
 from playtally.sources.workspace import materialize
 
-_SCHEMA = "date date, song_id string, plays bigint, completed_plays bigint, total_duration_ms bigint"
+_SCHEMA = (
+    "date date, song_id string, plays bigint, completed_plays bigint, total_duration_ms bigint"
+)
 _MEASURES = ("plays", "completed_plays", "total_duration_ms")
 
 
@@ -26,13 +28,19 @@ class DailyTotals:
         """Count the lake's history, unless that has been done."""
         self.table.merge(_totals(lake), "seed", _add_up)
 
-    def merge_arrivals(self, messages: DataFrame, first_day: date) -> None:
+    def merge_arrivals(
+        self, messages: DataFrame, first_day: date, last_day: date | None = None
+    ) -> None:
         """Add the messages that arrived from ``first_day`` on, one day at a time, oldest first.
 
-        A day is applied once, so pass only days that are over. Late plays go to their own,
-        earlier dates; only the dates that a day's plays fall on are rewritten.
+        A day is applied once, so on a live topic ``last_day`` must be a day that is over. Late
+        plays go to their own, earlier dates; only the dates of a day's plays are rewritten.
         """
-        recent = messages.where(F.col("broker_time") >= instant(datetime.combine(first_day, time())))
+        while self.table.has(f"arrivals-{first_day}"):
+            first_day += DAY
+        recent = messages.where(F.col("broker_time") >= midnight(first_day))
+        if last_day is not None:
+            recent = recent.where(F.col("broker_time") < midnight(last_day + DAY))
         increments = materialize(_totals(with_arrival_date(decode_plays(recent)), "arrival_date"))
         for (day,) in sorted(increments.select("arrival_date").distinct().collect()):
             increment = increments.where(F.col("arrival_date") == day)

@@ -18,6 +18,7 @@ from playtally.operators.joins import stack
 from playtally.schema import EVENT_COLUMNS, PLAY_SCHEMA
 from playtally.sources.stores import message_table, quarantine_table, with_arrival_date
 from playtally.sources.table import Table
+from playtally.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -43,13 +44,10 @@ def refresh_layers(messages: DataFrame, root: str) -> DataFrame:
     change = "refresh"
 
     raw.append(with_arrival_date(messages), change)
-    judged = without_accepted_bytes(decode_plays(raw.read())).persist()
-    try:
+    with cached(without_accepted_bytes(decode_plays(raw.read()))) as judged:
         quarantine.append(judged.where(~is_accepted()), change)
         distinct = judged.where(is_accepted()).groupBy(*EVENT_COLUMNS).agg(row_count("copies"))
         clean.append(distinct.withColumn("date", utc_date("event_time")), change)
-    finally:
-        judged.unpersist()
     check_balance(raw.read(), clean.read(), quarantine.read())
 
     figures = [row_count(), completed_plays(), listeners(), total_duration()]

@@ -22,7 +22,8 @@ def reprocess_quarantine(spark: SparkSession, lake_path: str, quarantine_path: s
     quarantine = quarantine_table(spark, quarantine_path)
     quarantine.recover()
     judged = decode_with_repairs(quarantine.read().select(*MESSAGE_COLUMNS, *BY_ARRIVAL))
-    recovered = materialize(judged.where(is_accepted()).select(*POSITION, *EVENT_COLUMNS, *BY_ARRIVAL))
+    accepted = judged.where(is_accepted())
+    recovered = materialize(accepted.select(*POSITION, *EVENT_COLUMNS, *BY_ARRIVAL))
 
     change = f"reprocess-{uuid.uuid4().hex}"
     lake.insert_missing(with_folders(recovered), change, POSITION)

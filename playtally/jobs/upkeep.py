@@ -43,7 +43,9 @@ def repair_folders(spark: SparkSession, lake_path: str) -> DataFrame:
     lake = open_for_change(spark, lake_path)
     old, new = ["old_date", "old_hour"], ["new_date", "new_hour"]
     places = lake.read().select(*FOLDER_COLUMNS, utc_date("event_time"), utc_hour("event_time"))
-    misfiled = places.toDF(*old, *new).where("NOT (old_date <=> new_date AND old_hour <=> new_hour)")
+    misfiled = places.toDF(*old, *new).where(
+        "NOT (old_date <=> new_date AND old_hour <=> new_hour)"
+    )
     moves = materialize(misfiled.groupBy(*old, *new).agg(row_count("moved_rows")))
     losing = lake.folders_of(moves.select(*old).toDF(*FOLDER_COLUMNS))
     gaining = lake.folders_of(moves.select(*new).toDF(*FOLDER_COLUMNS))

@@ -65,7 +65,8 @@ class CompletionModel:
         """Add ``probability``. Null is a value like any other, and an unseen one has no effect."""
         steps = F.rint(_logistic(F.col("logit")) * _STEPS)
         probability = F.greatest(F.lit(1), F.least(steps, F.lit(_STEPS - 1))) / _STEPS
-        return self._with_logit(starts, FACTORS).select(*starts.columns, probability.alias("probability"))
+        explained = self._with_logit(starts, FACTORS)
+        return explained.select(*starts.columns, probability.alias("probability"))
 
     def quality(self, scored: DataFrame) -> DataFrame:
         """One row: area under the ROC curve and log loss, beside the loss of the base rate."""

@@ -1,12 +1,12 @@
 """Next week's daily plays per country: a trend of weekly totals, shared out by weekday."""
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sum_where, sums
-from playtally.functions.time import WEEK, instant, utc_date
+from playtally.functions.time import WEEK, midnight, utc_date
 from playtally.sources.workspace import materialize
 
 TRAINING_WEEKS = 9
@@ -24,15 +24,14 @@ def forecast_week(plays: DataFrame, first_day: date, weeks: int = TRAINING_WEEKS
     """
     if weeks < 2:
         raise ValueError(f"a trend needs at least two weeks, got {weeks}")
-    start = datetime.combine(first_day, time())
     offset = F.datediff(utc_date("event_time"), F.lit(first_day))
-    in_reach = (F.col("event_time") >= instant(start - weeks * WEEK)) & (
-        F.col("event_time") < instant(start + WEEK)
-    )
+    time = F.col("event_time")
+    in_reach = (time >= midnight(first_day - weeks * WEEK)) & (time < midnight(first_day + WEEK))
     # Week 0 is the one to forecast; the training weeks are -1, -2 and so on.
     daily = materialize(
         plays.where(F.col("country").isNotNull() & in_reach)
-        .groupBy("country", F.floor(offset / 7).alias("week"), F.pmod(offset, F.lit(7)).alias("day"))
+        .withColumns({"week": F.floor(offset / 7), "day": F.pmod(offset, F.lit(7))})
+        .groupBy("country", "week", "day")
         .agg(row_count())
     )
     week, training = F.col("week"), daily.where("week < 0")
@@ -49,7 +48,8 @@ def forecast_week(plays: DataFrame, first_day: date, weeks: int = TRAINING_WEEKS
     )
     rhythm = [sum_where(F.col("day") == day, "plays") / F.sum("plays") for day in range(7)]
     world_share = F.get(training.agg(F.array(*rhythm)).scalar(), F.col("day"))
-    share = (F.col("day_plays") + _PRIOR_PLAYS * world_share) / (F.col("country_plays") + _PRIOR_PLAYS)
+    day_plays = F.col("day_plays") + _PRIOR_PLAYS * world_share
+    share = day_plays / (F.col("country_plays") + _PRIOR_PLAYS)
     return (
         countries.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .join(days, ["country", "day"], "left")

@@ -36,7 +36,7 @@ _PLACES_PER_ROW = 1024
 def recommend(
     plays: DataFrame, cutoff: datetime, size: int = LIST_SIZE, half_life: timedelta = WEEK
 ) -> DataFrame:
-    """Each listener's ``size`` best unheard songs, learned from the plays before ``cutoff`` only."""
+    """Each listener's ``size`` best unheard songs, learned from plays before ``cutoff`` only."""
     history = _history(plays, cutoff)
     age = F.unix_seconds(instant(cutoff)) - F.unix_seconds(F.max("event_time"))
     weight = F.greatest(F.pow(F.lit(0.5), age / seconds(half_life)), F.lit(_LEAST_WEIGHT))
@@ -68,7 +68,8 @@ def most_heard_unplayed(plays: DataFrame, cutoff: datetime, size: int = LIST_SIZ
     songs = heard.groupBy("song_id").agg(row_count().cast("double").alias("score"))
     chart = with_position(songs, [], highest_first("score", "song_id"), "place")
     listeners = heard.groupBy("user_id").agg(row_count("known"))
-    return _best_unheard(_past_known(listeners, chart, [], size).select(*_PAIR, "score"), heard, size)
+    offers = _past_known(listeners, chart, [], size).select(*_PAIR, "score")
+    return _best_unheard(offers, heard, size)
 
 
 def count_hits(plays: DataFrame, cutoff: datetime, **lists: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def count_hits(plays: DataFrame, cutoff: datetime, **lists: DataFrame) -> DataFr
 
 
 def _history(plays: DataFrame, cutoff: datetime) -> DataFrame:
-    return identified(plays).where(F.col("song_id").isNotNull() & (F.col("event_time") < instant(cutoff)))
+    earlier = identified(plays).where(F.col("event_time") < instant(cutoff))
+    return earlier.where("song_id IS NOT NULL")
 
 
 def _ranked_songs(history: DataFrame, heard: DataFrame) -> DataFrame:
@@ -90,10 +92,8 @@ def _ranked_songs(history: DataFrame, heard: DataFrame) -> DataFrame:
     """
     names = history.where("artist != ''").groupBy("song_id", "artist").agg(row_count())
     credits = top_per_group(names, ["song_id"], highest_first("plays", "artist"), 1)
-    audiences = heard.groupBy("song_id").agg(
-        row_count("listeners"), F.sum("weight").cast("double").alias("weight")
-    )
-    totals = heard.agg(row_count("listeners"), F.sum("weight").cast("double").alias("weight")).first()
+    sizes = [row_count("listeners"), F.sum("weight").cast("double").alias("weight")]
+    audiences, totals = heard.groupBy("song_id").agg(*sizes), heard.agg(*sizes).first()
     songs = audiences.join(credits, "song_id", "left").select(
         "song_id",
         F.xxhash64("artist", F.when(F.col("artist").isNull(), F.col("song_id"))).alias("act"),
@@ -129,11 +129,12 @@ def _fit_prior(tastes: DataFrame, listeners: DataFrame, songs: DataFrame, acts:
 
 
 def _past_known(readers: DataFrame, chart: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Pair each reader with the first ``known + size`` places, which hold ``size`` unheard songs."""
+    """Pair each reader with the first ``known + size`` places: ``size`` of them are unheard."""
     depth, first = F.col("known") + size, F.col("first_place")
     last = F.least(first + _PLACES_PER_ROW - 1, depth)
+    firsts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
     return (
-        readers.withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
+        readers.withColumn("first_place", F.explode(firsts))
         .withColumn("place", F.explode(F.sequence(first, last)))
         .join(chart, [*keys, "place"])
     )
@@ -141,6 +142,7 @@ def _past_known(readers: DataFrame, chart: DataFrame, keys: Sequence[str], size:
 
 def _best_unheard(scored: DataFrame, heard: DataFrame, size: int) -> DataFrame:
     pairs = stack(scored, heard.select(*_PAIR, F.lit(True).alias("heard"))).groupBy(*_PAIR)
-    unheard = pairs.agg(F.max("score").alias("score"), F.count("heard").alias("heard")).where("heard = 0")
+    offers = pairs.agg(F.max("score").alias("score"), F.count("heard").alias("heard"))
+    unheard = offers.where("heard = 0")
     best = top_per_group(unheard, ["user_id"], highest_first("score", "song_id"), size)
     return best.select("user_id", "rank", "song_id", "score")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count
 from playtally.operators.charts import CHART_SIZE
-from playtally.operators.joins import with_group_value
 from playtally.operators.ranking import top_with_total
+from playtally.operators.skew import with_group_value
 from playtally.sources.workspace import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sum_where, sums, total_duration
 from playtally.functions.time import DAY, MINUTE, each_date, micros, utc_date, utc_month, utc_week
+from playtally.operators.joins import stack
+from playtally.sources.workspace import materialize
 
 ACTIVITY_SPANS = (1, 7, 30)
 
@@ -55,11 +57,11 @@ def active_listeners(plays: DataFrame, first: date, last: date) -> DataFrame:
 
 def listener_retention(plays: DataFrame) -> DataFrame:
     """The share of each week's new listeners that is active in each later week."""
-    weeks = identified(plays).select("user_id", utc_week("event_time").alias("week")).distinct()
     weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int")
     cohort = Window.partitionBy("cohort_week").orderBy("weeks_later")
     return (
-        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+        _active_weeks(plays)
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", weeks_later.alias("weeks_later"))
         .agg(row_count("active_listeners"))
         .withColumn("cohort_size", F.first("active_listeners").over(cohort))
@@ -67,6 +69,36 @@ def listener_retention(plays: DataFrame) -> DataFrame:
     )
 
 
+def listener_growth(plays: DataFrame) -> DataFrame:
+    """Each week's audience as new, retained and returned listeners, and those it lost.
+
+    A listener is lost in a week if they played in the one before and not in it. So the audience
+    changes from week to week by the new and the returned less the lost.
+    """
+    history = Window.partitionBy("user_id").orderBy("week")
+    visits = _active_weeks(plays).select(
+        "week",
+        F.datediff("week", F.lag("week").over(history)).alias("absence"),
+        F.datediff(F.lead("week").over(history), "week").eqNullSafe(7).alias("stays"),
+    )
+    weeks = visits.groupBy(F.col("week").alias("week_start")).agg(
+        row_count("active_listeners"),
+        F.count_if(F.col("absence").isNull()).alias("new_listeners"),
+        F.count_if(F.col("absence") == 7).alias("retained_listeners"),
+        F.count_if(F.col("absence") > 7).alias("returned_listeners"),
+        F.count_if(~F.col("stays")).alias("lost_listeners"),
+    )
+    weeks = materialize(weeks)
+    losses = weeks.select(F.date_add("week_start", 7).alias("week_start"), "lost_listeners")
+    return (
+        stack(weeks.drop("lost_listeners"), losses)
+        .where(F.col("week_start") <= weeks.agg(F.max("week_start")).scalar())
+        .groupBy("week_start")
+        .agg(*sums(*weeks.columns[1:]))
+        .fillna(0)
+    )
+
+
 def listener_recap(plays: DataFrame) -> DataFrame:
     """Each listener's month: how much they listened, and their top song, artist and device.
 
@@ -98,24 +130,21 @@ def listener_recap(plays: DataFrame) -> DataFrame:
     )
 
 
-def distinct_plays(plays: DataFrame) -> DataFrame:
-    """Who started which song when, without the repeats that sender retries leave."""
-    triples = identified(plays).where("song_id IS NOT NULL")
-    return triples.select("user_id", "event_time", "song_id").distinct()
+def song_starts(plays: DataFrame) -> DataFrame:
+    """Who started which song when, for the plays that tell all three."""
+    return identified(plays).where("song_id IS NOT NULL").select("user_id", "event_time", "song_id")
 
 
 def repeat_play_abuse(plays: DataFrame, min_plays: int = 20) -> DataFrame:
-    """Listeners who played one song ``min_plays`` times in a day, and their share of its plays."""
-    daily = (
-        distinct_plays(plays)
-        .groupBy(utc_date("event_time").alias("date"), "user_id", "song_id")
-        .agg(
-            row_count(),
-            F.min("event_time").alias("first_play"),
-            F.max("event_time").alias("last_play"),
-        )
+    """Listeners who played one song ``min_plays`` times in a day, and their share of its plays.
+
+    Exact repeats count once, so a sender's retries flag nobody.
+    """
+    starts = song_starts(plays).distinct().withColumn("date", utc_date("event_time"))
+    daily = starts.groupBy("date", "user_id", "song_id").agg(
+        row_count(), F.min("event_time").alias("first_play"), F.max("event_time").alias("last_play")
     )
-    songs = daily.groupBy("date", "song_id").agg(F.sum("plays").alias("song_plays"))
+    songs = starts.groupBy("date", "song_id").agg(row_count("song_plays"))
     return (
         daily.where(F.col("plays") >= min_plays)
         .join(songs, ["date", "song_id"])
@@ -168,3 +197,7 @@ def peak_concurrency(plays: DataFrame) -> DataFrame:
     return peaks.select(
         "date", F.col("level").alias("peak_plays"), F.timestamp_micros("at").alias("peak_time")
     )
+
+
+def _active_weeks(plays: DataFrame) -> DataFrame:
+    return identified(plays).select("user_id", utc_week("event_time").alias("week")).distinct()

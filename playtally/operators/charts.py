@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import listeners, row_count, sums
-from playtally.functions.time import utc_date, utc_month, utc_week
+from playtally.functions.time import utc_date, utc_week
+from playtally.operators.audience import identified
 from playtally.operators.joins import join_null_safe
 from playtally.operators.ranking import (
     highest_first,
@@ -21,6 +22,7 @@ CHART_SIZE = 10
 ALL_TIME_SIZE = 5
 
 NAME = ("title", "artist")
+_WEEKLY_SONG = ("week_start", *NAME)
 
 
 def all_time_chart(plays: DataFrame, size: int = ALL_TIME_SIZE) -> DataFrame:
@@ -28,11 +30,41 @@ def all_time_chart(plays: DataFrame, size: int = ALL_TIME_SIZE) -> DataFrame:
     return top(plays.groupBy(*NAME).agg(row_count("play_count")), _chart_order(), size)
 
 
+def weekly_top(plays: DataFrame, size: int = CHART_SIZE) -> DataFrame:
+    """The most played songs of each UTC week from Monday."""
+    counts = _by_week(plays).groupBy(*_WEEKLY_SONG).agg(row_count("play_count"))
+    entries = top_per_group(counts, ["week_start"], _chart_order(), size)
+    return entries.select("week_start", "rank", *NAME, "play_count")
+
+
 def weekly_chart(plays: DataFrame, size: int = CHART_SIZE) -> DataFrame:
-    """The most played songs of each UTC week from Monday, with their number of listeners."""
-    counts = _by_week(plays).groupBy("week_start", *NAME).agg(row_count("play_count"), listeners())
-    return top_per_group(counts, ["week_start"], _chart_order(), size).select(
-        "week_start", "rank", *NAME, "play_count", "listeners"
+    """``weekly_top`` with each entry's number of listeners.
+
+    Counting every song's listeners would shuffle most of the lake. They are counted in a second
+    scan instead, for the charted songs alone.
+    """
+    chart, place = materialize(weekly_top(plays, size)), ["week_start", "rank"]
+    charted = join_null_safe(_by_week(plays).select(*_WEEKLY_SONG, "user_id"), chart, _WEEKLY_SONG)
+    return chart.join(charted.groupBy(*place).agg(listeners()), place)
+
+
+def fair_weekly_chart(plays: DataFrame, daily_limit: int = 3, size: int = CHART_SIZE) -> DataFrame:
+    """A weekly chart that looping cannot buy, beside each entry's place in the ordinary one.
+
+    ``counted_plays`` leaves out retries and plays without a listener, and takes at most
+    ``daily_limit`` plays of a song from one listener on one day.
+    """
+    starts = _by_week(identified(plays)).select(*_WEEKLY_SONG, "user_id", "event_time").distinct()
+    counts = (
+        starts.groupBy(*_WEEKLY_SONG, "user_id", utc_date("event_time"))
+        .agg(F.least(row_count(), F.lit(daily_limit)).alias("counted_plays"))
+        .groupBy(*_WEEKLY_SONG)
+        .agg(*sums("counted_plays"))
+    )
+    entries = top_per_group(counts, ["week_start"], highest_first("counted_plays", *NAME), size)
+    ordinary = weekly_top(plays, size).withColumnRenamed("rank", "ordinary_rank")
+    return join_null_safe(entries, ordinary, _WEEKLY_SONG, "left").select(
+        "week_start", "rank", *NAME, "counted_plays", "ordinary_rank"
     )
 
 
@@ -59,12 +91,12 @@ def weekly_country_chart(plays: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     local = materialize(
         _by_week(plays).groupBy("week_start", "country", *NAME).agg(row_count("play_count"))
     )
-    world = local.groupBy("week_start", *NAME).agg(*sums("play_count"))
+    world = local.groupBy(*_WEEKLY_SONG).agg(*sums("play_count"))
     positions = with_position(world, ["week_start"], _chart_order(), "global_rank")
     entries = top_per_group(
         local.where("country IS NOT NULL"), ["week_start", "country"], _chart_order(), size
     )
-    return join_null_safe(entries, positions.drop("play_count"), ["week_start", *NAME]).select(
+    return join_null_safe(entries, positions.drop("play_count"), _WEEKLY_SONG).select(
         "week_start", "country", "rank", *NAME, "play_count", "global_rank"
     )
 
@@ -105,32 +137,6 @@ def chart_runs(chart: DataFrame) -> DataFrame:
     )
 
 
-def monthly_artist_chart(plays: DataFrame, catalog: DataFrame, size: int = CHART_SIZE) -> DataFrame:
-    """The artists with most listeners in each month, under the catalogue's name where it has one.
-
-    Plays are reduced to one row per listener and song before they meet the catalogue. That join
-    has no hint: Spark broadcasts a catalogue under its size threshold, and otherwise splits the
-    partitions of hit songs.
-    """
-    heard = (
-        plays.where("event_time IS NOT NULL")
-        .groupBy(utc_month("event_time").alias("month_start"), "song_id", "artist", "user_id")
-        .agg(row_count())
-    )
-    credited = (
-        heard.join(catalog.select("song_id", F.col("artist").alias("official")), "song_id", "left")
-        .withColumn("artist", F.coalesce("official", "artist"))
-        .where("artist IS NOT NULL")
-    )
-    artists = credited.groupBy("month_start", "artist").agg(
-        listeners(), F.count_distinct("song_id").alias("songs"), *sums("plays")
-    )
-    order = [F.desc("listeners"), *highest_first("plays", "artist")]
-    return top_per_group(artists, ["month_start"], order, size).select(
-        "month_start", "rank", "artist", "listeners", "songs", "plays"
-    )
-
-
 def trailing_plays(plays: DataFrame, as_of: date) -> DataFrame:
     """Each song's plays in the 7 and 30 days through ``as_of``, and its week-on-week growth."""
     age = F.datediff(F.lit(as_of), utc_date("event_time"))

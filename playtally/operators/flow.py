@@ -2,29 +2,37 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sums
 from playtally.functions.time import shifted, slot_number
-from playtally.operators.audience import distinct_plays
+from playtally.operators.audience import song_starts
 from playtally.operators.graphs import walk_shares
 from playtally.operators.joins import stack
 from playtally.operators.ranking import top_with_total
 from playtally.operators.sequences import neighbours
 from playtally.operators.sessions import SESSION_GAP
+from playtally.operators.skew import HOT_ROWS, split_hot
 from playtally.sources.workspace import materialize
 
+_HOT_BLOCK = timedelta(minutes=5)
+
 
 def transition_counts(
-    plays: DataFrame, gap: timedelta = SESSION_GAP, block: timedelta = timedelta(minutes=15)
+    plays: DataFrame, gap: timedelta = SESSION_GAP, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """How often one song was followed within ``gap`` by another in a listener's history.
 
-    A task orders at most one ``block`` of time of any listener. The result does not depend on it.
+    One task orders an ordinary listener's plays; repeats fall next to each other there and make no
+    transition. The history of an account with more than ``hot_rows`` is ordered in short blocks.
     """
-    pairs = neighbours(
-        distinct_plays(plays), ["user_id"], ["event_time", "song_id"], slot_number("event_time", block)
+    order = ["event_time", "song_id"]
+    ordinary, hot = split_hot(song_starts(plays), "user_id", hot_rows)
+    previous = F.lag(F.struct(*order)).over(Window.partitionBy("user_id").orderBy(*order))
+    pairs = stack(
+        ordinary.select(previous.alias("before"), F.struct(*order).alias("after")),
+        neighbours(hot.distinct(), ["user_id"], order, slot_number("event_time", _HOT_BLOCK)),
     )
     first, second = F.col("before.song_id"), F.col("after.song_id")
     close = F.col("after.event_time") <= shifted("before.event_time", gap)
@@ -48,7 +56,7 @@ def flow_rank(plays: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each song's PageRank in the graph of transitions, with its transitions in and out."""
     edges = materialize(transition_counts(plays).toDF("source", "target", "weight"))
     ends = stack(
-        distinct_plays(plays).select(F.col("song_id").alias("node")).distinct(),
+        song_starts(plays).select(F.col("song_id").alias("node")).distinct(),
         edges.select(F.col("target").alias("node"), F.col("weight").alias("incoming")),
         edges.select(F.col("source").alias("node"), F.col("weight").alias("outgoing")),
     )

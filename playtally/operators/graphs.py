@@ -1,11 +1,12 @@
 """Iterative graph algorithms. Each pass is stored, so a lost executor costs one pass at most."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sum_where
-from playtally.operators.joins import with_group_value
-from playtally.sources.workspace import materialize, materialize_measuring
+from playtally.operators.joins import stack
+from playtally.operators.skew import with_group_value
+from playtally.sources.workspace import cached, materialize, materialize_measuring
 
 # A hub's edges are split into lanes of about this many, which different tasks follow.
 EDGES_PER_LANE = 100_000
@@ -31,52 +32,65 @@ def walk_shares(
     exits = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("exit_weight"), F.ceil(row_count() / edges_per_lane).alias("lanes")
     )
-    hubs = materialize(nodes.join(exits, "node", "left").fillna({"lanes": 1}))
-    moves = edges.join(hubs, F.col("source") == F.col("node")).select(
-        "node",
-        F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane"),
-        "target",
-        (F.col("weight") / F.col("exit_weight")).alias("chance"),
+    origins, graph = materialize_measuring(
+        nodes.join(exits, "node", "left").fillna({"lanes": 1}), hubs=F.count_if(F.col("lanes") > 1)
     )
-    # An edge without a chance leads each node to itself, and carries its own columns along.
-    stays = hubs.select("node", F.lit(0).alias("lane"), F.col("node").alias("target"))
-    links = moves.unionByName(stays, allowMissingColumns=True).repartition("node", "lane").persist()
+    # Without hubs, a step leaves its result where the next one's join needs it.
+    keys = ["node", "lane"] if graph.hubs else ["node"]
+    links = materialize(_links(origins, edges)).repartition(*keys).sortWithinPartitions(*keys)
 
     dead_end = F.col("exit_weight").isNull().alias("dead_end")
-    ranks, jump = hubs.select("node", "lanes", dead_end, F.lit(1.0).alias("rank")), 1 - damping
-    try:
+    ranks, jump = origins.select("node", "lanes", dead_end, F.lit(1.0).alias("rank")), 1 - damping
+    followed = damping * sum_where(~F.col("dead_end"), "rank")
+    measures = {
+        "total": F.sum("rank"),
+        "jump": F.try_divide(F.sum("rank") - followed, row_count()),
+        "change": F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
+    }
+    with cached(links):
         while True:
-            for _ in range(_STEPS_PER_PASS):
-                ranks = _step(ranks, links, damping, jump)
-            followed = damping * sum_where(~F.col("dead_end"), "rank")
-            ranks, state = materialize_measuring(
-                ranks,
-                total=F.sum("rank"),
-                jump=F.try_divide(F.sum("rank") - followed, row_count()),
-                change=F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
-            )
+            walked = _walk(ranks, links, keys, damping, jump)
+            ranks, state = materialize_measuring(walked, **measures)
             if state.change is None or state.change <= tolerance:
                 return ranks.select("node", (F.col("rank") / state.total).alias("score"))
             jump = state.jump
-    finally:
-        links.unpersist()
 
 
-def _step(ranks: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
-    def own(name: str):
-        return F.max(F.when(F.col("chance").isNull(), F.col(name)))
+def _links(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each edge with its ``lane`` and ``chance``, and a loop without a chance at every node.
 
-    return (
-        ranks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        .join(links, ["node", "lane"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            own("lanes").alias("lanes"),
-            own("dead_end").alias("dead_end"),
-            own("rank").alias("previous"),
-            (jump + damping * F.sum(F.zeroifnull("chance") * F.col("rank"))).alias("rank"),
-        )
+    The loop keeps a node in the result if nothing leads to it, and carries its own columns along.
+    """
+    moves = edges.join(origins, F.col("source") == F.col("node")).select(
+        "node",
+        F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane"),
+        "target",
+        (F.col("weight") / F.col("exit_weight")).alias("chance"),
     )
+    loops = origins.select("node", F.lit(0).alias("lane"), F.col("node").alias("target"))
+    return stack(moves, loops)
+
+
+def _walk(
+    ranks: DataFrame, links: DataFrame, keys: list[str], damping: float, jump: float
+) -> DataFrame:
+    """The ranks after the steps of one pass, beside the ``previous`` ones of the step before."""
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("chance").isNull(), F.col(name)))
+
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    target = F.col("target").alias("node")
+    arrived = [
+        own("lanes").alias("lanes"),
+        own("dead_end").alias("dead_end"),
+        own("rank").alias("previous"),
+        (jump + damping * F.zeroifnull(F.sum(F.col("chance") * F.col("rank")))).alias("rank"),
+    ]
+    links = links.hint("merge")
+    for _ in range(_STEPS_PER_PASS):
+        ranks = ranks.withColumn("lane", each_lane).join(links, keys).groupBy(target).agg(*arrived)
+    return ranks
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sums
 from playtally.operators.graphs import connected_components
-from playtally.operators.joins import with_group_value
+from playtally.operators.skew import with_group_value
 from playtally.sources.workspace import materialize
 
 
@@ -20,7 +20,7 @@ def identity_groups(plays: DataFrame) -> DataFrame:
     names = materialize(spellings.select("song_id", name.alias("name"), "plays"))
 
     named = names.where("name.title != '' AND name.artist != ''").drop("plays")
-    links = with_group_value(named, "name", F.min, "song_id", "least_id").select("song_id", "least_id")
+    links = with_group_value(named, "name", F.min, "song_id", "least_id").drop("name")
     roots = connected_components(links).withColumnRenamed("node", "song_id")
     members = materialize(
         names.groupBy("song_id")
@@ -28,7 +28,9 @@ def identity_groups(plays: DataFrame) -> DataFrame:
         .join(roots, "song_id", "left")
         .select("song_id", F.coalesce("root", "song_id").alias("group_id"), "plays")
     )
-    groups = members.groupBy("group_id").agg(row_count("group_size"), F.sum("plays").alias("group_plays"))
+    groups = members.groupBy("group_id").agg(
+        row_count("group_size"), F.sum("plays").alias("group_plays")
+    )
     return members.join(materialize(groups), "group_id").select(
         "song_id", "group_id", "group_size", "group_plays"
     )

@@ -1,13 +1,10 @@
-"""Joins for keys that can be null or very unevenly filled."""
+"""Joins for keys that can be null."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The number of parts that a hot key is split into.
-SALTS = 256
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -26,17 +23,3 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
     return first
-
-
-def with_group_value(
-    rows: DataFrame, key: str, reduce: Callable[[str], Column], column: str, name: str
-) -> DataFrame:
-    """Give each row the minimum, maximum or sum of ``column`` for its ``key``, as ``name``.
-
-    A window would bring all rows of a key to one task. Here they are salted by their content and
-    reduced in parts; only the parts' results meet. The key must not be null.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
-    parts = salted.groupBy(key, "_salt").agg(reduce(column).alias(name))
-    whole = parts.withColumn(name, reduce(name).over(Window.partitionBy(key)))
-    return salted.join(whole, [key, "_salt"]).drop("_salt")

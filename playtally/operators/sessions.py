@@ -1,8 +1,8 @@
 """Listening sessions: runs of plays in which no start is more than a gap after the one before.
 
-Two plays in the same gap-long slot always share a session. Plays are therefore reduced to one
-span per listener and slot first, and only spans are put in order. A listener's spans are bounded
-by the calendar, however many plays the account has.
+Two plays in the same gap-long slot always share a session. Plays can therefore be reduced to one
+span per listener and slot before they are put in order, and a listener's spans are bounded by the
+calendar, however many plays the account has.
 """
 
 from collections.abc import Sequence
@@ -14,28 +14,30 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import completed_plays, row_count, sums, total_duration
 from playtally.functions.time import shifted, slot_number
 from playtally.operators.audience import identified
+from playtally.operators.skew import HOT_ROWS, split_hot
 
 SESSION_GAP = timedelta(minutes=30)
 
+_SESSION = ("user_id", "session_number")
+
 
 def slot_spans(plays: DataFrame, keys: Sequence[str], gap: timedelta = SESSION_GAP) -> DataFrame:
     """The extent and the totals of the plays of each ``slot`` within ``keys``."""
-    return plays.groupBy(*keys, slot_number("event_time", gap).alias("slot")).agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        row_count(),
-        completed_plays(),
-        total_duration(),
-    )
+    return _spans(plays, *keys, slot_number("event_time", gap).alias("slot"))
 
 
-def number_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta = SESSION_GAP) -> DataFrame:
+def number_sessions(
+    spans: DataFrame,
+    keys: Sequence[str],
+    gap: timedelta = SESSION_GAP,
+    extent: tuple[str, str] = ("session_start", "session_end"),
+) -> DataFrame:
     """Give each span the ``session_number`` that it belongs to. Spans may overlap."""
-    timeline = Window.partitionBy(*keys).orderBy("session_start")
-    reach = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = F.col("session_start") > shifted(reach, gap)
+    start, end = extent
+    timeline = Window.partitionBy(*keys).orderBy(start)
+    reach = F.max(end).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("_breaks", breaks)
+        spans.withColumn("_breaks", F.col(start) > shifted(reach, gap))
         .withColumn("session_number", F.count_if("_breaks").over(timeline) + 1)
         .drop("_breaks")
     )
@@ -43,26 +45,42 @@ def number_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta = SESSION
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join the spans of each key that lie within ``gap`` of each other."""
-    sessions = number_spans(spans, keys, gap).groupBy(*keys, "session_number")
+    sessions = number_sessions(spans, keys, gap).groupBy(*keys, "session_number")
     return sessions.agg(*_extent(), *sums("plays", "completed_plays")).drop("session_number")
 
 
-def listening_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per session, numbered from 1 for each listener."""
-    songs = slot_spans(identified(plays), ["user_id", "song_id"], gap)
-    slots = songs.groupBy("user_id", "slot").agg(*_extent())
-    numbers = number_spans(slots, ["user_id"], gap).select("user_id", "slot", "session_number")
-    return (
-        songs.join(numbers, ["user_id", "slot"])
-        .groupBy("user_id", "session_number")
-        .agg(
-            *_extent(),
-            *sums("plays", "completed_plays"),
-            F.count_distinct("song_id").alias("songs"),
-            *sums("total_duration_ms"),
-        )
+def listening_sessions(
+    plays: DataFrame, gap: timedelta = SESSION_GAP, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """One row per session, numbered from 1 for each listener.
+
+    An ordinary listener's plays are ordered by one task, which takes a single shuffle. Those of an
+    account with more than ``hot_rows`` stay spread out, and only its slots are put in order.
+    """
+    ordinary, hot = split_hot(identified(plays), "user_id", hot_rows)
+    numbered = number_sessions(ordinary, ["user_id"], gap, ("event_time", "event_time"))
+    sessions = _session_totals(_spans(numbered, *_SESSION, "song_id"))
+
+    slots = number_sessions(slot_spans(hot, ["user_id"], gap), ["user_id"], gap)
+    hot_songs = slot_spans(hot, ["user_id", "song_id"], gap)
+    hot_numbered = hot_songs.join(slots.select(*_SESSION, "slot"), ["user_id", "slot"])
+    return sessions.unionByName(_session_totals(hot_numbered))
+
+
+def _spans(plays: DataFrame, *keys: Column | str) -> DataFrame:
+    return plays.groupBy(*keys).agg(
+        *_extent("event_time", "event_time"), row_count(), completed_plays(), total_duration()
+    )
+
+
+def _session_totals(song_spans: DataFrame) -> DataFrame:
+    return song_spans.groupBy(*_SESSION).agg(
+        *_extent(),
+        *sums("plays", "completed_plays"),
+        F.count_distinct("song_id").alias("songs"),
+        *sums("total_duration_ms"),
     )
 
 
-def _extent() -> list[Column]:
-    return [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
+def _extent(start: str = "session_start", end: str = "session_end") -> list[Column]:
+    return [F.min(start).alias("session_start"), F.max(end).alias("session_end")]

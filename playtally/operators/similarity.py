@@ -62,7 +62,8 @@ def candidate_pairs(
     """Pairs of a ``small`` and a ``large`` audience among which all similar pairs are."""
 
     def needed(sizes: Column) -> Column:
-        return F.greatest(_ceil_times(sizes, min_similarity / (1 + min_similarity)), F.lit(min_shared))
+        by_similarity = _ceil_times(sizes, min_similarity / (1 + min_similarity))
+        return F.greatest(by_similarity, F.lit(min_shared))
 
     def tail(shared: Column) -> Column:
         return F.shiftright(shared * 3, 2)

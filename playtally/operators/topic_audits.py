@@ -1,4 +1,4 @@
-"""Audits of the message topic: lost offsets, load, delay and the cost of a lateness limit."""
+"""Audits of the message topic: losses, load, retries, clocks and the cost of a lateness limit."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,15 +7,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sum_where, sums
-from playtally.functions.time import HOUR, MINUTE, slot_number, slot_start
+from playtally.functions.time import (
+    HOUR,
+    MINUTE,
+    micros,
+    seconds,
+    slot_number,
+    slot_start,
+    utc_date,
+)
 from playtally.operators.codec import decode_plays
 from playtally.operators.joins import stack
 from playtally.operators.sequences import neighbours
 from playtally.operators.trending import LATENESS, WINDOW, countable
+from playtally.schema import PLAY_FIELDS
 from playtally.sources.workspace import materialize
 
 PARTITION = ("topic", "msg_partition")
 
+# Load is measured per trigger interval of the live service.
+TRIGGER = timedelta(seconds=30)
+
 # Offsets are unique, so a block of 2**20 of them is at most that many rows.
 _OFFSET_BLOCK_BITS = 20
 _MINUTES_PER_DAY = 1440
@@ -36,12 +48,36 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def delivery_balance(sent: DataFrame, taken: DataFrame) -> DataFrame:
+    """For each message key: the messages ``sent`` and ``taken``, and those lost or repeated.
+
+    Messages are matched by key and a digest of their value, so a loss and a repeat do not cancel.
+    """
+
+    def tally(messages: DataFrame, name: str) -> DataFrame:
+        digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+        return messages.select("msg_key", digest, F.lit(1).alias(name))
+
+    shortfall = F.col("sent") - F.col("taken")
+    return (
+        stack(tally(sent, "sent"), tally(taken, "taken"))
+        .groupBy("msg_key", "digest")
+        .agg(F.count("sent").alias("sent"), F.count("taken").alias("taken"))
+        .groupBy(F.col("msg_key").cast("string"))
+        .agg(
+            *sums("sent", "taken"),
+            sum_where(shortfall > 0, shortfall).alias("lost"),
+            sum_where(shortfall < 0, -shortfall).alias("repeated"),
+        )
+    )
+
+
 def intake_rate_and_lag(messages: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """Each partition's load, busiest 30 seconds and delays, per hour of arrival."""
     lag_ms = F.unix_millis("broker_time") - F.unix_millis("event_time")
     slots = (
         decode_plays(messages)
-        .groupBy(*PARTITION, slot_start("broker_time", timedelta(seconds=30)).alias("slot"))
+        .groupBy(*PARTITION, slot_start("broker_time", TRIGGER).alias("slot"))
         .agg(
             row_count("messages"),
             F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("value_bytes"),
@@ -60,6 +96,78 @@ def intake_rate_and_lag(messages: DataFrame, lateness: timedelta = LATENESS) ->
     return hours.select(*leading, share.alias("share"), *hours.drop(*leading).columns)
 
 
+def intake_backlogs(
+    messages: DataFrame, caps: Sequence[int] = (10, 100, 1000, 10_000), slot: timedelta = TRIGGER
+) -> DataFrame:
+    """How far a consumer that takes ``cap`` messages after each ``slot`` falls behind, per day.
+
+    The queue is the greatest excess of arrivals over capacity in any stretch that ends now, which
+    two running aggregates give. They run over slots, whose number the topic's retention bounds.
+    """
+    timeline = Window.partitionBy("topic", "cap").orderBy("slot")
+    excess = F.sum("messages").over(timeline) - F.col("cap") * F.col("slot")
+    queue = F.col("excess") - F.min(F.col("excess") - F.col("messages")).over(timeline)
+    wait = F.ceil(F.col("peak_backlog") / F.col("cap")) * seconds(slot)
+    return (
+        messages.groupBy("topic", slot_number("broker_time", slot).alias("slot"))
+        .agg(row_count("messages"), utc_date(F.min("broker_time")).alias("date"))
+        .withColumn("cap", F.explode(F.lit(list(caps))))
+        .withColumn("excess", excess)
+        .withColumn("queue", queue)
+        .groupBy("topic", "cap", "date")
+        .agg(*sums("messages"), F.max("queue").alias("peak_backlog"))
+        .withColumn("longest_wait_seconds", wait)
+    )
+
+
+def retry_delays(
+    messages: DataFrame, memory_minutes: Sequence[int] = (1, 10, 60, 1440)
+) -> DataFrame:
+    """How many plays would still be doubled if each were remembered only for so many minutes."""
+    span = F.unix_micros(F.max("broker_time")) - F.unix_micros(F.min("broker_time"))
+    retried = (
+        decode_plays(messages)
+        .where("song_id IS NOT NULL AND event_time IS NOT NULL")
+        .groupBy(*PLAY_FIELDS)
+        .agg((row_count() - 1).alias("retries"), span.alias("span"))
+        .where("retries > 0")
+    )
+    report = [
+        F.struct(
+            F.lit(minutes).alias("memory_minutes"),
+            row_count("retried_plays"),
+            F.zeroifnull(F.sum("retries")).alias("retries"),
+            F.count_if(F.col("span") > micros(minutes * MINUTE)).alias("doubled_plays"),
+        )
+        for minutes in memory_minutes
+    ]
+    return retried.agg(F.array(*report).alias("report")).select(F.inline("report"))
+
+
+def clock_leads(messages: DataFrame) -> DataFrame:
+    """The hours in which plays were stamped later than they arrived, by how far and by how many.
+
+    One such play moves a watermark past everybody else's. Leads are given to the nearest quarter
+    of an hour, where a sender that writes local time for UTC stands out.
+    """
+    lead = F.unix_seconds("event_time") - F.unix_seconds("broker_time")
+    quarters = F.floor(lead / seconds(15 * MINUTE) + 0.5)
+    leads = (
+        decode_plays(messages)
+        .where("event_time IS NOT NULL")
+        .groupBy(
+            slot_start("broker_time", HOUR).alias("hour_start"),
+            (F.greatest(quarters, F.lit(0)) * 15).alias("lead_minutes"),
+        )
+        .agg(
+            row_count("messages"),
+            F.count_distinct(F.when(quarters > 0, F.col("user_id"))).alias("listeners"),
+        )
+    )
+    share = F.col("messages") / F.sum("messages").over(Window.partitionBy("hour_start"))
+    return leads.withColumn("share", share).where("lead_minutes > 0")
+
+
 def watermark_losses(
     messages: DataFrame, delay_minutes: Sequence[int] = (1, 10, 60, 1440)
 ) -> DataFrame:
@@ -107,8 +215,8 @@ def watermark_losses(
     report = [
         F.struct(
             F.lit(delay).alias("delay_minutes"),
-            sum_where(F.lit(True), "plays").alias("plays"),
-            sum_where(F.lit(True), name).alias("lost_plays"),
+            F.zeroifnull(F.sum("plays")).alias("plays"),
+            F.zeroifnull(F.sum(name)).alias("lost_plays"),
             F.count_if(F.col(name) > 0).alias("windows_affected"),
         )
         for delay, name in lost_columns.items()

@@ -120,6 +120,21 @@ def intake_rate_and_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.intake_rate_and_lag(dataset.play_messages(spark, data_dir))
 
 
+def intake_backlog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind the consumer would fall each day under several caps per trigger."""
+    return topic_audits.intake_backlogs(dataset.play_messages(spark, data_dir))
+
+
+def retry_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a consumer must remember a play to recognise its retries."""
+    return topic_audits.retry_delays(dataset.play_messages(spark, data_dir))
+
+
+def sender_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When senders' clocks ran ahead, which closes trending windows too early."""
+    return topic_audits.clock_leads(dataset.play_messages(spark, data_dir))
+
+
 def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that a lateness limit of a minute, ten minutes, an hour or a day could cost."""
     return topic_audits.watermark_losses(dataset.play_messages(spark, data_dir))

@@ -1,5 +1,8 @@
 """The two layers end to end: publishing, the streaming application and the batch report."""
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,18 +14,22 @@ from playtally.operators.joins import join_null_safe
 from playtally.schema import EVENT_COLUMNS, PLAY_FIELDS, POSITION
 from playtally.sources import dataset
 from playtally.sources.lake import read_lake
-from playtally.sources.topics import CATCH_UP, FolderTopic
+from playtally.sources.topics import CATCH_UP, LIVE, MESSAGES_PER_FILE, FolderTopic, KafkaTopic
 from playtally.sources.workspace import output_folder
 from playtally.streaming.archive import archive_plays, checkpoint_of
 from playtally.streaming.control import supervise
+from playtally.streaming.drill import run_delivery_drill
 from playtally.streaming.hot_layer import run_hot_layer
 from playtally.streaming.songs import ServingTotals
 from playtally.streaming.trending import OnTimeCounts
 
+_DRILL_TRIGGERS = 12
+
 
 def decode_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed play with its position; what cannot be read is null."""
-    return codec.decode_plays(dataset.play_messages(spark, data_dir)).select(*POSITION, *EVENT_COLUMNS)
+    plays = codec.decode_plays(dataset.play_messages(spark, data_dir))
+    return plays.select(*POSITION, *EVENT_COLUMNS)
 
 
 def publish_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +67,25 @@ def publish_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_broker_job(
+    spark: SparkSession, data_dir: str, brokers: str | None = None, topic: str = "song-plays-drill"
+) -> DataFrame:
+    """Send the recorded messages through a topic to a live consumer, and compare the two ends.
+
+    The topic is on the Kafka ``brokers`` if there are any, and otherwise in a folder. The consumer
+    has the settings of the live service, but does not wait between triggers, and for a recording
+    that would take more than a dozen of them its cap is raised to fit.
+    """
+    folder, messages = output_folder(spark, "broker-drill"), dataset.play_messages(spark, data_dir)
+    cap = max(LIVE.max_messages, math.ceil(messages.count() / _DRILL_TRIGGERS))
+    if brokers:
+        carrier = KafkaTopic(spark, brokers, topic)
+    else:
+        carrier = FolderTopic(spark, f"{folder}/topics", topic, min(cap, MESSAGES_PER_FILE))
+    intake = replace(LIVE, max_messages=cap)
+    return run_delivery_drill(messages, carrier, f"{folder}/archive", intake)
+
+
 def hot_cold_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows in which live counts with a lateness limit differ from a recount of the lake."""
     folder = output_folder(spark, "reconciliation")
@@ -71,7 +97,8 @@ def hot_cold_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_song_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each song's plays up to now: the lake's history plus the messages not yet archived."""
-    totals = ServingTotals(spark, output_folder(spark, "song-totals"), dataset.song_plays(spark, data_dir))
+    lake = dataset.song_plays(spark, data_dir)
+    totals = ServingTotals(spark, output_folder(spark, "song-totals"), lake)
     return totals.catch_up(dataset.recording(spark, data_dir))
 
 

@@ -25,6 +25,11 @@ def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.listener_retention(song_plays(spark, data_dir))
 
 
+def listener_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the audience changed from week to week: new, retained, returned and lost listeners."""
+    return audience.listener_growth(song_plays(spark, data_dir))
+
+
 def listener_recap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's personal top of the month."""
     return audience.listener_recap(song_plays(spark, data_dir))

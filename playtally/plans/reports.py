@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import charts, estimates, geography, summary
+from playtally.operators import artists, charts, estimates, geography, summary
 from playtally.sources.dataset import song_catalog, song_plays
 from playtally.sources.table import Table
 from playtally.sources.workspace import output_folder
@@ -20,6 +20,11 @@ def weekly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.weekly_chart(song_plays(spark, data_dir))
 
 
+def fair_weekly_chart(spark: SparkSession, data_dir: str, daily_limit: int = 3) -> DataFrame:
+    """The weekly top ten if a listener could give a song only a few plays a day."""
+    return charts.fair_weekly_chart(song_plays(spark, data_dir), daily_limit)
+
+
 def monthly_chart(spark: SparkSession, data_dir: str, month: date | None = None) -> DataFrame:
     """The top ten of every month, or of one."""
     return charts.monthly_chart(song_plays(spark, data_dir), month)
@@ -32,17 +37,22 @@ def weekly_country_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The climbers, fallers, new entries and returns of the weekly top ten."""
-    return charts.chart_movement(weekly_chart(spark, data_dir))
+    return charts.chart_movement(charts.weekly_top(song_plays(spark, data_dir)))
 
 
 def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each song's career in the weekly top ten."""
-    return charts.chart_runs(weekly_chart(spark, data_dir))
+    return charts.chart_runs(charts.weekly_top(song_plays(spark, data_dir)))
 
 
 def monthly_artist_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten artists with most listeners in each month."""
-    return charts.monthly_artist_chart(song_plays(spark, data_dir), song_catalog(spark, data_dir))
+    return artists.monthly_artist_chart(song_plays(spark, data_dir), song_catalog(spark, data_dir))
+
+
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's share of a month's royalties, if paid by play and if paid by listener."""
+    return artists.payout_shares(song_plays(spark, data_dir), song_catalog(spark, data_dir))
 
 
 def trailing_song_plays(

@@ -24,7 +24,7 @@ def song_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of songs that share three listeners or more, and a fifth of their joint audience."""
+    """The pairs of songs that share three listeners or more, and a fifth of their audience."""
     return similarity.similar_songs(song_plays(spark, data_dir))
 
 
@@ -35,7 +35,8 @@ def song_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlisted songs, unplayed songs, and spellings that split a song's chart counts."""
-    return lake_audits.catalog_mismatches(song_plays(spark, data_dir), song_catalog(spark, data_dir))
+    catalog = song_catalog(spark, data_dir)
+    return lake_audits.catalog_mismatches(song_plays(spark, data_dir), catalog)
 
 
 def catalog_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

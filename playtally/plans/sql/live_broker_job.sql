@@ -1,0 +1,5 @@
+-- A sound delivery: every message is taken once.
+SELECT decode(msg_key) AS msg_key, count(*) AS sent, count(*) AS taken,
+       0::BIGINT AS lost, 0::BIGINT AS repeated
+FROM play_messages
+GROUP BY ALL

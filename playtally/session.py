@@ -5,30 +5,41 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Only affects how instants are displayed: every calculation names its zone itself.
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keep streaming state off the heap, and checkpoint only what a trigger changed.
+# Keep streaming state off the heap, and checkpoint only what a trigger changed.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Split a hot join key, even where that costs one more shuffle.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    # Only affects how instants are displayed: every calculation names its zone itself.
+    "spark.sql.session.timeZone": "UTC",
+    **SKEW_SETTINGS,
+    **STATE_SETTINGS,
+}
+
 
 def open_session(app_name: str) -> SparkSession:
     """A session with the recommended settings wherever the cluster has not chosen its own."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in not_chosen(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block, then put back what was there."""

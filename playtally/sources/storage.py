@@ -38,6 +38,15 @@ class Storage:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_data(self, source: str, target: str) -> None:
+        """Add the visible files under ``source`` to ``target``; new folders move in one step."""
+        for name in self.find(source, "[!_.]*"):
+            old, new = f"{source}/{name}", f"{target}/{name}"
+            if self.exists(new) and not self.is_file(old):
+                self.move_data(old, new)
+            else:
+                self.move(old, new)
+
     def claim(self, folder: str) -> None:
         """Note that this run made ``folder`` and wrote all that is in it."""
         self._made.add(folder)

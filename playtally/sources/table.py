@@ -4,21 +4,21 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from playtally.operators.joins import join_null_safe
-from playtally.session import overriding
+from playtally.session import SKEW_SETTINGS, overriding
 from playtally.sources.storage import Storage
 
 # The values of a table's partition columns, which name one folder.
 Folder = tuple
 
-# Rebalancing needs adaptive execution, which Spark turns off inside stateful streams. A foldered
-# write pays per file, so even few bytes are worth spreading over all cores.
 FOLDER_WRITE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
+    **SKEW_SETTINGS,
+    # A foldered write pays per file, so even few bytes are worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -31,8 +31,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def _cast_to(schema: StructType, rows: DataFrame) -> DataFrame:
     present = set(rows.columns)
-    values = [F.col(field.name) if field.name in present else F.lit(None) for field in schema]
-    return rows.select(*[v.cast(field.dataType).alias(field.name) for v, field in zip(values, schema)])
+
+    def value(field: StructField) -> str:
+        source = f"`{field.name}`" if field.name in present else "NULL"
+        return f"CAST({source} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    return rows.selectExpr(*map(value, schema))
 
 
 def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -155,8 +159,7 @@ class Table:
     def _move_into_place(self, change: str) -> list[str]:
         """Apply a pending change; safe to repeat. Returns the folders that were put in whole."""
         storage, pending = self._storage, f"{self.path}/_pending/{change}"
-        for file in storage.find(f"{pending}/added", f"{self._folder_pattern}/*.parquet"):
-            storage.move(f"{pending}/added/{file}", f"{self.path}/{file}")
+        storage.move_data(f"{pending}/added", self.path)
         placed = []
         for folder in storage.find(f"{pending}/rewritten", self._folder_pattern):
             staged, live = f"{pending}/rewritten/{folder}", f"{self.path}/{folder}"

@@ -16,6 +16,7 @@ from playtally.sources.storage import Storage
 from playtally.sources.table import no_rows
 
 KAFKA_SCHEME = "kafka://"
+MESSAGES_PER_FILE = 1_000_000
 
 # Without a message cap, a backlog of files is still worked off in triggers of bounded size.
 _MAX_BYTES_PER_TRIGGER = 256 * 2**30
@@ -52,7 +53,10 @@ CATCH_UP = Intake()
 
 
 class Source(Protocol):
-    """Anything that a streaming job can take messages from."""
+    """Anything that a job can take messages from."""
+
+    def read(self) -> DataFrame:
+        """Every message that the source holds now, as a batch."""
 
     def subscribe(self, intake: Intake, checkpoint: str) -> DataFrame:
         """The stream of messages for the consumer that keeps its place in ``checkpoint``."""
@@ -61,7 +65,8 @@ class Source(Protocol):
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's ``spark-sql-kafka-0-10`` package."""
 
-    # A busy partition is read by several tasks of at most this many messages.
+    # Messages are keyed by song, so a hit makes one partition busy. Each partition is read in
+    # ranges of at most this many messages, and in enough of them to keep all cores at work.
     MESSAGES_PER_TASK = 1_000_000
 
     def __init__(self, spark: SparkSession, servers: str, name: str = DEFAULT_TOPIC):
@@ -69,6 +74,10 @@ class KafkaTopic:
         self.servers = servers
         self.name = name
 
+    def read(self) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self.consumer_options(CATCH_UP))
+        return self.from_records(reader.load())
+
     def subscribe(self, intake: Intake, checkpoint: str) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.consumer_options(intake))
         return self.from_records(reader.load())
@@ -83,6 +92,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": intake.start,
             "failOnDataLoss": str(not intake.tolerate_loss).lower(),
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             "maxRecordsPerPartition": str(self.MESSAGES_PER_TASK),
         }
         if intake.max_messages:
@@ -129,7 +139,7 @@ class FolderTopic:
         spark: SparkSession,
         root: str,
         name: str = DEFAULT_TOPIC,
-        messages_per_file: int = 1_000_000,
+        messages_per_file: int = MESSAGES_PER_FILE,
     ):
         self.spark = spark
         self.name = name
@@ -138,7 +148,7 @@ class FolderTopic:
         self._storage = Storage(spark, self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        """Send ``msg_key`` and ``msg_value``, giving each message a position and an arrival time."""
+        """Send ``msg_key`` and ``msg_value``, giving each message a position and arrival time."""
         # The low 33 bits of the id count the rows of a task; the delivery's number goes above them.
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         envelope = {
@@ -158,7 +168,6 @@ class FolderTopic:
         self._storage.move(draft, f"{self.path}/{self._next_delivery():0{self._DIGITS}}")
 
     def read(self) -> DataFrame:
-        """Every message that the topic holds now, as a batch."""
         paths = [f"{self.path}/{name}" for name in self._deliveries()]
         if not paths:
             return no_rows(self.spark, MESSAGE_SCHEMA)
@@ -167,9 +176,10 @@ class FolderTopic:
     def subscribe(self, intake: Intake, checkpoint: str) -> DataFrame:
         first = f"{self._first_delivery(intake, checkpoint):0{self._DIGITS}}"
         # A later number shares some leading digits with the first and has a greater one next.
-        later = [f"{first[:i]}[{int(digit) + 1}-9]*" for i, digit in enumerate(first) if digit < "9"]
+        later = [f"{first[:i]}[{int(n) + 1}-9]*" for i, n in enumerate(first) if n < "9"]
+        deliveries = "{" + ",".join([first, *later]) + "}"
         files = intake.max_messages and max(1, intake.max_messages // self.messages_per_file)
-        return _file_stream(self.spark, f"{self.path}/{{{','.join([first, *later])}}}", intake, files)
+        return _file_stream(self.spark, f"{self.path}/{deliveries}", intake, files)
 
     def _first_delivery(self, intake: Intake, checkpoint: str) -> int:
         """Where the consumer begins: settled at its first start and kept with its checkpoint."""
@@ -198,7 +208,6 @@ class Recording:
         self.name = name
 
     def read(self) -> DataFrame:
-        """The recorded messages as a batch."""
         return self._of_topic(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
     def subscribe(self, intake: Intake, checkpoint: str) -> DataFrame:
@@ -229,7 +238,9 @@ def open_source(spark: SparkSession, address: str, name: str = DEFAULT_TOPIC) ->
     return open_topic(spark, address, name)
 
 
-def _file_stream(spark: SparkSession, path: str, intake: Intake, max_files: int | None) -> DataFrame:
+def _file_stream(
+    spark: SparkSession, path: str, intake: Intake, max_files: int | None
+) -> DataFrame:
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -3,9 +3,12 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from playtally.session import SKEW_SETTINGS, overriding
 from playtally.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -43,7 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = _fresh_path(spark, "step")
-    rows.write.parquet(path)
+    with overriding(spark, SKEW_SETTINGS):
+        rows.write.parquet(path)
     storage = Storage(spark, path)
     storage.claim(path)
     storage.discard_on_exit()
@@ -54,3 +58,12 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     """As ``materialize``, together with some aggregates over all of the stored rows."""
     stored = materialize(rows)
     return stored, stored.agg(*[value.alias(name) for name, value in measures.items()]).first()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

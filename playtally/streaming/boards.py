@@ -4,21 +4,23 @@ Plays count however late they are, so no watermark could bound streaming state h
 counts are the state instead: days that no play touches stay on storage and cost nothing.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.measures import sums, total_duration
-from playtally.functions.time import DAY, HOUR, shifted
+from playtally.functions.measures import total_duration
+from playtally.functions.time import HOUR, shifted, slot_start
 from playtally.operators import trending
 from playtally.operators.ranking import highest_first, top_per_group
-from playtally.operators.trending import BOUNDS, WINDOW, window_counts
-from playtally.sources.table import Table
+from playtally.operators.trending import WINDOW, window_counts
+from playtally.streaming.ledger import Ledger, adding_up
 from playtally.streaming.trending import dated, window_table
 from playtally.streaming.view import LiveView, change_of
 
 _WINDOWS_PER_HOUR = HOUR // WINDOW
+_SONG_COUNT = "song_id string, play_count bigint"
 
 
 class ViralAlerts(LiveView):
@@ -30,10 +32,10 @@ class ViralAlerts(LiveView):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        columns = "song_id string, play_count bigint"
-        self.counts = window_table(spark, f"{self.path}/counts", columns)
+        counts = window_table(spark, f"{self.path}/counts", _SONG_COUNT)
+        self.counts = Ledger(counts, adding_up("play_count"))
         self.alerts = window_table(
-            spark, f"{self.path}/alerts", f"{columns}, previous_hour_plays bigint, surge double"
+            spark, f"{self.path}/alerts", f"{_SONG_COUNT}, previous_hour_plays bigint, surge double"
         )
 
     def prepare(self, plays: DataFrame) -> DataFrame:
@@ -44,9 +46,9 @@ class ViralAlerts(LiveView):
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
         keys = ["window_start", "song_id"]
-        _add_counts(self.counts, summary, trigger, "play_count")
-        in_doubt = _windows_around(summary, "song_id", range(_WINDOWS_PER_HOUR + 1))
-        timelines = _read_around(self.counts, summary).join(summary, "song_id", "left_semi")
+        self.counts.add(summary, trigger)
+        in_doubt = _stepped(summary.select(*keys), WINDOW, range(_WINDOWS_PER_HOUR + 1))
+        timelines = _counts_around(self.counts, summary, "song_id")
         alerts = trending.surges(timelines).join(in_doubt, keys, "left_semi")
         self.alerts.upsert(dated(alerts), change_of(trigger), keys, scope=in_doubt)
 
@@ -64,11 +66,10 @@ class CountryBoards(LiveView):
     def __init__(self, spark: SparkSession, path: str, size: int = 3):
         super().__init__(spark, path)
         self.size = size
-        self.counts = window_table(
-            spark, f"{self.path}/counts", "country string, song_id string, play_count bigint"
-        )
+        counts = window_table(spark, f"{self.path}/counts", f"country string, {_SONG_COUNT}")
+        self.counts = Ledger(counts, adding_up("play_count"))
         self.boards = window_table(
-            spark, f"{self.path}/boards", "country string, rank int, song_id string, play_count bigint"
+            spark, f"{self.path}/boards", f"country string, rank int, {_SONG_COUNT}"
         )
 
     def prepare(self, plays: DataFrame) -> DataFrame:
@@ -80,9 +81,9 @@ class CountryBoards(LiveView):
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
         board = ["window_start", "country"]
-        _add_counts(self.counts, summary, trigger, "play_count")
-        stale = _windows_around(summary, "country", range(1 - _WINDOWS_PER_HOUR, 1))
-        panes = _read_around(self.counts, summary)
+        self.counts.add(summary, trigger)
+        stale = _stepped(summary.select(*board).distinct(), -WINDOW, range(_WINDOWS_PER_HOUR))
+        panes = _counts_around(self.counts, summary, "country")
         hours = trending.slide_panes(panes, HOUR, WINDOW, ["country", "song_id"])
         order = highest_first("play_count", "song_id")
         entries = top_per_group(hours.join(stale, board, "left_semi"), board, order, self.size)
@@ -102,7 +103,9 @@ class ArtistCounts(LiveView):
         super().__init__(spark, path)
         self.artists = catalog.select("song_id", "artist")
         columns = "artist string, play_count bigint, total_duration_ms bigint"
-        self.counts = window_table(spark, path, columns)
+        self.counts = Ledger(
+            window_table(spark, path, columns), adding_up("play_count", "total_duration_ms")
+        )
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays.select("song_id", "completed", "duration_ms", "event_time")
@@ -112,25 +115,22 @@ class ArtistCounts(LiveView):
         return dated(songs.join(self.artists, "song_id", "left").drop("song_id"))
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
-        _add_counts(self.counts, summary, trigger, "play_count", "total_duration_ms")
+        self.counts.add(summary, trigger)
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("date")
 
 
-def _add_counts(table: Table, counts: DataFrame, trigger: int, *measures: str) -> None:
-    keys = counts.drop(*measures).columns
-    table.merge(counts, change_of(trigger), lambda rows: rows.groupBy(*keys).agg(*sums(*measures)))
-
-
-def _windows_around(counts: DataFrame, key: str, steps: range) -> DataFrame:
-    """For each ``key``, the windows that lie one of ``steps`` windows after one of ``counts``."""
-    starts = F.array(*[shifted("window_start", step * WINDOW) for step in steps])
-    changed = counts.select("window_start", key).distinct()
-    return dated(changed.select(F.explode(starts).alias("window_start"), key))
+def _stepped(windows: DataFrame, step: timedelta, steps: Iterable[int]) -> DataFrame:
+    """Each of ``windows``, moved on by every one of the numbers of ``steps``."""
+    starts = F.array(*[shifted("window_start", number * step) for number in steps])
+    return dated(windows.withColumn("window_start", F.explode(starts)))
 
 
-def _read_around(table: Table, counts: DataFrame) -> DataFrame:
-    """The stored rows of the days of ``counts``, and of the day before and after each."""
-    days = [day for (day,) in table.folders_of(counts)]
-    return table.read((day + step,) for day in days for step in (-DAY, timedelta(0), DAY))
+def _counts_around(counts: Ledger, changed: DataFrame, key: str) -> DataFrame:
+    """The counts of each ``key`` in the hours in which it ``changed``, and those next to them."""
+    hour = slot_start("window_start", HOUR)
+    changed_hours = changed.select(hour.alias("window_start"), key).distinct()
+    wanted = _stepped(changed_hours, HOUR, (-1, 0, 1)).withColumnRenamed("window_start", "hour")
+    stored = counts.table.read(counts.table.folders_of(wanted)).withColumn("hour", hour)
+    return counts.combine(stored.join(wanted, ["hour", key], "left_semi").drop("hour"))

@@ -31,7 +31,8 @@ def split_evenly(messages: DataFrame, waves: int) -> list[DataFrame]:
     probes = sorted(row.key for row in keys.orderBy(F.xxhash64("key")).limit(_PROBES).collect())
     starts = sorted({len(probes) * wave // waves for wave in range(waves)} - {0})
     key_type = keys.schema["key"].dataType
-    return _split(messages, arrival, [F.struct(*map(F.lit, probes[i])).cast(key_type) for i in starts])
+    cuts = [F.struct(*map(F.lit, probes[start])).cast(key_type) for start in starts]
+    return _split(messages, arrival, cuts)
 
 
 def replay(

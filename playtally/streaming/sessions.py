@@ -3,13 +3,13 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playtally.functions.time import shifted, utc_date
+from playtally.functions.time import utc_date
 from playtally.operators.audience import identified
 from playtally.operators.sessions import SESSION_GAP, merge_spans, slot_spans
 from playtally.sources.table import Table
-from playtally.streaming.view import LiveView, change_of
+from playtally.streaming.ledger import Ledger
+from playtally.streaming.view import LiveView
 
 _PIECES = (
     "user_id string, session_start timestamp, session_end timestamp, "
@@ -20,14 +20,15 @@ _PIECES = (
 class LiveSessions(LiveView):
     """Sessions that a play, however late, can extend or join.
 
-    Sessions are stored cut at midnight. A play then changes only its own day's folder, even if
-    it belongs to a session that has run for weeks. Reading joins the pieces again.
+    Sessions are stored in pieces that end at midnight at the latest. A play then changes only its
+    own day's folder, even if its session has run for weeks. Reading joins the pieces again.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, path)
         self.gap = gap
-        self.pieces = Table(spark, path, _PIECES, ["date"])
+        table = Table(spark, path, _PIECES, ["date"])
+        self.pieces = Ledger(table, lambda rows: merge_spans(rows, ["user_id", "date"], gap))
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         day = utc_date("event_time").alias("date")
@@ -37,14 +38,7 @@ class LiveSessions(LiveView):
         return slot_spans(rows, ["user_id", "date"], self.gap).drop("slot", "total_duration_ms")
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
-        self.pieces.merge(
-            summary, change_of(trigger), lambda rows: merge_spans(rows, ["user_id", "date"], self.gap)
-        )
+        self.pieces.add(summary, trigger)
 
     def read(self) -> DataFrame:
-        near_midnight = (utc_date(shifted("session_start", -self.gap)) != F.col("date")) | (
-            utc_date(shifted("session_end", self.gap)) != F.col("date")
-        )
-        pieces = self.pieces.read()
-        rejoined = merge_spans(pieces.where(near_midnight), ["user_id"], self.gap)
-        return pieces.where(~near_midnight).drop("date").unionByName(rejoined)
+        return merge_spans(self.pieces.table.read(), ["user_id"], self.gap)

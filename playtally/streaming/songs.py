@@ -1,11 +1,9 @@
 """Live tables with one row per song."""
 
-from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.measures import row_count, sums
 from playtally.functions.time import seconds, slot_start
@@ -13,55 +11,27 @@ from playtally.operators.matching import not_in_lake
 from playtally.operators.trending import countable
 from playtally.schema import CATALOG_SCHEMA, EVENT_COLUMNS, POSITION, POSITION_SCHEMA
 from playtally.sources.table import Table
-from playtally.sources.topics import CATCH_UP, Intake
+from playtally.streaming.ledger import Ledger
 from playtally.streaming.view import LiveView, change_of
 
 # Part of the stored layout. It does not limit parallelism: many tasks write a large bucket.
 SONG_BUCKETS = 8
 
 
-class SongTable(LiveView):
-    """Rows per song, in folders by a hash of the id, into which each trigger's rows are folded."""
-
-    columns: str
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.songs = Table(spark, path, f"{self.columns}, bucket int", ["bucket"])
-
-    @abstractmethod
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce the stored and the new rows of each song to one."""
-
-    def seed(self) -> DataFrame | None:
-        """The rows that the table starts with, if any."""
-        return None
-
-    def start(self, messages: DataFrame, intake: Intake = CATCH_UP) -> StreamingQuery:
-        if (rows := self.seed()) is not None:
-            self._fold(rows, "seed")
-        return super().start(messages, intake)
-
-    def absorb(self, summary: DataFrame, trigger: int) -> None:
-        self._fold(summary, change_of(trigger))
-
-    def _fold(self, rows: DataFrame, change: str) -> None:
-        self.songs.merge(_bucketed(rows), change, lambda both: _bucketed(self.combine(both)))
-
-
-class DecayedPopularity(SongTable):
+class DecayedPopularity(LiveView):
     """A score per song in which a play's weight halves with every ``half_life`` of age.
 
     Weights are stored as they stood at an ``anchor`` time close to the song's last play, where
     they can neither overflow nor vanish. They are faded to the newest play of all when read.
     """
 
-    columns = "song_id string, anchor timestamp, weight double, play_count bigint, last_play timestamp"
     NEGLIGIBLE = 1e-300
 
     def __init__(self, spark: SparkSession, path: str, half_life: timedelta = timedelta(hours=6)):
         super().__init__(spark, path)
         self.half_life = half_life
+        columns = "anchor timestamp, weight double, play_count bigint, last_play timestamp"
+        self.songs = Ledger(_song_table(spark, path, f"song_id string, {columns}"), self._combine)
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return countable(plays).where("song_id IS NOT NULL").select("song_id", "event_time")
@@ -72,23 +42,27 @@ class DecayedPopularity(SongTable):
             F.sum(self._fading("event_time", "anchor")).alias("weight"),
             row_count("play_count"),
             F.max("event_time").alias("last_play"),
+            _bucket(),
         )
 
-    def combine(self, rows: DataFrame) -> DataFrame:
+    def absorb(self, summary: DataFrame, trigger: int) -> None:
+        self.songs.add(summary, trigger)
+
+    def read(self) -> DataFrame:
+        stored = self.songs.table.read()
+        songs = self._combine(stored).withColumn("as_of", stored.agg(F.max("last_play")).scalar())
+        faded = F.col("weight") * self._fading("anchor", "as_of")
+        score = F.when(faded >= self.NEGLIGIBLE, faded).otherwise(0.0).alias("score")
+        return songs.select("song_id", score, "play_count", "last_play", "as_of")
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("newest", F.max("anchor").over(Window.partitionBy("song_id")))
         return rows.groupBy("song_id").agg(
             F.max("anchor").alias("anchor"),
             F.sum(F.col("weight") * self._fading("anchor", "newest")).alias("weight"),
             *sums("play_count"),
             F.max("last_play").alias("last_play"),
-        )
-
-    def read(self) -> DataFrame:
-        songs = self.songs.read()
-        faded = F.col("weight") * self._fading("anchor", "as_of")
-        score = F.when(faded >= self.NEGLIGIBLE, faded).otherwise(0.0).alias("score")
-        return songs.withColumn("as_of", songs.agg(F.max("last_play")).scalar()).select(
-            "song_id", score, "play_count", "last_play", "as_of"
+            _bucket(),
         )
 
     def _fading(self, since: str, until: str) -> Column:
@@ -96,21 +70,22 @@ class DecayedPopularity(SongTable):
         return F.pow(F.lit(0.5), age / seconds(self.half_life))
 
 
-class SongDirectory(SongTable):
+class SongDirectory(LiveView):
     """The catalogue with each song's last play, plus the unlisted songs that were played.
 
     An unlisted song is named by its latest play. That play's position is stored with it, so
-    neither a late play nor the order of triggers can change the outcome.
+    neither a late play nor the order of triggers can change the outcome. Other tools read this
+    table as plain Parquet, so every trigger is merged in at once and a song is always one row.
     """
 
-    columns = f"{CATALOG_SCHEMA}, listed boolean, last_play timestamp, {POSITION_SCHEMA}"
-
     def __init__(self, spark: SparkSession, path: str, catalog: DataFrame):
         super().__init__(spark, path)
         self.catalog = catalog
+        columns = f"{CATALOG_SCHEMA}, listed boolean, last_play timestamp, {POSITION_SCHEMA}"
+        self.songs = _song_table(spark, path, columns)
 
-    def seed(self) -> DataFrame:
-        return self.catalog.withColumn("listed", F.lit(True))
+    def seed(self) -> None:
+        self.songs.replace(self.catalog.select("*", F.lit(True).alias("listed"), _bucket()), "seed")
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays.where("song_id != '' AND event_time IS NOT NULL").select(
@@ -124,33 +99,32 @@ class SongDirectory(SongTable):
         )
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows)
-
-    def combine(self, rows: DataFrame) -> DataFrame:
         # Structs compare field by field: the catalogue's row wins, and otherwise the latest play.
         entry = F.struct("listed", "last_play", *POSITION, "title", "artist", "weight")
-        latest = F.max(entry).withField("last_play", F.max("last_play"))
-        return rows.groupBy("song_id").agg(latest.alias("entry")).select("song_id", "entry.*")
+        latest = F.max(entry).withField("last_play", F.max("last_play")).alias("entry")
+        return rows.groupBy("song_id").agg(latest).select("song_id", "entry.*", _bucket())
+
+    def absorb(self, summary: DataFrame, trigger: int) -> None:
+        self.songs.merge(summary, change_of(trigger), self.summarise)
 
     def read(self) -> DataFrame:
         return self.songs.read().drop("bucket", *POSITION)
 
 
-class ServingTotals(SongTable):
+class ServingTotals(LiveView):
     """Each song's plays in the lake, plus its plays on the stream that the lake does not hold.
 
     The table belongs to one state of the lake. When the lake moves on, start a new one.
     """
 
-    columns = "song_id string, cold_plays bigint, hot_plays bigint, last_play timestamp"
-
     def __init__(self, spark: SparkSession, path: str, lake: DataFrame):
         super().__init__(spark, path)
         self.lake = lake.where("song_id IS NOT NULL")
+        columns = "song_id string, cold_plays bigint, hot_plays bigint, last_play timestamp"
+        self.songs = Ledger(_song_table(spark, path, columns), self._combine)
 
-    def seed(self) -> DataFrame:
-        last_play = F.col("event_time").alias("last_play")
-        return self.lake.select("song_id", F.lit(1).alias("cold_plays"), last_play)
+    def seed(self) -> None:
+        self.songs.table.replace(self._per_song(self.lake, row_count("cold_plays")), "seed")
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays.where("song_id IS NOT NULL").select(*EVENT_COLUMNS)
@@ -159,18 +133,27 @@ class ServingTotals(SongTable):
         return rows.groupBy(*EVENT_COLUMNS).agg(row_count("hot_plays"))
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
-        fresh = not_in_lake(summary, self.lake).withColumnRenamed("event_time", "last_play")
-        super().absorb(fresh.select("song_id", "hot_plays", "last_play"), trigger)
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        layers = ["cold_plays", "hot_plays"]
-        totals = rows.groupBy("song_id").agg(*sums(*layers), F.max("last_play").alias("last_play"))
-        return totals.fillna(0, layers)
+        fresh = not_in_lake(summary, self.lake)
+        self.songs.add(self._per_song(fresh, *sums("hot_plays")), trigger)
 
     def read(self) -> DataFrame:
         total = (F.col("cold_plays") + F.col("hot_plays")).alias("total_plays")
         return self.songs.read().select("song_id", "cold_plays", "hot_plays", total, "last_play")
 
+    @staticmethod
+    def _per_song(plays: DataFrame, count: Column) -> DataFrame:
+        last_play = F.max("event_time").alias("last_play")
+        return plays.groupBy("song_id").agg(count, last_play, _bucket())
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        layers, last_play = ["cold_plays", "hot_plays"], F.max("last_play").alias("last_play")
+        return rows.groupBy("song_id").agg(*sums(*layers), last_play, _bucket()).fillna(0, layers)
+
+
+def _song_table(spark: SparkSession, path: str, columns: str) -> Table:
+    return Table(spark, path, f"{columns}, bucket int", ["bucket"])
+
 
-def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("song_id"), F.lit(SONG_BUCKETS)).cast("int"))
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("song_id"), F.lit(SONG_BUCKETS)).cast("int").alias("bucket")

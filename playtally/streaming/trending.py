@@ -3,16 +3,18 @@
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.sketches import distinct_sketch
-from playtally.functions.time import utc_date
+from playtally.functions.time import utc_date, utc_hour
 from playtally.operators import trending
-from playtally.operators.trending import BOARD_SIZE, BOUNDS, LATENESS, SONG, WINDOW, window_counts
+from playtally.operators.trending import BOARD_SIZE, LATENESS, WINDOW, window_counts
+from playtally.schema import FOLDER_COLUMNS
 from playtally.sources.table import Snapshots, Table
 from playtally.sources.topics import CATCH_UP, Intake
+from playtally.streaming.ledger import Ledger, keeping_largest
 from playtally.streaming.view import LiveView, change_of
 
 log = logging.getLogger(__name__)
@@ -56,26 +58,27 @@ class RunningCounts(LiveView):
         return self.counts.read()
 
 
-class UpsertedWindows(LiveView):
-    """Windowed aggregates whose changed rows replace their stored ones after each trigger."""
+class ChangingCounts(LiveView):
+    """Windowed counts in Spark's state, of which each trigger stores those that changed."""
 
     output_mode = "update"
-    keys: tuple[str, ...] = SONG
     columns = _SONG_COUNT_SCHEMA
+    measures: tuple[str, ...] = ("play_count",)
 
     def __init__(self, spark: SparkSession, path: str, window: timedelta = WINDOW):
         super().__init__(spark, path)
         self.window = window
-        self.counts = window_table(spark, f"{self.path}/counts", self.columns)
+        table = window_table(spark, f"{self.path}/counts", self.columns)
+        self.counts = Ledger(table, keeping_largest(*self.measures))
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
-        self.counts.upsert(dated(summary), change_of(trigger), ["window_start", *self.keys])
+        self.counts.add(dated(summary), trigger)
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("date")
 
 
-class TopBoard(UpsertedWindows):
+class TopBoard(ChangingCounts):
     """The counts per window and song, and a board of the largest that is shown after each trigger.
 
     Counts only grow, so the new board is found among the old one and the counts that changed.
@@ -100,33 +103,48 @@ class TopBoard(UpsertedWindows):
         self.board.read().orderBy("rank").show(self.size, truncate=False)
 
 
-class OnTimeCounts(UpsertedWindows):
+class OnTimeCounts(ChangingCounts):
     """The counts of the plays that reached the broker within the lateness limit of their window."""
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return window_counts(plays.where(trending.arrived_in_time(self.window)), self.window)
 
 
-class SongWindows(UpsertedWindows):
-    """Each song's count and last play per window, whatever its title is spelled like."""
+class WindowListeners(ChangingCounts):
+    """Each song's count per window, and an estimate of its listeners from state of bounded size."""
 
-    keys = ("song_id",)
-    columns = "song_id string, play_count bigint, last_play timestamp"
+    columns = "song_id string, play_count bigint, approx_listeners bigint"
+    measures = ("play_count", "approx_listeners")
 
     def prepare(self, plays: DataFrame) -> DataFrame:
-        last_play = F.max("event_time").alias("last_play")
-        return window_counts(plays.where("song_id IS NOT NULL"), self.window, self.keys, [last_play])
+        estimate = F.hll_sketch_estimate(distinct_sketch("user_id")).alias("approx_listeners")
+        return _counts_by_id(plays, self.window, estimate)
 
 
-class WindowListeners(UpsertedWindows):
-    """Each song's count per window, and an estimate of its listeners from state of bounded size."""
+class SongWindows(LiveView):
+    """Each song's count and last play per window, as a plain table that any reader can query.
 
-    keys = ("song_id",)
-    columns = "song_id string, play_count bigint, approx_listeners bigint"
+    Changed counts replace their stored rows after each trigger. The table is in folders by hour,
+    and only the hours of the changed windows are rewritten.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, path: str, window: timedelta = WINDOW):
+        super().__init__(spark, path)
+        self.window = window
+        columns = "song_id string, play_count bigint, last_play timestamp, date date, hour int"
+        self.counts = Table(spark, path, f"{BOUNDS_SCHEMA}, {columns}", FOLDER_COLUMNS)
 
     def prepare(self, plays: DataFrame) -> DataFrame:
-        estimate = F.hll_sketch_estimate(distinct_sketch("user_id")).alias("approx_listeners")
-        return window_counts(plays.where("song_id IS NOT NULL"), self.window, self.keys, [estimate])
+        return _counts_by_id(plays, self.window, F.max("event_time").alias("last_play"))
+
+    def absorb(self, summary: DataFrame, trigger: int) -> None:
+        filed = dated(summary).withColumn("hour", utc_hour("window_start"))
+        self.counts.upsert(filed, change_of(trigger), ["window_start", "song_id"])
+
+    def read(self) -> DataFrame:
+        return self.counts.read().drop(*FOLDER_COLUMNS)
 
 
 class TrendingNow(LiveView):
@@ -204,7 +222,11 @@ class ClosedWindows(LiveView):
         return sum(self._dropped.values())
 
 
+def _counts_by_id(plays: DataFrame, window: timedelta, measure: Column) -> DataFrame:
+    """Counts and ``measure`` per window and ``song_id``, however the title is spelled."""
+    return window_counts(plays.where("song_id IS NOT NULL"), window, ["song_id"], [measure])
+
+
 def _contenders(rising: DataFrame, board: Snapshots) -> DataFrame:
     """The entries of two boards, each at its newer and therefore larger count."""
-    both = rising.unionByName(board.read())
-    return both.groupBy(*BOUNDS, *SONG).agg(F.max("play_count").alias("play_count"))
+    return keeping_largest("play_count")(rising.unionByName(board.read()).drop("rank"))

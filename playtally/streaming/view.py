@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.operators.codec import decode_plays
-from playtally.session import overriding
+from playtally.session import SKEW_SETTINGS, STATE_SETTINGS, not_chosen, overriding
 from playtally.sources.topics import CATCH_UP, Intake, Source
+from playtally.sources.workspace import cached
 from playtally.streaming.archive import checkpoint_of
 from playtally.streaming.control import supervise
 
@@ -27,6 +28,9 @@ class LiveView(ABC):
         self.path = path.rstrip("/")
         self.checkpoint = checkpoint_of(path)
 
+    def seed(self) -> None:
+        """Store what the result holds before the first trigger, unless that has been done."""
+
     @abstractmethod
     def prepare(self, plays: DataFrame) -> DataFrame:
         """The streaming part: from decoded messages to the rows that a trigger hands over."""
@@ -39,20 +43,25 @@ class LiveView(ABC):
     def absorb(self, summary: DataFrame, trigger: int) -> None:
         """Work a trigger's summary into the stored result."""
 
+    def after_trigger(self) -> None:
+        """Called after every trigger, whether or not it changed the result."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result as of the last trigger."""
 
     def start(self, messages: DataFrame, intake: Intake = CATCH_UP) -> StreamingQuery:
         """Start following a stream of messages, or resume from the checkpoint."""
-        return (
+        self.seed()
+        writer = (
             self.prepare(decode_plays(messages))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._on_trigger)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**intake.trigger)
-            .start()
         )
+        with overriding(self.spark, not_chosen(self.spark, STATE_SETTINGS)):
+            return writer.start()
 
     def follow(
         self, source: Source, intake: Intake = CATCH_UP, stop: threading.Event | None = None
@@ -67,19 +76,12 @@ class LiveView(ABC):
 
     def _on_trigger(self, rows: DataFrame, trigger: int) -> None:
         # A stateful stream turns adaptive execution off; the batch work here needs it for skew.
-        with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            summary = self.summarise(rows).persist()
-            try:
-                # Counting reads every partition, which is what makes Spark commit its state,
-                # even for a repeated trigger whose change is stored already.
-                if summary.count():
-                    self.absorb(summary, trigger)
-                self.after_trigger()
-            finally:
-                summary.unpersist()
-
-    def after_trigger(self) -> None:
-        """Called after every trigger, whether or not it changed the result."""
+        with overriding(rows.sparkSession, SKEW_SETTINGS), cached(self.summarise(rows)) as summary:
+            # Counting reads every partition, which is what makes Spark commit its state, even
+            # for a repeated trigger whose change is stored already.
+            if summary.count():
+                self.absorb(summary, trigger)
+            self.after_trigger()
 
 
 def change_of(trigger: int) -> str:

@@ -23,6 +23,7 @@ SCHEMAS = {
 
 # The last two sort one way by code point and the other way in UTF-16.
 ODD_TEXT = [None, "", " ", 'quo"te\\', "é", "é", "line\nbreak", "～", "\U0001f3b5"]
+ODD_DURATIONS = [None, 0, -(2**31), 2**31 - 1]
 BAD_CLOCKS = [
     None,
     "",
@@ -101,7 +102,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     dice = random.Random(seed)
     lake = [_lake_row(dice, _near(dice, LAKE_MOMENTS)) for _ in range(1500)]
     looped = {"user_id": "U0", "song_id": "S1"}
-    lake += [_lake_row(dice, LAKE_MOMENTS[4] + timedelta(minutes=30 * i)) | looped for i in range(120)]
+    half_hours = [LAKE_MOMENTS[4] + timedelta(minutes=30 * i) for i in range(120)]
+    lake += [_lake_row(dice, time) | looped for time in half_hours]
     lake += dice.choices(lake, k=80) + [{}] * 20
     unsent = dice.choices(lake, k=60) + [_play(dice, _near(dice, LAKE_MOMENTS)) for _ in range(60)]
     return write_tables(
@@ -133,7 +135,7 @@ def _play(dice: random.Random, time: datetime) -> dict:
         "artist": mostly(f"Artist {song % 12}"),
         "user_id": mostly(f"U{int(dice.paretovariate(0.4)) % 40}"),
         "timestamp": mostly(time.isoformat(" "), BAD_CLOCKS),
-        "duration_ms": mostly(dice.choice([30_000, 299_999, 300_000]), [None, 0, -(2**31), 2**31 - 1]),
+        "duration_ms": mostly(dice.choice([30_000, 299_999, 300_000]), ODD_DURATIONS),
         "completed": dice.choice([True, True, True, False, None]),
         "device": mostly(dice.choice(["mobile", "tablet", "tv"])),
         "country": mostly(dice.choice(["US", "US", "DE", "us"])),
@@ -155,13 +157,14 @@ def _lake_row(dice: random.Random, time: datetime) -> dict:
 
 def _messages(dice: random.Random, lake: list[dict]) -> list[dict]:
     next_offsets = {("song-plays", 0): 0, ("song-plays", 1): 2**32 - 200, ("replays", 0): 5}
+    past = [row for row in lake if not (row.get("timestamp") or "").startswith("2035")]
     messages = []
     for _ in range(1500):
         arrival = _near(dice, STREAM_MOMENTS)
         delay = timedelta(minutes=dice.choice([0, 0, 0, 0, 0, 1, 10, 20, 70, 1450, -60]))
         value = _play(dice, arrival - delay)
         if dice.random() < 0.25:
-            archived = dice.choice(lake)
+            archived = dice.choice(past)
             value = dice.choice(
                 [
                     dice.choice(BROKEN_VALUES),
@@ -171,15 +174,12 @@ def _messages(dice: random.Random, lake: list[dict]) -> list[dict]:
                     value | dict([dice.choice(MISTYPED)]),
                     value | dict(dice.choices(MISTYPED, k=2)),
                     dice.choice(messages)["msg_value"] if messages else value,
-                    {name: archived.get(name) for name in PLAY_FIELDS} if _is_past(archived) else value,
+                    {name: archived.get(name) for name in PLAY_FIELDS},
                 ]
             )
         topic, partition = place = dice.choice(list(next_offsets))
         next_offsets[place] += dice.choices([1, 2, 2**21], [97, 2, 1])[0]
         arrival += timedelta(microseconds=dice.choice([0, 0, 0, 1, -1, 1500]))
-        messages.append(message(value, next_offsets[place], arrival, topic=topic, msg_partition=partition))
+        sent = message(value, next_offsets[place], arrival, topic=topic, msg_partition=partition)
+        messages.append(sent)
     return messages
-
-
-def _is_past(play: dict) -> bool:
-    return not (play.get("timestamp") or "").startswith("2035")

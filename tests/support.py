@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from playtally.schema import LAKE_SCHEMA, MESSAGE_SCHEMA
 
+Rows = DataFrame | Iterable[tuple]
+
 TABLES = ("play_messages", "song_plays", "legacy_plays", "unsent_plays", "song_catalog")
 NOON = datetime(2025, 3, 10, 12)
 
@@ -47,7 +49,9 @@ def stored(song: str | None = "S1", time: datetime | None = NOON, **changes) ->
     return play(song, time) | place | changes
 
 
-def message(value: dict | str | bytes | None, offset: int = 0, arrival: datetime = NOON, **changes) -> dict:
+def message(
+    value: dict | str | bytes | None, offset: int = 0, arrival: datetime = NOON, **changes
+) -> dict:
     """A message whose value is a play, or any text or bytes."""
     key = value.get("song_id") if isinstance(value, dict) else None
     text = json.dumps(value) if isinstance(value, dict) else value
@@ -71,6 +75,11 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def tuples(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return frame(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
 def lake_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, rows, LAKE_SCHEMA)
 
@@ -91,6 +100,14 @@ def data_files(folder: Path | str) -> set[str]:
     return {str(path) for path in files if not any(part.startswith("_") for part in path.parts)}
 
 
+def forget_last_commit(folder: str, log: str) -> None:
+    """Leave one of a stream's logs as it is when the job dies just before adding its last entry."""
+    entries = Path(folder, log)
+    last = max(int(entry.name) for entry in entries.glob("[0-9]*") if entry.name.isdigit())
+    (entries / str(last)).unlink()
+    (entries / f".{last}.crc").unlink(missing_ok=True)
+
+
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
     connection = duckdb.connect()
@@ -99,18 +116,19 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
-def rows_of(result: DataFrame | Iterable[tuple], *columns: str) -> list[tuple]:
+def rows_of(result: Rows, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
     if isinstance(result, DataFrame):
         result = (result.select(*columns) if columns else result).collect()
 
     def place(row: tuple) -> list:
-        return [(value is None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
+        values = (float(f"{value:.9g}") if isinstance(value, float) else value for value in row)
+        return [(value is None, value) for value in values]
 
     return sorted(map(tuple, result), key=place)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows, as often, in any order; floats to nine digits."""
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):

@@ -253,7 +253,7 @@ def _with_intake(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
         help="per trigger, or 0 for no cap; default: %(default)s",
     )
     group.add_argument(
-        "--fail-on-loss", action="store_true", help="stop if the topic has lost unread messages"
+        "--fail-on-loss", action="store_true", help="stop if Kafka has lost unread messages"
     )
     return sub
 

@@ -2,62 +2,62 @@
 
 Listeners and songs form a two-sided graph. Every song starts as a scene of its own. In turn, each
 listener joins the scene that holds most of their songs beyond what its size would explain, and
-each song joins a scene of listeners likewise. This raises the graph's modularity (Barber and
-Clark, 2009), finds the number of scenes by itself, and never forms a pair of songs.
+each song joins a scene of listeners likewise (Barber and Clark, 2009). When single moves no longer
+help, whole scenes are merged (Liu and Murata, 2010). Both raise the graph's modularity. The method
+finds the number of scenes by itself and never forms a pair of songs.
 """
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.measures import row_count
+from playtally.functions.measures import row_count, sums
 from playtally.operators.charts import CHART_SIZE
+from playtally.operators.joins import stack
 from playtally.operators.ranking import top_with_total
-from playtally.operators.skew import with_group_value
 from playtally.sources.workspace import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
 
+class _Division(NamedTuple):
+    """Every listener and song with its ``scene``, and how well that division fits."""
+
+    users: DataFrame
+    songs: DataFrame
+    modularity: float
+
+
 def find_scenes(plays: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """The scene of each song that has a listener, named after the scene's most heard song.
 
     ``loyalty`` is the share of the song's listeners who belong to its scene: high for a song of
-    the scene's core, low for a hit that everybody plays. Passes end when modularity, which is at
-    most 1, rises by less than ``min_gain``.
+    the scene's core, low for a hit that everybody plays. The search ends when modularity, which
+    is at most 1, rises by less than ``min_gain``.
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, got {min_gain}")
-    pairs = plays.where("user_id != '' AND song_id != ''").select("user_id", "song_id")
-    heard = materialize(pairs.distinct())
-    users, songs = [
-        materialize(heard.groupBy(side).agg(row_count(f"{side}_links")))
-        for side in ("user_id", "song_id")
-    ]
-    edges = materialize(heard.join(users, "user_id").join(songs, "song_id"))
-    total = edges.count()
-
-    songs, modularity = songs.withColumn("scene", F.xxhash64("song_id")), -1.0
-    while True:
-        users = materialize(_choose_scenes(edges, total, songs, "song_id", "user_id"))
-        chosen = _choose_scenes(edges, total, users, "user_id", "song_id")
-        songs, fit = materialize_measuring(chosen, excess=F.zeroifnull(F.sum("excess")))
-        modularity, earlier = fit.excess / max(total, 1), modularity
-        if modularity - earlier < min_gain:
+    graph = _ListeningGraph(plays)
+    best = graph.settle(graph.songs.withColumn("scene", F.xxhash64("song_id")), min_gain)
+    while (songs := graph.merge(best, min_gain)) is not None:
+        merged = graph.settle(songs, min_gain)
+        if merged.modularity - best.modularity < min_gain:
             break
-    log.info("scenes settled at a modularity of %.3f", modularity)
+        best = merged
+    log.info("scenes settled at a modularity of %.3f", best.modularity)
 
-    scenes = songs.groupBy("scene").agg(
-        F.min(F.struct(-F.col("song_id_links"), "song_id"))["song_id"].alias("scene_id"),
+    scenes = best.songs.groupBy("scene").agg(
+        F.min(F.struct(-F.col("song_links"), "song_id"))["song_id"].alias("scene_id"),
         row_count("scene_songs"),
     )
-    return songs.join(materialize(scenes), "scene").select(
+    return best.songs.join(materialize(scenes), "scene").select(
         "song_id",
         "scene_id",
         "scene_songs",
-        F.col("song_id_links").alias("listeners"),
-        (F.col("inside") / F.col("song_id_links")).alias("loyalty"),
+        F.col("song_links").alias("listeners"),
+        (F.col("inside") / F.col("song_links")).alias("loyalty"),
     )
 
 
@@ -65,24 +65,85 @@ def scene_charts(plays: DataFrame, scenes: DataFrame, size: int = CHART_SIZE) ->
     """The most played songs of each scene, with their share of the scene's plays."""
     counts = plays.groupBy("song_id").agg(row_count("play_count")).join(scenes, "song_id")
     share = (F.col("play_count") / F.col("group_total")).alias("share")
-    return top_with_total(counts, ["scene_id"], "play_count", ["song_id"], size).select(
-        "scene_id", "rank", "song_id", "play_count", share
-    )
+    leaders = top_with_total(materialize(counts), ["scene_id"], "play_count", ["song_id"], size)
+    return leaders.select("scene_id", "rank", "song_id", "play_count", share)
 
 
-def _choose_scenes(
-    edges: DataFrame, total: int, settled: DataFrame, settled_side: str, side: str
-) -> DataFrame:
-    """For each node of ``side``, the scene where its links most exceed what chance would give."""
-    links = f"{side}_links"
-    members = settled.select(settled_side, "scene", F.col(f"{settled_side}_links").alias("links"))
-    sized = with_group_value(members, "scene", F.sum, "links", "scene_links")
-    excess = F.col("inside") - F.col(links) * (F.col("scene_links") / max(total, 1))
-    return (
-        edges.join(sized, settled_side)
-        .groupBy(side, links, "scene", "scene_links")
-        .agg(row_count("inside"))
-        .groupBy(side, links)
-        .agg(F.max(F.struct(excess.alias("excess"), "scene", "inside")).alias("best"))
-        .select(side, links, "best.*")
-    )
+class _ListeningGraph:
+    """Who has heard what: one link per listener and song, with the link counts of both ends."""
+
+    def __init__(self, plays: DataFrame):
+        pairs = plays.where("user_id != '' AND song_id != ''").select("user_id", "song_id")
+        heard = materialize(pairs.distinct())
+        users = materialize(heard.groupBy("user_id").agg(row_count("user_links")))
+        self.songs = materialize(heard.groupBy("song_id").agg(row_count("song_links")))
+        self.links = materialize(heard.join(users, "user_id").join(self.songs, "song_id"))
+        self.total = max(self.links.count(), 1)
+
+    def settle(self, songs: DataFrame, min_gain: float) -> _Division:
+        """From the scenes of ``songs``, move listeners and songs in turn while that helps."""
+        modularity = -1.0
+        while True:
+            users = materialize(self._choose("user", "song", songs))
+            chosen = self._choose("song", "user", users)
+            songs, fit = materialize_measuring(chosen, modularity=self._excess_share())
+            if fit.modularity - modularity < min_gain:
+                return _Division(users, songs, fit.modularity)
+            modularity = fit.modularity
+
+    def merge(self, division: _Division, min_gain: float) -> DataFrame | None:
+        """The songs after scenes have joined larger ones, unless that promises too little.
+
+        A scene joins the larger one that it gains most from, provided that one stays put.
+        """
+        options = self._attractions(division).groupBy("scene")
+        wishes = materialize(options.agg(F.max(F.struct("excess", "host")).alias("best")))
+        wishes = wishes.select("scene", "best.*")
+        moves = wishes.join(wishes.select(F.col("scene").alias("host")), "host", "left_anti")
+        moves, promise = materialize_measuring(moves, gain=self._excess_share())
+        if promise.gain < min_gain:
+            return None
+        moved = division.songs.join(moves, "scene", "left")
+        scene = F.coalesce("host", "scene").alias("scene")
+        return materialize(moved.select("song_id", "song_links", scene))
+
+    def _choose(self, side: str, other_side: str, others: DataFrame) -> DataFrame:
+        """For each node of ``side``, the scene where its links most exceed what chance gives."""
+        node = [f"{side}_id", f"{side}_links"]
+        sizes = others.groupBy("scene").agg(F.sum(f"{other_side}_links").alias("size"))
+        excess = F.col("inside") - F.col(f"{side}_links") * (F.col("size") / self.total)
+        return (
+            self.links.join(others.select(f"{other_side}_id", "scene"), f"{other_side}_id")
+            .groupBy(*node, "scene")
+            .agg(row_count("inside"))
+            .join(materialize(sizes), "scene")
+            .groupBy(*node)
+            .agg(F.max(F.struct(excess.alias("excess"), "scene", "inside")).alias("best"))
+            .select(*node, "best.*")
+        )
+
+    def _attractions(self, division: _Division) -> DataFrame:
+        """Each ``scene`` and larger ``host`` with more links between them than chance gives."""
+        members = stack(division.users, division.songs).groupBy("scene")
+        sizes = materialize(members.agg(*sums("user_links", "song_links")).fillna(0))
+        size = (F.col("user_links") + F.col("song_links")).alias("size")
+        sizes = sizes.select("scene", F.struct(size, *sizes.columns))
+
+        small, large = F.least("first", "second"), F.greatest("first", "second")
+        outward = small["user_links"] * (large["song_links"] / self.total)
+        inward = large["user_links"] * (small["song_links"] / self.total)
+        excess = (F.col("between") - outward - inward).alias("excess")
+        return (
+            self.links.join(division.users.selectExpr("user_id", "scene AS home"), "user_id")
+            .join(division.songs.selectExpr("song_id", "scene AS away"), "song_id")
+            .where("home != away")
+            .groupBy(F.least("home", "away").alias("low"), F.greatest("home", "away").alias("high"))
+            .agg(row_count("between"))
+            .join(sizes.toDF("low", "first"), "low")
+            .join(sizes.toDF("high", "second"), "high")
+            .select(small["scene"].alias("scene"), large["scene"].alias("host"), excess)
+            .where("excess > 0")
+        )
+
+    def _excess_share(self) -> Column:
+        return F.zeroifnull(F.sum("excess")) / self.total

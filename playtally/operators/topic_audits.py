@@ -28,8 +28,8 @@ PARTITION = ("topic", "msg_partition")
 # Load is measured per trigger interval of the live service.
 TRIGGER = timedelta(seconds=30)
 
-# Offsets are unique, so a block of 2**20 of them is at most that many rows.
-_OFFSET_BLOCK_BITS = 20
+# Offsets are unique, so a block of 2**16 of them is at most that many rows.
+_OFFSET_BLOCK_BITS = 16
 _MINUTES_PER_DAY = 1440
 
 

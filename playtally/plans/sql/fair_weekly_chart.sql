@@ -1,4 +1,4 @@
-WITH daily AS (
+WITH ordinary AS {{weekly_chart}}, daily AS (
     SELECT event_time::DATE AS day, title, artist, user_id,
            least(count(DISTINCT event_time), 3) AS plays
     FROM {{lake_plays}}
@@ -19,7 +19,7 @@ WITH daily AS (
 )
 SELECT fair.*, ordinary.rank AS ordinary_rank
 FROM fair
-LEFT JOIN {{weekly_chart}} AS ordinary
+LEFT JOIN ordinary
     ON fair.week_start = ordinary.week_start
     AND fair.title = ordinary.title
     AND fair.artist IS NOT DISTINCT FROM ordinary.artist

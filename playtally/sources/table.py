@@ -15,12 +15,14 @@ Folder = tuple
 
 FOLDER_WRITE_SETTINGS = {
     **SKEW_SETTINGS,
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # A foldered write pays per file, so even few bytes are worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_FOLDER_PARTITIONS = 2000
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -39,10 +41,20 @@ def _cast_to(schema: StructType, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*map(value, schema))
 
 
+def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``rows`` arranged for writing: one task for a small folder, and many for a hot one.
+
+    Spark splits an oversized partition without regard to the folders in it, and each part leaves
+    a file in all of them. So there are many partitions at first, which Spark merges where small.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("rebalance", max(usual, _FOLDER_PARTITIONS), *partition_by)
+
+
 def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write a new foldered table: one file for a small folder, many tasks for a hot one."""
+    """Write a new foldered table. The path must be unused."""
     with overriding(rows.sparkSession, FOLDER_WRITE_SETTINGS):
-        writer = rows.hint("rebalance", *partition_by).write
+        writer = by_folder(rows, partition_by).write
         writer.partitionBy(*partition_by).parquet(path, compression="snappy")
 
 

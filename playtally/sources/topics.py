@@ -28,6 +28,8 @@ class Intake:
 
     ``start`` applies to the first start only; after that the checkpoint decides. A job with an
     ``interval`` runs until it is stopped; without one it takes what is there and ends.
+    Only Kafka can always tell that unread messages are gone. A file stream passes over files that
+    vanish before their trigger starts, with or without ``tolerate_loss``.
     """
 
     start: str = "earliest"

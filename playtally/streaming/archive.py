@@ -14,7 +14,7 @@ from playtally.schema import EVENT_COLUMNS, FOLDER_COLUMNS
 from playtally.session import overriding
 from playtally.sources.lake import with_folders
 from playtally.sources.stores import BY_ARRIVAL, with_arrival_date
-from playtally.sources.table import FOLDER_WRITE_SETTINGS
+from playtally.sources.table import FOLDER_WRITE_SETTINGS, by_folder
 from playtally.sources.topics import CATCH_UP, Intake, Source
 from playtally.streaming.control import supervise
 
@@ -43,9 +43,9 @@ def catch_up_lake(source: Source, lake: str) -> None:
 def _start_file_sink(
     rows: DataFrame, path: str, partition_by: Sequence[str], intake: Intake
 ) -> StreamingQuery:
-    # Without the rebalance, every task would leave a tiny file in each folder of a late play.
+    # Without a shuffle, every task would leave a tiny file in each folder of a late play.
     writer = (
-        rows.hint("rebalance", *partition_by)
+        by_folder(rows, partition_by)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*partition_by)

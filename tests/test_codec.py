@@ -19,7 +19,8 @@ def decoded(spark, values, decode=decode_plays):
 
 def test_a_value_that_is_no_object_gives_nine_nulls(spark):
     whole = json.dumps(play())
-    values = [None, "", " ", "null", "7", "plain", b"\x8f\xfe", f"[{whole}]", whole[:-1], whole[:40]]
+    cut_off = [whole[:-1], whole[:40]]
+    values = [None, "", " ", "null", "7", "plain", b"\x8f\xfe", f"[{whole}]", *cut_off]
     assert decoded(spark, values) == [("malformed", BLANK)] * len(values)
 
 

@@ -89,6 +89,14 @@ def test_many_tasks_write_a_hot_folder_and_one_a_small_folder(spark, tmp_path, w
     assert len(data_files(f"{lake}/date=2025-03-10/hour=13")) == 1
 
 
+def test_small_folders_of_a_large_write_stay_whole(spark, tmp_path):
+    dice, lake = random.Random(4), f"{tmp_path}/lake"
+    plays = [stored(f"S{dice.random()}", at(60 * (number % 60))) for number in range(1500)]
+    with overriding(spark, TINY_TASKS):
+        write_lake(lake_frame(spark, plays).repartition(4), lake)
+    assert len(data_files(lake)) == 60
+
+
 @pytest.mark.parametrize(
     "name",
     [

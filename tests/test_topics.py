@@ -1,11 +1,8 @@
 """Topics. Kafka's connector is not part of PySpark, so only what is handed to it is tested."""
 
-from dataclasses import replace
-
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from playtally.operators.topic_audits import delivery_balance, intake_backlogs
+from playtally.operators.topic_audits import delivery_balance, intake_backlogs, offset_gaps
 from playtally.schema import MESSAGE_SCHEMA
 from playtally.sources.stores import message_table
 from playtally.sources.topics import (
@@ -96,7 +93,7 @@ def test_the_cap_bounds_each_trigger(spark, tmp_path):
     assert [progress.numInputRows for progress in query.recentProgress] == [4, 4, 2]
 
 
-def test_only_a_tolerant_consumer_carries_on_after_lost_messages(spark, tmp_path):
+def test_a_consumer_carries_on_after_lost_messages_and_the_audit_finds_them(spark, tmp_path):
     topic, path = FolderTopic(spark, str(tmp_path)), f"{tmp_path}/archive"
     for offset in range(2):
         topic.deliver(message_frame(spark, [play()], offset))
@@ -108,10 +105,10 @@ def test_only_a_tolerant_consumer_carries_on_after_lost_messages(spark, tmp_path
         file.unlink()
     topic.deliver(message_frame(spark, [play()], 2))
 
-    with pytest.raises(StreamingQueryException):
-        archive(topic, path, CATCH_UP)
-    archive(topic, path, replace(CATCH_UP, tolerate_loss=True))
+    archive(topic, path, Intake(tolerate_loss=True))
     assert archived_offsets(spark, path) == [0, 2]
+    gaps = offset_gaps(message_table(spark, path).read())
+    assert rows_of(gaps, "first_missing", "last_missing") == [(1, 1)]
 
 
 def test_a_loss_and_a_repeat_do_not_cancel_in_the_balance(spark):

@@ -7,6 +7,7 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import fields, replace
 from datetime import date, datetime, timedelta
 from typing import get_args
 
@@ -25,7 +26,7 @@ from playtally.plans import Query, all_queries
 from playtally.schema import CATALOG_SCHEMA, DEFAULT_TOPIC, PLAY_SCHEMA
 from playtally.session import open_session
 from playtally.sources.lake import read_lake
-from playtally.sources.topics import LIVE, Intake, Source, open_source, open_topic
+from playtally.sources.topics import CATCH_UP, LIVE, Intake, Source, open_source, open_topic
 from playtally.streaming import boards, songs, trending
 from playtally.streaming.hot_layer import run_hot_layer
 from playtally.streaming.ingest import DistinctPlays, ValidatedIngest
@@ -232,36 +233,41 @@ def minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def cap(text: str) -> int | None:
+    """A number of messages, where 0 stands for no cap."""
+    if int(text) < 0:
+        raise argparse.ArgumentTypeError("must not be negative")
+    return int(text) or None
+
+
 def _with_intake(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    group = sub.add_argument_group("intake")
-    group.add_argument(
-        "--catch-up", action="store_true", help="take all waiting messages, uncapped, and end"
+    """Add the fields of an ``Intake``. One that is not given stays absent from the arguments."""
+    sub.add_argument(
+        "--catch-up",
+        action="store_true",
+        help="take the waiting messages and end; starts at the earliest and has no cap",
     )
+    group = sub.add_argument_group("intake", argument_default=argparse.SUPPRESS)
     group.add_argument(
         "--start",
         choices=["earliest", "latest"],
-        default=LIVE.start,
-        help="where a consumer without a checkpoint begins; default: %(default)s",
-    )
-    group.add_argument(
-        "--interval", default=LIVE.interval, help="between triggers; default: %(default)s"
+        help=f"where a consumer without a checkpoint begins; default: {LIVE.start}",
     )
+    group.add_argument("--interval", help=f"between triggers; default: {LIVE.interval}")
     group.add_argument(
-        "--max-messages",
-        type=int,
-        default=LIVE.max_messages,
-        help="per trigger, or 0 for no cap; default: %(default)s",
+        "--max-messages", type=cap, help=f"per trigger, or 0 for all; default: {LIVE.max_messages}"
     )
     group.add_argument(
-        "--fail-on-loss", action="store_true", help="stop if Kafka has lost unread messages"
+        "--tolerate-loss",
+        action=argparse.BooleanOptionalAction,
+        help="carry on if Kafka has lost unread messages; the default unless catching up",
     )
     return sub
 
 
 def _intake(args: argparse.Namespace) -> Intake:
-    if args.catch_up:
-        return Intake(tolerate_loss=not args.fail_on_loss)
-    return Intake(args.start, args.interval, args.max_messages or None, not args.fail_on_loss)
+    given = {field.name: vars(args)[field.name] for field in fields(Intake) if field.name in args}
+    return replace(CATCH_UP if args.catch_up else LIVE, **given)
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:

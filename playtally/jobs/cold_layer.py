@@ -13,7 +13,7 @@ def run_cold_layer(spark: SparkSession, lake: str, size: int = ALL_TIME_SIZE) ->
 
     A missing or empty lake is reported as having no data, and gives no rows.
     """
-    report = materialize(all_time_report(read_lake(spark, lake), size))
+    report = materialize(all_time_report(read_lake(spark, lake, missing_ok=True), size))
     leader = report.first()
     if leader is None:
         print(f"No data: {lake} holds no plays yet.")

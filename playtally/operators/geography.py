@@ -17,6 +17,7 @@ from playtally.functions.measures import (
 from playtally.functions.time import DAY, WEEK, shifted, slot_number, utc_date, utc_hour
 from playtally.operators.charts import NAME
 from playtally.operators.ranking import highest_first, top_per_group, top_with_total
+from playtally.sources.workspace import materialize
 
 
 def country_summary(plays: DataFrame) -> DataFrame:
@@ -113,14 +114,10 @@ def largest_fraction_first(part: str, whole: str) -> list[Column]:
 def song_country_spread(plays: DataFrame, opening: timedelta = WEEK) -> DataFrame:
     """When each song reached each country, and how it did there in its ``opening`` span."""
     pair = ["song_id", "country"]
-    moments = (
-        plays.where("song_id IS NOT NULL AND country IS NOT NULL AND event_time IS NOT NULL")
-        .groupBy(*pair, "event_time")
-        .agg(row_count("moment_plays"))
-    )
-    arrivals = moments.groupBy(*pair).agg(
-        F.min("event_time").alias("first_play"), F.sum("moment_plays").alias("plays")
-    )
+    kept = plays.where("song_id IS NOT NULL AND country IS NOT NULL AND event_time IS NOT NULL")
+    first_play = F.min("event_time").alias("first_play")
+    arrivals = materialize(kept.groupBy(*pair).agg(first_play, row_count()))
+    moments = kept.groupBy(*pair, "event_time").agg(row_count("moment_plays"))
 
     # Joining on the day as well spreads a hit over several keys and leaves later days unmatched.
     opening_end = shifted("first_play", opening)

@@ -37,9 +37,9 @@ def exact_medians(rows: DataFrame, key: str, column: str, name: str) -> DataFram
     Values are counted first. Their upper 16 bits locate the band that holds the middle and their
     lower 16 the value within it, so no task orders more than 65,536 rows for a key.
     """
-    counts = rows.dropna(subset=[key, column]).groupBy(key, column).count()
-    counts = counts.withColumn("_band", F.shiftright(column, 16))
-    bands = counts.groupBy(key, "_band").agg(F.sum("count").alias("_size"))
+    banded = rows.dropna(subset=[key, column]).withColumn("_band", F.shiftright(column, 16))
+    counts = banded.groupBy(key, "_band", column).count()
+    bands = banded.groupBy(key, "_band").agg(F.count(column).alias("_size"))
 
     whole = Window.partitionBy(key)
     bands = bands.withColumns(

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.measures import row_count, sums
+from playtally.functions.measures import sums
 from playtally.jobs.medallion import refresh_layers
 from playtally.jobs.reprocess import reprocess_quarantine
 from playtally.operators import topic_audits
@@ -59,15 +59,16 @@ def ingest_from_latest(
     data_dir: str,
     start_at: datetime = datetime(2025, 3, 10, 12),
     stop_at: datetime = datetime(2025, 3, 11, 12),
+    position: str = "latest",
 ) -> DataFrame:
     """What a consumer that starts at the end of the topic skips and archives, per partition.
 
-    It first starts at ``start_at``, stops at ``stop_at``, and is restarted with the same settings
-    after all other messages have arrived.
+    It first starts at ``start_at``, from that ``position`` in the topic. It stops at ``stop_at``,
+    and is restarted with the same settings after all other messages have arrived.
     """
     folder = output_folder(spark, "from-latest")
     topic, archive = FolderTopic(spark, f"{folder}/topics"), f"{folder}/archive"
-    intake = replace(REPLAY, start="latest")
+    intake = replace(REPLAY, start=position)
 
     def start():
         return archive_messages(topic.subscribe(intake, checkpoint_of(archive)), archive, intake)
@@ -79,12 +80,17 @@ def ingest_from_latest(
     topic.deliver(while_down)
     replay(topic, [], start)
 
+    sent = messages.select(*PARTITION, F.lit(1).alias("sent"))
     archived = message_table(spark, archive).read().select(*PARTITION, "msg_offset")
-    return stack(messages.select(*PARTITION), archived).groupBy(*PARTITION).agg(
-        (row_count() - 2 * F.count("msg_offset")).alias("skipped"),
-        F.count("msg_offset").alias("archived"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
+    return (
+        stack(sent, archived)
+        .groupBy(*PARTITION)
+        .agg(
+            (F.count("sent") - F.count("msg_offset")).alias("skipped"),
+            F.count("msg_offset").alias("archived"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
     )
 
 

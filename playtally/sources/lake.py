@@ -31,12 +31,14 @@ def retype_event_time(stored: DataFrame) -> DataFrame:
     return stored.withColumn("event_time", parse_iso_time(F.col("event_time").cast("string")))
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """The committed plays under ``path``. A missing or empty lake has no rows.
+def read_lake(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
+    """The committed plays under ``path``; no rows if it is empty, or missing and ``missing_ok``.
 
     Files without folders get ``date`` and ``hour`` from ``event_time``. Any other fault, such
     as a damaged file or a denied read, is raised.
     """
+    if missing_ok and not Storage(spark, path).exists(path):
+        return no_rows(spark, LAKE_SCHEMA)
     return _conform(_read_stored(spark, path))
 
 
@@ -98,7 +100,7 @@ def _read_stored(spark: SparkSession, path: str, folders: list[str] | None = Non
         return spark.read.option("basePath", path).parquet(*[f"{path}/{name}" for name in folders])
     except AnalysisException as error:
         # A stream's lake without a committed file reports the missing schema under no stable name.
-        if error.getCondition() == "PATH_NOT_FOUND" or "Unable to infer schema" in str(error):
+        if "Unable to infer schema" in str(error):
             return no_rows(spark, LAKE_SCHEMA)
         raise
 

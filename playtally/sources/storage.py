@@ -1,9 +1,20 @@
 """Folder operations on any file system that Spark can write to."""
 
 import posixpath
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_CALLS_AT_ONCE = 8
+_VISIBLE = "[!_.]*"
+
+
+def for_each(operation: Callable, paths: Iterable[str]) -> list:
+    """The results of ``operation`` on many paths. Such calls mostly wait, so they overlap."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(operation, paths))
+
 
 class Storage:
     """The file system that holds ``root``, reached with the session's own Hadoop settings."""
@@ -40,13 +51,17 @@ class Storage:
 
     def move_data(self, source: str, target: str) -> None:
         """Add the visible files under ``source`` to ``target``; new folders move in one step."""
-        for name in self.find(source, "[!_.]*"):
+
+        def add(name: str) -> None:
             old, new = f"{source}/{name}", f"{target}/{name}"
             if self.exists(new) and not self.is_file(old):
-                self.move_data(old, new)
+                for child in self.find(old, _VISIBLE):
+                    add(f"{name}/{child}")
             else:
                 self.move(old, new)
 
+        for_each(add, self.find(source, _VISIBLE))
+
     def claim(self, folder: str) -> None:
         """Note that this run made ``folder`` and wrote all that is in it."""
         self._made.add(folder)

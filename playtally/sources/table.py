@@ -4,13 +4,14 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from playtally.operators.joins import join_null_safe
 from playtally.session import SKEW_SETTINGS, overriding
-from playtally.sources.storage import Storage
+from playtally.sources.storage import Storage, for_each
 
-# The values of a table's partition columns, which name one folder.
+# The values of a table's partition columns, or their text, which name one folder.
 Folder = tuple
 
 FOLDER_WRITE_SETTINGS = {
@@ -23,6 +24,7 @@ FOLDER_WRITE_SETTINGS = {
 }
 
 _FOLDER_PARTITIONS = 2000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -86,11 +88,16 @@ class Table:
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self._fields.names)
+        # Spark would start a task for each folder just to list it.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with overriding(self.spark, {_LISTING_TASKS: tasks}):
+            return reader.parquet(*paths).select(*self._fields.names)
 
     def folders_of(self, rows: DataFrame) -> list[Folder]:
         """The folders that ``rows`` belong in. Their number is bounded by the table's layout."""
-        return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
+        # As text, because a wrong clock can give a date that Python's calendar does not have.
+        texts = [F.col(name).cast("string") for name in self.partition_by]
+        return list(map(tuple, rows.select(*self.partition_by).distinct().select(texts).collect()))
 
     def has(self, change: str) -> bool:
         """Whether ``change`` is in the table, once any change that was cut short is completed."""
@@ -162,8 +169,8 @@ class Table:
     ) -> None:
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         write_folders(self._shaped(rows), f"{draft}/{part}", self.partition_by)
-        for folder in folders:
-            self._storage.make(f"{draft}/{part}/{self._name(folder)}")
+        named = {f"{draft}/{part}/{self._name(folder)}" for folder in folders}
+        for_each(self._storage.make, named)
         self._storage.move(draft, f"{self.path}/_pending/{change}")
         for live in self._move_into_place(change):
             self._storage.claim(live)
@@ -171,17 +178,20 @@ class Table:
     def _move_into_place(self, change: str) -> list[str]:
         """Apply a pending change; safe to repeat. Returns the folders that were put in whole."""
         storage, pending = self._storage, f"{self.path}/_pending/{change}"
-        storage.move_data(f"{pending}/added", self.path)
-        placed = []
-        for folder in storage.find(f"{pending}/rewritten", self._folder_pattern):
+
+        def swap(folder: str) -> str | None:
             staged, live = f"{pending}/rewritten/{folder}", f"{self.path}/{folder}"
             if storage.exists(live) and not storage.discard(live):
                 storage.move(live, f"{pending}/replaced/{folder}")
-            if storage.find(staged):
-                storage.move(staged, live)
-                placed.append(live)
+            if not storage.find(staged):
+                return None
+            storage.move(staged, live)
+            return live
+
+        storage.move_data(f"{pending}/added", self.path)
+        placed = for_each(swap, storage.find(f"{pending}/rewritten", self._folder_pattern))
         storage.move(pending, f"{self.path}/_applied/{change}")
-        return placed
+        return list(filter(None, placed))
 
 
 class Snapshots:

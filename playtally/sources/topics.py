@@ -32,7 +32,7 @@ class Intake:
     vanish before their trigger starts, with or without ``tolerate_loss``.
     """
 
-    start: str = "earliest"
+    start: str = "latest"
     interval: str | None = None
     max_messages: int | None = None
     tolerate_loss: bool = False
@@ -50,8 +50,8 @@ class Intake:
 
 
 # The settings of the live service, and those for working off a backlog.
-LIVE = Intake(start="latest", interval="30 seconds", max_messages=1000, tolerate_loss=True)
-CATCH_UP = Intake()
+LIVE = Intake(interval="30 seconds", max_messages=1000, tolerate_loss=True)
+CATCH_UP = Intake(start="earliest")
 
 
 class Source(Protocol):

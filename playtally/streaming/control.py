@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 from collections.abc import Callable
 
 from pyspark.sql.streaming import StreamingQuery
@@ -10,33 +11,53 @@ log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.02
 
+# How long a request to stop waits for the triggers that are under way.
+_GRACE_SECONDS = 60
+
 
 def supervise(
     *starters: Callable[[], StreamingQuery], stop: threading.Event | None = None
 ) -> list[StreamingQuery]:
     """Start queries side by side and wait until all have ended.
 
-    The failure of any query stops the others and is raised. An interrupt, or setting ``stop``,
-    stops them all cleanly; their checkpoints let the next run carry on where they were.
+    The failure of any query stops the others and is raised. Setting ``stop`` lets each finish its
+    trigger first, and an interrupt stops them at once. Either way, their checkpoints let the next
+    run carry on where they were.
     """
     stop = stop or threading.Event()
     queries: list[StreamingQuery] = []
     try:
         for start in starters:
             queries.append(start())
-        while _any_running(queries) and not stop.wait(_POLL_SECONDS):
-            continue
-    except KeyboardInterrupt:
-        log.warning("interrupted: stopping %d streaming queries", len(queries))
-        raise
+        while _running(queries):
+            if stop.wait(_POLL_SECONDS):
+                _stop_between_triggers(queries)
+                break
     finally:
         for query in queries:
             query.stop()
     return queries
 
 
-def _any_running(queries: list[StreamingQuery]) -> bool:
-    ended = [query for query in queries if not query.isActive]
-    for query in ended:
-        query.awaitTermination()
-    return len(ended) < len(queries)
+def _running(queries: list[StreamingQuery]) -> list[StreamingQuery]:
+    """The queries that are still at work. The failure of any other is raised."""
+    running = [query for query in queries if query.isActive]
+    for query in queries:
+        if query not in running:
+            query.awaitTermination()
+    return running
+
+
+def _stop_between_triggers(queries: list[StreamingQuery]) -> None:
+    def last_trigger(query: StreamingQuery) -> int | None:
+        progress = query.lastProgress
+        return progress.batchId if progress else None
+
+    log.info("stopping once the current triggers are done")
+    earlier = {query.id: last_trigger(query) for query in queries}
+    deadline = time.monotonic() + _GRACE_SECONDS
+    while (running := _running(queries)) and time.monotonic() < deadline:
+        for query in running:
+            if not query.status["isTriggerActive"] or last_trigger(query) != earlier[query.id]:
+                query.stop()
+        time.sleep(_POLL_SECONDS)

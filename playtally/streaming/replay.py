@@ -13,7 +13,7 @@ from playtally.sources.topics import FolderTopic, Intake
 from playtally.streaming.view import LiveView
 
 # A job that is being replayed to looks for new messages almost without pause.
-REPLAY = Intake(interval="10 milliseconds")
+REPLAY = Intake(start="earliest", interval="10 milliseconds")
 
 # The number of messages that are looked at to choose where waves begin.
 _PROBES = 1000

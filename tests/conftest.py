@@ -1,6 +1,7 @@
 """The session and the sample tables that the tests share."""
 
 import os
+import sys
 import time
 
 import pytest
@@ -8,11 +9,17 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables, write_tables
 
-# Tiny jobs gain nothing from the optimising compiler, and local writes start many processes.
-JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-    "-Djdk.lang.Process.launchMechanism=vfork"
-)
+# The tests run thousands of tiny jobs. These settings cut their fixed costs and change no result.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "")
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +31,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config(map=LOW_OVERHEAD)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -7,7 +7,7 @@ import pytest
 from playtally import cli
 from playtally.schema import CATALOG_SCHEMA, PLAY_SCHEMA
 from playtally.sources.lake import read_lake
-from playtally.sources.topics import LIVE
+from playtally.sources.topics import LIVE, Intake
 from tests.support import at, play, rows_of, write_table
 
 
@@ -59,7 +59,9 @@ def test_a_stream_has_the_live_settings_by_default(run, monkeypatch):
     intakes = []
     monkeypatch.setattr(cli, "run_hot_layer", lambda *arguments: intakes.append(arguments[3]))
     run("stream kafka://broker:9092 @lake")
-    assert intakes == [LIVE]
+    run("stream kafka://broker:9092 @lake --max-messages 0 --no-tolerate-loss")
+    run("stream kafka://broker:9092 @lake --catch-up --max-messages 5")
+    assert intakes == [LIVE, Intake("latest", "30 seconds"), Intake("earliest", max_messages=5)]
 
 
 def test_a_query_takes_its_parameters_from_the_command_line(spark, tmp_path, awkward_dir, run):
@@ -74,6 +76,7 @@ def test_a_query_takes_its_parameters_from_the_command_line(spark, tmp_path, awk
         ("query monthly_chart @ --set year=2025", "takes month"),
         ("query monthly_chart @ --set month=soon", "month: Invalid"),
         ("query hit_parade @", "invalid choice"),
+        ("stream @topics @lake --max-messages -3", "must not be negative"),
         ("follow artist-counts @topics @counts", "needs --catalog"),
     ],
 )

@@ -7,9 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from playtally.sources.topics import CATCH_UP, FolderTopic, Intake
 from playtally.streaming.hot_layer import run_hot_layer
+from playtally.streaming.trending import TopBoard
 from tests.support import message_frame, play
 
-RUNNING = Intake(interval="100 milliseconds")
+RUNNING = Intake(start="earliest", interval="100 milliseconds")
 
 
 class Interrupted(threading.Event):
@@ -47,11 +48,17 @@ def test_a_failure_of_either_output_ends_the_job(spark, tmp_path, run, blocked):
     assert spark.streams.active == []
 
 
-def test_a_request_to_stop_ends_both_outputs(spark, run):
+def test_a_request_to_stop_lets_the_current_triggers_finish(spark, tmp_path, run, monkeypatch):
     stop = threading.Event()
-    threading.Timer(1.5, stop.set).start()
+
+    def stop_midway(view, rows):
+        stop.set()
+        return rows
+
+    monkeypatch.setattr(TopBoard, "summarise", stop_midway)
     run([play()], RUNNING, stop=stop)
     assert spark.streams.active == []
+    assert len(list(tmp_path.glob("*/_checkpoint/commits/0"))) == 2
 
 
 def test_an_interrupt_ends_both_outputs(spark, run):

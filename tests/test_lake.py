@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from playtally.jobs import upkeep
 from playtally.jobs.cold_layer import run_cold_layer
@@ -85,6 +86,13 @@ def test_a_lake_without_plays_is_reported_as_no_data(spark, tmp_path, topic, lak
     assert "No data" in capsys.readouterr().out
 
 
+def test_a_mistyped_path_is_an_error_for_jobs_that_write(spark, tmp_path, lake):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        compact_lake(spark, lake, f"{tmp_path}/compacted")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        upkeep.backfill(spark, lake, frame(spark, [play()], PLAY_SCHEMA))
+
+
 def test_a_damaged_lake_is_not_taken_for_an_empty_one(spark, tmp_path, lake):
     write_lake(lake_frame(spark, [stored()]), lake)
     damage(tmp_path, "date=2025-03-10/hour=12")

@@ -1,5 +1,7 @@
 """Live tables under the worst delivery: out of order, with restarts and repeated triggers."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +100,14 @@ def test_late_plays_withdraw_an_alert(spark, topic, path):
     assert alerts.catch_up(topic).collect() == []
 
 
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_a_view(spark, topic, path):
+    alerts = boards.ViralAlerts(spark, path)
+    for _ in range(2):
+        topic.publish(message_frame(spark, [play(time=datetime.min), play(time=datetime.max)] * 5))
+        alerts.follow(topic)
+    assert rows_of(alerts.read(), "play_count") == [(10,), (10,)]
+
+
 def test_a_late_play_joins_two_sessions_across_midnight(spark, topic, path):
     sessions = LiveSessions(spark, path)
     topic.publish(message_frame(spark, [play(time=at(700)), play(time=at(760))]))

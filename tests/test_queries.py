@@ -1,10 +1,13 @@
 """Every exact query against its restatement in plain SQL, on three very different data folders."""
 
+import json
+
 import pytest
 
 from playtally.plans import all_queries
 from playtally.plans.sql import has_plain_sql, plain_sql
-from tests.support import assert_same_rows, run_sql
+from playtally.schema import PLAY_FIELDS
+from tests.support import assert_same_rows, rows_of, run_sql
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_plain_sql(name)]
@@ -34,3 +37,40 @@ def test_query_equals_plain_sql(spark, request, name, folder):
 @pytest.mark.parametrize("name", OPEN)
 def test_open_query_has_no_rows_without_input(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_published_messages_hold_the_unsent_plays(spark, awkward_dir):
+    published = QUERIES["publish_plays"](spark, awkward_dir)
+    unsent = run_sql(awkward_dir, "FROM unsent_plays").fetchall()
+    assert_same_rows(published.select(*PLAY_FIELDS), unsent)
+    for row in published.collect():
+        assert (row.topic, row.msg_key) == ("song-plays", row.song_id or None)
+        assert json.loads(row.msg_value) == {name: row[name] for name in PLAY_FIELDS}
+
+
+def test_compaction_leaves_one_file_with_the_rows_of_each_folder(spark, awkward_dir):
+    folders = QUERIES["lake_compaction"](spark, awkward_dir)
+    expected = f"""
+        SELECT date, hour, count(*), count(*) FILTER (completed), sum(duration_ms), 1
+        FROM ({plain_sql("lake_ingest_stream")}) GROUP BY date, hour"""
+    assert_same_rows(folders.drop("files_before"), run_sql(awkward_dir, expected).fetchall())
+    assert max(rows_of(folders, "files_before")) == (3,)
+
+
+def test_closed_windows_miss_only_plays_that_came_too_late(spark, sample_dir):
+    statement = f"""
+        WITH plays AS (
+            SELECT *, window_end + INTERVAL 10 MINUTE AS deadline,
+                   max(event_time) OVER (ORDER BY broker_time) AS front,
+                   max(event_time) OVER () AS newest
+            FROM ({plain_sql("counted_messages")})
+        )
+        SELECT window_start, window_end, song_id, title, artist,
+               count(*) FILTER (front < deadline), count(*)
+        FROM plays WHERE deadline <= newest GROUP BY ALL"""
+    bounds = {row[:5]: row[5:] for row in run_sql(sample_dir, statement).fetchall()}
+    rows = rows_of(QUERIES["trending_closed_windows"](spark, sample_dir))
+    counts = {row[:5]: row[5] for row in rows}
+    assert len(counts) == len(rows) and counts.keys() <= bounds.keys()
+    for group, (on_time, in_all) in bounds.items():
+        assert on_time <= counts.get(group, 0) <= in_all

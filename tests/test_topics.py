@@ -80,7 +80,7 @@ def test_latest_skips_the_backlog_only_at_the_first_start(spark, tmp_path):
     topic, path = FolderTopic(spark, str(tmp_path)), f"{tmp_path}/archive"
     for offset in range(12):
         if offset in (9, 10):
-            archive(topic, path, Intake(start="latest"))
+            archive(topic, path, Intake())
         topic.deliver(message_frame(spark, [play()], offset))
     archive(topic, path, Intake(start="earliest"))
     assert archived_offsets(spark, path) == [9, 10, 11]
@@ -89,7 +89,7 @@ def test_latest_skips_the_backlog_only_at_the_first_start(spark, tmp_path):
 def test_the_cap_bounds_each_trigger(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path), messages_per_file=2)
     topic.deliver(message_frame(spark, [play()] * 10).coalesce(1))
-    query = archive(topic, f"{tmp_path}/archive", Intake(max_messages=4))
+    query = archive(topic, f"{tmp_path}/archive", Intake("earliest", max_messages=4))
     assert [progress.numInputRows for progress in query.recentProgress] == [4, 4, 2]
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import row_count, sum_where
 from playtally.operators.joins import stack
 from playtally.operators.skew import with_group_value
+from playtally.session import SHUFFLE_PARTITIONS, overriding, shuffle_partitions
 from playtally.sources.workspace import cached, materialize, materialize_measuring
 
 # A hub's edges are split into lanes of about this many, which different tasks follow.
 EDGES_PER_LANE = 100_000
 
 _STEPS_PER_PASS = 6
+_FEWEST_LINKS_PER_TASK = 25_000
 
 
 def walk_shares(
@@ -37,7 +39,11 @@ def walk_shares(
     )
     # Without hubs, a step leaves its result where the next one's join needs it.
     keys = ["node", "lane"] if graph.hubs else ["node"]
-    links = materialize(_links(origins, edges)).repartition(*keys).sortWithinPartitions(*keys)
+    links = materialize(_links(origins, edges))
+    tasks = min(shuffle_partitions(links.sparkSession), links.count() // _FEWEST_LINKS_PER_TASK + 1)
+    links = links.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    # All steps have the same known size and no hot key, so planning each anew would only cost time.
+    fixed_plan = {SHUFFLE_PARTITIONS: str(tasks), "spark.sql.adaptive.enabled": "false"}
 
     dead_end = F.col("exit_weight").isNull().alias("dead_end")
     ranks, jump = origins.select("node", "lanes", dead_end, F.lit(1.0).alias("rank")), 1 - damping
@@ -47,7 +53,7 @@ def walk_shares(
         "jump": F.try_divide(F.sum("rank") - followed, row_count()),
         "change": F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
     }
-    with cached(links):
+    with overriding(links.sparkSession, fixed_plan), cached(links):
         while True:
             walked = _walk(ranks, links, keys, damping, jump)
             ranks, state = materialize_measuring(walked, **measures)
@@ -81,13 +87,14 @@ def _walk(
 
     each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     target = F.col("target").alias("node")
+    inflow = F.zeroifnull(F.sum(F.col("chance") * F.col("rank")))
     arrived = [
-        own("lanes").alias("lanes"),
-        own("dead_end").alias("dead_end"),
+        *[own(name).alias(name) for name in ("lanes", "dead_end", "jump")],
         own("rank").alias("previous"),
-        (jump + damping * F.zeroifnull(F.sum(F.col("chance") * F.col("rank")))).alias("rank"),
+        (own("jump") + damping * inflow).alias("rank"),
     ]
-    links = links.hint("merge")
+    # As a column, the jump leaves the steps' generated code the same from pass to pass.
+    ranks, links = ranks.withColumn("jump", F.lit(jump)), links.hint("merge")
     for _ in range(_STEPS_PER_PASS):
         ranks = ranks.withColumn("lane", each_lane).join(links, keys).groupBy(target).agg(*arrived)
     return ranks

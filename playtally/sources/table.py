@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from playtally.operators.joins import join_null_safe
-from playtally.session import SKEW_SETTINGS, overriding
+from playtally.session import SKEW_SETTINGS, overriding, shuffle_partitions
 from playtally.sources.storage import Storage, for_each
 
 # The values of a table's partition columns, or their text, which name one folder.
@@ -49,8 +49,8 @@ def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     Spark splits an oversized partition without regard to the folders in it, and each part leaves
     a file in all of them. So there are many partitions at first, which Spark merges where small.
     """
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.hint("rebalance", max(usual, _FOLDER_PARTITIONS), *partition_by)
+    partitions = max(shuffle_partitions(rows.sparkSession), _FOLDER_PARTITIONS)
+    return rows.hint("rebalance", partitions, *partition_by)
 
 
 def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:

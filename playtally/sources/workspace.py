@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from playtally.session import SKEW_SETTINGS, overriding
+from playtally.session import SKEW_SETTINGS, not_chosen, overriding
 from playtally.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = _fresh_path(spark, "step")
-    with overriding(spark, SKEW_SETTINGS):
+    with overriding(spark, not_chosen(spark, SKEW_SETTINGS)):
         rows.write.parquet(path)
     storage = Storage(spark, path)
     storage.claim(path)

@@ -145,9 +145,10 @@ def repeat_play_abuse(plays: DataFrame, min_plays: int = 20) -> DataFrame:
         row_count(), F.min("event_time").alias("first_play"), F.max("event_time").alias("last_play")
     )
     songs = starts.groupBy("date", "song_id").agg(row_count("song_plays"))
+    # Spark splits a song with very many loopers only if both sides come straight from a shuffle.
     return (
         daily.where(F.col("plays") >= min_plays)
-        .join(songs, ["date", "song_id"])
+        .join(songs.hint("rebalance"), ["date", "song_id"])
         .select(*daily.columns, (F.col("plays") / F.col("song_plays")).alias("share_of_song"))
     )
 

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sums
-from playtally.functions.time import shifted, slot_number
+from playtally.functions.time import shifted
 from playtally.operators.audience import song_starts
 from playtally.operators.graphs import walk_shares
 from playtally.operators.joins import stack
 from playtally.operators.ranking import top_with_total
 from playtally.operators.sequences import neighbours
 from playtally.operators.sessions import SESSION_GAP
-from playtally.operators.skew import HOT_ROWS, split_hot
+from playtally.operators.skew import HOT_ROWS, sorted_slices, split_hot
 from playtally.sources.workspace import materialize
 
-_HOT_BLOCK = timedelta(minutes=5)
-
 
 def transition_counts(
     plays: DataFrame, gap: timedelta = SESSION_GAP, hot_rows: int = HOT_ROWS
@@ -25,15 +23,15 @@ def transition_counts(
     """How often one song was followed within ``gap`` by another in a listener's history.
 
     One task orders an ordinary listener's plays; repeats fall next to each other there and make no
-    transition. The history of an account with more than ``hot_rows`` is ordered in short blocks.
+    transition. The history of an account with more than ``hot_rows`` is ordered in slices.
     """
     order = ["event_time", "song_id"]
     ordinary, hot = split_hot(song_starts(plays), "user_id", hot_rows)
     previous = F.lag(F.struct(*order)).over(Window.partitionBy("user_id").orderBy(*order))
-    pairs = stack(
-        ordinary.select(previous.alias("before"), F.struct(*order).alias("after")),
-        neighbours(hot.distinct(), ["user_id"], order, slot_number("event_time", _HOT_BLOCK)),
-    )
+    pairs = ordinary.select(previous.alias("before"), F.struct(*order).alias("after"))
+    if hot is not None:
+        slices = sorted_slices(hot.distinct(), "user_id", *order)
+        pairs = stack(pairs, neighbours(slices, ["user_id"], order, F.col("_slice")))
     first, second = F.col("before.song_id"), F.col("after.song_id")
     close = F.col("after.event_time") <= shifted("before.event_time", gap)
     return (

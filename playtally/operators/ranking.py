@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.sources.workspace import materialize
+from playtally.operators.skew import sorted_slices
 
 
 def highest_first(measure: str, *tie_breaks: str) -> list[Column]:
@@ -47,9 +47,7 @@ def with_position(
     A distributed sort cuts a large group into slices. Each slice counts its own rows, and only
     the slices' sizes are added up in order. The group columns must not be null.
     """
-    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    # Stored, so that a lost executor cannot lead to a second sort with other slices.
-    sliced = materialize(rows.orderBy(*groups, *order).withColumns(places))
+    sliced = sorted_slices(rows, *groups, *order)
     slices = sliced.groupBy(*groups, "_slice").agg(
         F.count("_row").alias("_size"), F.max("_row").alias("_last_row")
     )

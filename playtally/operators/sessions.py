@@ -60,6 +60,8 @@ def listening_sessions(
     ordinary, hot = split_hot(identified(plays), "user_id", hot_rows)
     numbered = number_sessions(ordinary, ["user_id"], gap, ("event_time", "event_time"))
     sessions = _session_totals(_spans(numbered, *_SESSION, "song_id"))
+    if hot is None:
+        return sessions
 
     slots = number_sessions(slot_spans(hot, ["user_id"], gap), ["user_id"], gap)
     hot_songs = slot_spans(hot, ["user_id", "song_id"], gap)

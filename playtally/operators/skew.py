@@ -14,17 +14,29 @@ HOT_ROWS = 100_000
 SALTS = 256
 
 
-def split_hot(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> tuple[DataFrame, DataFrame]:
-    """The rows of the keys that have at most ``hot_rows``, and those of the others.
+def split_hot(
+    rows: DataFrame, key: str, hot_rows: int = HOT_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that have at most ``hot_rows``, and those of the others, if any.
 
     Only the key is read to tell them apart. It must not be null.
     """
     hot_keys = materialize(rows.groupBy(key).count().where(F.col("count") > hot_rows).select(key))
     if hot_keys.isEmpty():
-        return rows, rows.limit(0)
+        return rows, None
     return rows.join(hot_keys, key, "left_anti"), rows.join(hot_keys, key, "left_semi")
 
 
+def sorted_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort ``rows`` into slices of about equal size, however their values are spread.
+
+    ``_slice`` never decreases along the order, and ``_row`` rises by one within a slice. The result
+    is stored, so that a lost executor cannot lead to a second sort with other slices.
+    """
+    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(places))
+
+
 def with_group_value(
     rows: DataFrame, key: str, reduce: Callable[[str], Column], column: str, name: str
 ) -> DataFrame:

@@ -41,6 +41,13 @@ class Storage:
         if not self._fs.mkdirs(self._path(folder)):
             raise OSError(f"could not create {folder}")
 
+    def settle(self, folder: str, proposal: str) -> str:
+        """The name noted under ``folder``. The first ``proposal`` is noted, and stands for good."""
+        if noted := self.find(folder):
+            return noted[0]
+        self.make(f"{folder}/{proposal}")
+        return proposal
+
     def move(self, source: str, target: str) -> None:
         """Rename in one step. An existing target is an error, never overwritten or moved into."""
         if self.exists(target):

@@ -185,10 +185,9 @@ class FolderTopic:
 
     def _first_delivery(self, intake: Intake, checkpoint: str) -> int:
         """Where the consumer begins: settled at its first start and kept with its checkpoint."""
-        storage, marker = Storage(self.spark, checkpoint), f"{checkpoint}/first-delivery"
-        if not storage.find(marker):
-            storage.make(f"{marker}/{self._next_delivery() if intake.start == 'latest' else 0}")
-        return int(storage.find(marker)[0])
+        first = self._next_delivery() if intake.start == "latest" else 0
+        storage = Storage(self.spark, checkpoint)
+        return int(storage.settle(f"{checkpoint}/first-delivery", str(first)))
 
     def _deliveries(self) -> list[str]:
         return self._storage.find(self.path, "[0-9]*")

@@ -21,6 +21,7 @@ class ValidatedIngest(LiveView):
         super().__init__(spark, lake)
         self.lake = validated_lake(spark, lake)
         self.quarantine = quarantine_table(spark, quarantine)
+        self.outputs.append(self.quarantine.path)
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return without_accepted_bytes(plays)

@@ -1,6 +1,8 @@
 """The common frame of all stored results that the message stream keeps current."""
 
+import logging
 import threading
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.operators.codec import decode_plays
 from playtally.session import SKEW_SETTINGS, STATE_SETTINGS, not_chosen, overriding
+from playtally.sources.storage import Storage
 from playtally.sources.topics import CATCH_UP, Intake, Source
 from playtally.sources.workspace import cached
 from playtally.streaming.archive import checkpoint_of
 from playtally.streaming.control import supervise
 
+log = logging.getLogger(__name__)
+
 
 class LiveView(ABC):
     """A result under ``path`` that is brought up to date after each trigger.
@@ -27,6 +32,7 @@ class LiveView(ABC):
         self.spark = spark
         self.path = path.rstrip("/")
         self.checkpoint = checkpoint_of(path)
+        self.outputs = [self.path]
 
     def seed(self) -> None:
         """Store what the result holds before the first trigger, unless that has been done."""
@@ -52,6 +58,7 @@ class LiveView(ABC):
 
     def start(self, messages: DataFrame, intake: Intake = CATCH_UP) -> StreamingQuery:
         """Start following a stream of messages, or resume from the checkpoint."""
+        self._own_outputs()
         self.seed()
         writer = (
             self.prepare(decode_plays(messages))
@@ -74,13 +81,22 @@ class LiveView(ABC):
         self.follow(source)
         return self.read()
 
+    def _own_outputs(self) -> None:
+        """Refuse the outputs of another checkpoint: new triggers would pass for repeats there."""
+        storage = Storage(self.spark, self.checkpoint)
+        owner = storage.settle(f"{self.checkpoint}/owner", uuid.uuid4().hex)
+        for path in self.outputs:
+            if Storage(self.spark, path).settle(f"{path}/_owner", owner) != owner:
+                raise ValueError(f"{path} was written from another checkpoint; use a new path")
+
     def _on_trigger(self, rows: DataFrame, trigger: int) -> None:
         # A stateful stream turns adaptive execution off; the batch work here needs it for skew.
         with overriding(rows.sparkSession, SKEW_SETTINGS), cached(self.summarise(rows)) as summary:
             # Counting reads every partition, which is what makes Spark commit its state, even
             # for a repeated trigger whose change is stored already.
-            if summary.count():
+            if size := summary.count():
                 self.absorb(summary, trigger)
+            log.info("trigger %d brought %d rows to %s", trigger, size, self.path)
             self.after_trigger()
 
 

@@ -1,10 +1,11 @@
 """Messages to plays and back. The broken values here are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 from playtally.operators.codec import decode_plays, decode_with_repairs, encode_plays
-from playtally.schema import PLAY_FIELDS, PLAY_SCHEMA
+from playtally.schema import PLAY_FIELDS, PLAY_SCHEMA, PLAY_TYPES
 from tests.awkward import BAD_CLOCKS, ODD_TEXT
 from tests.support import NOON, assert_same_rows, frame, message_frame, play
 
@@ -47,6 +48,37 @@ def test_spelling_of_the_json_does_not_matter(spark):
     assert decoded(spark, values) == [("accepted", sent)] * 2
 
 
+def strictly_read(text):
+    """The nine fields according to Python's own JSON parser."""
+    try:
+        sent = json.loads(text)
+    except ValueError:
+        return BLANK
+    duration, flag = sent.get("duration_ms"), sent.get("completed")
+    texts = {name: None if sent.get(name) is None else str(sent[name]) for name in PLAY_FIELDS}
+    return texts | {
+        "duration_ms": duration if type(duration) is int and -(2**31) <= duration < 2**31 else None,
+        "completed": flag if type(flag) is bool else None,
+    }
+
+
+def test_random_objects_decode_as_a_strict_parser_reads_them(spark):
+    dice = random.Random(11)
+    for_text = [*map(json.dumps, ODD_TEXT), '"\\/\\u0041"', '"{\\"a\\": 1}"', "-17", "9" * 30]
+    numbers = ["0", "-2147483648", "2147483647", "2147483648", "1e3", "1000.0", '"NaN"']
+    nested = ["[]", "{}", '[{"completed": true}]', '{"a": {"title": "inner"}, "duration_ms": 1}']
+    anything = [*for_text, *numbers, *nested, "true", "false", json.dumps("x" * 9000)]
+    texts = []
+    for _ in range(3000):
+        names = dice.sample([*PLAY_FIELDS, "Title", "extra", ""], dice.randint(0, 12))
+        gap = dice.choice(["", " ", "\r\n\t"])
+        pools = [for_text if PLAY_TYPES.get(name) == "string" else anything for name in names]
+        members = [f'"{name}"{gap}:{gap}{dice.choice(pool)}' for name, pool in zip(names, pools)]
+        text = gap.join(["", "{", f"{gap},".join(members), "}", ""])
+        texts.append(text[: dice.randrange(len(text))] if dice.random() < 0.3 else text)
+    assert [fields for _, fields in decoded(spark, texts)] == list(map(strictly_read, texts))
+
+
 def test_the_first_fault_names_the_outcome(spark):
     values = [
         play(None, None, completed=1),

@@ -85,6 +85,13 @@ def test_validation_stores_each_message_once(spark, awkward_dir, topic, path):
     assert view.quarantine.read().select(*messages.columns).exceptAll(messages).isEmpty()
 
 
+def test_an_output_of_another_checkpoint_is_refused(spark, topic, path):
+    topic.publish(message_frame(spark, [None]))
+    ValidatedIngest(spark, path, f"{path}-rejects").follow(topic)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        ValidatedIngest(spark, f"{path}-new", f"{path}-rejects").follow(topic)
+
+
 def test_running_counts_are_published_highest_first(spark, topic, path):
     topic.publish(message_frame(spark, [play(song) for song in "ABBBCC"]))
     files = sorted(trending.RunningCounts(spark, path).catch_up(topic).inputFiles())

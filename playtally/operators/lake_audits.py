@@ -4,7 +4,7 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sum_where, sums
@@ -56,6 +56,25 @@ def missing_hours(plays: DataFrame, start: datetime, end: datetime) -> DataFrame
     )
 
 
+def volume_anomalies(plays: DataFrame, factor: float = 1.5, deviations: float = 3) -> DataFrame:
+    """The hours that are 'thin', as after a partial outage, or 'swollen', as after a double load.
+
+    ``usual_rows`` is the median of that hour of the week, over the weeks in which it has rows. An
+    hour must be off by ``factor``, and by more ``deviations`` than chance gives a count that size.
+    """
+    count, usual = F.col("row_count"), F.col("usual_rows")
+    same_hour_of_week = Window.partitionBy(F.weekday("date"), "hour")
+    return (
+        plays.where(F.col("date").isNotNull() & F.col("hour").between(0, 23))
+        .groupBy("date", "hour")
+        .agg(row_count("row_count"))
+        .withColumn("usual_rows", F.median(count).over(same_hour_of_week))
+        .where(F.greatest(count, usual) >= factor * F.least(count, usual))
+        .where(F.abs(count - usual) > deviations * F.sqrt(usual))
+        .withColumn("finding", F.when(count < usual, "thin").otherwise("swollen"))
+    )
+
+
 def catalog_mismatches(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each song as 'unlisted', 'unplayed', 'mismatch' or 'ok', with its plays and spellings.
 

@@ -1,4 +1,4 @@
-"""Audits of the message topic: losses, load, retries, clocks and the cost of a lateness limit."""
+"""Audits of the message topic: losses, load, delay and the cost of a lateness limit."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,20 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sum_where, sums
-from playtally.functions.time import (
-    HOUR,
-    MINUTE,
-    micros,
-    seconds,
-    slot_number,
-    slot_start,
-    utc_date,
-)
+from playtally.functions.time import HOUR, MINUTE, seconds, slot_number, slot_start, utc_date
 from playtally.operators.codec import decode_plays
 from playtally.operators.joins import stack
 from playtally.operators.sequences import neighbours
 from playtally.operators.trending import LATENESS, WINDOW, countable
-from playtally.schema import PLAY_FIELDS
 from playtally.sources.workspace import materialize
 
 PARTITION = ("topic", "msg_partition")
@@ -120,54 +111,6 @@ def intake_backlogs(
     )
 
 
-def retry_delays(
-    messages: DataFrame, memory_minutes: Sequence[int] = (1, 10, 60, 1440)
-) -> DataFrame:
-    """How many plays would still be doubled if each were remembered only for so many minutes."""
-    span = F.unix_micros(F.max("broker_time")) - F.unix_micros(F.min("broker_time"))
-    retried = (
-        decode_plays(messages)
-        .where("song_id IS NOT NULL AND event_time IS NOT NULL")
-        .groupBy(*PLAY_FIELDS)
-        .agg((row_count() - 1).alias("retries"), span.alias("span"))
-        .where("retries > 0")
-    )
-    report = [
-        F.struct(
-            F.lit(minutes).alias("memory_minutes"),
-            row_count("retried_plays"),
-            F.zeroifnull(F.sum("retries")).alias("retries"),
-            F.count_if(F.col("span") > micros(minutes * MINUTE)).alias("doubled_plays"),
-        )
-        for minutes in memory_minutes
-    ]
-    return retried.agg(F.array(*report).alias("report")).select(F.inline("report"))
-
-
-def clock_leads(messages: DataFrame) -> DataFrame:
-    """The hours in which plays were stamped later than they arrived, by how far and by how many.
-
-    One such play moves a watermark past everybody else's. Leads are given to the nearest quarter
-    of an hour, where a sender that writes local time for UTC stands out.
-    """
-    lead = F.unix_seconds("event_time") - F.unix_seconds("broker_time")
-    quarters = F.floor(lead / seconds(15 * MINUTE) + 0.5)
-    leads = (
-        decode_plays(messages)
-        .where("event_time IS NOT NULL")
-        .groupBy(
-            slot_start("broker_time", HOUR).alias("hour_start"),
-            (F.greatest(quarters, F.lit(0)) * 15).alias("lead_minutes"),
-        )
-        .agg(
-            row_count("messages"),
-            F.count_distinct(F.when(quarters > 0, F.col("user_id"))).alias("listeners"),
-        )
-    )
-    share = F.col("messages") / F.sum("messages").over(Window.partitionBy("hour_start"))
-    return leads.withColumn("share", share).where("lead_minutes > 0")
-
-
 def watermark_losses(
     messages: DataFrame, delay_minutes: Sequence[int] = (1, 10, 60, 1440)
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import sums
 from playtally.jobs.medallion import refresh_layers
 from playtally.jobs.reprocess import reprocess_quarantine
-from playtally.operators import topic_audits
+from playtally.operators import sender_audits, topic_audits
 from playtally.operators.joins import stack
 from playtally.operators.topic_audits import PARTITION
 from playtally.schema import FOLDER_COLUMNS
@@ -131,14 +131,19 @@ def intake_backlog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.intake_backlogs(dataset.play_messages(spark, data_dir))
 
 
+def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that senders really use, beside the declared ones."""
+    return sender_audits.sent_fields(dataset.play_messages(spark, data_dir))
+
+
 def retry_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a consumer must remember a play to recognise its retries."""
-    return topic_audits.retry_delays(dataset.play_messages(spark, data_dir))
+    return sender_audits.retry_delays(dataset.play_messages(spark, data_dir))
 
 
 def sender_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """When senders' clocks ran ahead, which closes trending windows too early."""
-    return topic_audits.clock_leads(dataset.play_messages(spark, data_dir))
+    return sender_audits.clock_leads(dataset.play_messages(spark, data_dir))
 
 
 def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from playtally.jobs.daily_totals import DailyTotals
 from playtally.operators import lake_audits
 from playtally.schema import FOLDER_COLUMNS
 from playtally.sources import dataset
-from playtally.sources.lake import read_hours, write_lake
+from playtally.sources.lake import day_folders, read_hours, write_lake
 from playtally.sources.topics import FolderTopic
 from playtally.sources.workspace import output_folder
 from playtally.streaming.archive import archive_plays, checkpoint_of
@@ -30,8 +30,14 @@ def lake_range_scan(
     first: datetime = datetime(2025, 1, 31, 18),
     last: datetime = datetime(2025, 2, 2, 5),
 ) -> DataFrame:
-    """The rows of one span of hours, read from their folders alone."""
-    return read_hours(spark, _foldered_copy(spark, data_dir), first, last)
+    """The rows of one span of hours, read from their folders alone.
+
+    A lake that is not in folders yet is first copied into them.
+    """
+    lake = dataset.lake_path(data_dir)
+    if not day_folders(spark, lake):
+        lake = _foldered_copy(spark, data_dir)
+    return read_hours(spark, lake, first, last)
 
 
 def lake_compaction(
@@ -99,6 +105,11 @@ def lake_missing_hours(
     return lake_audits.missing_hours(dataset.song_plays(spark, data_dir), start, end)
 
 
+def lake_volume_anomalies(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
+    """The hours with far fewer or far more rows than is usual at that time of the week."""
+    return lake_audits.volume_anomalies(dataset.song_plays(spark, data_dir), factor)
+
+
 def _foldered_copy(spark: SparkSession, data_dir: str) -> str:
     lake = output_folder(spark, "lake")
     write_lake(dataset.song_plays(spark, data_dir), lake)

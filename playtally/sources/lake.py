@@ -52,15 +52,19 @@ def read_lake_files(spark: SparkSession, path: str) -> DataFrame:
     return _conform(stored.withColumn("file", file))
 
 
+def day_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the lake's ``date=`` folders; none if it is a plain table."""
+    return Storage(spark, path).find(path, "date=*")
+
+
 def read_hours(spark: SparkSession, path: str, first: datetime, last: datetime) -> DataFrame:
     """The rows filed from the hour of ``first`` through the hour of ``last``.
 
     Only folders inside the span are read, and only the days of the span are listed.
     """
     first, last = as_utc(first), as_utc(last)
-    storage = Storage(spark, path)
-    days = storage.find(path, "date=*")
-    if days and not storage.exists(f"{path}/{_SINK_LOG}"):
+    days = day_folders(spark, path)
+    if days and not _belongs_to_stream(spark, path):
         wanted = [day for day in days if f"date={first.date()}" <= day <= f"date={last.date()}"]
         stored = _read_stored(spark, path, wanted)
     else:
@@ -81,7 +85,7 @@ def write_lake(plays: DataFrame, path: str) -> None:
 
 def open_for_change(spark: SparkSession, path: str) -> Table:
     """The lake as a table whose folders can be added to or rewritten."""
-    if Storage(spark, path).exists(f"{path}/{_SINK_LOG}"):
+    if _belongs_to_stream(spark, path):
         raise ValueError(
             f"{path} belongs to a stream, whose readers see only the files in its own log; "
             "compact it to a new path and change that copy"
@@ -93,6 +97,10 @@ def open_for_change(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _conform(stored).schema.toDDL(), FOLDER_COLUMNS)
 
 
+def _belongs_to_stream(spark: SparkSession, path: str) -> bool:
+    return Storage(spark, path).exists(f"{path}/{_SINK_LOG}")
+
+
 def _read_stored(spark: SparkSession, path: str, folders: list[str] | None = None) -> DataFrame:
     try:
         if folders is None:

@@ -12,7 +12,10 @@ from playtally.jobs.daily_totals import DailyTotals
 from playtally.jobs.medallion import check_balance, refresh_layers
 from playtally.jobs.reprocess import reprocess_quarantine
 from playtally.operators.charts import monthly_chart
+from playtally.operators.lake_audits import volume_anomalies
+from playtally.plans.lake import lake_range_scan
 from playtally.schema import MESSAGE_SCHEMA, PLAY_SCHEMA
+from playtally.sources.dataset import lake_path
 from playtally.sources.lake import read_hours, read_lake, retype_event_time, write_lake
 from playtally.sources.topics import FolderTopic
 from playtally.streaming.archive import catch_up_lake
@@ -124,6 +127,24 @@ def test_folders_outside_a_span_or_month_are_not_read(spark, tmp_path, lake):
     assert rows_of(march, "month_start", "play_count") == [(date(2025, 3, 1), 3)]
 
 
+def test_a_foldered_lake_is_scanned_where_it_lies(spark, tmp_path):
+    write_lake(lake_frame(spark, [stored()]), lake_path(str(tmp_path)))
+    (file,) = lake_range_scan(spark, str(tmp_path), at(), at()).inputFiles()
+    assert lake_path(str(tmp_path)) in file
+
+
+def test_a_partial_outage_and_a_double_load_stand_out_but_noise_does_not(spark):
+    weekly_rows = {0: [100, 104, 30, 96, 200], 60: [2, 2, 5, 1, 2]}
+    rows = [
+        stored(time=at(minutes, days=7 * week))
+        for minutes, counts in weekly_rows.items()
+        for week, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    found = rows_of(volume_anomalies(lake_frame(spark, rows)), "row_count", "usual_rows", "finding")
+    assert found == [(30, 100, "thin"), (200, 100, "swollen")]
+
+
 def test_compaction_keeps_all_rows_and_the_source(spark, tmp_path, topic, lake):
     for _ in range(4):
         topic.publish(message_frame(spark, [play()] * 50 + [None]))

@@ -12,6 +12,9 @@ from playtally.functions.time import HOUR, as_utc, seconds, since_epoch
 from playtally.operators.sequences import neighbours
 from playtally.schema import COUNTRIES, DEVICES, LONGEST_PLAY_MS, PLAY_FIELDS, SHORTEST_PLAY_MS
 
+# A normal distribution's standard deviation, as a multiple of its median absolute deviation.
+_DEVIATION_PER_MEDIAN_MISS = 1.4826
+
 
 def quality_by_day(plays: DataFrame) -> DataFrame:
     """For each stored date, how many rows are blank, lack an id, are out of range or repeat."""
@@ -56,22 +59,27 @@ def missing_hours(plays: DataFrame, start: datetime, end: datetime) -> DataFrame
     )
 
 
-def volume_anomalies(plays: DataFrame, factor: float = 1.5, deviations: float = 3) -> DataFrame:
+def volume_anomalies(plays: DataFrame, factor: float = 1.5, deviations: float = 4) -> DataFrame:
     """The hours that are 'thin', as after a partial outage, or 'swollen', as after a double load.
 
     ``usual_rows`` is the median of that hour of the week, over the weeks in which it has rows. An
-    hour must be off by ``factor``, and by more ``deviations`` than chance gives a count that size.
+    hour must be off by ``factor`` and by so many standard ``deviations``. Plays come in runs and
+    vary more than independent events, so the deviation is measured over that hour of all days.
     """
-    count, usual = F.col("row_count"), F.col("usual_rows")
+    count, usual, miss = F.col("row_count"), F.col("usual_rows"), F.col("miss")
     same_hour_of_week = Window.partitionBy(F.weekday("date"), "hour")
+    measured = _DEVIATION_PER_MEDIAN_MISS * F.median(miss).over(Window.partitionBy("hour"))
     return (
         plays.where(F.col("date").isNotNull() & F.col("hour").between(0, 23))
         .groupBy("date", "hour")
         .agg(row_count("row_count"))
         .withColumn("usual_rows", F.median(count).over(same_hour_of_week))
+        .withColumn("miss", F.abs(count - usual) / F.sqrt(usual))
+        .withColumn("deviation", F.greatest(measured, F.lit(1)))
         .where(F.greatest(count, usual) >= factor * F.least(count, usual))
-        .where(F.abs(count - usual) > deviations * F.sqrt(usual))
+        .where(miss > deviations * F.col("deviation"))
         .withColumn("finding", F.when(count < usual, "thin").otherwise("swollen"))
+        .drop("miss", "deviation")
     )
 
 

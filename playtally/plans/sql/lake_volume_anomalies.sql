@@ -4,8 +4,10 @@ WITH hours AS (
     FROM song_plays
     WHERE date IS NOT NULL AND hour BETWEEN 0 AND 23
     GROUP BY date, hour
+), misses AS (
+    SELECT *, abs(row_count - usual_rows) / sqrt(usual_rows) AS miss FROM hours
 )
-SELECT *, if(row_count < usual_rows, 'thin', 'swollen') AS finding
-FROM hours
-WHERE (row_count * 1.5 <= usual_rows OR row_count >= usual_rows * 1.5)
-  AND (row_count - usual_rows) ** 2 > 9 * usual_rows
+SELECT * EXCLUDE (miss), if(row_count < usual_rows, 'thin', 'swollen') AS finding
+FROM misses
+QUALIFY (row_count * 1.5 <= usual_rows OR row_count >= usual_rows * 1.5)
+    AND miss > 4 * greatest(1, 1.4826 * median(miss) OVER (PARTITION BY hour))

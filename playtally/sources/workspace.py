@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
@@ -37,8 +38,44 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+class Scratch:
+    """The tables that ``materialize`` has stored within a ``scratch`` block and not removed yet."""
+
+    def __init__(self):
+        self.tables: list[tuple[DataFrame, Storage, str]] = []
+
+    def keep_only(self, kept: DataFrame, *others: DataFrame) -> DataFrame:
+        """Remove all tables but the given results of ``materialize``, and return the first."""
+        tables, self.tables = self.tables, []
+        for rows, storage, path in tables:
+            if any(rows is wanted for wanted in (kept, *others)):
+                self.tables.append((rows, storage, path))
+            else:
+                storage.discard(path)
+        return kept
+
+
+_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch() -> Iterator[Scratch]:
+    """Track what a block stores, so that a loop can free each pass once the next is stored.
+
+    Tables that the block leaves pass to the block around it, or stay until the application ends.
+    """
+    outer, inner = _scratch.get(), Scratch()
+    token = _scratch.set(inner)
+    try:
+        yield inner
+    finally:
+        _scratch.reset(token)
+        if outer:
+            outer.tables += inner.tables
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back; they are removed at exit.
+    """Write ``rows`` to shared storage and read them back; they are removed at exit at the latest.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives Spark the
     table's true size, so that a join broadcasts it only if it is under the session's threshold,
@@ -51,7 +88,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     storage = Storage(spark, path)
     storage.claim(path)
     storage.discard_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    if tracking := _scratch.get():
+        tracking.tables.append((stored, storage, path))
+    return stored
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:

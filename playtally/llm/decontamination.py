@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.bloom import build_bloom
-from playtally.llm.tables import ROW_KEYS, lookup, pack, row_keys, store, unpack
+from playtally.llm.tables import ROW_KEYS, pack, row_keys, unpack
 from playtally.llm.text import plain_words
+from playtally.operators.lookup import lookup, store
 
 # Texts are cut into overlapping pieces, so that no row of the seed stream drags a long text along.
 _WORDS_PER_PIECE = 256

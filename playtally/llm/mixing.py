@@ -7,8 +7,9 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.tables import lookup, pack, store, unpack
+from playtally.llm.tables import pack, unpack
 from playtally.llm.text import word_count
+from playtally.operators.lookup import lookup, store
 from playtally.sources.workspace import materialize
 
 
@@ -102,7 +103,7 @@ def mix(
 def leaf_budgets(
     leaves: DataFrame, levels: Sequence[Level], budget: int | None, max_epochs: float
 ) -> DataFrame:
-    """``leaves`` (``path``, ``tokens``) with their ``budget``; those that weigh nothing are left out.
+    """``leaves`` (``path``, ``tokens``) with their ``budget``, unless they weigh nothing.
 
     Capacities are summed up the tree, and budgets are then shared down it, never beyond a
     capacity. A shortage thus leaves a branch only when the whole branch is used up.

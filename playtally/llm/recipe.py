@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.mixing import Level
-from playtally.llm.tables import lookup
 from playtally.llm.toxicity import ToxicityModel, fit_toxicity
 from playtally.llm.url_filter import ALLOW, BLOCK
+from playtally.operators.lookup import lookup
 
 URL_RULES = {
     "org/": ALLOW,

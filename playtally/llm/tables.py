@@ -1,62 +1,13 @@
-"""Joins, keys and samples that the corpus operators share."""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
+"""Row keys, packing and samples that the corpus operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.skew import SALTS
-from playtally.sources.workspace import materialize
-
-# The session setting for the greatest size of a stored table that one task may hold.
-SMALL_TABLE_BYTES = "spark.playtally.smallTableBytes"
-_DEFAULT_SMALL_TABLE_BYTES = 8 << 20
-
 ROW_KEYS = ["id_hash", "text_hash"]
 
 MAX_CLASSES = 1000
 
 
-@dataclass(frozen=True)
-class Stored:
-    """Rows in the shared working folder, and whether their files are small enough to broadcast."""
-
-    rows: DataFrame
-    small: bool
-
-
-def store(rows: DataFrame) -> Stored:
-    """Write ``rows`` to the shared working folder, and measure them."""
-    stored = materialize(rows)
-    size = int(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    limit = rows.sparkSession.conf.get(SMALL_TABLE_BYTES, str(_DEFAULT_SMALL_TABLE_BYTES))
-    return Stored(stored, size <= int(limit))
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame | Stored,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread: Sequence[str] = (),
-) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` with a table that has few rows per key.
-
-    The table is stored and measured. A small one is broadcast, so that ``rows`` stay where they
-    are. A large one is joined by a shuffle, in which the rows of each key are salted by their
-    ``spread`` columns; name those wherever one key can hold many of the rows.
-    """
-    table, keys = table if isinstance(table, Stored) else store(table), list(keys)
-    if table.small:
-        return rows.join(F.broadcast(table.rows), keys, how)
-    if not spread:
-        return rows.join(table.rows, keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS)))
-    wanted = salted.select(*keys, "_salt").distinct().join(table.rows, keys)
-    return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
-
-
 def row_keys() -> list[Column]:
     """``ROW_KEYS``, which tell documents apart even if their ids are null or repeated."""
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]

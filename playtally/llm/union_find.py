@@ -5,8 +5,8 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame
 
 from playtally.llm.batches import map_rows
-from playtally.llm.tables import Stored, store
 from playtally.operators.graphs import connected_components
+from playtally.operators.lookup import Stored, store
 
 LINKS = "doc_id long, root long"
 
@@ -40,8 +40,8 @@ class UnionFind:
 def group_links(links: DataFrame) -> Stored:
     """For ``LINKS``, each ``doc_id`` with the least id that it reaches, unless that is itself.
 
-    Links whose stored size fits one task are united there. More are first contracted by
-    star-shaped passes across the cluster, whose number grows with the logarithm of a chain's length.
+    Links whose stored size fits one task are united there. More are contracted by star-shaped
+    passes across the cluster, whose number grows with the logarithm of a chain's length.
     """
     stored = store(links)
     if stored.small:

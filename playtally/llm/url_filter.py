@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.bloom import MAX_BLOCKS, build_bloom
-from playtally.llm.tables import lookup, pack, unpack
+from playtally.llm.tables import pack, unpack
 from playtally.llm.urls import canonical_url, host_of, path_of
+from playtally.operators.lookup import lookup
 from playtally.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"

@@ -48,20 +48,27 @@ def map_texts(
 
 
 def map_rows(
-    rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType | str
+    rows: DataFrame,
+    work: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: StructType | str,
+    rows_at_once: int = _ROWS_AT_ONCE,
 ) -> DataFrame:
     """The rows that ``work`` makes of each partition's rows, which it reads in their order."""
     schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
+    def as_tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*[_values(column, rows_at_once) for column in batch.columns])
+
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(work(row for batch in batches for row in zip(*map(_values, batch.columns))))
-        while chunk := list(islice(results, _ROWS_AT_ONCE)):
+        results = iter(work(as_tuples(batches)))
+        while chunk := list(islice(results, rows_at_once)):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
     return rows.mapInArrow(per_partition, schema)
 
 
-def _values(column: pa.Array) -> Iterator:
-    for start in range(0, len(column), _ROWS_AT_ONCE):
-        yield from column.slice(start, _ROWS_AT_ONCE).to_pylist()
+def _values(column: pa.Array, at_once: int = _ROWS_AT_ONCE) -> Iterator:
+    for start in range(0, len(column), at_once):
+        yield from column.slice(start, at_once).to_pylist()

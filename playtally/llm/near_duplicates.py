@@ -19,18 +19,21 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from playtally.llm.batches import map_rows, map_texts
+from playtally.llm.batches import in_chunks, map_rows, map_texts
 from playtally.llm.superminhash import band_hashes, shingle_set, signatures
-from playtally.llm.tables import Stored, lookup, pack, store, unpack
+from playtally.llm.tables import pack, unpack
 from playtally.llm.union_find import LINKS, UnionFind, group_links
+from playtally.operators.lookup import Stored, lookup, store
 from playtally.sources.workspace import materialize
 
 # In a block, a document weighs its shingles and this many more, which bounds their number too.
 _DOCUMENT_WEIGHT = 250
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -123,7 +126,7 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Sto
     members = materialize(_in_shared_buckets(entries, "doc_id").distinct())
     candidates = members.select("doc_id").distinct()
     texts = lookup(docs.select(_doc_id(), "text"), candidates, ["doc_id"], "left_semi")
-    texts = materialize(texts.distinct())
+    texts = materialize(texts.dropna().distinct())
 
     groups = group_links(_verify(_first_tiles(members, similarity), texts, similarity))
     placed = lookup(members, groups, ["doc_id"], "left").select(
@@ -149,37 +152,55 @@ def _in_shared_buckets(entries: DataFrame, owner: str) -> DataFrame:
 
 
 def _contested(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of open buckets, less those of crowded ones that no other group can link to.
-
-    A link needs ``min_percent`` of each side's shingles to be on the other side too.
-    """
+    """The members of open buckets, less those of crowded ones that no other group can link to."""
     in_crowd = F.col("rows") > similarity.crowd
     crowded = members.where(in_crowd)
     if crowded.isEmpty():
         return members
+    docs = lookup(texts, crowded.select("doc_id", "group").distinct(), ["doc_id"])
+    thinned = lookup(crowded, _sharing_enough(docs, similarity), ["doc_id"], "left_semi")
+    staying = members.where(~in_crowd).unionByName(thinned).drop("first", "rows")
+    return materialize(_in_shared_buckets(staying, "group"))
 
-    def sets(texts: list[bytes]) -> list[np.ndarray]:
-        return [shingle_set(text, similarity.shingle_words).view(np.int64) for text in texts]
 
-    shingled = materialize(
-        lookup(texts, crowded.select("doc_id", "group").distinct(), ["doc_id"]).select(
-            "doc_id", "group", map_texts(F.col("text"), lambda: sets, "array<long>").alias("set")
-        )
-    )
-    shingles = shingled.withColumn("size", F.size("set").cast("long")).select(
-        "doc_id", "group", "size", F.explode("set").alias("shingle")
-    )
-    shared = _shared_keys(shingles, "shingle", "group").select("shingle")
-    contenders = (
-        lookup(shingles, shared, ["shingle"], "left_semi", spread=["doc_id"])
-        .groupBy("doc_id", "size")
-        .count()
-        .where(100 * F.col("count") >= similarity.min_percent * F.col("size"))
-        .select("doc_id")
+def _sharing_enough(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` with ``min_percent`` of its shingles in other groups too, as a link needs.
+
+    These documents are much alike. So each task packs its own into batches over a common
+    vocabulary, and a shingle is looked up once per batch instead of once per document.
+    """
+
+    def pack_batches(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for batch in in_chunks(rows, lambda row: len(row[-1]), _BATCH_BYTES):
+            doc_ids, groups, texts = zip(*batch)
+            sets = [shingle_set(text, similarity.shingle_words) for text in texts]
+            sizes = [len(shingles) for shingles in sets]
+            vocabulary, codes = np.unique(np.concatenate(sets).view(np.int64), return_inverse=True)
+            owners = pd.Series(np.repeat(groups, sizes)).groupby(codes)
+            yield doc_ids, sizes, codes, vocabulary, owners.min().values, owners.max().values
+
+    def count_shared(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_ids, sizes, codes, shared in rows:
+            holders = np.repeat(np.arange(len(sizes)), sizes)[np.isin(codes, shared)]
+            for doc_id, size, count in zip(doc_ids, sizes, np.bincount(holders)):
+                if 100 * count >= similarity.min_percent * size:
+                    yield (doc_id,)
+
+    fields = "doc_ids", "sizes", "codes", "shingle", "first", "last"
+    schema = ", ".join(f"{field} array<long>" for field in fields)
+    rows = docs.select("doc_id", "group", F.col("text").cast("binary"))
+    packed = map_rows(rows, pack_batches, schema, rows_at_once=1)
+    batches = materialize(packed.withColumn("batch", F.monotonically_increasing_id()))
+    entries = F.posexplode(F.arrays_zip(*fields[3:])).alias("code", "entry")
+    postings = materialize(batches.select("batch", entries).select("batch", "code", "entry.*"))
+    spans = postings.groupBy("shingle").agg((F.min("first") < F.max("last")).alias("shared"))
+    found = (
+        lookup(postings, spans.where("shared"), ["shingle"], "left_semi", spread=["batch"])
+        .groupBy("batch")
+        .agg(F.collect_list("code").alias("shared"))
     )
-    thinned = lookup(crowded, contenders, ["doc_id"], "left_semi")
-    staying = members.where(~in_crowd).unionByName(thinned).drop("first", "rows")
-    return materialize(_in_shared_buckets(staying, "group"))
+    answered = lookup(batches, found, ["batch"]).select(*fields[:3], "shared")
+    return map_rows(answered, count_shared, "doc_id long", rows_at_once=1)
 
 
 def _large(docs: DataFrame, key: str, similarity: Similarity) -> DataFrame:
@@ -265,7 +286,7 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
 
 def _unite(groups: np.ndarray, sets: list[np.ndarray], min_percent: int) -> UnionFind:
-    """Intersect one set at a time with all of a tile, until its groups are one or all were tried."""
+    """Intersect one set at a time with the whole tile, until all are tried or in one group."""
     sizes = np.array([len(shingles) for shingles in sets])
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
     groups, sizes = groups[sizes > 0], sizes[sizes > 0]

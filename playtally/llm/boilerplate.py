@@ -5,7 +5,8 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.tables import ROW_KEYS, lookup, pack, row_keys, unpack
+from playtally.llm.tables import ROW_KEYS, pack, row_keys, unpack
+from playtally.operators.lookup import lookup
 from playtally.sources.workspace import materialize
 
 MIN_SITES = 8
@@ -19,7 +20,7 @@ _DOUBT = 6 * 1.04 / sqrt(1 << _SKETCH_BITS)
 def strip_boilerplate(
     docs: DataFrame, min_sites: int = MIN_SITES, site: Column | str = "source"
 ) -> DataFrame:
-    """Every row of ``docs`` without the lines of its ``text`` that ``min_sites`` sites or more have.
+    """Every row of ``docs`` without the lines of ``text`` that ``min_sites`` sites or more have.
 
     Lines end at line feeds, and are compared by a 64-bit hash without their outer white space.
     Blank lines always stay, and so does a line that few sites repeat however often. A null site
@@ -34,7 +35,7 @@ def strip_boilerplate(
     return unpack(
         marked,
         text=F.col("remaining"),
-        n_lines=F.zeroifnull(F.array_size("lines")),
+        n_lines=F.zeroifnull(F.array_size(F.split("row.text", "\n"))),
         n_removed=F.zeroifnull(F.array_size("removed")),
     )
 
@@ -74,7 +75,7 @@ def widespread_lines(sightings: DataFrame, min_sites: int) -> DataFrame:
 
 
 def _with_removals(docs: DataFrame, min_sites: int, site: Column | str) -> DataFrame:
-    """The packed rows with their ``lines``, the numbers of those ``removed`` and what is left."""
+    """The packed rows with the numbers of their ``removed`` lines, and the ``remaining`` text."""
     site_hash = F.when(F.isnotnull(site), F.xxhash64(site)).alias("site")
     content = F.btrim("content", F.lit(_WHITE_SPACE))
     sightings = materialize(
@@ -89,11 +90,13 @@ def _with_removals(docs: DataFrame, min_sites: int, site: Column | str) -> DataF
         .groupBy(*ROW_KEYS)
         .agg(F.collect_set("number").alias("removed"))
     )
-    lines, removed = F.col("lines"), F.col("removed")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    rebuilt = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-    return (
-        lookup(pack(docs, *row_keys()), removals, ROW_KEYS, "left")
-        .withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("remaining", F.when(removed.isNull(), F.col("row.text")).otherwise(rebuilt))
-    )
+    text, removed = F.col("row.text"), F.col("removed")
+
+    def rebuild(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # As a column, the lines could be inlined into the loop, and be split again for each of them.
+    rebuilt = F.transform(F.array(F.split(text, "\n")), rebuild)[0]
+    marked = lookup(pack(docs, *row_keys()), removals, ROW_KEYS, "left")
+    return marked.withColumn("remaining", F.when(removed.isNull(), text).otherwise(rebuilt))

@@ -35,7 +35,7 @@ _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """The stored ``entries``, the rows in each cell, and the number of cells that a query visits."""
+    """The stored ``entries``, the rows in each cell, and the cells that a query visits."""
 
     entries: DataFrame
     quantiser: Quantiser | None
@@ -225,7 +225,10 @@ def _rough_cosines(
     present, starts, sizes = np.unique(cells, return_index=True, return_counts=True)
     visits = np.zeros((len(present), len(queries)), bool)
     visitor = np.repeat(np.arange(len(queries)), wanted.value_lengths().to_numpy())
-    visits[np.searchsorted(present, wanted.flatten().to_numpy()), visitor] = True
+    # A cell that barely reaches into this shard may have been dealt no row here.
+    asked = wanted.flatten().to_numpy()
+    here = np.isin(asked, present)
+    visits[np.searchsorted(present, asked[here]), visitor[here]] = True
     cosines = np.full((len(queries), len(entries)), -np.inf)
     for visiting, start, end in zip(visits, starts, starts + sizes):
         cosines[visiting, start:end] = queries[visiting] @ entries[start:end].T

@@ -86,7 +86,7 @@ def _review_furniture(root: Node) -> None:
 
 def _container_of(run: Node) -> Node:
     """The nearest container. Sibling boxes that hold one block each count as paragraphs."""
-    box = next(node for node in run.lineage() if node.tag in CONTAINERS)
+    box = next(node for node in run.lineage() if node.tag in CONTAINERS and node.tag != "header")
     outer = box.parent
     if outer and outer.parent and box.tag in ("div", "td") and _is_one_block(box):
         few = outer.children[:3] + outer.children[-3:]

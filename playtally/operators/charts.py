@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import listeners, row_count, sums
-from playtally.functions.time import utc_date, utc_week
+from playtally.functions.time import DAY, midnight, utc_date, utc_week
 from playtally.operators.audience import identified
 from playtally.operators.joins import join_null_safe
 from playtally.operators.ranking import (
@@ -62,8 +62,9 @@ def fair_weekly_chart(plays: DataFrame, daily_limit: int = 3, size: int = CHART_
         .agg(*sums("counted_plays"))
     )
     entries = top_per_group(counts, ["week_start"], highest_first("counted_plays", *NAME), size)
-    ordinary = weekly_top(plays, size).withColumnRenamed("rank", "ordinary_rank")
-    return join_null_safe(entries, ordinary, _WEEKLY_SONG, "left").select(
+    all_plays = materialize(_by_week(plays).groupBy(*_WEEKLY_SONG).agg(row_count("play_count")))
+    ordinary = with_position(all_plays, ["week_start"], _chart_order(), "ordinary_rank")
+    return join_null_safe(entries, ordinary, _WEEKLY_SONG).select(
         "week_start", "rank", *NAME, "counted_plays", "ordinary_rank"
     )
 
@@ -142,7 +143,7 @@ def trailing_plays(plays: DataFrame, as_of: date) -> DataFrame:
     age = F.datediff(F.lit(as_of), utc_date("event_time"))
     this_week, last_week = F.count_if(age < 7), F.count_if(age.between(7, 13))
     return (
-        plays.where(F.col("song_id").isNotNull() & (age >= 0))
+        plays.where(F.col("song_id").isNotNull() & (F.col("event_time") < midnight(as_of + DAY)))
         .groupBy("song_id")
         .agg(
             this_week.alias("plays_7d"),

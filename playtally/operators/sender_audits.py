@@ -1,6 +1,7 @@
 """Audits of the senders, as their messages show them: fields, retries and clocks."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,15 +17,32 @@ def sent_fields(messages: DataFrame) -> DataFrame:
 
     Decoding ignores an unknown field and nulls a mistyped one without a word. Here the first has
     no ``declared_type`` and the second another one, so a change on the senders' side shows.
+    Numbers are told apart as 'int32', 'larger integer' and 'fraction'.
+
+    A message that names a field twice is counted under that field alone, as 'repeated'. One that
+    is no JSON object is counted without a field, as 'unparsed'.
     """
-    document = F.try_parse_json(F.col("msg_value").cast("string"))
-    members = F.try_variant_get(document, "$", "map<string, variant>")
-    declared = F.map_from_arrays(F.lit(list(PLAY_TYPES)), F.lit(list(PLAY_TYPES.values())))
+    text = F.col("msg_value").cast("string")
+    members = F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>")
+    names = F.sort_array(F.json_object_keys(text))
+    twice = F.zip_with(names, F.slice(names, 2, F.size(names)), lambda a, b: F.when(a == b, a))
+    repeated = F.array_distinct(F.array_compact(twice))
+
+    def entry(field: Column, json_type: Column) -> Column:
+        return F.struct(field.alias("field"), json_type.alias("json_type"))
+
+    entries = F.coalesce(
+        F.transform(F.map_entries(members), lambda item: entry(item.key, _json_type(item.value))),
+        F.when(F.size(repeated) > 0, F.transform(repeated, lambda n: entry(n, F.lit("repeated")))),
+        F.array(entry(F.lit(None).cast("string"), F.lit("unparsed"))),
+    )
+    declared_types = ["int32" if kind == "int" else kind for kind in PLAY_TYPES.values()]
+    declared = F.map_from_arrays(F.lit(list(PLAY_TYPES)), F.lit(declared_types))
     return (
-        messages.select("broker_time", F.explode(members).alias("field", "value"))
-        .groupBy("field", _json_type(F.schema_of_variant("value")).alias("json_type"))
+        messages.select("broker_time", F.inline(entries))
+        .groupBy("field", "json_type")
         .agg(
-            _json_type(F.try_element_at(declared, F.col("field"))).alias("declared_type"),
+            F.try_element_at(declared, F.col("field")).alias("declared_type"),
             row_count("messages"),
             F.min("broker_time").alias("first_seen"),
             F.max("broker_time").alias("last_seen"),
@@ -56,32 +74,41 @@ def retry_delays(
     return retried.agg(F.array(*report).alias("report")).select(F.inline("report"))
 
 
-def clock_leads(messages: DataFrame) -> DataFrame:
+def clock_leads(messages: DataFrame, step: timedelta = 15 * MINUTE) -> DataFrame:
     """The hours in which plays were stamped later than they arrived, by how far and by how many.
 
-    One such play moves a watermark past everybody else's. Leads are given to the nearest quarter
-    of an hour, where a sender that writes local time for UTC stands out.
+    One such play moves a watermark past everybody else's. Every lead counts, however small. They
+    are grouped by ``lead_minutes``, the next multiple of ``step`` at or above them, so a sender
+    that writes local time for UTC stands out.
     """
-    lead = F.unix_seconds("event_time") - F.unix_seconds("broker_time")
-    quarters = F.floor(lead / seconds(15 * MINUTE) + 0.5)
+    lead = F.unix_micros("event_time") - F.unix_micros("broker_time")
+    steps = F.greatest(F.ceil(lead / micros(step)), F.lit(0))
     leads = (
         decode_plays(messages)
         .where("event_time IS NOT NULL")
         .groupBy(
             slot_start("broker_time", HOUR).alias("hour_start"),
-            (F.greatest(quarters, F.lit(0)) * 15).alias("lead_minutes"),
+            F.ceil(steps * seconds(step) / seconds(MINUTE)).alias("lead_minutes"),
         )
         .agg(
             row_count("messages"),
-            F.count_distinct(F.when(quarters > 0, F.col("user_id"))).alias("listeners"),
+            F.count_distinct(F.when(lead > 0, F.col("user_id"))).alias("listeners"),
+            (F.max(lead) / 1e6).alias("greatest_lead_seconds"),
         )
     )
     share = F.col("messages") / F.sum("messages").over(Window.partitionBy("hour_start"))
     return leads.withColumn("share", share).where("lead_minutes > 0")
 
 
-def _json_type(sql_type: Column) -> Column:
-    """What JSON calls a value of the SQL type with this name."""
-    family = F.lower(F.regexp_extract(sql_type, "[A-Za-z]+", 0))
-    numeric = family.isin("int", "bigint", "decimal", "double")
-    return F.when(numeric, "number").when(family == "void", "null").otherwise(family)
+def _json_type(value: Column) -> Column:
+    """What JSON calls a variant, with numbers by whether a 32-bit field can take them."""
+    family = F.lower(F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0))
+    number = F.try_variant_get(value, "$", "double")
+    whole, other_number = family == "bigint", family.isin("decimal", "double")
+    return (
+        F.when(whole & number.between(-(2**31), 2**31 - 1), "int32")
+        .when(whole | (other_number & (F.abs(number) >= 2.0**63)), "larger integer")
+        .when(other_number, "fraction")
+        .when(family == "void", "null")
+        .otherwise(family)
+    )

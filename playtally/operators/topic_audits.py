@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sum_where, sums
-from playtally.functions.time import HOUR, MINUTE, seconds, slot_number, slot_start, utc_date
+from playtally.functions.time import DAY, HOUR, MINUTE, seconds, slot_number, slot_start
 from playtally.operators.codec import decode_plays
 from playtally.operators.joins import stack
 from playtally.operators.sequences import neighbours
@@ -94,17 +94,36 @@ def intake_backlogs(
 
     The queue is the greatest excess of arrivals over capacity in any stretch that ends now, which
     two running aggregates give. They run over slots, whose number the topic's retention bounds.
+    What still waits at a midnight counts for the new day, with or without arrivals; a queue is
+    followed for a year after the last one.
     """
     timeline = Window.partitionBy("topic", "cap").orderBy("slot")
-    excess = F.sum("messages").over(timeline) - F.col("cap") * F.col("slot")
-    queue = F.col("excess") - F.min(F.col("excess") - F.col("messages")).over(timeline)
-    wait = F.ceil(F.col("peak_backlog") / F.col("cap")) * seconds(slot)
+    now, cap, queue = F.col("slot"), F.col("cap"), F.col("queue")
+    excess = F.sum("messages").over(timeline) - cap * now
+    waiting = F.col("excess") - F.min(F.col("excess") - F.col("messages")).over(timeline)
+    wait = F.ceil(F.col("peak_backlog") / cap) * seconds(slot)
+
+    def day_of(number: Column) -> Column:
+        return F.floor(number * seconds(slot) / seconds(DAY))
+
+    next_arrival = F.coalesce(F.lead(now).over(timeline), now + 365 * DAY // slot)
+    last_busy = F.least(now + F.ceil(queue / cap), next_arrival) - 1
+    slots_passed = F.greatest(F.ceil(F.col("day") * seconds(DAY) / seconds(slot)) - now, F.lit(0))
     return (
         messages.groupBy("topic", slot_number("broker_time", slot).alias("slot"))
-        .agg(row_count("messages"), utc_date(F.min("broker_time")).alias("date"))
+        .agg(row_count("messages"))
         .withColumn("cap", F.explode(F.lit(list(caps))))
         .withColumn("excess", excess)
-        .withColumn("queue", queue)
+        .withColumn("queue", waiting)
+        .withColumn("last_day", day_of(last_busy))
+        .withColumn("day", F.explode(F.sequence(day_of(now), "last_day")))
+        .select(
+            "topic",
+            "cap",
+            F.date_from_unix_date(F.col("day").cast("int")).alias("date"),
+            F.when(slots_passed == 0, F.col("messages")).otherwise(0).alias("messages"),
+            (queue - cap * slots_passed).alias("queue"),
+        )
         .groupBy("topic", "cap", "date")
         .agg(*sums("messages"), F.max("queue").alias("peak_backlog"))
         .withColumn("longest_wait_seconds", wait)

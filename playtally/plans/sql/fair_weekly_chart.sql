@@ -1,4 +1,11 @@
-WITH ordinary AS {{weekly_chart}}, daily AS (
+WITH ordinary AS (
+    SELECT date_trunc('week', event_time)::DATE AS week_start, title, artist,
+           row_number() OVER (
+               PARTITION BY week_start ORDER BY count(*) DESC, title, artist)::INT AS rank
+    FROM {{lake_plays}}
+    WHERE event_time IS NOT NULL AND title IS NOT NULL
+    GROUP BY week_start, title, artist
+), daily AS (
     SELECT event_time::DATE AS day, title, artist, user_id,
            least(count(DISTINCT event_time), 3) AS plays
     FROM {{lake_plays}}

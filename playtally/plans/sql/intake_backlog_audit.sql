@@ -1,7 +1,13 @@
-WITH slots AS (
-    SELECT topic, floor(epoch(broker_time) / 30)::BIGINT AS slot, count(*) AS messages,
-           sum(count(*)) OVER (PARTITION BY topic ORDER BY slot) AS arrived
-    FROM play_messages
+WITH arrivals AS (
+    SELECT topic, floor(epoch(broker_time) / 30)::BIGINT AS slot, 1 AS messages FROM play_messages
+), midnights AS (
+    SELECT topic, unnest(range(min(slot) // 2880, max(slot) // 2880 + 366)) * 2880, 0
+    FROM arrivals
+    GROUP BY topic
+), slots AS (
+    SELECT topic, slot, sum(messages) AS messages,
+           sum(sum(messages)) OVER (PARTITION BY topic ORDER BY slot) AS arrived
+    FROM (FROM arrivals UNION ALL FROM midnights)
     GROUP BY topic, slot
 ), queues AS (
     -- What has been taken is bounded by what had arrived at any moment plus the capacity since.
@@ -13,4 +19,5 @@ WITH slots AS (
 SELECT topic, cap, date, sum(messages)::BIGINT AS messages, max(queue)::BIGINT AS peak_backlog,
        ceil(max(queue) / cap)::BIGINT * 30 AS longest_wait_seconds
 FROM queues
+WHERE queue > 0
 GROUP BY topic, cap, date

@@ -10,7 +10,11 @@ ACCEPTED = "accepted"
 
 # The JSON reader puts the original text here when any part of it did not fit the schema.
 _MISFIT = "_misfit"
-_STRICT_JSON = {"columnNameOfCorruptRecord": _MISFIT, "allowSingleQuotes": "false"}
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": _MISFIT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def encode_plays(plays: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sums
-from playtally.functions.time import seconds, shifted, slot_number, slot_start
+from playtally.functions.time import seconds, shifted, since_epoch, slot_number, slot_start
 from playtally.operators.joins import stack
 from playtally.operators.ranking import highest_first, top, top_with_total
 
@@ -20,6 +20,8 @@ BOARD_SIZE = 10
 BOUNDS = ("window_start", "window_end")
 SONG = ("song_id", "title", "artist")
 
+_CALENDAR_BEFORE_1970 = -since_epoch(datetime.min)
+
 
 def countable(plays: DataFrame) -> DataFrame:
     """The plays that trending counts: completed, and with an event time."""
@@ -39,12 +41,14 @@ def window_counts(
     window's end. Without, every window stays open to late plays.
     """
     kept = countable(plays)
-    if lateness is not None:
-        kept = kept.withWatermark("event_time", f"{lateness.total_seconds():.0f} seconds")
-    counts = kept.groupBy(F.window("event_time", f"{seconds(window)} seconds"), *keys).agg(
-        row_count("play_count"), *measures
-    )
-    return _with_bounds(counts)
+    if lateness is None:
+        return _count_by_window(kept, window, keys, measures)
+    # A watermark starts in 1970 and drops all that is older, so it watches a clock that is ahead.
+    lead = (_CALENDAR_BEFORE_1970 // window + 1) * window
+    ahead = kept.withColumn("event_time", shifted("event_time", lead))
+    watched = ahead.withWatermark("event_time", f"{lateness.total_seconds():.0f} seconds")
+    counts = _count_by_window(watched, window, keys, measures)
+    return counts.withColumns({bound: shifted(bound, -lead) for bound in BOUNDS})
 
 
 def slide_panes(
@@ -126,6 +130,13 @@ def count_differences(hot: DataFrame, cold: DataFrame) -> DataFrame:
     return both.withColumn("difference", difference).where(F.col("difference") != 0)
 
 
+def _count_by_window(
+    plays: DataFrame, window: timedelta, keys: Sequence[str], measures: Sequence[Column]
+) -> DataFrame:
+    groups = plays.groupBy(F.window("event_time", f"{seconds(window)} seconds"), *keys)
+    return _with_bounds(groups.agg(row_count("play_count"), *measures))
+
+
 def _with_bounds(counts: DataFrame) -> DataFrame:
     start, end = F.col("window.start"), F.col("window.end")
     return counts.select(start.alias("window_start"), end.alias("window_end"), "*").drop("window")

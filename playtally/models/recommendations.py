@@ -31,6 +31,10 @@ _LEAST_WEIGHT = 1e-6
 # The prior for a history that shows no leaning toward artists at all.
 _STRONGEST_PRIOR = 100.0
 _PLACES_PER_ROW = 1024
+_SEAT = ["place", "lane"]
+_READERS_PER_LANE = 100_000
+# Any further chart has less than a thousandth of the readers.
+_MOST_SPLIT_CHARTS = 1000
 
 
 def recommend(
@@ -129,14 +133,26 @@ def _fit_prior(tastes: DataFrame, listeners: DataFrame, songs: DataFrame, acts:
 
 
 def _past_known(readers: DataFrame, chart: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Pair each reader with the first ``known + size`` places: ``size`` of them are unheard."""
-    depth, first = F.col("known") + size, F.col("first_place")
+    """Pair each reader with the first ``known + size`` places: ``size`` of them are unheard.
+
+    All readers of a chart want its head. So those of a much-read chart are dealt to lanes, and
+    each lane gets its own copy of the head.
+    """
+    depth, first, place = F.col("known") + size, F.col("first_place"), F.col("place")
     last = F.least(first + _PLACES_PER_ROW - 1, depth)
     firsts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
+
+    name = F.xxhash64(F.lit(0), *keys).alias("chart")
+    sizes = readers.groupBy(name).agg(F.ceil(row_count() / _READERS_PER_LANE).alias("lanes"))
+    much_read = sizes.where("lanes > 1").orderBy(F.desc("lanes")).take(_MOST_SPLIT_CHARTS)
+    by_chart = F.create_map(*[F.lit(n).cast("bigint") for entry in much_read for n in entry])
+    split = by_chart[name] if much_read else F.lit(None)
+    lanes = F.coalesce(F.when(place <= _PLACES_PER_ROW, split), F.lit(1))
     return (
         readers.withColumn("first_place", F.explode(firsts))
         .withColumn("place", F.explode(F.sequence(first, last)))
-        .join(chart, [*keys, "place"])
+        .withColumn("lane", F.pmod(F.xxhash64("user_id"), lanes) + 1)
+        .join(chart.withColumn("lane", F.explode(F.sequence(F.lit(1), lanes))), [*keys, *_SEAT])
     )
 
 

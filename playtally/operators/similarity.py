@@ -3,9 +3,9 @@
 The sizes of two audiences fix how many listeners they must share. Put each audience in order of
 how many songs its listeners have heard, and set aside a tail of the busiest that is shorter than
 that number. A similar pair must then share the remainder outside the tails. This is prefix
-filtering (Bayardo et al., 2007; Wang et al., 2012): candidates come from selective listeners
-only, so an account that has heard everything proposes no pair. Candidates are then counted over
-their whole audiences, in which every listener counts.
+filtering (Bayardo et al., 2007; Wang et al., 2012). The tail takes in all broad listeners if it
+can, so accounts that have heard everything propose a pair only where they could make it similar
+by themselves. Candidates are then counted over their whole audiences, where everyone counts.
 """
 
 from fractions import Fraction
@@ -14,11 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count
+from playtally.session import shuffle_partitions
 from playtally.sources.workspace import materialize
 
 # A listener's songs are compared in lanes of about this many, which go to different tasks.
 SONGS_PER_LANE = 512
 
+# A listener with more songs than this is broad: too costly as mere evidence for a pair.
+_BROAD = 64
+# A song's audience is split so that one task looks up about this many listeners for its partners.
+_LOOKUPS_PER_LANE = 1_000_000
+
 
 def similar_songs(
     plays: DataFrame,
@@ -35,7 +41,7 @@ def similar_songs(
     shared = F.col("shared_listeners")
     union = F.col("small_size") + F.col("large_size") - shared
     similar = (
-        candidates.join(heard.withColumnRenamed("song_id", "small"), "small")
+        _with_small_audience(candidates, heard)
         .join(heard.withColumnRenamed("song_id", "large"), ["large", "user_id"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(row_count("shared_listeners"))
@@ -65,8 +71,9 @@ def candidate_pairs(
         by_similarity = _ceil_times(sizes, min_similarity / (1 + min_similarity))
         return F.greatest(by_similarity, F.lit(min_shared))
 
-    def tail(shared: Column) -> Column:
-        return F.shiftright(shared * 3, 2)
+    def tail(shared: Column, broad: Column = F.col("broad")) -> Column:
+        # A tail short of ``shared - 1`` asks for several listeners as evidence, not just one.
+        return F.least(shared - 1, F.greatest(F.shiftright(shared * 3, 2), broad))
 
     # The least that any partner would need already rules out most of the busy listeners.
     entries, size = _ordered_audiences(heard).where(F.col("size") >= min_shared), F.col("size")
@@ -80,31 +87,49 @@ def candidate_pairs(
     )
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        columns = rows.select("user_id", "lane", "song_id", "size", "rest")
-        return columns.toDF("user_id", "lane", name, f"{name}_size", f"{name}_rest")
+        figures = [F.col(figure).alias(f"{name}_{figure}") for figure in ("size", "rest", "broad")]
+        return rows.select("user_id", "lane", F.col("song_id").alias(name), *figures)
 
     required = needed(F.col("small_size") + F.col("large_size"))
+    set_aside = tail(required, F.greatest("small_broad", "large_broad"))
     return (
         side(as_small, "small")
         .join(side(as_large, "large"), ["user_id", "lane"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.col("small_size") >= required)
-        .where(F.least("small_rest", "large_rest") > tail(required))
+        .where(F.least("small_rest", "large_rest") > set_aside)
         .groupBy("small", "large", "small_size", "large_size")
-        .agg(row_count("evidence"))
-        .where(F.col("evidence") >= required - tail(required))
-        .drop("evidence")
+        .agg((row_count() + F.max(set_aside)).alias("most_shared"))
+        .where(F.col("most_shared") >= required)
+        .drop("most_shared")
+    )
+
+
+def _with_small_audience(candidates: DataFrame, heard: DataFrame) -> DataFrame:
+    """Each candidate with each listener of its small song, in lanes of bounded work."""
+    needed = F.least(F.ceil(F.sum("small_size") / _LOOKUPS_PER_LANE), F.max("small_size"))
+    lanes = materialize(candidates.groupBy("small").agg(needed.alias("lanes")))
+    audiences = heard.withColumnRenamed("song_id", "small").join(lanes, "small")
+    dealt = audiences.withColumn("lane", F.pmod(F.xxhash64("user_id"), "lanes")).drop("lanes")
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    # The join's input is small beside its output, so Spark must not merge its partitions by size.
+    return (
+        candidates.join(lanes, "small")
+        .withColumn("lane", each_lane)
+        .repartition(shuffle_partitions(heard.sparkSession), "small", "lane")
+        .join(dealt, ["small", "lane"])
     )
 
 
 def _ordered_audiences(heard: DataFrame) -> DataFrame:
     """Add the listener's ``breadth``, the audience's ``size``, and the ``rest`` at least as broad.
 
-    Listeners of equal breadth are counted together, so a hit's audience is never sorted.
+    ``broad`` counts the audience's broad listeners. Listeners of equal breadth are counted
+    together, so a hit's audience is never sorted.
     """
     breadths = materialize(heard.groupBy("user_id").agg(row_count("breadth")))
     graded = materialize(heard.join(breadths, "user_id"))
-    audience = Window.partitionBy("song_id")
+    audience, is_broad = Window.partitionBy("song_id"), F.col("breadth") > _BROAD
     tiers = (
         graded.groupBy("song_id", "breadth")
         .count()
@@ -113,6 +138,7 @@ def _ordered_audiences(heard: DataFrame) -> DataFrame:
             "breadth",
             F.sum("count").over(audience).alias("size"),
             F.sum("count").over(audience.orderBy(F.desc("breadth"))).alias("rest"),
+            F.sum(F.when(is_broad, F.col("count")).otherwise(0)).over(audience).alias("broad"),
         )
     )
     return graded.where("breadth > 1").join(tiers, ["song_id", "breadth"])

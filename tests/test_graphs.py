@@ -60,7 +60,9 @@ def test_components_follow_long_chains_and_hubs(spark):
 
 
 @pytest.mark.parametrize("min_shared, similarity", [(3, Fraction(1, 5)), (1, Fraction(1, 2))])
-def test_similar_songs_equal_a_comparison_of_all_pairs(spark, min_shared, similarity):
+def test_similar_songs_equal_a_comparison_of_all_pairs(spark, monkeypatch, min_shared, similarity):
+    monkeypatch.setattr("playtally.operators.similarity._BROAD", 20)
+    monkeypatch.setattr("playtally.operators.similarity._LOOKUPS_PER_LANE", 50)
     dice = random.Random(3)
     sizes = [(dice.choice([6, 20, 80]), dice.random()) for _ in range(70)]
     audiences = {
@@ -77,7 +79,9 @@ def test_similar_songs_equal_a_comparison_of_all_pairs(spark, min_shared, simila
     assert_same_rows(similar_songs(plays, min_shared, similarity, songs_per_lane=8), expected)
 
 
-def test_accounts_that_heard_everything_propose_no_pairs(spark):
-    heard = [(user, f"S{song}") for song in range(500) for user in ("cafe", "gym", f"U{song}")]
+@pytest.mark.parametrize("accounts, fans", [(2, 1), (5, 13)])
+def test_accounts_that_heard_everything_propose_no_pairs(spark, accounts, fans):
+    heard = [(f"cafe {n}", f"S{song}") for song in range(500) for n in range(accounts)]
+    heard += [(f"fan {n} of {song}", f"S{song}") for song in range(500) for n in range(fans)]
     pairs = tuples(spark, heard, "user_id string, song_id string")
     assert candidate_pairs(pairs, 3, Fraction(1, 5), songs_per_lane=64).isEmpty()

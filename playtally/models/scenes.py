@@ -17,7 +17,7 @@ from playtally.functions.measures import row_count, sums
 from playtally.operators.charts import CHART_SIZE
 from playtally.operators.joins import stack
 from playtally.operators.ranking import top_with_total
-from playtally.sources.workspace import materialize, materialize_measuring
+from playtally.sources.workspace import materialize, materialize_measuring, scratch
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +40,15 @@ def find_scenes(plays: DataFrame, min_gain: float = 0.001) -> DataFrame:
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, got {min_gain}")
     graph = _ListeningGraph(plays)
-    best = graph.settle(graph.songs.withColumn("scene", F.xxhash64("song_id")), min_gain)
-    while (songs := graph.merge(best, min_gain)) is not None:
-        merged = graph.settle(songs, min_gain)
-        if merged.modularity - best.modularity < min_gain:
-            break
-        best = merged
+    with scratch() as passes:
+        best = graph.settle(graph.songs.withColumn("scene", F.xxhash64("song_id")), min_gain)
+        while (songs := graph.merge(best, min_gain)) is not None:
+            merged = graph.settle(songs, min_gain)
+            if merged.modularity - best.modularity < min_gain:
+                break
+            best = merged
+            passes.keep_only(best.users, best.songs)
+        passes.keep_only(best.songs)
     log.info("scenes settled at a modularity of %.3f", best.modularity)
 
     scenes = best.songs.groupBy("scene").agg(
@@ -83,13 +86,15 @@ class _ListeningGraph:
     def settle(self, songs: DataFrame, min_gain: float) -> _Division:
         """From the scenes of ``songs``, move listeners and songs in turn while that helps."""
         modularity = -1.0
-        while True:
-            users = materialize(self._choose("user", "song", songs))
-            chosen = self._choose("song", "user", users)
-            songs, fit = materialize_measuring(chosen, modularity=self._excess_share())
-            if fit.modularity - modularity < min_gain:
-                return _Division(users, songs, fit.modularity)
-            modularity = fit.modularity
+        with scratch() as passes:
+            while True:
+                users = materialize(self._choose("user", "song", songs))
+                chosen = self._choose("song", "user", users)
+                songs, fit = materialize_measuring(chosen, modularity=self._excess_share())
+                passes.keep_only(users, songs)
+                if fit.modularity - modularity < min_gain:
+                    return _Division(users, songs, fit.modularity)
+                modularity = fit.modularity
 
     def merge(self, division: _Division, min_gain: float) -> DataFrame | None:
         """The songs after scenes have joined larger ones, unless that promises too little.

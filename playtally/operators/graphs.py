@@ -7,7 +7,7 @@ from playtally.functions.measures import row_count, sum_where
 from playtally.operators.joins import stack
 from playtally.operators.skew import with_group_value
 from playtally.session import SHUFFLE_PARTITIONS, overriding, shuffle_partitions
-from playtally.sources.workspace import cached, materialize, materialize_measuring
+from playtally.sources.workspace import cached, materialize, materialize_measuring, scratch
 
 # A hub's edges are split into lanes of about this many, which different tasks follow.
 EDGES_PER_LANE = 100_000
@@ -53,10 +53,11 @@ def walk_shares(
         "jump": F.try_divide(F.sum("rank") - followed, row_count()),
         "change": F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
     }
-    with overriding(links.sparkSession, fixed_plan), cached(links):
+    with overriding(links.sparkSession, fixed_plan), cached(links), scratch() as passes:
         while True:
             walked = _walk(ranks, links, keys, damping, jump)
             ranks, state = materialize_measuring(walked, **measures)
+            passes.keep_only(ranks)
             if state.change is None or state.change <= tolerance:
                 return ranks.select("node", (F.col("rank") / state.total).alias("score"))
             jump = state.jump
@@ -109,9 +110,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where("node != root").distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    with scratch() as passes:
+        edges = materialize(edges.where("node != root").distinct())
+        while not _only_stars(edges):
+            edges = passes.keep_only(materialize(_small_star(materialize(_large_star(edges)))))
     return edges
 
 

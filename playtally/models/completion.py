@@ -7,11 +7,12 @@ fitted by an aggregation over what the earlier ones left unexplained, and applie
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import completed_plays, row_count
 from playtally.functions.time import instant
+from playtally.models.quality import logistic, prediction_quality, stepped_probability
 from playtally.operators.joins import join_null_safe
 from playtally.sources.workspace import materialize
 
@@ -20,9 +21,6 @@ CONTEXT = ("user_id", "song_id", "device", "country")
 # In the order of fitting, from few values to many.
 FACTORS = ("device", "country", "song_id", "user_id")
 
-# Probabilities are given in steps of this size, and never as 0 or 1.
-_STEPS = 10_000
-
 
 def outcomes(plays: DataFrame) -> DataFrame:
     """The flagged plays and the completed ones, per listener, song, device and country."""
@@ -52,7 +50,7 @@ class CompletionModel:
         training.agg(rate.alias("rate")).write.parquet(f"{path}/base")
         model = cls(training.sparkSession, path)
 
-        chance = _logistic(F.col("logit"))
+        chance = logistic(F.col("logit"))
         surprise = F.sum(F.col("completed_plays") - F.col("plays") * chance)
         information = F.sum(F.col("plays") * chance * (1 - chance))
         newton_step = (surprise / (information + penalty)).alias("effect")
@@ -63,31 +61,12 @@ class CompletionModel:
 
     def score(self, starts: DataFrame) -> DataFrame:
         """Add ``probability``. Null is a value like any other, and an unseen one has no effect."""
-        steps = F.rint(_logistic(F.col("logit")) * _STEPS)
-        probability = F.greatest(F.lit(1), F.least(steps, F.lit(_STEPS - 1))) / _STEPS
         explained = self._with_logit(starts, FACTORS)
-        return explained.select(*starts.columns, probability.alias("probability"))
+        return explained.select(*starts.columns, stepped_probability(F.col("logit")))
 
     def quality(self, scored: DataFrame) -> DataFrame:
         """One row: area under the ROC curve and log loss, beside the loss of the base rate."""
-        finished, abandoned = F.col("finished"), F.col("abandoned")
-        levels = scored.groupBy("probability").agg(
-            F.sum("completed_plays").cast("double").alias("finished"),
-            F.sum(F.col("plays") - F.col("completed_plays")).cast("double").alias("abandoned"),
-        )
-        # There is at most one level per step of probability, so one task can order them.
-        outranked = F.sum("abandoned").over(Window.orderBy("probability")) - abandoned / 2
-
-        def log_loss(chance: Column) -> Column:
-            loss = -finished * F.log(chance) - abandoned * F.log(1 - chance)
-            return F.sum(loss) / F.sum(finished + abandoned)
-
-        pairs = F.sum(finished) * F.sum(abandoned)
-        return levels.withColumn("outranked", outranked).agg(
-            F.try_divide(F.sum(finished * F.col("outranked")), pairs).alias("roc_area"),
-            log_loss(F.col("probability")).alias("log_loss"),
-            log_loss(F.lit(self.base_rate)).alias("baseline_log_loss"),
-        )
+        return prediction_quality(scored, F.col("completed_plays"), F.col("plays"), self.base_rate)
 
     def _with_logit(self, rows: DataFrame, factors: tuple[str, ...]) -> DataFrame:
         rows = rows.withColumn("logit", F.log(F.lit(self.base_rate / (1 - self.base_rate))))
@@ -96,7 +75,3 @@ class CompletionModel:
             rows = join_null_safe(rows, reader.parquet(f"{self.path}/{factor}"), [factor], "left")
             rows = rows.withColumn("logit", F.col("logit") + F.zeroifnull("effect")).drop("effect")
         return rows
-
-
-def _logistic(logit: Column) -> Column:
-    return 1 / (1 + F.exp(-logit))

@@ -1,10 +1,10 @@
-"""Models learned from the lake. Those that predict are judged on a held-out week."""
+"""Models learned from the lake. Those that predict are judged on held-out days."""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.models import completion, forecast, recommendations, scenes, segments
+from playtally.models import churn, completion, forecast, recommendations, scenes, segments
 from playtally.sources.dataset import song_plays
 from playtally.sources.workspace import materialize, output_folder
 
@@ -51,6 +51,17 @@ def completion_model(
     return scored
 
 
+def listener_churn_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 2, 24)
+) -> DataFrame:
+    """Store a model of who stops listening, score recent listeners, and show how well it does."""
+    plays = song_plays(spark, data_dir)
+    model = churn.ChurnModel.fit(plays, cutoff, output_folder(spark, "churn"))
+    scored = materialize(model.score(churn.recent_listeners(plays, cutoff)))
+    model.quality(scored).show()
+    return scored
+
+
 def daily_plays_forecast(
     spark: SparkSession, data_dir: str, first_day: date = HELD_OUT_FROM.date()
 ) -> DataFrame:

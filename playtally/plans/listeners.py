@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import audience, sessions
+from playtally.operators import audience, sessions, sharing
 from playtally.sources.dataset import recording, song_plays
 from playtally.sources.workspace import output_folder
 from playtally.streaming.sessions import LiveSessions
@@ -54,3 +54,8 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_play_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listeners who loop one song enough in a day to distort its counts."""
     return audience.repeat_play_abuse(song_plays(spark, data_dir))
+
+
+def shared_account_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that play on several devices or in several countries at once, and how long."""
+    return sharing.shared_accounts(song_plays(spark, data_dir))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.functions.time import instant
-from playtally.models import completion, forecast, recommendations, scenes, segments
+from playtally.models import churn, completion, forecast, recommendations, scenes, segments
 from playtally.plans import learning
 from playtally.plans.learning import HELD_OUT_FROM
 from playtally.sources.dataset import song_plays
@@ -49,6 +49,35 @@ def test_recommendations_hold_their_own_against_the_charts(spark, sample_dir, ca
     assert f"|{hits}|{baseline_hits}|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_dealing_readers_to_lanes_changes_no_list(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(recommendations, "_READERS_PER_LANE", 2)
+    plays = song_plays(spark, awkward_dir)
+    offered = recommendations.most_heard_unplayed(plays, HELD_OUT_FROM)
+    expected = most_heard_unplayed(heard_before_and_after(plays)[0])
+    assert rows_of(offered, "user_id", "song_id") == sorted(expected)
+
+
+def test_churn_is_predicted_from_the_past_alone(spark, tmp_path):
+    dice, rows = random.Random(8), []
+    for number in range(700):
+        zeal, last_day = dice.choice([0.05, 0.2, 0.7]), dice.randint(-45, 40)
+        days = [day for day in range(-45, last_day) if dice.random() < zeal]
+        rows += [stored(time=at(days=day), user_id=f"U{number}") for day in days]
+    rows += [stored(time=at(days=day), user_id="edge") for day in (-29, -28, -28, 14)]
+    plays = lake_frame(spark, rows)
+
+    def scored(known, name):
+        model = churn.ChurnModel.fit(known, at(), f"{tmp_path}/{name}")
+        return model.score(churn.recent_listeners(known, at()))
+
+    result = scored(plays, "all")
+    assert rows_of(result.where("user_id = 'edge'"), "active_days", "churned") == [(1, True)]
+    quality = churn.ChurnModel.quality(result).first()
+    assert quality.roc_area > 0.8 and quality.log_loss < 0.8 * quality.baseline_log_loss
+    blind = scored(plays.where(F.col("event_time") < instant(at())).repartition(3), "past")
+    assert rows_of(blind, "user_id", "probability") == rows_of(result, "user_id", "probability")
+
+
 def test_recommendations_are_full_lists_of_unheard_songs_from_the_past(spark, awkward_dir):
     plays = song_plays(spark, awkward_dir)
     heard, _ = heard_before_and_after(plays)

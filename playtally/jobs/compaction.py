@@ -1,6 +1,7 @@
 """Rewriting the many small files that frequent triggers leave as few large ones."""
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import completed_plays, row_count, sums, total_duration
 from playtally.operators.joins import join_null_safe
 from playtally.schema import FOLDER_COLUMNS
+from playtally.session import overriding
 from playtally.sources.lake import read_lake_files
+from playtally.sources.table import FOLDER_WRITE_SETTINGS
 from playtally.sources.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -27,14 +30,20 @@ def folder_inventory(rows: DataFrame) -> DataFrame:
 
 
 def compact_lake(
-    spark: SparkSession, source: str, target: str, file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    source: str,
+    target: str,
+    file_bytes: int = TARGET_FILE_BYTES,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Copy the committed rows of ``source`` to a new lake with files of about ``file_bytes``.
 
+    With ``first_day`` or ``last_day``, only the days of that span are read and copied.
     Returns each new folder's totals and its number of files before and after. Raises if any
     folder's row count differs between the two lakes.
     """
-    rows = read_lake_files(spark, source)
+    rows = read_lake_files(spark, source, first_day, last_day)
     wanted = F.least("files", F.ceil(F.col("bytes") / file_bytes))
     before = materialize(folder_inventory(rows).withColumn("wanted", wanted))
     size = before.agg(F.sum("bytes").alias("bytes"), F.max("wanted").alias("most")).first()
@@ -45,15 +54,15 @@ def compact_lake(
     # which spreads exact copies too and picks the same again if a task is retried.
     part = F.pmod(F.xxhash64("file.file_path", "file.row_index"), F.col("wanted"))
     task = F.pmod(F.hash(*FOLDER_COLUMNS) + part, F.lit(tasks)).cast("int")
-    (
+    dealt = (
         join_null_safe(rows, before.select(*FOLDER_COLUMNS, "wanted"), FOLDER_COLUMNS)
         .withColumn("task", task)
         .drop("file", "wanted")
         .repartitionById(tasks, "task")
         .drop("task")
-        .write.partitionBy(*FOLDER_COLUMNS)
-        .parquet(target, compression="snappy")
     )
+    with overriding(spark, FOLDER_WRITE_SETTINGS):
+        dealt.write.partitionBy(*FOLDER_COLUMNS).parquet(target, compression="snappy")
 
     after = materialize(folder_inventory(read_lake_files(spark, target)))
     _check_same_counts(before, after)

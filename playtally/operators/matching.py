@@ -1,41 +1,62 @@
-"""Finding out which plays the lake holds already. A play has no id: its nine fields identify it."""
+"""Finding out which plays are stored already. A play has no id: its nine fields identify it."""
 
-import math
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.time import utc_date
+from playtally.functions.time import MINUTE, parse_event_time, slot_number
 from playtally.operators.joins import join_null_safe
 from playtally.schema import PLAY_FIELDS
 
+# The hashes of this many rows may be broadcast.
+BROADCAST_ROWS = 1_000_000
+
 # More ranges than this are joined with their neighbours, to keep the scan's filter small.
 _MAX_RANGES = 48
 
 
-def not_in_lake(plays: DataFrame, lake: DataFrame) -> DataFrame:
-    """The rows of ``plays`` that no lake row equals in all nine fields, null equalling null.
+def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that no stored row equals in all ``keys``, null equalling null.
+
+    An anti join cannot broadcast its left side, and would shuffle all that is stored. So if
+    ``rows`` are few, their hashes first cut the stored side down to likely matches where it lies.
+    ``rows`` is read several times and should be stored or cached.
+    """
+    stored = stored.select(*keys)
+    if rows.count() <= BROADCAST_ROWS:
+        hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("_hash")))
+        stored = stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return join_null_safe(rows, stored.distinct(), keys, "left_anti")
+
+
+def not_in_lake(plays: DataFrame, lake: DataFrame, keys: Sequence[str] = PLAY_FIELDS) -> DataFrame:
+    """As ``not_stored``, reading only the lake's row groups around the times of ``plays``.
 
     A stored play can sit in the wrong folder, so folders cannot narrow the search. The timestamp
     text can: it is part of the play, and Parquet skips the row groups outside the wanted ranges.
-    ``plays`` is read twice and should be stored or cached.
     """
-    candidates = lake.where(_timestamp_among(plays)).select(*PLAY_FIELDS).distinct()
-    return join_null_safe(plays, candidates, PLAY_FIELDS, "left_anti")
+    return not_stored(plays, lake.where(_timestamp_among(plays)), keys)
 
 
 def _timestamp_among(plays: DataFrame) -> Column:
     """A filter that every timestamp text of ``plays`` passes, and few others do."""
     text = F.col("timestamp")
-    # One range per day, and for unreadable texts one per first character.
-    shelf = [utc_date("event_time"), F.ascii(text)]
-    extents = plays.where(text.isNotNull()).groupBy(*shelf).agg(F.min(text), F.max(text))
-    ranges = sorted(tuple(row[-2:]) for row in extents.collect())
-    step = max(1, math.ceil(len(ranges) / _MAX_RANGES))
-    wanted = [
-        text.between(ranges[i][0], max(high for _, high in ranges[i : i + step]))
-        for i in range(0, len(ranges), step)
-    ]
+    # One extent per minute, and for unreadable texts one per first character.
+    minute = slot_number(parse_event_time(text), MINUTE).alias("minute")
+    in_order = Window.orderBy("low")
+    widest_gaps_first = Window.orderBy(F.desc_nulls_first("gap"), "low")
+    ranges = (
+        plays.where(text.isNotNull())
+        .groupBy(minute, F.ascii(text))
+        .agg(F.min(text).alias("low"), F.max(text).alias("high"))
+        .withColumn("gap", F.col("minute") - F.lag("minute").over(in_order))
+        .withColumn("opens", F.row_number().over(widest_gaps_first) <= _MAX_RANGES)
+        .withColumn("range", F.count_if("opens").over(in_order))
+        .groupBy("range")
+        .agg(F.min("low"), F.max("high"))
+    )
+    wanted = [text.between(low, high) for _, low, high in ranges.collect()]
     return reduce(or_, wanted, text.isNull())

@@ -1,9 +1,10 @@
 """Session settings. The library works in any session; these are the ones it runs best with."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -47,6 +48,20 @@ def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, st
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
+def in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``stream`` in a copy of its session that keeps ``settings`` for as long as it runs."""
+    spark = stream.sparkSession
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        own.conf.set(key, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return own.readStream.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block, then put back what was there."""

@@ -1,6 +1,6 @@
 """The lake: every play as Snappy Parquet under ``date=YYYY-MM-DD/hour=H``."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,14 @@ from pyspark.sql.types import TimestampType
 from playtally.functions.time import as_utc, parse_iso_time, utc_date, utc_hour
 from playtally.schema import FOLDER_COLUMNS, LAKE_SCHEMA
 from playtally.sources.storage import Storage
-from playtally.sources.table import Table, no_rows, write_folders
+from playtally.sources.table import TRIGGERS, Table, no_rows, write_folders
 
 # The log in which Spark's streaming file sink names the files that it has committed.
 _SINK_LOG = "_spark_metadata"
 
+# The note in a moved lake of the last trigger that its old place had archived.
+MOVED_AT = "_moved-at"
+
 
 def with_folders(plays: DataFrame) -> DataFrame:
     """Set ``date`` and ``hour`` to the UTC folder of ``event_time``; null without one."""
@@ -42,14 +45,21 @@ def read_lake(spark: SparkSession, path: str, missing_ok: bool = False) -> DataF
     return _conform(_read_stored(spark, path))
 
 
-def read_lake_files(spark: SparkSession, path: str) -> DataFrame:
-    """As ``read_lake``, with a struct ``file`` that tells where each row is stored."""
-    stored = _read_stored(spark, path)
-    if stored.inputFiles():
-        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
-    else:
-        file = F.lit(None).cast("struct<file_path: string, file_size: bigint, row_index: bigint>")
-    return _conform(stored.withColumn("file", file))
+def read_lake_files(
+    spark: SparkSession, path: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """As ``read_lake``, with a struct ``file`` that tells where each row is stored.
+
+    With ``first`` or ``last``, only the rows filed under the days of that span are read.
+    """
+    span = (first or date.min, last or date.max) if first or last else None
+    stored = _read_files(spark, path, _days_within(spark, path, *span) if span else None)
+    if stored is None:
+        file = "struct<file_path: string, file_size: bigint, row_index: bigint>"
+        return no_rows(spark, f"{LAKE_SCHEMA}, file {file}")
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
+    plays = _conform(stored.withColumn("file", file))
+    return plays.where(F.col("date").between(*map(str, span))) if span else plays
 
 
 def day_folders(spark: SparkSession, path: str) -> list[str]:
@@ -63,21 +73,26 @@ def read_hours(spark: SparkSession, path: str, first: datetime, last: datetime)
     Only folders inside the span are read, and only the days of the span are listed.
     """
     first, last = as_utc(first), as_utc(last)
-    days = day_folders(spark, path)
-    if days and not _belongs_to_stream(spark, path):
-        wanted = [day for day in days if f"date={first.date()}" <= day <= f"date={last.date()}"]
-        stored = _read_stored(spark, path, wanted)
-    else:
-        stored = _read_stored(spark, path)
-    date, hour = F.col("date"), F.col("hour")
+    stored = _read_stored(spark, path, _days_within(spark, path, first.date(), last.date()))
+    day, hour = F.col("date"), F.col("hour")
     return _conform(stored).where(
-        date.between(first.date(), last.date())
+        day.between(first.date(), last.date())
         & hour.isNotNull()
-        & ((date > first.date()) | (hour >= first.hour))
-        & ((date < last.date()) | (hour <= last.hour))
+        & ((day > first.date()) | (hour >= first.hour))
+        & ((day < last.date()) | (hour <= last.hour))
     )
 
 
+def last_archived_trigger(spark: SparkSession, path: str) -> int:
+    """The number of the newest trigger whose plays are in a stream's lake, or -1 without any."""
+    if _belongs_to_stream(spark, path):
+        entries = Storage(spark, path).find(f"{path}/{_SINK_LOG}", "[0-9]*")
+        return max((int(entry.partition(".")[0]) for entry in entries), default=-1)
+    table = Table(spark, path, LAKE_SCHEMA, FOLDER_COLUMNS)
+    table.recover()
+    return table.last_number(TRIGGERS)
+
+
 def write_lake(plays: DataFrame, path: str) -> None:
     """Write a new lake, filing each row by its ``date`` and ``hour``. The path must be unused."""
     write_folders(plays, path, FOLDER_COLUMNS)
@@ -88,7 +103,7 @@ def open_for_change(spark: SparkSession, path: str) -> Table:
     if _belongs_to_stream(spark, path):
         raise ValueError(
             f"{path} belongs to a stream, whose readers see only the files in its own log; "
-            "compact it to a new path and change that copy"
+            "move it to a new path and change it there"
         )
     Table(spark, path, LAKE_SCHEMA, FOLDER_COLUMNS).recover()
     stored = _read_stored(spark, path)
@@ -101,7 +116,20 @@ def _belongs_to_stream(spark: SparkSession, path: str) -> bool:
     return Storage(spark, path).exists(f"{path}/{_SINK_LOG}")
 
 
+def _days_within(spark: SparkSession, path: str, first: date, last: date) -> list[str] | None:
+    """The day folders of a span, or None for a lake that has to be listed whole."""
+    days = day_folders(spark, path)
+    if not days or _belongs_to_stream(spark, path):
+        return None
+    return [day for day in days if f"date={first}" <= day <= f"date={last}"]
+
+
 def _read_stored(spark: SparkSession, path: str, folders: list[str] | None = None) -> DataFrame:
+    stored = _read_files(spark, path, folders)
+    return no_rows(spark, LAKE_SCHEMA) if stored is None else stored
+
+
+def _read_files(spark: SparkSession, path: str, folders: list[str] | None) -> DataFrame | None:
     try:
         if folders is None:
             return spark.read.parquet(path)
@@ -109,13 +137,13 @@ def _read_stored(spark: SparkSession, path: str, folders: list[str] | None = Non
     except AnalysisException as error:
         # A stream's lake without a committed file reports the missing schema under no stable name.
         if "Unable to infer schema" in str(error):
-            return no_rows(spark, LAKE_SCHEMA)
+            return None
         raise
 
 
 def _conform(stored: DataFrame) -> DataFrame:
     plays = retype_event_time(stored)
     # Folder names that are all null leave Spark no type to infer, hence the casts.
-    date = F.col("date").cast("date") if "date" in plays.columns else utc_date("event_time")
+    day = F.col("date").cast("date") if "date" in plays.columns else utc_date("event_time")
     hour = F.col("hour").cast("int") if "hour" in plays.columns else utc_hour("event_time")
-    return plays.withColumns({"date": date, "hour": hour})
+    return plays.withColumns({"date": day, "hour": hour})

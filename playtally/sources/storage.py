@@ -21,8 +21,9 @@ class Storage:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(root).getFileSystem(settings)
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(root).getFileSystem(self._settings)
         self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
@@ -56,6 +57,13 @@ class Storage:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def copy_in(self, source: str, target: str) -> None:
+        """Copy a small folder, such as a checkpoint without state, from any file system."""
+        old, new = self._path(source), self._path(target)
+        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        if not copy(old.getFileSystem(self._settings), old, self._fs, new, False, self._settings):
+            raise OSError(f"could not copy {source} to {target}")
+
     def move_data(self, source: str, target: str) -> None:
         """Add the visible files under ``source`` to ``target``; new folders move in one step."""
 

@@ -1,13 +1,16 @@
 """Foldered Parquet tables that jobs add to or partly rewrite, each named change exactly once."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from playtally.operators.joins import join_null_safe
+from playtally.operators.matching import not_stored
 from playtally.session import SKEW_SETTINGS, overriding, shuffle_partitions
 from playtally.sources.storage import Storage, for_each
 
@@ -23,11 +26,28 @@ FOLDER_WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# The series of the changes that a stream's triggers make.
+TRIGGERS = "trigger"
+
+# Superseded versions stay this long, for readers that are still at work on them.
+KEPT_VERSIONS = 10
+
 _FOLDER_PARTITIONS = 2000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+def change_of(trigger: int) -> str:
+    """The name under which a table records the change that a trigger made."""
+    return f"{TRIGGERS}-{trigger}"
+
+
+def series_and_number(change: str) -> tuple[str, int]:
+    """The parts of a name like ``trigger-7``. Any other name is the only one of its series."""
+    numbered = re.fullmatch(r"(.+)-(\d{1,18})", change)
+    return (numbered[1], int(numbered[2])) if numbered else (change, 0)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return _cast_to(StructType.fromDDL(schema), spark.range(0).select()).limit(0)
@@ -53,10 +73,12 @@ def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", partitions, *partition_by)
 
 
-def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_folders(
+    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> None:
     """Write a new foldered table. The path must be unused."""
     with overriding(rows.sparkSession, FOLDER_WRITE_SETTINGS):
-        writer = by_folder(rows, partition_by).write
+        writer = by_folder(rows, partition_by).sortWithinPartitions(*partition_by, *sort_by).write
         writer.partitionBy(*partition_by).parquet(path, compression="snappy")
 
 
@@ -66,14 +88,26 @@ class Table:
     A change is written under ``_drafts``, committed by one rename to ``_pending``, moved into
     place folder by folder and then recorded under ``_applied``. The next writer completes a
     change that was cut short and skips one whose name is recorded, so jobs can simply be rerun.
+    Changes named ``SERIES-NUMBER`` come in rising order, so only the last of them needs a record.
     A replaced folder from an earlier run is kept with the record of the change that replaced it.
+
+    Appending never disturbs a reader, but rewriting does; ``LiveTable`` is for rewriting streams.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.sort_by = tuple(sort_by)
+        self._root = self.path
         self._fields = StructType.fromDDL(schema)
         self._folder_pattern = "/".join(f"{name}=*" for name in self.partition_by)
         self._storage = Storage(spark, self.path)
@@ -84,14 +118,7 @@ class Table:
             paths = [self.path]
         else:
             paths = sorted({f"{self.path}/{self._name(folder)}" for folder in folders})
-        paths = [path for path in paths if self._storage.exists(path)]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        # Spark would start a task for each folder just to list it.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with overriding(self.spark, {_LISTING_TASKS: tasks}):
-            return reader.parquet(*paths).select(*self._fields.names)
+        return self._scan(list(compress(paths, for_each(self._storage.exists, paths))))
 
     def folders_of(self, rows: DataFrame) -> list[Folder]:
         """The folders that ``rows`` belong in. Their number is bounded by the table's layout."""
@@ -99,10 +126,26 @@ class Table:
         texts = [F.col(name).cast("string") for name in self.partition_by]
         return list(map(tuple, rows.select(*self.partition_by).distinct().select(texts).collect()))
 
+    def stored_folders_of(self, rows: DataFrame) -> list[Folder]:
+        """As ``folders_of``, but only under the top folders that the table has.
+
+        So wrong clocks in ``rows`` cannot lengthen the list, and an empty table needs no pass.
+        """
+        top = self.partition_by[0]
+        stored = [name.partition("=")[2] for name in self._storage.find(self._root, f"{top}=*")]
+        name = F.coalesce(F.col(top).cast("string"), F.lit(_NULL_FOLDER))
+        return self.folders_of(rows.where(name.isin(stored))) if stored else []
+
     def has(self, change: str) -> bool:
         """Whether ``change`` is in the table, once any change that was cut short is completed."""
         self.recover()
-        return self._storage.exists(f"{self.path}/_applied/{change}")
+        series, number = series_and_number(change)
+        return number <= self.last_number(series)
+
+    def last_number(self, series: str) -> int:
+        """The number of the newest applied change of ``series``, or -1 before the first."""
+        records = self._storage.find(f"{self.path}/_applied", f"{series}*")
+        return max((n for name, n in map(series_and_number, records) if name == series), default=-1)
 
     def recover(self) -> None:
         """Complete a change that an earlier run committed but did not finish moving."""
@@ -117,8 +160,8 @@ class Table:
     def insert_missing(self, rows: DataFrame, change: str, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose ``keys`` are not in their folder yet."""
         if not self.has(change):
-            stored = self.read(self._stored_folders_of(rows))
-            self.append(join_null_safe(rows, stored.select(*keys), keys, "left_anti"), change)
+            folders = self.stored_folders_of(rows)
+            self.append(not_stored(rows, self.read(folders), keys) if folders else rows, change)
 
     def replace(self, rows: DataFrame, change: str, folders: Iterable[Folder] = ()) -> None:
         """Make ``rows`` the whole content of their folders, and of ``folders`` even if empty."""
@@ -130,7 +173,7 @@ class Table:
     ) -> None:
         """Fold ``rows`` into their folders; ``combine`` reduces stored and new rows together."""
         if not self.has(change):
-            stored = self.read(self._stored_folders_of(rows))
+            stored = self.read(self.stored_folders_of(rows))
             self.replace(combine(stored.unionByName(self._shaped(rows))), change)
 
     def upsert(
@@ -143,7 +186,7 @@ class Table:
         """
         if not self.has(change):
             scope = rows if scope is None else scope
-            folders = self._stored_folders_of(scope)
+            folders = self.stored_folders_of(scope)
             kept = join_null_safe(self.read(folders), scope.select(*keys), keys, "left_anti")
             self.replace(kept.unionByName(self._shaped(rows)), change, folders)
 
@@ -151,15 +194,19 @@ class Table:
         """Rewrite the folders of ``rows`` without the stored rows that share their ``keys``."""
         self.upsert(no_rows(self.spark, self.schema), change, keys, scope=rows)
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._root)
+        # Spark would start a task for each folder just to list it.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with overriding(self.spark, {_LISTING_TASKS: tasks}):
+            return reader.parquet(*paths).select(*self._fields.names)
+
     def _shaped(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's columns and types; a column that they lack is null."""
         return _cast_to(self._fields, rows)
 
-    def _stored_folders_of(self, rows: DataFrame) -> list[Folder]:
-        """As ``folders_of``, but spares the pass over ``rows`` while the table is empty."""
-        empty = not self._storage.find(self.path, f"{self.partition_by[0]}=*")
-        return [] if empty else self.folders_of(rows)
-
     def _name(self, folder: Folder) -> str:
         values = (_NULL_FOLDER if value is None else value for value in folder)
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
@@ -168,16 +215,29 @@ class Table:
         self, rows: DataFrame, change: str, part: str, folders: Iterable[Folder] = ()
     ) -> None:
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        write_folders(self._shaped(rows), f"{draft}/{part}", self.partition_by)
+        write_folders(self._shaped(rows), f"{draft}/{part}", self.partition_by, self.sort_by)
         named = {f"{draft}/{part}/{self._name(folder)}" for folder in folders}
         for_each(self._storage.make, named)
         self._storage.move(draft, f"{self.path}/_pending/{change}")
         for live in self._move_into_place(change):
             self._storage.claim(live)
 
+        records, series = f"{self.path}/_applied", series_and_number(change)[0]
+        for name in self._storage.find(records, f"{series}-*"):
+            if name != change and series_and_number(name)[0] == series:
+                self._storage.discard(f"{records}/{name}")
+        if not self._storage.exists(f"{records}/{change}/replaced"):
+            self._storage.claim(f"{records}/{change}")
+
     def _move_into_place(self, change: str) -> list[str]:
         """Apply a pending change; safe to repeat. Returns the folders that were put in whole."""
-        storage, pending = self._storage, f"{self.path}/_pending/{change}"
+        pending = f"{self.path}/_pending/{change}"
+        placed = self._place(pending, change)
+        self._storage.move(pending, f"{self.path}/_applied/{change}")
+        return placed
+
+    def _place(self, pending: str, change: str) -> list[str]:
+        storage = self._storage
 
         def swap(folder: str) -> str | None:
             staged, live = f"{pending}/rewritten/{folder}", f"{self.path}/{folder}"
@@ -190,15 +250,13 @@ class Table:
 
         storage.move_data(f"{pending}/added", self.path)
         placed = for_each(swap, storage.find(f"{pending}/rewritten", self._folder_pattern))
-        storage.move(pending, f"{self.path}/_applied/{change}")
         return list(filter(None, placed))
 
 
 class Snapshots:
     """A result that is published whole, as numbered versions. Readers never see half of one."""
 
-    # Superseded versions stay this long, for readers that are still at work on them.
-    KEPT_VERSIONS = 10
+    KEPT_VERSIONS = KEPT_VERSIONS
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark

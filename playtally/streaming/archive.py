@@ -1,7 +1,8 @@
 """Exactly-once archives of the stream, through Spark's file sink.
 
 The sink names each committed file in a log, so readers never see the files of an unfinished
-trigger. The checkpoint lies inside the archive, under a name that readers skip.
+trigger. The checkpoint lies inside the archive, under a name that readers skip. A lake that was
+moved has no such log: it is a ``Table``, to which each trigger is appended once.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.operators.codec import decode_plays
-from playtally.schema import EVENT_COLUMNS, FOLDER_COLUMNS
-from playtally.session import overriding
-from playtally.sources.lake import with_folders
+from playtally.schema import EVENT_COLUMNS, FOLDER_COLUMNS, LAKE_SCHEMA
+from playtally.session import in_own_session
+from playtally.sources.lake import MOVED_AT, with_folders
+from playtally.sources.storage import Storage
 from playtally.sources.stores import BY_ARRIVAL, with_arrival_date
-from playtally.sources.table import FOLDER_WRITE_SETTINGS, by_folder
+from playtally.sources.table import FOLDER_WRITE_SETTINGS, Table, by_folder, change_of
 from playtally.sources.topics import CATCH_UP, Intake, Source
 from playtally.streaming.control import supervise
 
@@ -27,7 +29,14 @@ def checkpoint_of(path: str) -> str:
 def archive_plays(messages: DataFrame, lake: str, intake: Intake = CATCH_UP) -> StreamingQuery:
     """Start appending every message to the lake as a typed row, unreadable ones as nulls."""
     plays = with_folders(decode_plays(messages).select(*EVENT_COLUMNS))
-    return _start_file_sink(plays, lake, FOLDER_COLUMNS, intake)
+    spark = messages.sparkSession
+    if not Storage(spark, lake).exists(f"{lake}/{MOVED_AT}"):
+        return _start_file_sink(plays, lake, FOLDER_COLUMNS, intake)
+    if not Storage(spark, lake).exists(f"{checkpoint_of(lake)}/metadata"):
+        raise ValueError(f"the move to {lake} was cut short; run it again first")
+    table = Table(spark, lake, LAKE_SCHEMA, FOLDER_COLUMNS)
+    writer = plays.writeStream.foreachBatch(lambda rows, n: table.append(rows, change_of(n)))
+    return writer.trigger(**intake.trigger).start(checkpointLocation=checkpoint_of(lake))
 
 
 def archive_messages(messages: DataFrame, path: str, intake: Intake = CATCH_UP) -> StreamingQuery:
@@ -44,13 +53,13 @@ def _start_file_sink(
     rows: DataFrame, path: str, partition_by: Sequence[str], intake: Intake
 ) -> StreamingQuery:
     # Without a shuffle, every task would leave a tiny file in each folder of a late play.
-    writer = (
-        by_folder(rows, partition_by)
+    # The sink reads the session's settings anew on each trigger, so they must outlast this call.
+    return (
+        in_own_session(by_folder(rows, partition_by), FOLDER_WRITE_SETTINGS)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*partition_by)
         .options(checkpointLocation=checkpoint_of(path), compression="snappy")
         .trigger(**intake.trigger)
+        .start(path)
     )
-    with overriding(rows.sparkSession, FOLDER_WRITE_SETTINGS):
-        return writer.start(path)

@@ -1,7 +1,7 @@
 """Live alerts and boards that are derived from neighbouring windows or from the catalogue.
 
 Plays count however late they are, so no watermark could bound streaming state here. The stored
-counts are the state instead: days that no play touches stay on storage and cost nothing.
+counts are the state instead: hours that no play touches stay on storage and cost nothing.
 """
 
 from collections.abc import Iterable
@@ -15,9 +15,11 @@ from playtally.functions.time import HOUR, shifted, slot_start
 from playtally.operators import trending
 from playtally.operators.ranking import highest_first, top_per_group
 from playtally.operators.trending import WINDOW, window_counts
+from playtally.schema import FOLDER_COLUMNS
+from playtally.sources.table import change_of
 from playtally.streaming.ledger import Ledger, adding_up
-from playtally.streaming.trending import dated, window_table
-from playtally.streaming.view import LiveView, change_of
+from playtally.streaming.trending import by_hour, dated, hourly_table, window_table
+from playtally.streaming.view import LiveView
 
 _WINDOWS_PER_HOUR = HOUR // WINDOW
 _SONG_COUNT = "song_id string, play_count bigint"
@@ -32,9 +34,9 @@ class ViralAlerts(LiveView):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        counts = window_table(spark, f"{self.path}/counts", _SONG_COUNT)
+        counts = hourly_table(spark, f"{self.path}/counts", _SONG_COUNT)
         self.counts = Ledger(counts, adding_up("play_count"))
-        self.alerts = window_table(
+        self.alerts = hourly_table(
             spark, f"{self.path}/alerts", f"{_SONG_COUNT}, previous_hour_plays bigint, surge double"
         )
 
@@ -42,7 +44,7 @@ class ViralAlerts(LiveView):
         return plays.where("song_id IS NOT NULL").select("song_id", "completed", "event_time")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return dated(window_counts(rows, keys=["song_id"]))
+        return by_hour(window_counts(rows, keys=["song_id"]))
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
         keys = ["window_start", "song_id"]
@@ -50,10 +52,10 @@ class ViralAlerts(LiveView):
         in_doubt = _stepped(summary.select(*keys), WINDOW, range(_WINDOWS_PER_HOUR + 1))
         timelines = _counts_around(self.counts, summary, "song_id")
         alerts = trending.surges(timelines).join(in_doubt, keys, "left_semi")
-        self.alerts.upsert(dated(alerts), change_of(trigger), keys, scope=in_doubt)
+        self.alerts.upsert(by_hour(alerts), change_of(trigger), keys, scope=in_doubt)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("date")
+        return self.alerts.read().drop(*FOLDER_COLUMNS)
 
 
 class CountryBoards(LiveView):
@@ -66,9 +68,9 @@ class CountryBoards(LiveView):
     def __init__(self, spark: SparkSession, path: str, size: int = 3):
         super().__init__(spark, path)
         self.size = size
-        counts = window_table(spark, f"{self.path}/counts", f"country string, {_SONG_COUNT}")
+        counts = hourly_table(spark, f"{self.path}/counts", f"country string, {_SONG_COUNT}")
         self.counts = Ledger(counts, adding_up("play_count"))
-        self.boards = window_table(
+        self.boards = hourly_table(
             spark, f"{self.path}/boards", f"country string, rank int, {_SONG_COUNT}"
         )
 
@@ -77,7 +79,7 @@ class CountryBoards(LiveView):
         return placed.select("country", "song_id", "completed", "event_time")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return dated(window_counts(rows, keys=["country", "song_id"]))
+        return by_hour(window_counts(rows, keys=["country", "song_id"]))
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
         board = ["window_start", "country"]
@@ -87,10 +89,10 @@ class CountryBoards(LiveView):
         hours = trending.slide_panes(panes, HOUR, WINDOW, ["country", "song_id"])
         order = highest_first("play_count", "song_id")
         entries = top_per_group(hours.join(stale, board, "left_semi"), board, order, self.size)
-        self.boards.upsert(dated(entries), change_of(trigger), board, scope=stale)
+        self.boards.upsert(by_hour(entries), change_of(trigger), board, scope=stale)
 
     def read(self) -> DataFrame:
-        return self.boards.read().drop("date")
+        return self.boards.read().drop(*FOLDER_COLUMNS)
 
 
 class ArtistCounts(LiveView):
@@ -124,13 +126,13 @@ class ArtistCounts(LiveView):
 def _stepped(windows: DataFrame, step: timedelta, steps: Iterable[int]) -> DataFrame:
     """Each of ``windows``, moved on by every one of the numbers of ``steps``."""
     starts = F.array(*[shifted("window_start", number * step) for number in steps])
-    return dated(windows.withColumn("window_start", F.explode(starts)))
+    return by_hour(windows.withColumn("window_start", F.explode(starts)))
 
 
 def _counts_around(counts: Ledger, changed: DataFrame, key: str) -> DataFrame:
     """The counts of each ``key`` in the hours in which it ``changed``, and those next to them."""
     hour = slot_start("window_start", HOUR)
     changed_hours = changed.select(hour.alias("window_start"), key).distinct()
-    wanted = _stepped(changed_hours, HOUR, (-1, 0, 1)).withColumnRenamed("window_start", "hour")
-    stored = counts.table.read(counts.table.folders_of(wanted)).withColumn("hour", hour)
-    return counts.combine(stored.join(wanted, ["hour", key], "left_semi").drop("hour"))
+    wanted = _stepped(changed_hours, HOUR, (-1, 0, 1))
+    stored = counts.table.read(counts.table.stored_folders_of(wanted))
+    return counts.combine(stored.join(wanted, [*FOLDER_COLUMNS, key], "left_semi"))

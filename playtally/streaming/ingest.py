@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.codec import ACCEPTED, is_accepted, without_accepted_bytes
-from playtally.schema import EVENT_COLUMNS, FOLDER_COLUMNS, LAKE_SCHEMA, PLAY_FIELDS, POSITION
+from playtally.operators.matching import not_in_lake
+from playtally.schema import EVENT_COLUMNS, FOLDER_COLUMNS, LAKE_SCHEMA, POSITION
 from playtally.sources.lake import with_folders
 from playtally.sources.stores import quarantine_table, validated_lake, with_arrival_date
-from playtally.sources.table import Table
-from playtally.streaming.view import LiveView, change_of
+from playtally.sources.table import Table, change_of
+from playtally.streaming.view import LiveView
 
 
 class ValidatedIngest(LiveView):
@@ -41,12 +42,13 @@ class DistinctPlays(LiveView):
     """A lake that holds each play once, however long after the original a retry comes.
 
     A retry has the event time of its original and so belongs in the same folder. The folders
-    that a trigger touches are therefore all the memory it needs; executors keep no state.
+    that a trigger touches are therefore all the memory it needs; executors keep no state. Of those
+    folders it reads the row groups around its own times, and shuffles just the likely matches.
     """
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(spark, lake)
-        self.lake = Table(spark, lake, LAKE_SCHEMA, FOLDER_COLUMNS)
+        self.lake = Table(spark, lake, LAKE_SCHEMA, FOLDER_COLUMNS, sort_by=["timestamp"])
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays.where("song_id IS NOT NULL AND event_time IS NOT NULL").select(*EVENT_COLUMNS)
@@ -55,7 +57,10 @@ class DistinctPlays(LiveView):
         return with_folders(rows.distinct())
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
-        self.lake.insert_missing(summary, change_of(trigger), PLAY_FIELDS)
+        if not self.lake.has(change_of(trigger)):
+            folders = self.lake.stored_folders_of(summary)
+            fresh = not_in_lake(summary, self.lake.read(folders)) if folders else summary
+            self.lake.append(fresh, change_of(trigger))
 
     def read(self) -> DataFrame:
         return self.lake.read().select(*EVENT_COLUMNS)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import sums
-from playtally.sources.table import Table
-from playtally.streaming.view import change_of
+from playtally.sources.table import Table, change_of
 
 Combine = Callable[[DataFrame], DataFrame]
 

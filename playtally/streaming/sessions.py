@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.functions.time import utc_date
 from playtally.operators.audience import identified
 from playtally.operators.sessions import SESSION_GAP, merge_spans, slot_spans
-from playtally.sources.table import Table
+from playtally.sources.live_table import LiveTable
 from playtally.streaming.ledger import Ledger
 from playtally.streaming.view import LiveView
 
@@ -27,7 +27,7 @@ class LiveSessions(LiveView):
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, path)
         self.gap = gap
-        table = Table(spark, path, _PIECES, ["date"])
+        table = LiveTable(spark, path, _PIECES, ["date"])
         self.pieces = Ledger(table, lambda rows: merge_spans(rows, ["user_id", "date"], gap))
 
     def prepare(self, plays: DataFrame) -> DataFrame:

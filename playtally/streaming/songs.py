@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sums
-from playtally.functions.time import seconds, slot_start
+from playtally.functions.time import parse_event_time, seconds, slot_start, utc_date
 from playtally.operators.matching import not_in_lake
 from playtally.operators.trending import countable
-from playtally.schema import CATALOG_SCHEMA, EVENT_COLUMNS, POSITION, POSITION_SCHEMA
+from playtally.schema import CATALOG_SCHEMA, EVENT_COLUMNS, PLAY_FIELDS, POSITION, POSITION_SCHEMA
+from playtally.sources.live_table import SEED, LiveTable
 from playtally.sources.table import Table
 from playtally.streaming.ledger import Ledger
-from playtally.streaming.view import LiveView, change_of
+from playtally.streaming.view import LiveView
 
 # Part of the stored layout. It does not limit parallelism: many tasks write a large bucket.
 SONG_BUCKETS = 8
@@ -74,18 +75,19 @@ class SongDirectory(LiveView):
     """The catalogue with each song's last play, plus the unlisted songs that were played.
 
     An unlisted song is named by its latest play. That play's position is stored with it, so
-    neither a late play nor the order of triggers can change the outcome. Other tools read this
-    table as plain Parquet, so every trigger is merged in at once and a song is always one row.
+    neither a late play nor the order of triggers can change the outcome. A trigger stores just the
+    songs that it played, and these are folded into the catalogue from time to time.
     """
 
     def __init__(self, spark: SparkSession, path: str, catalog: DataFrame):
         super().__init__(spark, path)
         self.catalog = catalog
         columns = f"{CATALOG_SCHEMA}, listed boolean, last_play timestamp, {POSITION_SCHEMA}"
-        self.songs = _song_table(spark, path, columns)
+        self.songs = Ledger(_song_table(spark, path, columns), self.summarise)
 
     def seed(self) -> None:
-        self.songs.replace(self.catalog.select("*", F.lit(True).alias("listed"), _bucket()), "seed")
+        listed = self.catalog.select("*", F.lit(True).alias("listed"), _bucket())
+        self.songs.table.replace(listed, SEED)
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays.where("song_id != '' AND event_time IS NOT NULL").select(
@@ -105,7 +107,7 @@ class SongDirectory(LiveView):
         return rows.groupBy("song_id").agg(latest).select("song_id", "entry.*", _bucket())
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
-        self.songs.merge(summary, change_of(trigger), self.summarise)
+        self.songs.add(summary, trigger)
 
     def read(self) -> DataFrame:
         return self.songs.read().drop("bucket", *POSITION)
@@ -114,7 +116,9 @@ class SongDirectory(LiveView):
 class ServingTotals(LiveView):
     """Each song's plays in the lake, plus its plays on the stream that the lake does not hold.
 
-    The table belongs to one state of the lake. When the lake moves on, start a new one.
+    The table belongs to one state of the lake. When the lake moves on, start a new one. That
+    state is indexed once: a digest of each play, filed by the day of its own timestamp and sorted
+    by it. A trigger probes only the days and row groups of its plays, and never opens the lake.
     """
 
     def __init__(self, spark: SparkSession, path: str, lake: DataFrame):
@@ -122,24 +126,34 @@ class ServingTotals(LiveView):
         self.lake = lake.where("song_id IS NOT NULL")
         columns = "song_id string, cold_plays bigint, hot_plays bigint, last_play timestamp"
         self.songs = Ledger(_song_table(spark, path, columns), self._combine)
+        entry = "timestamp string, digest binary, date date"
+        self.index = Table(spark, f"{self.path}/_index", entry, ["date"], sort_by=["timestamp"])
 
     def seed(self) -> None:
-        self.songs.table.replace(self._per_song(self.lake, row_count("cold_plays")), "seed")
+        self.songs.table.replace(self._per_song(self.lake, row_count("cold_plays")), SEED)
+        self.index.append(self._with_index_entry(self.lake), SEED)
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays.where("song_id IS NOT NULL").select(*EVENT_COLUMNS)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*EVENT_COLUMNS).agg(row_count("hot_plays"))
+        return self._with_index_entry(rows.groupBy(*EVENT_COLUMNS).agg(row_count("hot_plays")))
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
-        fresh = not_in_lake(summary, self.lake)
+        archived = self.index.read(self.index.stored_folders_of(summary))
+        fresh = not_in_lake(summary, archived, ["digest"])
         self.songs.add(self._per_song(fresh, *sums("hot_plays")), trigger)
 
     def read(self) -> DataFrame:
         total = (F.col("cold_plays") + F.col("hot_plays")).alias("total_plays")
         return self.songs.read().select("song_id", "cold_plays", "hot_plays", total, "last_play")
 
+    @staticmethod
+    def _with_index_entry(plays: DataFrame) -> DataFrame:
+        digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*PLAY_FIELDS)), 256), 1, 32))
+        day = utc_date(parse_event_time(F.col("timestamp")))
+        return plays.withColumns({"digest": digest, "date": day})
+
     @staticmethod
     def _per_song(plays: DataFrame, count: Column) -> DataFrame:
         last_play = F.max("event_time").alias("last_play")
@@ -151,8 +165,8 @@ class ServingTotals(LiveView):
         return rows.groupBy("song_id").agg(*sums(*layers), last_play, _bucket()).fillna(0, layers)
 
 
-def _song_table(spark: SparkSession, path: str, columns: str) -> Table:
-    return Table(spark, path, f"{columns}, bucket int", ["bucket"])
+def _song_table(spark: SparkSession, path: str, columns: str) -> LiveTable:
+    return LiveTable(spark, path, f"{columns}, bucket int", ["bucket"])
 
 
 def _bucket() -> Column:

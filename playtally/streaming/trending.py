@@ -12,10 +12,11 @@ from playtally.functions.time import utc_date, utc_hour
 from playtally.operators import trending
 from playtally.operators.trending import BOARD_SIZE, LATENESS, WINDOW, window_counts
 from playtally.schema import FOLDER_COLUMNS
-from playtally.sources.table import Snapshots, Table
+from playtally.sources.live_table import LiveTable
+from playtally.sources.table import Snapshots, change_of
 from playtally.sources.topics import CATCH_UP, Intake
 from playtally.streaming.ledger import Ledger, keeping_largest
-from playtally.streaming.view import LiveView, change_of
+from playtally.streaming.view import LiveView
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +25,9 @@ _SONG_COUNT_SCHEMA = "song_id string, title string, artist string, play_count bi
 _BOARD_SCHEMA = f"rank int, {BOUNDS_SCHEMA}, {_SONG_COUNT_SCHEMA}"
 
 
-def window_table(spark: SparkSession, path: str, columns: str) -> Table:
-    """A table of windows in folders by day, so that a trigger rewrites only the days it touches."""
-    return Table(spark, path, f"{BOUNDS_SCHEMA}, {columns}, date date", ["date"])
+def window_table(spark: SparkSession, path: str, columns: str) -> LiveTable:
+    """A table of windows in folders by day, for results to which triggers mostly append."""
+    return LiveTable(spark, path, f"{BOUNDS_SCHEMA}, {columns}, date date", ["date"])
 
 
 def dated(windows: DataFrame) -> DataFrame:
@@ -34,6 +35,17 @@ def dated(windows: DataFrame) -> DataFrame:
     return windows.withColumn("date", utc_date("window_start"))
 
 
+def hourly_table(spark: SparkSession, path: str, columns: str) -> LiveTable:
+    """A table of windows in folders by hour, for results that every trigger reads or rewrites."""
+    schema = f"{BOUNDS_SCHEMA}, {columns}, date date, hour int"
+    return LiveTable(spark, path, schema, FOLDER_COLUMNS)
+
+
+def by_hour(windows: DataFrame) -> DataFrame:
+    """Add the folder of an ``hourly_table``."""
+    return dated(windows).withColumn("hour", utc_hour("window_start"))
+
+
 class RunningCounts(LiveView):
     """All counts per window and song, published whole after each trigger, highest first.
 
@@ -122,7 +134,7 @@ class WindowListeners(ChangingCounts):
 
 
 class SongWindows(LiveView):
-    """Each song's count and last play per window, as a plain table that any reader can query.
+    """Each song's count and last play per window, as a table that can be read at any time.
 
     Changed counts replace their stored rows after each trigger. The table is in folders by hour,
     and only the hours of the changed windows are rewritten.
@@ -133,15 +145,14 @@ class SongWindows(LiveView):
     def __init__(self, spark: SparkSession, path: str, window: timedelta = WINDOW):
         super().__init__(spark, path)
         self.window = window
-        columns = "song_id string, play_count bigint, last_play timestamp, date date, hour int"
-        self.counts = Table(spark, path, f"{BOUNDS_SCHEMA}, {columns}", FOLDER_COLUMNS)
+        columns = "song_id string, play_count bigint, last_play timestamp"
+        self.counts = hourly_table(spark, path, columns)
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return _counts_by_id(plays, self.window, F.max("event_time").alias("last_play"))
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
-        filed = dated(summary).withColumn("hour", utc_hour("window_start"))
-        self.counts.upsert(filed, change_of(trigger), ["window_start", "song_id"])
+        self.counts.upsert(by_hour(summary), change_of(trigger), ["window_start", "song_id"])
 
     def read(self) -> DataFrame:
         return self.counts.read().drop(*FOLDER_COLUMNS)

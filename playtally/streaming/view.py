@@ -98,8 +98,3 @@ class LiveView(ABC):
                 self.absorb(summary, trigger)
             log.info("trigger %d brought %d rows to %s", trigger, size, self.path)
             self.after_trigger()
-
-
-def change_of(trigger: int) -> str:
-    """The name under which a table records the change that a trigger made."""
-    return f"trigger-{trigger}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import completed_plays, row_count, sums, total_duration
 from playtally.functions.time import DAY, midnight, utc_date
 from playtally.operators.codec import decode_plays
+from playtally.operators.joins import stack
 from playtally.sources.stores import with_arrival_date
 from playtally.sources.table import Table
 from playtally.sources.workspace import materialize
@@ -17,12 +18,20 @@ _SCHEMA = (
 )
 _MEASURES = ("plays", "completed_plays", "total_duration_ms")
 
+_MARKED = ["arrival_date", "topic", "msg_partition"]
+# A run's increments and its offset marks are stored in one change, before any of it is applied.
+_JOURNAL = (
+    f"{_SCHEMA}, arrival_date date, topic string, msg_partition int, last_offset bigint, "
+    "messages bigint, run int, part string"
+)
+
 
 class DailyTotals:
     """Plays, completed plays and listening time per UTC day and song, in folders by day."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, _SCHEMA, ["date"])
+        self.journal = Table(spark, f"{self.table.path}/_journal", _JOURNAL, ["run", "part"])
 
     def seed(self, lake: DataFrame) -> None:
         """Count the lake's history, unless that has been done."""
@@ -33,22 +42,54 @@ class DailyTotals:
     ) -> None:
         """Add the messages that arrived from ``first_day`` on, one day at a time, oldest first.
 
-        A day is applied once, so on a live topic ``last_day`` must be a day that is over. Late
-        plays go to their own, earlier dates; only the dates of a day's plays are rewritten.
+        Each day's greatest offset per partition is kept, so a later run adds just the messages
+        beyond it, also for a day that was not over. Messages that turn up below such a mark cannot
+        be told from counted ones, and raise an error. Late plays go to their own, earlier dates;
+        only the dates of a day's plays are rewritten.
         """
-        while self.table.has(f"arrivals-{first_day}"):
-            first_day += DAY
+        self.journal.recover()
+        run = self.journal.last_number("run")
+        self._apply(run)
         recent = messages.where(F.col("broker_time") >= midnight(first_day))
         if last_day is not None:
             recent = recent.where(F.col("broker_time") < midnight(last_day + DAY))
-        increments = materialize(_totals(with_arrival_date(decode_plays(recent)), "arrival_date"))
-        for (day,) in sorted(increments.select("arrival_date").distinct().collect()):
-            increment = increments.where(F.col("arrival_date") == day)
-            self.table.merge(increment, f"arrivals-{day}", _add_up)
+        marks = self.journal.read([(run, "marks")]).select(*_MARKED, "last_offset", "messages")
+        # There is one mark per day and broker partition, so Spark finds them small.
+        marked = with_arrival_date(recent).join(marks.drop("messages"), _MARKED, "left")
+        is_new = F.coalesce(F.col("msg_offset") > F.col("last_offset"), F.lit(True))
+        seen = marked.groupBy(*_MARKED).agg(
+            F.max("msg_offset").alias("last_offset"),
+            F.count_if(is_new).alias("fresh"),
+            F.count_if(~is_new).alias("known"),
+        )
+        tallies = materialize(
+            stack(marks, seen)
+            .groupBy(*_MARKED)
+            .agg(F.max("last_offset").alias("last_offset"), *sums("messages", "fresh", "known"))
+            .fillna(0, ["messages", "fresh", "known"])
+        )
+        if strays := tallies.where("known > messages").take(1):
+            raise RuntimeError(f"messages have turned up below an applied offset: {strays[0]}")
+        if tallies.where("fresh > 0").isEmpty():
+            return
+
+        increments = _totals(decode_plays(marked.where(is_new)), "arrival_date")
+        new_marks = tallies.withColumn("messages", F.col("messages") + F.col("fresh"))
+        parts = {"increments": increments, "marks": new_marks}
+        entry = stack(*[rows.withColumn("part", F.lit(part)) for part, rows in parts.items()])
+        self.journal.append(entry.withColumn("run", F.lit(run + 1)), f"run-{run + 1}")
+        self._apply(run + 1)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _apply(self, run: int) -> None:
+        """Merge those increments of a run in the journal that the table does not have yet."""
+        increments = self.journal.read([(run, "increments")])
+        for (day,) in sorted(increments.select("arrival_date").distinct().collect()):
+            increment = increments.where(F.col("arrival_date") == day)
+            self.table.merge(increment, f"arrivals-{run}{day.toordinal():07}", _add_up)
+
 
 def _totals(plays: DataFrame, *extra_keys: str) -> DataFrame:
     return (

@@ -15,13 +15,14 @@ from playtally.functions.measures import (
 from playtally.functions.time import utc_date
 from playtally.operators.codec import decode_plays, is_accepted, without_accepted_bytes
 from playtally.operators.joins import stack
-from playtally.schema import EVENT_COLUMNS, PLAY_SCHEMA
-from playtally.sources.stores import message_table, quarantine_table, with_arrival_date
+from playtally.schema import EVENT_COLUMNS, MESSAGE_SCHEMA, PLAY_SCHEMA, POSITION
+from playtally.sources.stores import BY_ARRIVAL, quarantine_table, with_arrival_date
 from playtally.sources.table import Table
 from playtally.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
+_RAW = f"{MESSAGE_SCHEMA}, refresh int, arrival_date date"
 _CLEAN = f"{PLAY_SCHEMA}, event_time timestamp, copies bigint, date date"
 _REPORT = (
     "date date, song_id string, plays bigint, completed_plays bigint, "
@@ -30,29 +31,36 @@ _REPORT = (
 
 
 def refresh_layers(messages: DataFrame, root: str) -> DataFrame:
-    """Build ``raw``, ``quarantine``, ``clean`` and ``report`` under ``root``; return the report.
+    """Bring ``raw``, ``quarantine``, ``clean`` and ``report`` under ``root`` up to ``messages``.
 
-    Each layer is made from the stored one before it, and the report is only written once every
-    raw row is accounted for. ``root`` belongs to one refresh: a rerun on it completes the layers
-    that an interruption left unwritten.
+    Returns the report. A message is new unless the raw layer has its position, and only the days
+    of the new plays are rewritten. Each layer is made from the stored one before it, and the
+    report only once every raw row is accounted for. An interrupted refresh is completed first.
     """
     spark = messages.sparkSession
-    raw = message_table(spark, f"{root}/raw")
+    raw = Table(spark, f"{root}/raw", _RAW, BY_ARRIVAL)
     quarantine = quarantine_table(spark, f"{root}/quarantine")
     clean = Table(spark, f"{root}/clean", _CLEAN, ["date"])
     report = Table(spark, f"{root}/report", _REPORT, ["date"])
-    change = "refresh"
+    report.recover()
+    number = report.last_number("refresh") + 1
+    change = f"refresh-{number}"
+    interrupted = raw.has(change)
 
-    raw.append(with_arrival_date(messages), change)
-    with cached(without_accepted_bytes(decode_plays(raw.read()))) as judged:
+    arrived = with_arrival_date(messages).withColumn("refresh", F.lit(number))
+    raw.insert_missing(arrived, change, POSITION)
+    fresh = raw.read().where(F.col("refresh") == number)
+    with cached(without_accepted_bytes(decode_plays(fresh))) as judged:
         quarantine.append(judged.where(~is_accepted()), change)
-        distinct = judged.where(is_accepted()).groupBy(*EVENT_COLUMNS).agg(row_count("copies"))
-        clean.append(distinct.withColumn("date", utc_date("event_time")), change)
+        once = {"copies": F.lit(1), "date": utc_date("event_time")}
+        plays = judged.where(is_accepted()).withColumns(once)
+        clean.merge(plays, change, _count_copies)
+        days = clean.stored_folders_of(plays)
     check_balance(raw.read(), clean.read(), quarantine.read())
 
     figures = [row_count(), completed_plays(), listeners(), total_duration()]
-    report.append(clean.read().groupBy("date", "song_id").agg(*figures), change)
-    return report.read()
+    report.replace(clean.read(days).groupBy("date", "song_id").agg(*figures), change)
+    return refresh_layers(messages, root) if interrupted else report.read()
 
 
 def check_balance(raw: DataFrame, clean: DataFrame, rejects: DataFrame) -> None:
@@ -66,3 +74,7 @@ def check_balance(raw: DataFrame, clean: DataFrame, rejects: DataFrame) -> None:
     if rows.raw != rows.clean + rows.repeats + rows.rejects:
         raise RuntimeError(f"the layers do not balance: {rows.asDict()}")
     log.info("the layers balance: %s", rows.asDict())
+
+
+def _count_copies(plays: DataFrame) -> DataFrame:
+    return plays.groupBy(*EVENT_COLUMNS, "date").agg(*sums("copies"))

@@ -5,18 +5,21 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.measures import row_count
+from playtally.functions.measures import row_count, sums
 from playtally.jobs import upkeep
 from playtally.jobs.compaction import TARGET_FILE_BYTES, compact_lake
 from playtally.jobs.daily_totals import DailyTotals
+from playtally.jobs.erasure import erase_dormant
+from playtally.jobs.migration import move_lake
 from playtally.operators import lake_audits
+from playtally.operators.joins import stack
 from playtally.schema import FOLDER_COLUMNS
 from playtally.sources import dataset
-from playtally.sources.lake import day_folders, read_hours, write_lake
+from playtally.sources.lake import day_folders, read_hours, read_lake, write_lake
 from playtally.sources.topics import FolderTopic
 from playtally.sources.workspace import output_folder
-from playtally.streaming.archive import archive_plays, checkpoint_of
-from playtally.streaming.replay import REPLAY, replay, split_evenly
+from playtally.streaming.archive import archive_plays, catch_up_lake, checkpoint_of
+from playtally.streaming.replay import REPLAY, replay, split_at, split_evenly
 
 
 def legacy_lake_retype(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +66,43 @@ def lake_partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.repair_folders(spark, _foldered_copy(spark, data_dir))
 
 
+def live_lake_migration(
+    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 3, 11)
+) -> DataFrame:
+    """Move a stream's lake, backfill it and resume: each folder's rows after each of the steps.
+
+    The stream is stopped at ``stop_at``, and then takes what has arrived since.
+    """
+    folder = output_folder(spark, "lake-migration")
+    topic, old, new = FolderTopic(spark, f"{folder}/topics"), f"{folder}/old", f"{folder}/new"
+
+    def state(name: str) -> DataFrame:
+        # A DataFrame keeps the list of files it was made from, so later steps do not change it.
+        return read_lake(spark, new).select(*FOLDER_COLUMNS, F.lit(1).alias(f"rows_after_{name}"))
+
+    before_stop, while_down = split_at(dataset.play_messages(spark, data_dir), stop_at)
+    topic.deliver(before_stop)
+    catch_up_lake(topic, old)
+    move_lake(spark, old, new)
+    moved = state("move")
+    upkeep.backfill(spark, new, dataset.unsent_plays(spark, data_dir))
+    backfilled = state("backfill")
+    topic.deliver(while_down)
+    catch_up_lake(topic, new)
+    states = stack(moved, backfilled, state("resume"))
+    counts = states.drop(*FOLDER_COLUMNS).columns
+    return states.groupBy(*FOLDER_COLUMNS).agg(*sums(*counts)).fillna(0, counts)
+
+
+def listener_erasure(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 2, 8)
+) -> DataFrame:
+    """Store both lakes without the ids of listeners silent since ``cutoff``; account per day."""
+    current = dataset.song_plays(spark, data_dir)
+    lakes = {"current": current, "legacy": dataset.legacy_plays_as_stored(spark, data_dir)}
+    return erase_dormant(lakes, current, cutoff, output_folder(spark, "erasure"))
+
+
 def lake_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the lake without exact repeats, with the number of copies that each row had."""
     plays = dataset.song_plays(spark, data_dir)

@@ -21,6 +21,11 @@ def legacy_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, f"{data_dir}/legacy_plays.parquet")
 
 
+def legacy_plays_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older lake files with every value unchanged, their text event times included."""
+    return spark.read.parquet(f"{data_dir}/legacy_plays.parquet")
+
+
 def unsent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays on the sender's side whose delivery was never confirmed."""
     return spark.read.schema(PLAY_SCHEMA).parquet(f"{data_dir}/unsent_plays.parquet")

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -9,7 +10,9 @@ from playtally.jobs import upkeep
 from playtally.jobs.cold_layer import run_cold_layer
 from playtally.jobs.compaction import compact_lake
 from playtally.jobs.daily_totals import DailyTotals
+from playtally.jobs.erasure import erase_dormant
 from playtally.jobs.medallion import check_balance, refresh_layers
+from playtally.jobs.migration import move_lake
 from playtally.jobs.reprocess import reprocess_quarantine
 from playtally.operators.charts import monthly_chart
 from playtally.operators.lake_audits import volume_anomalies
@@ -17,6 +20,7 @@ from playtally.plans.lake import lake_range_scan
 from playtally.schema import MESSAGE_SCHEMA, PLAY_SCHEMA
 from playtally.sources.dataset import lake_path
 from playtally.sources.lake import read_hours, read_lake, retype_event_time, write_lake
+from playtally.sources.storage import Storage
 from playtally.sources.topics import FolderTopic
 from playtally.streaming.archive import catch_up_lake
 from playtally.streaming.ingest import ValidatedIngest
@@ -235,3 +239,77 @@ def test_the_layers_keep_the_bytes_and_must_balance(spark, tmp_path):
     assert rows_of(rejects, "outcome") == [("bad_time",), ("malformed",)]
     with pytest.raises(RuntimeError, match="do not balance"):
         check_balance(raw, clean, rejects.limit(1))
+
+
+def test_a_second_refresh_takes_in_the_new_messages(spark, tmp_path):
+    values = [play(), play("S2", at(days=-1)), play(), play(user_id="U2"), None]
+    refresh_layers(message_frame(spark, values[:2]), str(tmp_path))
+    untouched = data_files(tmp_path / "report" / "date=2025-03-09")
+    report = refresh_layers(message_frame(spark, values[1:], first_offset=1), str(tmp_path))
+    assert rows_of(report, "song_id", "plays", "listeners") == [("S1", 2, 2), ("S2", 1, 1)]
+    assert spark.read.parquet(f"{tmp_path}/raw").count() == 5
+    assert data_files(tmp_path / "report" / "date=2025-03-09") == untouched
+
+
+def test_daily_totals_take_in_the_rest_of_an_unfinished_day(spark, tmp_path):
+    def run(*offsets):
+        totals = DailyTotals(spark, str(tmp_path))
+        messages = frame(spark, [message(play(), offset) for offset in offsets], MESSAGE_SCHEMA)
+        totals.merge_arrivals(messages, at().date())
+        return rows_of(totals.read(), "plays")
+
+    assert run(1, 3) == [(2,)]
+    assert run(3, 4, 5) == run(5) == [(4,)]
+    with pytest.raises(RuntimeError, match="below an applied offset"):
+        run(1, 2, 3, 4, 5)
+
+
+def test_streamed_and_compacted_times_have_statistics(spark, tmp_path, topic, lake):
+    topic.publish(message_frame(spark, [play(), play(time=at(days=1)), play(time=at(days=2))]))
+    catch_up_lake(topic, lake)
+    damage(tmp_path, "date=2025-03-11/hour=12")
+    report = compact_lake(spark, lake, f"{tmp_path}/monday", last_day=at().date())
+    assert rows_of(report, "date", "row_count") == [(at().date(), 1)]
+    streamed, compacted = tmp_path.glob("*/date=2025-03-10/*/*.parquet")
+    for file in (streamed, compacted):
+        footer = pq.read_metadata(file)
+        times = footer.row_group(0).column(footer.schema.names.index("event_time"))
+        assert times.physical_type == "INT64" and times.statistics.has_min_max
+
+
+def test_a_stream_carries_on_in_a_moved_lake(spark, tmp_path, topic, lake, monkeypatch):
+    for song in ("S1", "S2"):
+        topic.publish(message_frame(spark, [play(song)]))
+        catch_up_lake(topic, lake)
+    # The stream died after the lake took its last trigger, and the move dies halfway too.
+    forget_last_commit(lake, "_checkpoint/commits")
+    moved = f"{tmp_path}/moved"
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Storage, "copy_in")
+        move_lake(spark, lake, moved)
+    with pytest.raises(ValueError, match="cut short"):
+        catch_up_lake(topic, moved)
+    move_lake(spark, lake, moved)
+    damage(tmp_path, "date=2025-03-10/hour=12")
+
+    upkeep.backfill(spark, moved, frame(spark, [play("S2"), play("S3")], PLAY_SCHEMA))
+    topic.publish(message_frame(spark, [play("S4")]))
+    catch_up_lake(topic, moved)
+    move_lake(spark, lake, moved)
+    assert rows_of(spark.read.parquet(moved), "song_id") == [("S1",), ("S2",), ("S3",), ("S4",)]
+
+
+def test_no_file_of_an_erased_lake_holds_a_dormant_id(spark, tmp_path):
+    gone = [stored(time=at(seconds=-1), user_id="gone"), stored(time=None, user_id="timeless")]
+    plays = lake_frame(spark, [*gone, *gone, stored(), stored(user_id=None)])
+    for _ in range(2):
+        report = erase_dormant({"current": plays}, plays, at(), f"{tmp_path}/erased")
+        assert rows_of(report.drop("lake")) == [(at().date(), 2, 1, 4, 3, 1), (None, 2, 1, 2, 2, 0)]
+    files = [pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet")]
+    assert {user for file in files for user in file["user_id"].to_pylist()} == {"U1", None}
+
+    erased = read_lake(spark, f"{tmp_path}/erased/current")
+    again = erase_dormant({"current": erased}, erased, at(), f"{tmp_path}/again")
+    assert rows_of(again, "erased_rows") == [(0,), (0,)]
+    with pytest.raises(ValueError, match="another cut-off"):
+        erase_dormant({"current": plays}, plays, at(1), f"{tmp_path}/erased")

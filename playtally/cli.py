@@ -17,7 +17,9 @@ from playtally.jobs import upkeep
 from playtally.jobs.cold_layer import run_cold_layer
 from playtally.jobs.compaction import TARGET_FILE_BYTES, compact_lake
 from playtally.jobs.daily_totals import DailyTotals
+from playtally.jobs.erasure import erase_dormant
 from playtally.jobs.medallion import refresh_layers
+from playtally.jobs.migration import move_lake
 from playtally.jobs.reprocess import reprocess_quarantine
 from playtally.operators.charts import ALL_TIME_SIZE
 from playtally.operators.codec import encode_plays
@@ -26,11 +28,21 @@ from playtally.plans import Query, all_queries
 from playtally.schema import CATALOG_SCHEMA, DEFAULT_TOPIC, PLAY_SCHEMA
 from playtally.session import open_session
 from playtally.sources.lake import read_lake
-from playtally.sources.topics import CATCH_UP, LIVE, Intake, Source, open_source, open_topic
+from playtally.sources.topics import (
+    CATCH_UP,
+    LIVE,
+    Intake,
+    Source,
+    UnkeptIntake,
+    open_source,
+    open_topic,
+)
 from playtally.streaming import boards, songs, trending
+from playtally.streaming.drill import run_delivery_drill
 from playtally.streaming.hot_layer import run_hot_layer
 from playtally.streaming.ingest import DistinctPlays, ValidatedIngest
 from playtally.streaming.sessions import LiveSessions
+from playtally.streaming.view import LiveView
 
 # The live tables, each with the option that names its second input or output, if it has one.
 VIEWS = {
@@ -65,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("playtally").setLevel(logging.INFO)
     try:
         result = args.run(open_session(f"playtally {args.command}"), args)
-    except UsageError as error:
+    except (UsageError, UnkeptIntake) as error:
         parser.error(str(error))
     if result is not None:
         result.show(_SHOWN_ROWS, truncate=False)
@@ -74,7 +86,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the plays of a Parquet table to a topic, as JSON keyed by song."""
     plays = spark.read.schema(PLAY_SCHEMA).parquet(args.plays)
-    open_topic(spark, args.destination, args.topic).publish(encode_plays(plays))
+    topic = open_topic(spark, args.destination, args.topic, dict(args.kafka), args.file_messages)
+    topic.publish(encode_plays(plays))
+
+
+def drill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Send plays through a spare topic to a live consumer, and show any lost or repeated."""
+    messages = encode_plays(spark.read.schema(PLAY_SCHEMA).parquet(args.plays))
+    topic = open_topic(spark, args.destination, args.topic, dict(args.kafka))
+    balance = run_delivery_drill(messages, topic, args.target, _intake(args))
+    return balance.where("lost > 0 OR repeated > 0")
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,17 +107,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one live table current from a topic."""
-    view, option = VIEWS[args.view]
-    openers = {
-        "catalog": lambda path: spark.read.schema(CATALOG_SCHEMA).parquet(path),
-        "lake": lambda path: read_lake(spark, path),
-        "quarantine": str,
-    }
-    if option and getattr(args, option) is None:
-        raise UsageError(f"{args.view} needs --{option}")
-    others = [openers[option](getattr(args, option))] if option else []
     with _stop_on_signal() as stop:
-        view(spark, args.table, *others).follow(_source(spark, args), _intake(args), stop)
+        _view(spark, args).follow(_source(spark, args), _intake(args), stop)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the current state of a live table as plain Parquet; its stream may keep running."""
+    _view(spark, args).read().write.parquet(args.target)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,7 +123,21 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy a lake of many small files to a new one of few large files."""
-    return compact_lake(spark, args.lake, args.target, args.file_bytes)
+    span = args.first_day, args.last_day
+    return compact_lake(spark, args.lake, args.target, args.file_bytes, *span)
+
+
+def move(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a stopped stream's lake and checkpoint to a path where both can carry on."""
+    move_lake(spark, args.lake, args.target)
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a lake, and perhaps an older one, without the ids of dormant listeners."""
+    lakes = {"current": read_lake(spark, args.lake)}
+    if args.legacy:
+        lakes["legacy"] = spark.read.parquet(args.legacy)
+    return erase_dormant(lakes, lakes["current"], args.cutoff, args.target)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -135,12 +166,12 @@ def reprocess(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def refine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Build raw, clean and report layers from the messages that a topic retains."""
+    """Bring raw, clean and report layers up to the messages that a topic retains."""
     return refresh_layers(_source(spark, args).read(), args.target)
 
 
 def rollup(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge each finished day of a topic into daily song totals that start from the lake."""
+    """Merge the new messages of a topic into daily song totals that start from the lake."""
     totals = DailyTotals(spark, args.table)
     totals.seed(read_lake(spark, args.lake))
     totals.merge_arrivals(_source(spark, args).read(), args.first_day, args.last_day)
@@ -182,25 +213,47 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(name, **operands[name])
         if {"source", "destination"} & set(names):
             sub.add_argument("--topic", default=DEFAULT_TOPIC, help="default: %(default)s")
+            sub.add_argument(
+                "--kafka",
+                action="append",
+                default=[],
+                type=client_setting,
+                metavar="NAME=VALUE",
+                help="a setting of the Kafka client, such as security.protocol=SSL",
+            )
         return sub
 
-    command(publish, "plays", "destination")
+    sub = command(publish, "plays", "destination")
+    sub.add_argument(
+        "--file-messages",
+        type=int,
+        default=LIVE.max_messages,
+        help="per file of a folder topic, and so the least cap it can keep; default: %(default)s",
+    )
+
+    sub = _with_intake(command(drill, "plays", "destination", "target"))
+    sub.set_defaults(topic=f"{DEFAULT_TOPIC}-drill")
 
     sub = _with_intake(command(stream, "source", "lake"))
     sub.add_argument("--trending", help="the folder of the counts; default: LAKE-trending")
     sub.add_argument("--window", type=minutes, default=WINDOW, help="in minutes; default: 10")
 
-    sub = _with_intake(command(follow, "view", "source", "table"))
-    for option in ("catalog", "lake", "quarantine"):
-        users = [name for name, (_, needed) in VIEWS.items() if needed == option]
-        sub.add_argument(f"--{option}", help=f"its path, for {' and '.join(users)}")
+    _with_view_options(_with_intake(command(follow, "view", "source", "table")))
+    _with_view_options(command(export, "view", "table", "target"))
 
     sub = command(report, "lake")
     sub.add_argument("--top", type=int, default=ALL_TIME_SIZE, help="default: %(default)s")
 
     sub = command(compact, "lake", "target")
     sub.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="default: 128 MiB")
+    for option in ("--first-day", "--last-day"):
+        sub.add_argument(option, type=date.fromisoformat, help="to copy; default: the whole lake")
+
+    sub = command(erase, "lake", "target")
+    sub.add_argument("cutoff", type=datetime.fromisoformat, help="who has not played since is gone")
+    sub.add_argument("--legacy", help="the folder of an older lake")
 
+    command(move, "lake", "target")
     command(backfill, "plays", "lake")
     command(repair, "lake")
     command(dedup, "lake", "target")
@@ -209,9 +262,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(refine, "source", "target")
 
     sub = command(rollup, "source", "lake", "table")
-    for option, meaning in (("--first-day", "the lake lacks"), ("--last-day", "is over")):
-        help_text = f"the {option[2:].replace('-', ' ')} of arrivals that {meaning}"
-        sub.add_argument(option, type=date.fromisoformat, required=True, help=help_text)
+    day = {"type": date.fromisoformat}
+    sub.add_argument("--first-day", **day, required=True, help="of arrivals that the lake lacks")
+    sub.add_argument("--last-day", **day, help="of arrivals to merge; default: all so far")
 
     purposes = [f"  {name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items()]
     listing = "\n".join(["queries:", *purposes])
@@ -240,6 +293,18 @@ def cap(text: str) -> int | None:
     return int(text) or None
 
 
+def client_setting(text: str) -> tuple[str, str]:
+    """The connector's option for ``NAME=VALUE``."""
+    name, value = text.split("=", 1)
+    return f"kafka.{name.removeprefix('kafka.')}", value
+
+
+def _with_view_options(sub: argparse.ArgumentParser) -> None:
+    for option in ("catalog", "lake", "quarantine"):
+        users = [name for name, (_, needed) in VIEWS.items() if needed == option]
+        sub.add_argument(f"--{option}", help=f"its path, for {' and '.join(users)}")
+
+
 def _with_intake(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
     """Add the fields of an ``Intake``. One that is not given stays absent from the arguments."""
     sub.add_argument(
@@ -271,7 +336,20 @@ def _intake(args: argparse.Namespace) -> Intake:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
-    return open_source(spark, args.source, args.topic)
+    return open_source(spark, args.source, args.topic, dict(args.kafka))
+
+
+def _view(spark: SparkSession, args: argparse.Namespace) -> LiveView:
+    view, option = VIEWS[args.view]
+    openers = {
+        "catalog": lambda path: spark.read.schema(CATALOG_SCHEMA).parquet(path),
+        "lake": lambda path: read_lake(spark, path),
+        "quarantine": str,
+    }
+    if option and getattr(args, option) is None:
+        raise UsageError(f"{args.view} needs --{option}")
+    others = [openers[option](getattr(args, option))] if option else []
+    return view(spark, args.table, *others)
 
 
 def _parameter(function: Query, assignment: str) -> tuple[str, object]:

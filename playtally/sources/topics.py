@@ -5,6 +5,7 @@ All three give the same message columns, so every job runs on any of them.
 
 import posixpath
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -29,7 +30,8 @@ class Intake:
     ``start`` applies to the first start only; after that the checkpoint decides. A job with an
     ``interval`` runs until it is stopped; without one it takes what is there and ends.
     Only Kafka can always tell that unread messages are gone. A file stream passes over files that
-    vanish before their trigger starts, with or without ``tolerate_loss``.
+    vanish before their trigger starts, with or without ``tolerate_loss``. A source that cannot keep
+    ``start`` or ``max_messages`` raises ``UnkeptIntake`` instead of taking something else.
     """
 
     start: str = "latest"
@@ -49,6 +51,10 @@ class Intake:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
+class UnkeptIntake(ValueError):
+    """A source was asked for a start or a cap that it cannot keep."""
+
+
 # The settings of the live service, and those for working off a backlog.
 LIVE = Intake(interval="30 seconds", max_messages=1000, tolerate_loss=True)
 CATCH_UP = Intake(start="earliest")
@@ -65,16 +71,28 @@ class Source(Protocol):
 
 
 class KafkaTopic:
-    """A topic on a Kafka cluster. Needs Spark's ``spark-sql-kafka-0-10`` package."""
+    """A topic on a Kafka cluster. Needs Spark's ``spark-sql-kafka-0-10`` package.
+
+    ``options`` are further ``kafka.*`` client settings, such as those for TLS, SASL or batching.
+    """
 
     # Messages are keyed by song, so a hit makes one partition busy. Each partition is read in
     # ranges of at most this many messages, and in enough of them to keep all cores at work.
     MESSAGES_PER_TASK = 1_000_000
 
-    def __init__(self, spark: SparkSession, servers: str, name: str = DEFAULT_TOPIC):
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str = DEFAULT_TOPIC,
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.servers = servers
         self.name = name
+        self.options = dict(options or {})
+        if others := [key for key in self.options if not key.startswith("kafka.")]:
+            raise ValueError(f"client settings start with 'kafka.', unlike {others}")
 
     def read(self) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self.consumer_options(CATCH_UP))
@@ -99,7 +117,7 @@ class KafkaTopic:
         }
         if intake.max_messages:
             options["maxOffsetsPerTrigger"] = str(intake.max_messages)
-        return options
+        return options | self.options
 
     def producer_options(self) -> dict[str, str]:
         return {
@@ -107,6 +125,7 @@ class KafkaTopic:
             "topic": self.name,
             "kafka.acks": "all",
             "kafka.enable.idempotence": "true",
+            **self.options,
         }
 
     @staticmethod
@@ -131,7 +150,8 @@ class FolderTopic:
     """A topic kept as numbered deliveries of Parquet files under ``root/name``.
 
     A delivery appears by one rename, so consumers never see part of it. There is one publisher
-    at a time. Consumers take whole files, so an intake cap is met to within ``messages_per_file``.
+    at a time. Consumers take whole files, so the topic notes the most messages that a file may
+    hold: the first publisher's ``messages_per_file``, or the cap of a consumer that came earlier.
     """
 
     _DIGITS = 9
@@ -166,7 +186,8 @@ class FolderTopic:
         """Add recorded messages, which keep their positions and arrival times."""
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         writer = messages.select(*MESSAGE_COLUMNS).write
-        writer.option("maxRecordsPerFile", self.messages_per_file).parquet(draft)
+        file_size = min(self.messages_per_file, self._largest_file(self.messages_per_file))
+        writer.option("maxRecordsPerFile", file_size).parquet(draft)
         self._storage.move(draft, f"{self.path}/{self._next_delivery():0{self._DIGITS}}")
 
     def read(self) -> DataFrame:
@@ -180,8 +201,14 @@ class FolderTopic:
         # A later number shares some leading digits with the first and has a greater one next.
         later = [f"{first[:i]}[{int(n) + 1}-9]*" for i, n in enumerate(first) if n < "9"]
         deliveries = "{" + ",".join([first, *later]) + "}"
-        files = intake.max_messages and max(1, intake.max_messages // self.messages_per_file)
-        return _file_stream(self.spark, f"{self.path}/{deliveries}", intake, files)
+        cap = intake.max_messages
+        largest_file = cap and self._largest_file(min(cap, self.messages_per_file))
+        return _file_stream(self.spark, f"{self.path}/{deliveries}", intake, largest_file)
+
+    def _largest_file(self, proposal: int) -> int:
+        """The most messages in a file. ``proposal`` counts only while the topic has no files."""
+        proposal = MESSAGES_PER_FILE if self._deliveries() else proposal
+        return int(self._storage.settle(f"{self.path}/_largest-file", str(proposal)))
 
     def _first_delivery(self, intake: Intake, checkpoint: str) -> int:
         """Where the consumer begins: settled at its first start and kept with its checkpoint."""
@@ -199,8 +226,8 @@ class FolderTopic:
 class Recording:
     """Messages saved as one Parquet file or table, always streamed from their beginning.
 
-    With ``name``, only that topic's messages are taken. Under an intake cap a trigger takes one
-    file, the least that a file stream can.
+    With ``name``, only that topic's messages are taken. A trigger takes whole files, so a cap
+    must be at least the number of messages in the largest one.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
@@ -212,39 +239,59 @@ class Recording:
         return self._of_topic(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
     def subscribe(self, intake: Intake, checkpoint: str) -> DataFrame:
-        path = self.path
+        if intake.start != "earliest":
+            raise UnkeptIntake(f"nothing follows the end of {self.path}; start at the earliest")
+        path, largest_file = self.path, intake.max_messages and self._largest_file()
         if Storage(self.spark, path).is_file(path):
             # A file stream takes a folder or a pattern, but not the path of a single file.
             folder, file = posixpath.split(path)
             path = posixpath.join(folder, f"{{{file}}}")
-        return self._of_topic(_file_stream(self.spark, path, intake, intake.max_messages and 1))
+        return self._of_topic(_file_stream(self.spark, path, intake, largest_file))
+
+    def _largest_file(self) -> int:
+        messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return messages.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 1
 
     def _of_topic(self, messages: DataFrame) -> DataFrame:
         return messages if self.name is None else messages.where(F.col("topic") == self.name)
 
 
 def open_topic(
-    spark: SparkSession, address: str, name: str = DEFAULT_TOPIC
+    spark: SparkSession,
+    address: str,
+    name: str = DEFAULT_TOPIC,
+    kafka_options: Mapping[str, str] | None = None,
+    messages_per_file: int = MESSAGES_PER_FILE,
 ) -> KafkaTopic | FolderTopic:
     """The topic ``name`` at ``kafka://host:port[,host:port]``, or else under that folder."""
     if address.startswith(KAFKA_SCHEME):
-        return KafkaTopic(spark, address.removeprefix(KAFKA_SCHEME), name)
-    return FolderTopic(spark, address, name)
+        return KafkaTopic(spark, address.removeprefix(KAFKA_SCHEME), name, kafka_options)
+    return FolderTopic(spark, address, name, messages_per_file)
 
 
-def open_source(spark: SparkSession, address: str, name: str = DEFAULT_TOPIC) -> Source:
+def open_source(
+    spark: SparkSession,
+    address: str,
+    name: str = DEFAULT_TOPIC,
+    kafka_options: Mapping[str, str] | None = None,
+) -> Source:
     """As ``open_topic``, but an address that ends in ``.parquet`` is a recording."""
     if address.rstrip("/").endswith(".parquet"):
         return Recording(spark, address, name)
-    return open_topic(spark, address, name)
+    return open_topic(spark, address, name, kafka_options)
 
 
 def _file_stream(
-    spark: SparkSession, path: str, intake: Intake, max_files: int | None
+    spark: SparkSession, path: str, intake: Intake, largest_file: int | None
 ) -> DataFrame:
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    if intake.max_messages:
+        if largest_file > intake.max_messages:
+            raise UnkeptIntake(
+                f"a trigger takes whole files of up to {largest_file} messages, so it cannot keep "
+                f"a cap of {intake.max_messages}; raise the cap, or publish smaller files"
+            )
+        reader = reader.option("maxFilesPerTrigger", intake.max_messages // largest_file)
     else:
         reader = reader.option("maxBytesPerTrigger", _MAX_BYTES_PER_TRIGGER)
     return reader.option("ignoreMissingFiles", intake.tolerate_loss).parquet(path)

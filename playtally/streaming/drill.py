@@ -1,14 +1,11 @@
 """A delivery drill: proof that what is published to a topic reaches a consumer's archive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from playtally.operators.topic_audits import delivery_balance
 from playtally.sources.stores import message_table
-from playtally.sources.topics import LIVE, FolderTopic, Intake, KafkaTopic
+from playtally.sources.topics import LIVE, FolderTopic, Intake, KafkaTopic, UnkeptIntake
 from playtally.streaming.archive import archive_messages, checkpoint_of
-from playtally.streaming.replay import REPLAY
 
 
 def run_delivery_drill(
@@ -16,10 +13,11 @@ def run_delivery_drill(
 ) -> DataFrame:
     """Publish ``messages`` to a running consumer, and return the ``delivery_balance``.
 
-    The consumer starts, caps its triggers and passes over lost messages as ``intake`` says, but
-    runs its triggers back to back. Nobody else should publish to the topic meanwhile.
+    The consumer keeps all of ``intake``, so under the live settings every thousand messages take
+    half a minute. Nobody else should publish to the topic meanwhile.
     """
-    intake = replace(intake, interval=REPLAY.interval)
+    if intake.interval is None:
+        raise UnkeptIntake("a drill needs a consumer that keeps running; give it an interval")
     consumer = archive_messages(topic.subscribe(intake, checkpoint_of(archive)), archive, intake)
     try:
         # The consumer must have found the end of the topic before anything is added to it.

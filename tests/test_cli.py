@@ -30,13 +30,24 @@ def test_plays_travel_from_the_sender_to_a_maintained_lake(spark, tmp_path, run)
     assert "3 plays of 2 different songs" in run("report @lake")
 
     write_table(tmp_path, "unsent", [play(), play("S3")], PLAY_SCHEMA)
-    run("compact @lake @compacted")
+    run("move @lake @moved")
+    run("compact @moved @compacted --first-day 2025-03-10")
     run("backfill @unsent.parquet @compacted")
     run("repair @compacted")
     run("dedup @compacted @distinct")
     run("rezone @distinct @rezoned Asia/Tokyo")
     rezoned = read_lake(spark, f"{tmp_path}/rezoned")
     assert rows_of(rezoned, "song_id", "hour") == [("S1", 3), ("S2", 4), ("S3", 3)]
+    run("erase @rezoned @erased 2026-01-01")
+    assert rows_of(read_lake(spark, f"{tmp_path}/erased/current"), "user_id") == [(None,)] * 3
+
+
+def test_a_drill_skips_the_backlog_and_keeps_its_cap(spark, tmp_path, run):
+    run("publish @plays.parquet @topics --topic spare --file-messages 1")
+    places = [f"{tmp_path}/{name}" for name in ("plays.parquet", "topics", "taken")]
+    cli.main(["drill", *places, "--topic=spare", "--max-messages=2", "--interval=50 milliseconds"])
+    assert spark.read.parquet(f"{tmp_path}/taken").count() == 3
+    assert len(list(tmp_path.glob("taken/_checkpoint/commits/[0-9]"))) == 2
 
 
 def test_tables_are_kept_current_from_a_topic(spark, tmp_path, run):
@@ -44,7 +55,8 @@ def test_tables_are_kept_current_from_a_topic(spark, tmp_path, run):
     write_table(tmp_path, "catalog", [listed], CATALOG_SCHEMA)
     run("publish @plays.parquet @topics")
     run("follow song-directory @topics @songs --catalog @catalog.parquet --catch-up")
-    songs = spark.read.parquet(f"{tmp_path}/songs")
+    run("export song-directory @songs @plain --catalog @catalog.parquet")
+    songs = spark.read.parquet(f"{tmp_path}/plain")
     assert rows_of(songs, "song_id", "artist") == [("S1", "Official"), ("S2", "Artist")]
 
     run("follow validated-plays @topics @valid --quarantine @rejects --catch-up")
@@ -77,6 +89,7 @@ def test_a_query_takes_its_parameters_from_the_command_line(spark, tmp_path, awk
         ("query monthly_chart @ --set month=soon", "month: Invalid"),
         ("query hit_parade @", "invalid choice"),
         ("stream @topics @lake --max-messages -3", "must not be negative"),
+        ("stream @plays.parquet @lake", "start at the earliest"),
         ("follow artist-counts @topics @counts", "needs --catalog"),
     ],
 )

@@ -12,6 +12,7 @@ from playtally.sources.topics import (
     Intake,
     KafkaTopic,
     Recording,
+    UnkeptIntake,
     open_source,
 )
 from playtally.streaming.archive import archive_messages, checkpoint_of
@@ -51,6 +52,15 @@ def test_the_live_intake_becomes_kafka_options(spark):
     assert topic.producer_options()["kafka.acks"] == "all"
 
 
+def test_further_client_settings_reach_both_ends(spark):
+    settings = {"kafka.security.protocol": "SSL", "kafka.acks": "1"}
+    topic = open_source(spark, "kafka://broker:9092", kafka_options=settings)
+    assert settings.items() <= topic.consumer_options(LIVE).items()
+    assert settings.items() <= topic.producer_options().items()
+    with pytest.raises(ValueError, match="startingOffsets"):
+        KafkaTopic(spark, "broker:9092", options={"startingOffsets": "earliest"})
+
+
 def test_kafka_records_become_messages_and_back(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset bigint, "
@@ -93,6 +103,36 @@ def test_the_cap_bounds_each_trigger(spark, tmp_path):
     assert [progress.numInputRows for progress in query.recentProgress] == [4, 4, 2]
 
 
+def test_a_consumer_learns_the_file_size_from_the_topic(spark, tmp_path):
+    publisher = FolderTopic(spark, str(tmp_path), messages_per_file=500)
+    publisher.deliver(message_frame(spark, [None] * 12_500).coalesce(1))
+    capped = Intake("earliest", max_messages=LIVE.max_messages)
+    query = archive(FolderTopic(spark, str(tmp_path)), f"{tmp_path}/archive", capped)
+    assert [progress.numInputRows for progress in query.recentProgress] == [1000] * 12 + [500]
+
+
+def test_a_publisher_keeps_the_cap_of_a_consumer_that_came_first(spark, tmp_path):
+    path, capped = f"{tmp_path}/archive", Intake(max_messages=2)
+    archive(FolderTopic(spark, str(tmp_path)), path, capped)
+    FolderTopic(spark, str(tmp_path)).deliver(message_frame(spark, [play()] * 4).coalesce(1))
+    query = archive(FolderTopic(spark, str(tmp_path)), path, capped)
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 2]
+
+
+def test_a_source_refuses_a_setting_that_it_cannot_keep(spark, tmp_path):
+    messages, checkpoint = message_frame(spark, [play()] * 5).coalesce(1), f"{tmp_path}/checkpoint"
+    messages.write.parquet(f"{tmp_path}/saved.parquet")
+    recording = Recording(spark, f"{tmp_path}/saved.parquet")
+    topic = FolderTopic(spark, str(tmp_path))
+    topic.deliver(messages)
+    for source in (topic, recording):
+        with pytest.raises(UnkeptIntake, match="cap of 4"):
+            source.subscribe(Intake("earliest", max_messages=4), checkpoint)
+    with pytest.raises(UnkeptIntake, match="earliest"):
+        recording.subscribe(Intake("latest"), checkpoint)
+    assert recording.subscribe(Intake("earliest", max_messages=5), checkpoint).isStreaming
+
+
 def test_a_consumer_carries_on_after_lost_messages_and_the_audit_finds_them(spark, tmp_path):
     topic, path = FolderTopic(spark, str(tmp_path)), f"{tmp_path}/archive"
     for offset in range(2):

@@ -18,11 +18,7 @@ SPARK_NAMES = {"varchar": "string", "integer": "int"}
 
 @pytest.mark.parametrize(
     "folder",
-    [
-        "awkward_dir",
-        pytest.param("sample_dir", marks=pytest.mark.thorough),
-        pytest.param("empty_dir", marks=pytest.mark.thorough),
-    ],
+    ["awkward_dir", "empty_dir", pytest.param("sample_dir", marks=pytest.mark.thorough)],
 )
 @pytest.mark.parametrize("name", EXACT)
 def test_query_equals_plain_sql(spark, request, name, folder):

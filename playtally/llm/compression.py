@@ -21,7 +21,7 @@ _SETTINGS = {
     "window_log": 18,
     "hash_log": 18,
     "chain_log": 17,
-    "search_log": 5,
+    "search_log": 6,
     "min_match": 4,
     "write_content_size": 0,
 }

@@ -3,7 +3,9 @@
 Every window of a text is compressed with a dictionary of ordinary text, and again with a
 dictionary of toxic text as well. The bytes saved beyond a threshold per window add up along the
 text, and the passage with the greatest sum is the evidence, so a long clean text does not dilute
-one toxic passage. The window threshold and the curve from evidence to score are calibrated.
+one toxic passage. It does offer more passages that save by chance, so an allowance is taken off
+for each doubling of its length. The window threshold, that allowance and the curve from what is
+left to the score are calibrated.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,28 +24,35 @@ TOXIC_FROM = 0.3
 
 _FOLDS = 4
 _WINDOW_THRESHOLDS = (0.25, 0.5, 1.0, 2.0)
+_LENGTH_ALLOWANCES = (0.0, 0.1, 0.2, 0.3)
+_LOSS_PER_ALLOWANCE = 20
 _MOST_EVIDENCE = 1000.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the saving that a window may show by chance, and a logistic curve."""
+    """Two dictionaries, what a window and a long text may save by chance, and a logistic curve."""
 
     dictionaries: Dictionaries
     window_threshold: float
+    length_allowance: float
     intercept: float
     slope: float
 
     def score(self, text: Column) -> Column:
         """The chance that the whole ``text`` is toxic. Null and empty texts get the least score."""
         dictionaries, thresholds = self.dictionaries, [self.window_threshold]
+        allowance = self.length_allowance
 
         def prepare() -> Callable:
-            gains = dictionaries.gain_meter()
-            return lambda texts: [_evidence(gains(words), thresholds)[0] for words in texts]
+            meter = dictionaries.gain_meter()
+            return lambda texts: [
+                _strength(_evidence(gains, thresholds)[0], _doublings(gains), allowance)
+                for gains in map(meter, texts)
+            ]
 
-        evidence = map_texts(_spaced(text), prepare, "double")
-        return 1 / (1 + F.exp(-self.intercept - self.slope * F.sqrt(evidence)))
+        strength = map_texts(_spaced(text), prepare, "double")
+        return 1 / (1 + F.exp(-self.intercept - self.slope * strength))
 
 
 def fit_toxicity(
@@ -62,11 +71,13 @@ def fit_toxicity(
     without_fold = [train_dictionaries(words, *(total - own)) for own in uses]
     histogram = _evidence_histogram(examples.dropna(), without_fold)
     curves = {
-        threshold: _logistic_curve([row[1:] for row in histogram if row.choice == choice])
+        (threshold, allowance): _logistic_curve(histogram[histogram[:, 0] == choice, 1:], allowance)
         for choice, threshold in enumerate(_WINDOW_THRESHOLDS)
+        for allowance in _LENGTH_ALLOWANCES
     }
-    threshold = min(curves, key=curves.get)
-    return ToxicityModel(train_dictionaries(words, *total), threshold, *curves[threshold][1:])
+    # An allowance can hide a short passage in a long text, so it must explain the labels better.
+    best = min(curves, key=lambda key: curves[key][0] + _LOSS_PER_ALLOWANCE * key[1])
+    return ToxicityModel(train_dictionaries(words, *total), *best, *curves[best][1:])
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = TOXIC_FROM) -> DataFrame:
@@ -91,6 +102,14 @@ def _evidence(gains: np.ndarray, thresholds: Sequence[float]) -> list[float]:
     return np.minimum((sums - lows).max(axis=0), _MOST_EVIDENCE).tolist()
 
 
+def _doublings(gains: np.ndarray) -> int:
+    return len(gains).bit_length() - 1
+
+
+def _strength(evidence: np.ndarray, doublings: np.ndarray, allowance: float) -> np.ndarray:
+    return np.maximum(np.sqrt(evidence) - allowance * doublings, 0)
+
+
 def _word_uses(sample: DataFrame, vocabulary: int) -> tuple[list[bytes], np.ndarray]:
     """The most used words, and their uses by fold, by class (toxic first) and by word.
 
@@ -119,35 +138,36 @@ def _word_uses(sample: DataFrame, vocabulary: int) -> tuple[list[bytes], np.ndar
     return table["word"].cast("binary").to_pylist(), uses.reshape(_FOLDS, 2, table.num_rows)
 
 
-def _evidence_histogram(examples: DataFrame, without_fold: list[Dictionaries]) -> list:
-    """How many texts of each class have each evidence, for each ``choice`` of window threshold.
+def _evidence_histogram(examples: DataFrame, without_fold: list[Dictionaries]) -> np.ndarray:
+    """Sorted rows of a window threshold's index, evidence, doublings, class and number of texts.
 
-    Evidence is bounded and comes in quarter bytes, so there are at most some thousand rows.
+    Evidence is bounded and comes in quarter bytes, so the rows are bounded too.
     """
 
     def measure(rows):
         meters = [dictionaries.gain_meter() for dictionaries in without_fold]
         for text_hash, label, fold, words in rows:
-            yield text_hash, label, _evidence(meters[fold](words), _WINDOW_THRESHOLDS)
+            gains = meters[fold](words)
+            yield text_hash, label, _doublings(gains), _evidence(gains, _WINDOW_THRESHOLDS)
 
     words = _spaced(F.col("text")).cast("binary").alias("words")
     rows = examples.select(F.xxhash64("text").alias("text_hash"), "label", _fold(), words)
-    return (
-        map_rows(rows, measure, "text_hash long, label boolean, choices array<double>")
+    counts = (
+        map_rows(rows, measure, "text_hash long, label boolean, doublings int, each array<double>")
         .distinct()
-        .select("label", F.posexplode("choices").alias("choice", "evidence"))
-        .groupBy("choice", "evidence", "label")
+        .select("*", F.posexplode("each").alias("choice", "evidence"))
+        .groupBy("choice", "evidence", "doublings", "label")
         .count()
-        .collect()
     )
+    return np.array(sorted(counts.collect()), float).reshape(-1, len(counts.columns))
 
 
-def _logistic_curve(histogram: list[tuple]) -> tuple[float, float, float]:
-    """The log loss, intercept and slope of Platt's fit of the label to the root of the evidence."""
+def _logistic_curve(histogram: np.ndarray, allowance: float) -> tuple[float, float, float]:
+    """The log loss, intercept and slope of Platt's fit of the class to the evidence's strength."""
     # A few imagined texts keep the curve defined, and rising, when there are hardly any real ones.
-    imagined = [(0.0, False, 3), (_MOST_EVIDENCE, True, 1)]
-    evidence, toxic, texts = np.array(sorted(histogram) + imagined, float).T
-    features = np.column_stack([np.ones_like(evidence), np.sqrt(evidence)])
+    imagined = [(0, 0, False, 3), (_MOST_EVIDENCE, 0, True, 1)]
+    evidence, doublings, toxic, texts = np.vstack([histogram, imagined]).T
+    features = np.column_stack([np.ones_like(evidence), _strength(evidence, doublings, allowance)])
     positives, negatives = texts @ toxic, texts @ (1 - toxic)
     target = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playtally.llm.batches import map_rows
 from playtally.llm.quantiser import Quantiser, directions, norms, rescaled
 from playtally.operators.ranking import highest_first, top_per_group
+from playtally.session import shuffle_partitions
 from playtally.sources.workspace import materialize
 
 _ROWS_PER_CELL = 32
@@ -118,7 +119,9 @@ def nearest_neighbours(index: MultiIndex, queries: DataFrame, k: int = 5) -> Dat
             yield from ((shard, query_id, vector, found) for shard, found in visits.items())
 
     blocks = queries.count() // _QUERIES_PER_BLOCK + 1
-    found = _best_entries(index.entries, map_rows(queries, route, _VISITS), blocks, k)
+    # A query is few bytes but a long traversal, so they are spread by number and not by size.
+    spread = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id")
+    found = _best_entries(index.entries, map_rows(spread, route, _VISITS), blocks, k)
     return found.select("query_id", "rank", "vec_id", "score")
 
 

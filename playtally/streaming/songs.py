@@ -110,7 +110,8 @@ class SongDirectory(LiveView):
         self.songs.add(summary, trigger)
 
     def read(self) -> DataFrame:
-        return self.songs.read().drop("bucket", *POSITION)
+        columns = ["song_id", "title", "artist", "weight", "listed", "last_play"]
+        return self.songs.read().select(*columns)
 
 
 class ServingTotals(LiveView):

@@ -17,6 +17,8 @@ _PARAGRAPHS = set(
     "address blockquote caption dd dt figcaption h2 h3 h4 h5 h6 legend li p pre summary th".split()
 )
 _BLOCKS = CONTAINERS | _LISTS | _PARAGRAPHS
+# The labels of layout boxes without a class, which look alike without being alike.
+NAMELESS = {"div", "td"}
 # Elements without an end tag, or whose tags say nothing about the tree.
 _UNTRACKED = set("area base body col embed head html img input link meta source track wbr".split())
 # Elements whose content is not part of the running text.
@@ -45,6 +47,8 @@ _FURNITURE_WORDS = set(
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to read the longest of them.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # As in browsers, deeper elements are flattened into their ancestor. They keep their text.
 _MAX_DEPTH = 100
@@ -83,13 +87,17 @@ class Node:
 def parse_page(html: str) -> Node:
     """The tree of any string. Unclosed and stray tags are mended much as a browser would."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    # A page that breaks off within a tag or a comment ends before it.
+    if not builder.rawdata.startswith("<"):
+        builder.close()
     builder.end_block()
     return builder.root
 
 
 class _TreeBuilder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
+
     def __init__(self):
         super().__init__()
         self.root = Node("body", None)

@@ -3,7 +3,7 @@
 from collections import Counter
 from itertools import groupby
 
-from playtally.llm.dom import Node
+from playtally.llm.dom import NAMELESS, Node
 
 # The best alignment of two long lists of children is sought this close to their diagonal.
 _BAND = 32
@@ -57,8 +57,8 @@ class Template:
 
 
 def _run_key(node: Node, shape: Shape) -> Node | Shape:
-    """Nameless boxes of a layout look alike without being alike, so they never form a run."""
-    return node if node.label in ("div", "td") else shape
+    """What consecutive siblings must share to form a run. Nameless boxes never do."""
+    return node if node.label in NAMELESS else shape
 
 
 def match_trees(slot: Slot, shape: Shape, known: dict) -> tuple[int, dict[int, int]]:

@@ -1,14 +1,16 @@
 """Tell a site's template from its content, given some of its pages.
 
-Text that stands in the same slot on most pages is template. What varies is content, but menus,
-adverts and comments vary too. Authors mark much of that as furniture, and among the other slots
-the pages vote for the one that usually holds the longest varying prose: the article.
+Text that stands in the same slot on most pages is template, and so is a box that rotates a few
+texts. What varies is content, but menus, adverts and comments vary too. Authors mark much of that
+as furniture, and among the other slots the pages vote for the one that usually holds the longest
+varying prose: the article.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
-from playtally.llm.dom import CONTAINERS, TEXT, Node, parse_page
+from playtally.llm.dom import CONTAINERS, NAMELESS, TEXT, Node, parse_page
 from playtally.llm.templates import Slot, Template
 
 # The share of a slot's pages on which a constant stands.
@@ -32,18 +34,17 @@ def main_texts(sources: Sequence[str]) -> list[str]:
     for page in distinct:
         page.vote()
     slots = {slot for page in distinct for slot in page.slots.values()}
-    constants = {slot: _constant_share(slot) for slot in slots}
-    return ["\n".join(page.article(constants)) for page in pages]
+    repeated = Counter({slot: _repeated_share(slot) for slot in slots})
+    return ["\n".join(page.article(repeated)) for page in pages]
 
 
 def _is_constant(slot: Slot, text: str, fewest_pages: int = 2) -> bool:
     return slot.texts[text] >= max(fewest_pages, _CONSTANT_SHARE * slot.pages)
 
 
-def _constant_share(slot: Slot) -> float:
-    """The share of a slot's characters that belong to constants."""
-    constant = sum(len(text) * n for text, n in slot.texts.items() if _is_constant(slot, text))
-    return constant / max(slot.chars, 1)
+def _repeated_share(slot: Slot) -> float:
+    """The share of a slot's characters whose text it holds on several pages."""
+    return sum(len(text) * n for text, n in slot.texts.items() if n > 1) / max(slot.chars, 1)
 
 
 def _chars(run: Node) -> int:
@@ -76,22 +77,27 @@ def _review_furniture(root: Node) -> None:
             # An article within an article is a comment on it.
             node.furniture |= bool(articles) and chars[node] < chars[articles[0]]
             continue
-        for above in line[: line.index(articles[0]) + 1] if articles else ():
-            above.furniture = False
+        if articles and chars[articles[0]] > chars[node]:
+            articles[0].furniture &= len(articles) > 1
         # A frame around the main content is none, even if it is a form or called "with-sidebar".
         for above in line:
             most_of_page = above.tag != "header" and chars[above] > 0.6 * chars[root] + chars[node]
             above.furniture &= not (node.tag == "main" or most_of_page)
 
 
+def _nearest_container(node: Node) -> Node:
+    return next(above for above in node.lineage() if above.tag in CONTAINERS)
+
+
 def _container_of(run: Node) -> Node:
     """The nearest container. Sibling boxes that hold one block each count as paragraphs."""
-    box = next(node for node in run.lineage() if node.tag in CONTAINERS and node.tag != "header")
+    box = _nearest_container(run)
     outer = box.parent
-    if outer and outer.parent and box.tag in ("div", "td") and _is_one_block(box):
+    if box.tag in ("div", "td") and _is_one_block(box):
         few = outer.children[:3] + outer.children[-3:]
-        if all(node.furniture or _is_one_block(node) for node in few):
-            return next(node for node in outer.lineage() if node.tag in CONTAINERS)
+        is_layout = outer.parent is None and len(outer.children) <= len(few)
+        if not is_layout and all(node.furniture or _is_one_block(node) for node in few):
+            return _nearest_container(outer)
     return box
 
 
@@ -99,6 +105,18 @@ def _is_one_block(node: Node) -> bool:
     return node.tag == TEXT or len(node.children) == 1 and len(node.children[0].blocks) == 1
 
 
+def _parts(core: Node) -> list[Node]:
+    """``core``, its siblings of the same name, and the loose text of a parent that frames them."""
+    if core.parent is None:
+        return [core]
+    siblings = core.parent.children
+    alike = {node for node in siblings if node.label == core.label and core.label not in NAMELESS}
+    frames = len(alike) > 1 or any(node.tag == "h1" for node in siblings)
+    if frames and core.parent.parent:
+        alike.update(node for node in siblings if node.tag not in CONTAINERS)
+    return list(alike | {core})
+
+
 class _Page:
     """A page, aligned with the template of its site."""
 
@@ -108,22 +126,24 @@ class _Page:
         self.slots = template.align(root)
         self.containers = {run: _container_of(run) for run in _text_runs(root)}
         self.prose = tuple(tuple(run.blocks) for run in self.containers if run.linked < _chars(run))
+        # A title may stand in a header, which is furniture otherwise.
+        runs = (node for node in root.walk() if node.tag == TEXT)
+        self.runs = [run for run in runs if run in self.containers or run.parent.tag == "h1"]
 
     def count_texts(self) -> None:
         for slot in set(self.slots.values()):
             slot.pages += 1
-        for run in self.containers:
+        for run in self.runs:
             self.slots[run].chars += _chars(run)
             self.slots[run].linked += run.linked
-        placed = {(self.slots[run], text) for run in self.containers for text in run.blocks}
-        for slot, text in placed:
+        for slot, text in {(self.slots[run], text) for run in self.runs for text in run.blocks}:
             slot.texts[text] += 1
 
     def vote(self) -> None:
         if weights := self._weights():
             self.slots[max(weights, key=weights.get)].wins += 1
 
-    def article(self, constant_shares: dict[Slot, float]) -> Iterator[str]:
+    def article(self, repeated: dict[Slot, float]) -> Iterator[str]:
         """The blocks in and around the container that the site's pages voted for."""
         weights = self._weights()
         if not weights:
@@ -133,16 +153,16 @@ class _Page:
             return self.slots[box].wins / (self.slots[box].pages + 2), weights[box]
 
         core = max(weights, key=support)
-        longest = max(_chars(run) for run, box in self.containers.items() if box is core)
-        for run in (run for part in self._parts(core) for run in _text_runs(part)):
-            slot = self.slots[run]
-            constant = constant_shares.get(slot, 0)
+        body = max((run for run, box in self.containers.items() if box is core), key=_chars)
+        # Where the articles themselves repeat, repetition says nothing about the template.
+        versions = repeated[self.slots[body]] > 0.5
+        for run in self._around(core):
+            slot, box = self.slots[run], _nearest_container(run)
             if run.parent is not core and run.parent.tag != "h1":
-                is_template = constant >= _CONSTANT_SHARE and slot.pages >= _PAGES_FOR_A_BOX
-                if is_template or slot.linked > _MENU_SHARE * slot.chars:
+                is_box = box is not core and box.tag != "td" and slot.pages >= _PAGES_FOR_A_BOX
+                rotates = is_box and repeated[slot] >= _CONSTANT_SHARE and not versions
+                if rotates or slot.linked > _MENU_SHARE * slot.chars:
                     continue
-            # If most of the article itself is constant, these pages are versions of one text.
-            versions = constant > 0.5 and _chars(run) >= longest
             for text in run.blocks:
                 if versions or not _is_constant(slot, text, _PAGES_FOR_A_PARAGRAPH):
                     yield text
@@ -159,22 +179,18 @@ class _Page:
             weights[box] += weight * (1 - run.linked / _chars(run))
         return +weights
 
-    def _parts(self, core: Node) -> list[Node]:
-        """The title and the subtrees that make up the article of which ``core`` holds most."""
+    def _around(self, core: Node) -> list[Node]:
+        """The runs of the article of which ``core`` holds most, with its title."""
         whole = next((node for node in core.lineage() if node.tag == "article"), None)
-        if whole or core.label in ("body", "div", "td"):
-            parts = [whole or core]
-        else:
-            parts = [node for node in core.parent.children if node.label == core.label]
-        inside = {node for part in parts for node in part.walk()}
-        if any(node.tag == "h1" for node in inside):
-            return parts
-        title = []
-        for run in self.containers:
-            if run in inside:
-                break
-            if run.parent.tag == "h1" and not _is_constant(self.slots[run], run.blocks[0]):
-                title = [run]
-            elif title and self.containers[run] is parts[0].parent and parts[0].parent.parent:
-                title.append(run)
-        return title + parts
+        chosen = {run for part in ([whole] if whole else _parts(core)) for run in _text_runs(part)}
+        if not any(run.parent.tag == "h1" for run in chosen):
+            before = takewhile(lambda run: run not in chosen, self.runs)
+            chosen.update([run for run in before if self._is_title(run, whole)][-1:])
+        return [run for run in self.runs if run in chosen]
+
+    def _is_title(self, run: Node, whole: Node | None) -> bool:
+        """Whether ``run`` names the page and not the site. In a header it must be seen to vary."""
+        slot = self.slots[run]
+        if run.parent.tag != "h1" or whole in run.lineage():
+            return run.parent.tag == "h1"
+        return not _is_constant(slot, run.blocks[0]) and (run in self.containers or slot.pages > 1)

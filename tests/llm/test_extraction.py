@@ -34,6 +34,10 @@ LAYOUTS = {
         <div class="rr">{comments}</div></div><div class="fo">{other}</div></div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{other}
         <tr><td>{legal}</table>""",
+    "rotating box": """<header><h1>Site</h1></header><div class="a"><header><h1>{title}</h1>
+        {other}</header>{body}<div class="b">{offer}</div></div><div class="c">{comments}</div>""",
+    "sections": """<div class="a">{menu}</div><div class="b"><h1>{title}</h1>{sections}
+        <div class="c">{comments}</div></div>""",
     "one big form": """<form><div class="with-sidebar"><div class="sidebar">{other}</div>
         <div><h1>{title}</h1>{body}</div></div></form>""",
 }
@@ -50,6 +54,8 @@ def page(dice, layout, paragraphs=None):
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
         menu="".join(f'<a href="/">{prose(dice, 2)}</a> ' for _ in range(dice.randint(2, 9))),
         comments="".join(f"<div><b>{prose(dice, 1)}</b><p>{text}</p></div>" for text in comments),
+        sections="".join(f"<section><p>{paragraph}</section>" for paragraph in paragraphs),
+        offer=dice.choice(["Buy one now", "Two for one", "Last chance"]),
         other=prose(dice, 8),
         legal=LEGAL,
     )
@@ -117,8 +123,9 @@ def test_copies_and_shared_paragraphs_stay_whole():
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
         ("plain &lt;text&gt; <![if x]>here</b></div>", "plain <text> here"),
         ("<nav>menu</nav><footer>imprint</footer><script>code", ""),
+        ("<title>a<b</title><p>&#" + "9" * 5000 + '; cut <a href="x', "\ufffd cut"),
     ],
-    ids=["spaces", "lists", "inline furniture", "depth", "stray markup", "no article"],
+    ids=["spaces", "lists", "inline furniture", "depth", "stray markup", "no article", "broken"],
 )
 def test_markup_becomes_lines(html, text):
     assert main_texts([html]) == [text]

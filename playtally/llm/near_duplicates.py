@@ -29,7 +29,7 @@ from playtally.llm.superminhash import band_hashes, shingle_set, signatures
 from playtally.llm.tables import pack, unpack
 from playtally.llm.union_find import LINKS, UnionFind, group_links
 from playtally.operators.lookup import Stored, lookup, store
-from playtally.sources.workspace import materialize
+from playtally.sources.workspace import materialize, scratch
 
 # In a block, a document weighs its shingles and this many more, which bounds their number too.
 _DOCUMENT_WEIGHT = 250
@@ -116,6 +116,14 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Stored:
     """The ``root`` of each ``doc_id`` that is not the least of its group."""
+    with scratch() as steps:
+        groups = group_links(_links(docs, sketches, similarity))
+        steps.keep_only(groups.rows)
+    return groups
+
+
+def _links(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough verified links to connect every group, by the four steps of this module."""
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     equal_sets = _shared_keys(linkable, "fingerprint", "doc_id")
     marked = lookup(linkable, equal_sets, ["fingerprint"], "left", spread=["doc_id"])
@@ -134,9 +142,9 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Sto
     )
     contested = _contested(materialize(_in_shared_buckets(placed, "group")), texts, similarity)
     links = copies.union(groups.rows)
-    if not contested.isEmpty():
-        links = links.union(_verify(_last_tiles(contested, similarity), texts, similarity))
-    return group_links(links)
+    if contested.isEmpty():
+        return links
+    return links.union(_verify(_last_tiles(contested, similarity), texts, similarity))
 
 
 def _shared_keys(rows: DataFrame, key: str, owner: str) -> DataFrame:

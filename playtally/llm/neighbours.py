@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.batches import map_rows
 from playtally.llm.quantiser import Quantiser, directions, norms, rescaled
+from playtally.operators.lookup import lookup, store
 from playtally.operators.ranking import highest_first, top_per_group
 from playtally.session import shuffle_partitions
 from playtally.sources.workspace import materialize
@@ -100,7 +101,7 @@ def nearest_neighbours(index: MultiIndex, queries: DataFrame, k: int = 5) -> Dat
         raise ValueError(f"k must be at least 1, got {k}")
     if index.quantiser is None:
         return queries.sparkSession.createDataFrame([], _NEIGHBOURS)
-    queries = materialize(_usable(queries).where(F.size("embedding") == index.dimension).distinct())
+    queries = _usable(queries).where(F.size("embedding") == index.dimension).distinct()
     quantiser, depth = index.quantiser, index.depth
     cell_rows, shard_rows = index.cell_rows, index.shard_rows
 
@@ -118,10 +119,9 @@ def nearest_neighbours(index: MultiIndex, queries: DataFrame, k: int = 5) -> Dat
                     break
             yield from ((shard, query_id, vector, found) for shard, found in visits.items())
 
-    blocks = queries.count() // _QUERIES_PER_BLOCK + 1
     # A query is few bytes but a long traversal, so they are spread by number and not by size.
     spread = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id")
-    found = _best_entries(index.entries, map_rows(spread, route, _VISITS), blocks, k)
+    found = _best_entries(index.entries, map_rows(spread, route, _VISITS), k)
     return found.select("query_id", "rank", "vec_id", "score")
 
 
@@ -167,7 +167,7 @@ def _depth_for(index: MultiIndex, trials: pa.Table, k: int, recall: float) -> in
         return ((shard, *query, None) for (shard,) in shards for query in vectors.items())
 
     visits = map_rows(spark.range(n_shards), everywhere, _VISITS)
-    truth = _best_entries(index.entries, visits, 1, k).groupBy("query_id")
+    truth = _best_entries(index.entries, visits, k).groupBy("query_id")
     depths = []
     for query_id, cells in truth.agg(F.collect_list("cell")).collect():
         first, second = index.quantiser.distances(rescaled(np.array([vectors[query_id]])))
@@ -177,10 +177,15 @@ def _depth_for(index: MultiIndex, trials: pa.Table, k: int, recall: float) -> in
     return int(np.quantile(depths, recall, method="higher")) if depths else index.depth
 
 
-def _best_entries(entries: DataFrame, visits: DataFrame, blocks: int, k: int) -> DataFrame:
+def _best_entries(entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     """Rerank each shard for each block of the queries that visit it, and merge the results."""
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    visits = materialize(visits)
+    blocks = F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks")
+    load = store(visits.groupBy("shard").agg(blocks))
+    block = F.pmod(F.xxhash64("query_id"), "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    entries = lookup(entries, load, ["shard"]).withColumn("block", every_block)
+    visits = lookup(visits, load, ["shard"], spread=["query_id"]).withColumn("block", block)
 
     def rerank(shard: pa.Table, visitors: pa.Table) -> pa.Table:
         found = list(_rerank(shard, visitors, k)) if shard.num_rows and visitors.num_rows else []
@@ -188,9 +193,9 @@ def _best_entries(entries: DataFrame, visits: DataFrame, blocks: int, k: int) ->
         return pa.Table.from_struct_array(pa.array(found, pa.struct(names.items())))
 
     found = (
-        entries.withColumn("block", every_block)
+        entries.drop("blocks")
         .groupBy("shard", "block")
-        .cogroup(visits.withColumn("block", block).groupBy("shard", "block"))
+        .cogroup(visits.drop("blocks").groupBy("shard", "block"))
         .applyInArrow(rerank, "query_id long, vec_id long, cell long, score double")
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"), F.max_by("cell", "score").alias("cell"))

@@ -27,7 +27,8 @@ def test_cells_are_traversed_by_rising_summed_distance():
 
 
 @pytest.mark.parametrize("spread, most_cells", [(0.3, 0.25), (100, 0.8)], ids=["clustered", "even"])
-def test_a_part_of_the_cells_holds_nearly_all_true_neighbours(spark, spread, most_cells):
+def test_a_part_of_the_cells_holds_nearly_all_neighbours(spark, monkeypatch, spread, most_cells):
+    monkeypatch.setattr("playtally.llm.neighbours._QUERIES_PER_BLOCK", 50)
     dice = np.random.default_rng(2)
     points = dice.normal(size=(40, 16)).repeat(100, axis=0) + spread * dice.normal(size=(4000, 16))
     index, found = search(

@@ -289,8 +289,14 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
                 sets = [shingle_set(text, similarity.shingle_words) for text in contents]
                 yield from _unite(np.array(groups), sets, similarity.min_percent).links()
 
-    seated = lookup(texts, seats, ["doc_id"]).select("tile", "group", F.col("text").cast("binary"))
-    return map_rows(seated.repartition("tile").sortWithinPartitions("tile", "group"), verify, LINKS)
+    plan = store(seats)
+    if plan.small:
+        seated = lookup(texts, plan, ["doc_id"])
+    else:
+        # The first of a huge group sits in all of its tiles, so its seats are salted.
+        seated = lookup(plan.rows, Stored(texts, small=False), ["doc_id"], spread=["tile"])
+    tiles = seated.select("tile", "group", F.col("text").cast("binary")).repartition("tile")
+    return map_rows(tiles.sortWithinPartitions("tile", "group"), verify, LINKS)
 
 
 def _unite(groups: np.ndarray, sets: list[np.ndarray], min_percent: int) -> UnionFind:

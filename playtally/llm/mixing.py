@@ -55,6 +55,8 @@ def mix(
     ``tokens`` counts a row's tokens, by default as words; rows without any are never taken. Rows
     with equal ``doc_id`` and ``text`` tie. If a leaf ends on them they share the rest equally,
     rounded down. Other columns pass through, unless they have one of the three names.
+
+    No text is shuffled, but ``docs`` is read twice, so store a costly ``token_count`` in it first.
     """
     if not levels or not max_epochs > 0 or (budget or 0) < 0:
         raise ValueError("mixing needs a level, a positive max_epochs and no negative budget")

@@ -1,5 +1,6 @@
 """Mixing: budgets worked out by hand, and the prefixes that fill them."""
 
+import os
 import random
 from collections import Counter
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.llm.mixing import Level, leaf_budgets, mix
+from playtally.llm.text import token_count
 from tests.llm.support import extras_survive, with_extras
 from tests.support import rows_of, tuples
 
@@ -68,6 +70,14 @@ def test_odd_rows(spark):
     assert extras_survive(mixed, "path leaf tokens")
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer's vocabulary")
+def test_budgets_can_be_in_the_tokens_of_a_tokenizer(spark):
+    tokens = token_count(F.col("text"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    docs = tuples(spark, [(1, "Hello, world!", "a"), (2, None, "a")], DOCS)
+    mixed = mix(docs, [Level(F.col("source"))], budget=7, tokens=tokens)
+    assert rows_of(mixed, "doc_id", "epoch", "tokens_taken") == [(1, 0, 4), (1, 1, 3)]
+
+
 def test_no_documents_and_wrong_weights(spark):
     assert mix(tuples(spark, [], DOCS), [Level(F.col("source"))]).collect() == []
     with pytest.raises(ValueError, match="weights"):

@@ -3,8 +3,12 @@
 A stage is a function of a session, the documents that the stage before it kept, and the data
 folder, which holds ``labels`` and ``benchmark``. All but the last return the columns they get.
 The operators' docstrings say what becomes of nulls, repeated rows and empty tables.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +18,14 @@ from playtally.llm.mixing import mix
 from playtally.llm.near_duplicates import without_near_duplicates
 from playtally.llm.recipe import mixture_levels, read_table, toxicity_model
 from playtally.llm.toxicity import without_toxic
+from playtally.session import open_session
 from playtally.sources.workspace import materialize, scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that compress like toxic ones. Without labels, all stay."""
-    return without_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the documents that compress like the folder's toxic ones. Without labels, all stay."""
+    labelled = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    return without_toxic(docs, toxicity_model(*labelled))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = tables.keep_only(materialize(stage(spark, docs, sf_dir)))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="an unused path for the mixture")
+    args = parser.parse_args()
+    run(open_session("corpus pipeline"), args.data).write.parquet(args.output)

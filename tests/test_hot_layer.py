@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playtally.sources.topics import CATCH_UP, FolderTopic, Intake
+from playtally.streaming.archive import archive_plays
 from playtally.streaming.hot_layer import run_hot_layer
 from playtally.streaming.trending import TopBoard
 from tests.support import message_frame, play
@@ -19,14 +20,21 @@ class Interrupted(threading.Event):
 
 
 @pytest.fixture
-def run(spark, tmp_path):
-    topic = FolderTopic(spark, f"{tmp_path}/topics")
+def run(spark, tmp_path, monkeypatch):
+    """Runs the application, and checks at the end that its archive, in its own session, stopped."""
+    topic, archives = FolderTopic(spark, f"{tmp_path}/topics"), []
+
+    def start_archive(*arguments):
+        archives.append(archive_plays(*arguments))
+        return archives[-1]
 
     def publish_and_run(plays, intake, **settings):
         topic.publish(message_frame(spark, plays))
         run_hot_layer(topic, f"{tmp_path}/lake", f"{tmp_path}/trending", intake, **settings)
 
-    return publish_and_run
+    monkeypatch.setattr("playtally.streaming.hot_layer.archive_plays", start_archive)
+    yield publish_and_run
+    assert archives and not any(archive.isActive for archive in archives)
 
 
 def test_the_top_ten_is_shown_whole_after_each_trigger(run, capsys):

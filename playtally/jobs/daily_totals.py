@@ -88,6 +88,7 @@ class DailyTotals:
         increments = self.journal.read([(run, "increments")])
         for (day,) in sorted(increments.select("arrival_date").distinct().collect()):
             increment = increments.where(F.col("arrival_date") == day)
+            # The run's number followed by the day's rises from change to change.
             self.table.merge(increment, f"arrivals-{run}{day.toordinal():07}", _add_up)
 
 

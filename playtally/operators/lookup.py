@@ -21,6 +21,10 @@ class Stored:
     rows: DataFrame
     small: bool
 
+    def within(self, rows: DataFrame) -> "Stored":
+        """As ``store``, for ``rows`` that cannot exceed this table; if it is small, so are they."""
+        return Stored(rows, small=True) if self.small else store(rows)
+
 
 def store(rows: DataFrame) -> Stored:
     """Write ``rows`` to the shared working folder, and measure them."""

@@ -1,13 +1,7 @@
 """Column expressions over texts."""
 
-from collections.abc import Callable
-from pathlib import Path
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from playtally.llm.batches import map_texts
 
 
 def plain_words(text: Column) -> Column:
@@ -19,23 +13,3 @@ def plain_words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space. Null has none."""
     return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+")))
-
-
-def token_count(text: Column, tokenizer_file: str) -> Column:
-    """The number of tokens under a ``tokenizers`` JSON file, which is read here and sent along.
-
-    Null has none, and the spelling of a special token counts as ordinary text.
-    """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-
-    def prepare() -> Callable:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
-        return lambda texts: [
-            len(tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False))
-            for data in texts
-        ]
-
-    return map_texts(text, prepare, "long")

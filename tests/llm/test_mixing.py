@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.llm.mixing import Level, leaf_budgets, mix
-from playtally.llm.text import token_count
+from playtally.llm.tokens import token_count
 from tests.llm.support import extras_survive, with_extras
 from tests.support import rows_of, tuples
 

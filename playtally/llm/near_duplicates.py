@@ -131,20 +131,17 @@ def _links(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
     entries = marked.where("first IS NULL OR doc_id = first").select(
         "doc_id", "n_shingles", F.explode("buckets").alias("bucket")
     )
-    members = materialize(_in_shared_buckets(entries, "doc_id").distinct())
-    candidates = members.select("doc_id").distinct()
+    buckets = _Buckets(entries, similarity)
+    candidates = buckets.members.within(buckets.members.rows.select("doc_id").distinct())
     texts = lookup(docs.select(_doc_id(), "text"), candidates, ["doc_id"], "left_semi")
     texts = materialize(texts.dropna().distinct())
 
-    groups = group_links(_verify(_first_tiles(members, similarity), texts, similarity))
-    placed = lookup(members, groups, ["doc_id"], "left").select(
-        "bucket", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("group")
-    )
-    contested = _contested(materialize(_in_shared_buckets(placed, "group")), texts, similarity)
+    groups = group_links(_verify(buckets.first_seats(), texts, similarity))
+    contested = buckets.contested(groups, texts)
     links = copies.union(groups.rows)
     if contested.isEmpty():
         return links
-    return links.union(_verify(_last_tiles(contested, similarity), texts, similarity))
+    return links.union(_verify(buckets.last_seats(contested), texts, similarity))
 
 
 def _shared_keys(rows: DataFrame, key: str, owner: str) -> DataFrame:
@@ -155,20 +152,94 @@ def _shared_keys(rows: DataFrame, key: str, owner: str) -> DataFrame:
     return totals.where("first < last").drop("last")
 
 
-def _in_shared_buckets(entries: DataFrame, owner: str) -> DataFrame:
-    return lookup(entries, _shared_keys(entries, "bucket", owner), ["bucket"], spread=["doc_id"])
-
-
-def _contested(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of open buckets, less those of crowded ones that no other group can link to."""
-    in_crowd = F.col("rows") > similarity.crowd
-    crowded = members.where(in_crowd)
-    if crowded.isEmpty():
-        return members
-    docs = lookup(texts, crowded.select("doc_id", "group").distinct(), ["doc_id"])
-    thinned = lookup(crowded, _sharing_enough(docs, similarity), ["doc_id"], "left_semi")
-    staying = members.where(~in_crowd).unionByName(thinned).drop("first", "rows")
-    return materialize(_in_shared_buckets(staying, "group"))
+class _Buckets:
+    """The ``members`` of the buckets with several documents, and their seats in tiles."""
+
+    def __init__(self, entries: DataFrame, similarity: Similarity):
+        shared = _shared_keys(entries, "bucket", "doc_id")
+        self.members = store(lookup(entries, shared, ["bucket"], spread=["doc_id"]).distinct())
+        self.similarity = similarity
+
+    def first_seats(self) -> Stored:
+        """Seat each document with the one that is first in most of its buckets."""
+        choices = (
+            self.members.rows.where("doc_id > first")
+            .repartition("doc_id")
+            .groupBy("doc_id", "first")
+            .agg(F.count("*").alias("bands"), F.max("n_shingles").alias("n_shingles"))
+            .groupBy("doc_id")
+            .agg(
+                F.min(F.struct(-F.col("bands"), "first"))["first"].alias("anchor"),
+                F.max("n_shingles").alias("n_shingles"),
+            )
+        )
+        seats = self._in_blocks(choices).select(
+            F.xxhash64("anchor", "block").alias("tile"),
+            F.explode(F.array("anchor", "doc_id")).alias("doc_id"),
+        )
+        return self.members.within(seats.distinct().withColumn("group", F.col("doc_id")))
+
+    def contested(self, groups: Stored, texts: DataFrame) -> DataFrame:
+        """The members of open buckets, less those of crowded ones that can have no new link."""
+        placed = lookup(self.members.rows, groups, ["doc_id"], "left")
+        members = self._open(placed.withColumn("group", F.coalesce("root", "doc_id")))
+        in_crowd = F.col("rows") > self.similarity.crowd
+        crowded = members.where(in_crowd)
+        if crowded.isEmpty():
+            return members
+        names = self.members.within(crowded.select("doc_id", "group").distinct())
+        sharing = _sharing_enough(lookup(texts, names, ["doc_id"]), self.similarity)
+        thinned = lookup(crowded, sharing, ["doc_id"], "left_semi")
+        return self._open(members.where(~in_crowd).unionByName(thinned))
+
+    def last_seats(self, contested: DataFrame) -> Stored:
+        """Seat the contested members so that any two of one bucket and two groups share a tile.
+
+        A large group has blocks of its own, which need not meet each other. The other documents
+        gather by the least group that they meet, so that neighbours mostly share a block.
+        """
+        docs = contested.groupBy("doc_id", "group").agg(
+            F.min("first").alias("first"), F.max("n_shingles").alias("n_shingles")
+        )
+        apart = F.col("blocks") > 1
+        anchor = F.xxhash64(apart, F.when(apart, F.col("group")).otherwise(F.col("first")))
+        anchored = self._with_blocks(docs, "group").select(
+            "doc_id", "n_shingles", apart.alias("apart"), anchor.alias("anchor")
+        )
+        homes = self._in_blocks(anchored).drop("n_shingles")
+        located = lookup(contested.select("bucket", "doc_id", "group"), homes, ["doc_id"])
+        anchors = located.select(
+            "bucket", F.col("anchor").alias("other"), F.col("blocks").alias("other_blocks")
+        )
+        meetings = (
+            lookup(located, self.members.within(anchors.distinct()), ["bucket"], spread=["doc_id"])
+            .where("NOT apart OR other != anchor")
+            .drop("bucket")
+            .distinct()
+            .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        )
+        sides = F.xxhash64("anchor", "block"), F.xxhash64("other", "other_block")
+        tile = F.xxhash64(F.least(*sides), F.greatest(*sides))
+        return store(meetings.select(tile.alias("tile"), "doc_id", "group"))
+
+    def _open(self, members: DataFrame) -> DataFrame:
+        """The members of the buckets that span several groups."""
+        members = members.select("bucket", "doc_id", "n_shingles", "group")
+        mixed = self.members.within(_shared_keys(members, "bucket", "group"))
+        return materialize(lookup(members, mixed, ["bucket"], spread=["doc_id"]))
+
+    def _with_blocks(self, docs: DataFrame, key: str) -> DataFrame:
+        """Add the number of ``blocks`` that the documents of each ``key`` fill."""
+        weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
+        blocks = F.least(F.ceil(weight / self.similarity.block_shingles), F.count("*"))
+        large = docs.groupBy(key).agg(blocks.alias("blocks")).where("blocks > 1")
+        sized = lookup(docs, self.members.within(large), [key], "left", spread=["doc_id"])
+        return sized.fillna({"blocks": 1})
+
+    def _in_blocks(self, docs: DataFrame) -> DataFrame:
+        """Deal the documents of each ``anchor`` to one ``block`` each of its ``blocks``."""
+        block = F.pmod(F.xxhash64("doc_id"), "blocks")
+        return self._with_blocks(docs, "anchor").withColumn("block", block)
 
 
 def _sharing_enough(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -200,86 +271,19 @@ def _sharing_enough(docs: DataFrame, similarity: Similarity) -> DataFrame:
     packed = map_rows(rows, pack_batches, schema, rows_at_once=1)
     batches = materialize(packed.withColumn("batch", F.monotonically_increasing_id()))
     entries = F.posexplode(F.arrays_zip(*fields[3:])).alias("code", "entry")
-    postings = materialize(batches.select("batch", entries).select("batch", "code", "entry.*"))
-    spans = postings.groupBy("shingle").agg((F.min("first") < F.max("last")).alias("shared"))
+    postings = store(batches.select("batch", entries).select("batch", "code", "entry.*"))
+    spans = postings.rows.groupBy("shingle").agg((F.min("first") < F.max("last")).alias("shared"))
+    shared = postings.within(spans.where("shared"))
     found = (
-        lookup(postings, spans.where("shared"), ["shingle"], "left_semi", spread=["batch"])
+        lookup(postings.rows, shared, ["shingle"], "left_semi", spread=["batch"])
         .groupBy("batch")
         .agg(F.collect_list("code").alias("shared"))
     )
-    answered = lookup(batches, found, ["batch"]).select(*fields[:3], "shared")
+    answered = lookup(batches, postings.within(found), ["batch"]).select(*fields[:3], "shared")
     return map_rows(answered, count_shared, "doc_id long", rows_at_once=1)
 
 
-def _large(docs: DataFrame, key: str, similarity: Similarity) -> DataFrame:
-    """Each ``key`` whose documents fill more than one block, with its number of ``blocks``."""
-    blocks = F.ceil(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / similarity.block_shingles)
-    return docs.groupBy(key).agg(F.least(blocks, F.count("*")).alias("blocks")).where("blocks > 1")
-
-
-def _in_blocks(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the documents of each ``anchor`` to one ``block`` each of its ``blocks``."""
-    sized = lookup(docs, _large(docs, "anchor", similarity), ["anchor"], "left", spread=["doc_id"])
-    return sized.fillna({"blocks": 1}).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-
-
-def _first_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat each document with the one that is first in most of its buckets."""
-    choices = (
-        members.where("doc_id > first")
-        .repartition("doc_id")
-        .groupBy("doc_id", "first")
-        .agg(F.count("*").alias("bands"), F.max("n_shingles").alias("n_shingles"))
-        .groupBy("doc_id")
-        .agg(
-            F.min(F.struct(-F.col("bands"), "first"))["first"].alias("anchor"),
-            F.max("n_shingles").alias("n_shingles"),
-        )
-    )
-    seats = _in_blocks(materialize(choices), similarity).select(
-        F.xxhash64("anchor", "block").alias("tile"),
-        F.explode(F.array("anchor", "doc_id")).alias("doc_id"),
-    )
-    return seats.distinct().withColumn("group", F.col("doc_id"))
-
-
-def _last_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat the members of open buckets so that any two of one bucket and two groups share a tile.
-
-    A large group has blocks of its own, which need not meet each other. The other documents
-    gather by the least group that they meet, so that neighbours mostly share a block.
-    """
-    docs = materialize(
-        members.groupBy("doc_id", "group").agg(
-            F.min("first").alias("first"), F.max("n_shingles").alias("n_shingles")
-        )
-    )
-    apart = F.col("blocks").isNotNull()
-    large_groups = _large(docs, "group", similarity)
-    anchored = lookup(docs, large_groups, ["group"], "left", spread=["doc_id"]).select(
-        "doc_id",
-        "n_shingles",
-        apart.alias("apart"),
-        F.xxhash64(apart, F.when(apart, F.col("group")).otherwise(F.col("first"))).alias("anchor"),
-    )
-    homes = _in_blocks(anchored, similarity).drop("n_shingles")
-    located = lookup(members.select("bucket", "doc_id", "group"), homes, ["doc_id"])
-    anchors = located.select(
-        "bucket", F.col("anchor").alias("other"), F.col("blocks").alias("other_blocks")
-    )
-    meetings = (
-        lookup(located, anchors.distinct(), ["bucket"], spread=["doc_id"])
-        .where("NOT apart OR other != anchor")
-        .drop("bucket")
-        .distinct()
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
-    )
-    sides = F.xxhash64("anchor", "block"), F.xxhash64("other", "other_block")
-    tile = F.xxhash64(F.least(*sides), F.greatest(*sides))
-    return meetings.select(tile.alias("tile"), "doc_id", "group")
-
-
-def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(seats: Stored, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``LINKS`` that join the groups whose documents are similar enough within a ``tile``."""
 
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -289,12 +293,11 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
                 sets = [shingle_set(text, similarity.shingle_words) for text in contents]
                 yield from _unite(np.array(groups), sets, similarity.min_percent).links()
 
-    plan = store(seats)
-    if plan.small:
-        seated = lookup(texts, plan, ["doc_id"])
+    if seats.small:
+        seated = lookup(texts, seats, ["doc_id"])
     else:
         # The first of a huge group sits in all of its tiles, so its seats are salted.
-        seated = lookup(plan.rows, Stored(texts, small=False), ["doc_id"], spread=["tile"])
+        seated = lookup(seats.rows, Stored(texts, small=False), ["doc_id"], spread=["tile"])
     tiles = seated.select("tile", "group", F.col("text").cast("binary")).repartition("tile")
     return map_rows(tiles.sortWithinPartitions("tile", "group"), verify, LINKS)
 

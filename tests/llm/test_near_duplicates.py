@@ -79,7 +79,7 @@ def test_copies_and_common_passages_cost_work_in_proportion(spark, monkeypatch):
     verify, seated = near_duplicates._verify, []
 
     def counting(seats, *others):
-        seated.append(seats.count())
+        seated.append(seats.rows.count())
         return verify(seats, *others)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)

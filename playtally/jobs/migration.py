@@ -10,6 +10,8 @@ from playtally.sources.storage import Storage
 from playtally.sources.table import Table, change_of
 from playtally.streaming.archive import checkpoint_of
 
+_WITHHELD = "metadata-withheld"
+
 
 def move_lake(spark: SparkSession, source: str, target: str) -> None:
     """Copy the committed plays and the checkpoint of a stopped stream's lake to ``target``.
@@ -29,13 +31,15 @@ def move_lake(spark: SparkSession, source: str, target: str) -> None:
     trigger, plays = last_archived_trigger(spark, source), read_lake(spark, source)
     if storage.settle(f"{target}/{MOVED_AT}", str(trigger)) != str(trigger):
         raise ValueError(f"{source} has grown since the move began; stop its stream and move anew")
-    if trigger >= 0:
-        Table(spark, target, LAKE_SCHEMA, FOLDER_COLUMNS).append(plays, change_of(trigger))
-    draft = f"{target}/_drafts/{uuid.uuid4().hex}"
-    storage.copy_in(checkpoint_of(source), draft)
+
+    # No stream starts on a checkpoint without metadata, so that gets its name back last.
+    if not storage.exists(f"{checkpoint}/{_WITHHELD}"):
+        draft = f"{target}/_drafts/{uuid.uuid4().hex}"
+        storage.copy_in(checkpoint_of(source), draft)
+        storage.move(f"{draft}/metadata", f"{draft}/{_WITHHELD}")
+        storage.move(draft, checkpoint)
+    change = change_of(trigger) if trigger >= 0 else "move"
+    Table(spark, target, LAKE_SCHEMA, FOLDER_COLUMNS).append(plays, change)
     if last_archived_trigger(spark, source) != trigger:
         raise ValueError(f"the stream of {source} is still running; stop it and move anew")
-    # A stream starts only once the checkpoint has its metadata, so that comes last.
-    for name in sorted(storage.find(draft), key="metadata".__eq__):
-        if name == "metadata" or not storage.exists(f"{checkpoint}/{name}"):
-            storage.move(f"{draft}/{name}", f"{checkpoint}/{name}")
+    storage.move(f"{checkpoint}/{_WITHHELD}", f"{checkpoint}/metadata")

@@ -285,7 +285,7 @@ def test_a_stream_carries_on_in_a_moved_lake(spark, tmp_path, topic, lake, monke
     forget_last_commit(lake, "_checkpoint/commits")
     moved = f"{tmp_path}/moved"
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(Storage, "copy_in")
+        patch.delattr(Storage, "move_data")
         move_lake(spark, lake, moved)
     with pytest.raises(ValueError, match="cut short"):
         catch_up_lake(topic, moved)

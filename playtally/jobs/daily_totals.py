@@ -73,7 +73,10 @@ class DailyTotals:
         if tallies.where("fresh > 0").isEmpty():
             return
 
-        increments = _totals(decode_plays(marked.where(is_new)), "arrival_date")
+        # A live topic may have grown since it was tallied; that part is for the next run.
+        limits = tallies.select(*_MARKED, F.col("last_offset").alias("new_offset"))
+        tallied = marked.where(is_new).join(limits, _MARKED).where("msg_offset <= new_offset")
+        increments = _totals(decode_plays(tallied), "arrival_date")
         new_marks = tallies.withColumn("messages", F.col("messages") + F.col("fresh"))
         parts = {"increments": increments, "marks": new_marks}
         entry = stack(*[rows.withColumn("part", F.lit(part)) for part, rows in parts.items()])

@@ -37,7 +37,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     hosted = pages.select(
         F.xxhash64(host_of(F.col("url"))).alias("host"),
         "page_id",
-        "url",
+        F.col("url").cast("binary"),
         F.coalesce("html", F.lit("")).cast("binary").alias("html"),
     )
     lane_pages = max(cohort_pages, pages.count() // _MAX_SPLIT_HOSTS)
@@ -63,7 +63,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
                 yield from zip(page_ids, urls, texts)
 
     schema = StructType([dealt.schema["page_id"], dealt.schema["url"]]).add("text", "string")
-    return map_rows(dealt, extract, schema)
+    return map_rows(dealt, extract, schema).withColumn("url", F.col("url").cast("string"))
 
 
 def _cohorts(rows: Iterator[tuple], cohort_pages: int) -> Iterator[list[tuple]]:

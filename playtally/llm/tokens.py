@@ -4,7 +4,6 @@ from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playtally.llm.batches import map_texts

@@ -10,7 +10,8 @@ end up connected, compared, or proven too different, yet no bucket is expanded i
    have too many shingles which no other group has. That clears buckets made by a common passage.
 4. The rest are cut into blocks, and blocks that meet in a bucket are compared, two to a tile.
 
-A tile is of bounded size, is verified on full sets, and returns only a spanning forest.
+A tile is of bounded size, is verified on full sets, and returns only a spanning forest. Only
+the last step can take quadratic work, for many documents that all just miss each other.
 """
 
 from collections.abc import Iterator
@@ -145,9 +146,12 @@ def _links(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
 
 
 def _shared_keys(rows: DataFrame, key: str, owner: str) -> DataFrame:
-    """Each ``key`` that has more than one ``owner``, with the ``first`` and all their ``rows``."""
+    """Each ``key`` with several of ``owner``: the ``first``, its ``rows`` and ``smallest`` set."""
     totals = rows.groupBy(key).agg(
-        F.min(owner).alias("first"), F.max(owner).alias("last"), F.count("*").alias("rows")
+        F.min(owner).alias("first"),
+        F.max(owner).alias("last"),
+        F.count("*").alias("rows"),
+        F.min("n_shingles").alias("smallest"),
     )
     return totals.where("first < last").drop("last")
 
@@ -156,7 +160,7 @@ class _Buckets:
     """The ``members`` of the buckets with several documents, and their seats in tiles."""
 
     def __init__(self, entries: DataFrame, similarity: Similarity):
-        shared = _shared_keys(entries, "bucket", "doc_id")
+        shared = _shared_keys(entries, "bucket", "doc_id").select("bucket", "first")
         self.members = store(lookup(entries, shared, ["bucket"], spread=["doc_id"]).distinct())
         self.similarity = similarity
 
@@ -189,8 +193,12 @@ class _Buckets:
             return members
         names = self.members.within(crowded.select("doc_id", "group").distinct())
         sharing = _sharing_enough(lookup(texts, names, ["doc_id"]), self.similarity)
-        thinned = lookup(crowded, sharing, ["doc_id"], "left_semi")
-        return self._open(members.where(~in_crowd).unionByName(thinned))
+        # At best, all that a document shares is in the smallest set of its bucket.
+        least_union = F.col("n_shingles") + F.col("smallest") - F.col("shared")
+        thinned = lookup(crowded, sharing, ["doc_id", "n_shingles"]).where(
+            100 * F.col("shared") >= self.similarity.min_percent * least_union
+        )
+        return self._open(members.where(~in_crowd).union(thinned.select(*members.columns)))
 
     def last_seats(self, contested: DataFrame) -> Stored:
         """Seat the contested members so that any two of one bucket and two groups share a tile.
@@ -243,7 +251,7 @@ class _Buckets:
 
 
 def _sharing_enough(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc_id`` with ``min_percent`` of its shingles in other groups too, as a link needs.
+    """The documents whose shingles ``shared`` with other groups are enough for a link.
 
     These documents are much alike. So each task packs its own into batches over a common
     vocabulary, and a shingle is looked up once per batch instead of once per document.
@@ -263,7 +271,7 @@ def _sharing_enough(docs: DataFrame, similarity: Similarity) -> DataFrame:
             holders = np.repeat(np.arange(len(sizes)), sizes)[np.isin(codes, shared)]
             for doc_id, size, count in zip(doc_ids, sizes, np.bincount(holders)):
                 if 100 * count >= similarity.min_percent * size:
-                    yield (doc_id,)
+                    yield doc_id, size, count
 
     fields = "doc_ids", "sizes", "codes", "shingle", "first", "last"
     schema = ", ".join(f"{field} array<long>" for field in fields)
@@ -280,7 +288,8 @@ def _sharing_enough(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.collect_list("code").alias("shared"))
     )
     answered = lookup(batches, postings.within(found), ["batch"]).select(*fields[:3], "shared")
-    return map_rows(answered, count_shared, "doc_id long", rows_at_once=1)
+    counts = "doc_id long, n_shingles long, shared long"
+    return map_rows(answered, count_shared, counts, rows_at_once=1)
 
 
 def _verify(seats: Stored, texts: DataFrame, similarity: Similarity) -> DataFrame:

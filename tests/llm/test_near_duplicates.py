@@ -75,7 +75,7 @@ def test_copies_and_common_passages_cost_work_in_proportion(spark, monkeypatch):
     dice = random.Random(4)
     base, passage = words(dice, 200), words(dice, 70)
     texts = [edited(dice, base, 1) for _ in range(1000)] + [edited(dice, base, 6)]
-    texts += [passage + words(dice, 25) for _ in range(1000)]
+    texts += [passage + words(dice, 12) for _ in range(1000)]
     verify, seated = near_duplicates._verify, []
 
     def counting(seats, *others):

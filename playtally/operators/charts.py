@@ -65,7 +65,7 @@ def fair_weekly_chart(plays: DataFrame, daily_limit: int = 3, size: int = CHART_
     all_plays = materialize(_by_week(plays).groupBy(*_WEEKLY_SONG).agg(row_count("play_count")))
     ordinary = with_position(all_plays, ["week_start"], _chart_order(), "ordinary_rank")
     return join_null_safe(entries, ordinary, _WEEKLY_SONG).select(
-        "week_start", "rank", *NAME, "counted_plays", "ordinary_rank"
+        "week_start", "rank", *NAME, "counted_plays", F.col("ordinary_rank").cast("int")
     )
 
 

@@ -12,11 +12,13 @@ from playtally.sources.workspace import materialize
 # The session setting for the greatest size of a stored table that one task may hold.
 SMALL_TABLE_BYTES = "spark.playtally.smallTableBytes"
 _DEFAULT_SMALL_TABLE_BYTES = 8 << 20
+# Regular rows compress to almost nothing, but not in memory, so each counts as at least this.
+_LEAST_ROW_BYTES = 4
 
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows in the shared working folder, and whether their files are small enough to broadcast."""
+    """Rows in the shared working folder, and whether they are small enough to broadcast."""
 
     rows: DataFrame
     small: bool
@@ -27,11 +29,11 @@ class Stored:
 
 
 def store(rows: DataFrame) -> Stored:
-    """Write ``rows`` to the shared working folder, and measure them."""
+    """Write ``rows`` to the shared working folder, and measure their bytes and their number."""
     stored = materialize(rows)
     size = int(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    limit = rows.sparkSession.conf.get(SMALL_TABLE_BYTES, str(_DEFAULT_SMALL_TABLE_BYTES))
-    return Stored(stored, size <= int(limit))
+    limit = int(rows.sparkSession.conf.get(SMALL_TABLE_BYTES, str(_DEFAULT_SMALL_TABLE_BYTES)))
+    return Stored(stored, size <= limit and stored.count() * _LEAST_ROW_BYTES <= limit)
 
 
 def lookup(

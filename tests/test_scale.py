@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators import flow, sessions
+from playtally.operators.lookup import SMALL_TABLE_BYTES, store
 from playtally.operators.ranking import with_position
 from playtally.operators.sequences import exact_medians
 from playtally.plans import all_queries
@@ -118,6 +119,14 @@ def test_plans_force_no_broadcast_and_stay_in_the_jvm(spark, awkward_dir, capsys
     assert not any(node in plan for node in ("Broadcast", "CartesianProduct", "Python"))
 
 
+def test_many_rows_are_not_broadcast_however_well_they_compress(spark):
+    def alike(rows):
+        return store(spark.range(rows, numPartitions=1).select(F.lit("S1").alias("song_id")))
+
+    with overriding(spark, {SMALL_TABLE_BYTES: "100000"}):
+        assert alike(25_000).small and not alike(25_001).small
+
+
 def test_a_chart_reads_its_own_columns_and_cuts_before_the_shuffle(spark, awkward_dir, capsys):
     plan = physical_plan(all_queries()["chart_runs"](spark, awkward_dir), capsys)
     assert "ReadSchema: struct<title:string,artist:string,event_time:timestamp>" in plan

@@ -134,8 +134,13 @@ def mark_contaminated(
 def without_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged and with their repeats, that overlap no benchmark item."""
-    found = benchmark_overlaps(docs, benchmark, rule).select(*ROW_KEYS).distinct()
+    """The rows of ``docs``, unchanged and with their repeats, that overlap no benchmark item.
+
+    The items are searched for under one id. A passage that thousands of them share, such as an
+    instruction, then gives one row for a document that has it, and not one for each item.
+    """
+    items = benchmark.select(F.lit(0).alias("item_id"), "text")
+    found = benchmark_overlaps(docs, items, rule).select(*ROW_KEYS)
     return unpack(lookup(pack(docs, *row_keys()), found, ROW_KEYS, "left_anti"))
 
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from playtally.llm import decontamination
 from playtally.llm.decontamination import (
     OverlapRule,
     benchmark_overlaps,
@@ -70,6 +71,22 @@ def test_each_odd_row_is_judged_by_its_own_text(spark):
     assert clean == [row for row in rows if row[1] != item]
 
 
+def test_a_passage_that_all_items_share_gives_one_row_per_dropped_document(spark, monkeypatch):
+    dice, rows = random.Random(5), []
+    instruction = prose(dice, 20)
+
+    def counting(*arguments):
+        overlaps = benchmark_overlaps(*arguments)
+        rows.append(overlaps.count())
+        return overlaps
+
+    monkeypatch.setattr(decontamination, "benchmark_overlaps", counting)
+    items = benchmark(spark, [f"{instruction} {prose(dice, 15)}" for _ in range(200)])
+    docs = documents(spark, ["clean", *[f"{prose(dice, 9)} {instruction}" for _ in range(50)]])
+    assert rows_of(without_contaminated(docs, items)) == [(0, "clean")]
+    assert rows == [50]
+
+
 def test_empty_tables(spark):
     item = prose(random.Random(4), 20)
     assert without_contaminated(documents(spark, [item]), benchmark(spark, [])).count() == 1

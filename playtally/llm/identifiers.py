@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 from string import ascii_lowercase, digits
@@ -17,11 +18,27 @@ _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), r
 # The octets that are written with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
-# The order of a date's fields, by their separator.
+_MONTHS = (
+    "January February March April May June July August September October November December".split()
+)
+_MONTH_NUMBERS = {name[:3]: number for number, name in enumerate(_MONTHS, 1)}
+# The ways of writing a date, each also without leading zeros. Of several that fit, the first holds.
+_PADDED_LAYOUTS = (
+    "{year}-{month:02}-{day:02}",
+    "{year}/{month:02}/{day:02}",
+    "{month:02}/{day:02}/{year}",
+    "{day:02}/{month:02}/{year}",
+    "{day:02}.{month:02}.{year}",
+    "{day:02}-{month:02}-{year}",
+    "{month:02}-{day:02}-{year}",
+    "{day:02} {month_name:.3} {year}",
+    "{day:02} {month_name} {year}",
+    "{month_name:.3} {day:02}, {year}",
+    "{month_name} {day:02}, {year}",
+)
 _DATE_FIELDS = {
-    "-": ("year", "month", "day"),
-    "/": ("month", "day", "year"),
-    ".": ("day", "month", "year"),
+    layout: re.findall("year|month|day", layout)
+    for layout in (*_PADDED_LAYOUTS, *[padded.replace(":02", "") for padded in _PADDED_LAYOUTS])
 }
 
 
@@ -103,28 +120,35 @@ def _other_ipv4(value: str, permute: Permute) -> str:
     return ".".join(map(str, others))
 
 
-def _date_separator(value: str) -> str:
-    return value.strip(digits)[0]
+def _write_date(day: date, layout: str) -> str:
+    name = _MONTHS[day.month - 1]
+    return layout.format(year=day.year, month=day.month, day=day.day, month_name=name)
 
 
-def _day_number(value: str) -> int:
-    """The ordinal of a written date, or 0 if the calendar has no such day."""
-    separator = _date_separator(value)
-    fields = dict(zip(_DATE_FIELDS[separator], map(int, value.split(separator))))
-    try:
-        return date(**fields).toordinal()
-    except ValueError:
-        return 0
+def _read_date(value: str) -> tuple[date, str] | None:
+    """The day that ``value`` names and its layout, if the calendar has such a day."""
+    parts = re.findall(r"\w+", value)
+    numbers = [int(part) if part.isdigit() else _MONTH_NUMBERS[part[:3]] for part in parts]
+    for layout, fields in _DATE_FIELDS.items():
+        with suppress(ValueError):
+            day = date(**dict(zip(fields, numbers)))
+            if day.toordinal() in _DAYS and _write_date(day, layout) == value:
+                return day, layout
+    return None
 
 
 def _is_date(value: str) -> bool:
-    return _day_number(value) in _DAYS
+    return _read_date(value) is not None
 
 
 def _other_date(value: str, permute: Permute) -> str:
-    day = date.fromordinal(*permute([_day_number(value)], [_DAYS], "date"))
-    separator = _date_separator(value)
-    return separator.join(f"{getattr(day, field):02}" for field in _DATE_FIELDS[separator])
+    """The next day in the secret order that is as long in this layout, and is read in it too."""
+    day, layout = _read_date(value)
+    while True:
+        day = date.fromordinal(*permute([day.toordinal()], [_DAYS], "date"))
+        other = _write_date(day, layout)
+        if len(other) == len(value) and _read_date(other) == (day, layout):
+            return other
 
 
 def _is_email(value: str) -> bool:
@@ -157,7 +181,11 @@ _CARD = _whole(
 )
 _SSN = _whole(r"\d{3}-\d\d-\d{4}")
 _IPV4 = _whole(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)")
-_DATE = re.compile(r"(?<![0-9A-Za-z])(?a:\d{4}-\d\d-\d\d|\d\d([/.])\d\d\1\d{4})(?![0-9])")
+_MONTH = f"(?:{'|'.join(_MONTH_NUMBERS)})[a-z]{{0,6}}"
+_DATE = re.compile(
+    r"(?<![0-9A-Za-z])(?a:\d{4}([/-])\d\d?\1\d\d?|\d\d?([/.-])\d\d?\2\d{4}"
+    rf"|\d\d? {_MONTH} \d{{4}}|{_MONTH} \d\d?, \d{{4}})(?![0-9])"
+)
 _PHONE = _whole(
     r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
     r"\+1(?:[ .-]?\d){10}",
@@ -177,7 +205,9 @@ FORMATS = {
 # Every identifier holds one of these characters, and starts at most 64 characters before it.
 TELLTALE = re.compile("[0-9@]")
 _LOOK_BACK = 64
-_POSSIBLE_START = re.compile(r"(?<!\w)\w[\w.%+-]*@|[+(]|[A-Z]{2}[0-9]|(?<![0-9A-Za-z])[0-9]")
+_POSSIBLE_START = re.compile(
+    rf"(?<!\w)\w[\w.%+-]*@|[+(]|(?:[A-Z][A-Z]|{_MONTH} |(?<![0-9A-Za-z]))[0-9]"
+)
 
 
 def find_identifiers(text: str) -> Iterator[tuple[str, int, int]]:

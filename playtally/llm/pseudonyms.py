@@ -23,10 +23,12 @@ def pseudonymise(docs: DataFrame, secret: bytes) -> DataFrame:
     """Every row of ``docs`` with the identifiers in its ``text`` replaced, and their ``spans``.
 
     Replaced are card numbers that pass the Luhn test, IBANs with the right check digits, possible
-    US social security numbers, IPv4 addresses, phone numbers, numeric dates from 1900 to 2099 and
-    the mailboxes of e-mail addresses. A pseudonym passes the same test, is never its own value,
-    and keeps the length, separators and capitals, as well as the card network, country, dialling
-    zone or mail domain. One value in two spellings gets one pseudonym in those two spellings.
+    US social security numbers, IPv4 addresses, phone numbers, dates from 1900 to 2099 (in digits
+    or with an English month) and the mailboxes of e-mail addresses. A pseudonym passes the same
+    test, is never its own value, and keeps the length, separators and capitals, as well as the
+    card network, country, dialling zone or mail domain. One value in two spellings gets one
+    pseudonym in those two spellings, except where a date's spelling fits only some days:
+    ``3/4/2020``, ``31/12/2020`` and ``4 March 2020`` each stay among the days written like them.
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points from 0. A null text
     stays null, and has no spans. Rows are independent, so repeated ones stay repeated. Other

@@ -1,6 +1,8 @@
 """Pseudonyms. Every number, address and secret here is made up for the test."""
 
 import re
+from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -86,6 +88,34 @@ def test_pseudonyms_are_valid_and_keep_their_format(spark):
     assert others[10].split("-") == others[12].split(".")[::-1]
 
 
+@pytest.mark.parametrize(
+    "spelling",
+    [
+        "{0:%d/%m/%Y}",
+        "{0:%Y/%m/%d}",
+        "{0:%m-%d-%Y}",
+        "{0.month}/{0.day}/{0.year}",
+        "{0.day}.{0.month}.{0.year}",
+        "{0:%d %b %Y}",
+        "{0.day} {0:%B %Y}",
+        "{0:%B} {0.day}, {0.year}",
+    ],
+)
+def test_every_day_of_a_year_gets_its_own_pseudonym_in_each_spelling(spelling):
+    forth, back = (partial(Feistel(SECRET).shift_fields, steps=steps) for steps in (1, -1))
+    for days in range(366):
+        value = spelling.format(date(1984, 1, 1) + timedelta(days))
+        other = FORMATS["date"].other(value, forth)
+        assert found(f"born {value}, or {other}.") == [("date", value), ("date", other)]
+        assert other != value and len(other) == len(value)
+        assert re.sub(r"\w", "", other) == re.sub(r"\w", "", value)
+        assert FORMATS["date"].other(other, back) == value
+
+
+def test_impossible_days_and_other_words_are_no_dates():
+    assert found("13/13/2020, 31 June 2020, 4 Marches 2020, Mayor 4, 2020, 1/2/0000, 1.2.3") == []
+
+
 def test_equal_values_stay_linked_under_one_secret_only(spark):
     docs = documents(spark, ["a 123-45-6789", "b 123-45-6789", "c 123-45-6780"]).repartition(3)
     first, again, neighbour = [text[2:] for text in texts_of(pseudonymise(docs, SECRET))]

@@ -13,8 +13,9 @@ from playtally.llm.mixing import mix
 from playtally.llm.near_duplicates import Similarity, near_duplicate_groups
 from playtally.llm.neighbours import build_index, nearest_neighbours
 from playtally.llm.pseudonyms import pseudonymise
-from playtally.llm.recipe import held_out, mixture_levels, read_table, toxicity_model
+from playtally.llm.recipe import URL_RULES, held_out, mixture_levels, read_table, toxicity_model
 from playtally.llm.toxicity import TOXIC_FROM
+from playtally.llm.url_filter import judge_urls
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict under the rules and the folder's ``blocklist``, a table of ``url``."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, read_table(spark, data_dir, "blocklist"), URL_RULES).drop("url")
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:
     """The five nearest of all embeddings, for each one whose id is divisible by ``every``."""
     vectors = read_table(spark, data_dir, "embeddings")

@@ -27,7 +27,7 @@ OTHER_LANGUAGE_WEIGHT = 0.05
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
+    """``documents``, ``labels``, ``benchmark``, ``pages``, ``blocklist`` or ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

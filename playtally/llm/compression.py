@@ -12,9 +12,11 @@ _WINDOW_STRIDE = 240
 _DICTIONARY_BYTES = 64 << 10
 _STEM_BYTES = range(4, 17)
 
-# A stem is toxic if toxic text uses it this often and this many times as often as ordinary text,
-# and if the natural logarithm of the odds against that being luck is this high.
-_FEWEST_USES, _LEAST_RATIO, _LEAST_SURPRISE = 4, 25, 11
+# A stem is toxic if toxic text uses it this often and this many times as often as ordinary text.
+_FEWEST_USES, _LEAST_RATIO = 3, 12
+# The classes differ in topics and languages too, which can make a harmless stem this many times as
+# frequent. A toxic one must be this surprising even then.
+_HARMLESS_RATIO, _LEAST_SURPRISE = 2, 7
 
 _SETTINGS = {
     "strategy": zstandard.STRATEGY_GREEDY,
@@ -62,12 +64,15 @@ def train_dictionaries(
 
     The ordinary dictionary gets the most used ordinary words. Zstandard's own trainer would give
     the toxic one the same words, as it looks at frequency alone. Here it gets only those whose
-    stem is far more frequent in toxic text.
+    stem is far more frequent in toxic text. An insult that ordinary text quotes now and then stays
+    out of the ordinary dictionary, since a word that is in both saves nothing.
     """
     toxic_only = np.where(_has_toxic_stem(words, toxic_uses, ordinary_uses), toxic_uses, 0)
+    exposure = toxic_uses.sum() / max(ordinary_uses.sum(), 1)
+    quoted = toxic_only > _LEAST_RATIO * exposure * ordinary_uses
     return Dictionaries(
         toxic=_content(b"  ", _most_used(words, toxic_only)),
-        ordinary=_content(b" ", _most_used(words, ordinary_uses)),
+        ordinary=_content(b" ", _most_used(words, np.where(quoted, 0, ordinary_uses))),
     )
 
 
@@ -76,18 +81,25 @@ def _has_toxic_stem(words: Sequence[bytes], toxic: np.ndarray, ordinary: np.ndar
     if not toxic.any() or not ordinary.any():
         return marked
     exposure = toxic.sum() / ordinary.sum()
-    fewest = max(_FEWEST_USES, _LEAST_SURPRISE / np.log1p(1 / exposure))
     spelled = np.array(words, f"S{max(_STEM_BYTES)}")
     order = np.argsort(spelled)
     for width in _STEM_BYTES:
         stems = spelled[order].astype(f"S{width}")
         stem = np.concatenate([[0], np.cumsum(stems[1:] != stems[:-1])])
-        expected = (np.bincount(stem, ordinary[order]) + 0.5) * exposure
-        is_toxic = np.bincount(stem, toxic[order]) >= np.maximum(fewest, _LEAST_RATIO * expected)
-        marked[order] |= is_toxic[stem]
+        own, other = np.bincount(stem, toxic[order]), np.bincount(stem, ordinary[order])
+        frequent = own >= np.maximum(_FEWEST_USES, _LEAST_RATIO * (other + 0.5) * exposure)
+        surprising = _surprise(own, other, _HARMLESS_RATIO * exposure) >= _LEAST_SURPRISE
+        marked[order] |= (frequent & surprising)[stem]
     return marked
 
 
+def _surprise(own: np.ndarray, other: np.ndarray, odds: float) -> np.ndarray:
+    """The log likelihood ratio of each split of uses, against a split by chance at ``odds``."""
+    other_by_chance = np.maximum(own + other, 1) / (1 + odds)
+    sides = (own, odds * other_by_chance), (other, other_by_chance)
+    return sum(uses * np.log(np.maximum(uses, 1) / by_chance) for uses, by_chance in sides)
+
+
 def _most_used(words: Sequence[bytes], uses: np.ndarray) -> list[bytes]:
     order = np.argsort(-uses, kind="stable")[: min(np.count_nonzero(uses), _DICTIONARY_BYTES)]
     return [words[index] for index in order]

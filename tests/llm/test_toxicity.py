@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.llm.compression import train_dictionaries
 from playtally.llm.toxicity import TOXIC_FROM, fit_toxicity, without_toxic
 from tests.llm.support import documents, extras_survive, prose, with_extras, words
 from tests.support import rows_of, tuples
@@ -47,6 +49,13 @@ def test_held_out_texts_are_told_apart_with_calibrated_scores(spark, model):
     assert sum(chances) == pytest.approx(sum(labels), rel=0.1)
 
 
+def test_few_labels_teach_an_insult_that_ordinary_text_quotes_but_no_chance_word():
+    vocabulary = [b"grolbnik", b"quimulota", b"bacedi"]
+    toxic_uses, ordinary_uses = np.array([9, 3, 1000]), np.array([3, 0, 9000])
+    gains = train_dictionaries(vocabulary, toxic_uses, ordinary_uses).gain_meter()
+    assert [gains(word).sum() > 0 for word in vocabulary] == [True, False, False]
+
+
 def test_a_passage_is_found_at_the_end_of_a_very_long_text(spark, model):
     dice = random.Random(3)
     clean = prose(dice, 100_000)

@@ -5,9 +5,10 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.llm.near_duplicates import Similarity, near_duplicate_groups
 from playtally.llm.tables import ROW_KEYS, pack, row_keys, unpack
 from playtally.operators.lookup import lookup
-from playtally.sources.workspace import materialize
+from playtally.sources.workspace import materialize, scratch
 
 MIN_SITES = 8
 
@@ -15,6 +16,8 @@ _WHITE_SPACE = " \t\r\x0b\x0c"
 _SKETCH_BITS = 10
 # An estimate within six standard errors of the threshold is not trusted.
 _DOUBT = 6 * 1.04 / sqrt(1 << _SKETCH_BITS)
+# Looser than for dropping a near-duplicate: a much edited copy still has lines of its original.
+_COPIES = Similarity(shingle_words=4, min_percent=50, bands=64, band_size=3)
 
 
 def strip_boilerplate(
@@ -26,10 +29,14 @@ def strip_boilerplate(
     Blank lines always stay, and so does a line that few sites repeat however often. A null site
     does not count as one, but its documents are cleaned too.
 
+    Copies do not make their own body boilerplate: a line must also stand in ``min_sites`` unrelated
+    texts. Texts with such lines are related if they have half of their four-word shingles in
+    common, directly or through a chain of others; see ``near_duplicate_groups``.
+
     ``n_lines`` and ``n_removed`` count a document's lines, and replace columns of those names. A
     null text stays null and has no lines; a text that loses every line becomes empty. Repeated
-    rows stay repeated, and ``doc_id`` may be null or shared. Only hashes are shuffled to find the
-    lines.
+    rows stay repeated, and ``doc_id`` may be null or shared. To find the lines, only hashes and the
+    texts that may be copies are shuffled.
     """
     marked = _with_removals(docs, min_sites, site)
     return unpack(
@@ -74,6 +81,27 @@ def widespread_lines(sightings: DataFrame, min_sites: int) -> DataFrame:
     return frequent.where(clear).union(counted.where(F.col("sites") >= min_sites)).select("line")
 
 
+def _boilerplate(docs: DataFrame, sightings: DataFrame, min_sites: int) -> DataFrame:
+    """Each ``line`` that ``min_sites`` sites have, and as many groups of related texts."""
+    widespread = widespread_lines(sightings, min_sites)
+    suspects = lookup(sightings.dropna(), widespread, ["line"], "left_semi", spread=ROW_KEYS)
+    holders = suspects.groupBy("text_hash").agg(F.min("id_hash").alias("id_hash"))
+    uses = suspects.select("line", "text_hash").distinct()
+    grouped = lookup(uses, _copy_groups(docs, holders), ["text_hash"], "left")
+    origins = grouped.select("line", F.coalesce("group", "text_hash").alias("site"))
+    return widespread_lines(materialize(origins), min_sites)
+
+
+def _copy_groups(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """The ``group`` of each ``text_hash`` in ``holders`` that is not the least of related texts."""
+    with scratch() as steps:
+        texts = lookup(docs.select(*row_keys(), "text"), holders, ROW_KEYS, "left_semi")
+        texts = materialize(texts.select(F.col("text_hash").alias("doc_id"), "text"))
+        copies = near_duplicate_groups(texts, _COPIES).where(~F.col("kept"))
+        groups = copies.select("doc_id", "component_id").toDF("text_hash", "group")
+        return steps.keep_only(materialize(groups.distinct()))
+
+
 def _with_removals(docs: DataFrame, min_sites: int, site: Column | str) -> DataFrame:
     """The packed rows with the numbers of their ``removed`` lines, and the ``remaining`` text."""
     site_hash = F.when(F.isnotnull(site), F.xxhash64(site)).alias("site")
@@ -84,7 +112,7 @@ def _with_removals(docs: DataFrame, min_sites: int, site: Column | str) -> DataF
         .where(content != "")
         .select(*ROW_KEYS, "site", "number", F.xxhash64(content).alias("line"))
     )
-    boilerplate = widespread_lines(sightings, min_sites)
+    boilerplate = _boilerplate(docs, sightings, min_sites)
     removals = (
         lookup(sightings, boilerplate, ["line"], "left_semi", spread=ROW_KEYS)
         .groupBy(*ROW_KEYS)

@@ -43,8 +43,8 @@ LEFT JOIN sizes ON version = md5(text)
 LEFT JOIN (SELECT doc_id, min(lesser) AS root FROM reach GROUP BY doc_id) USING (doc_id)
 """
 
-STRIPPED_DOCUMENTS_SQL = """
-WITH lines AS (
+STRIPPED_DOCUMENTS_SQL = r"""
+WITH RECURSIVE lines AS (
     SELECT md5(text) AS version, source, string_split(text, chr(10)) AS parts FROM documents
 ), sightings AS MATERIALIZED (
     SELECT *, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS content
@@ -52,9 +52,43 @@ WITH lines AS (
         SELECT version, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
         FROM lines
     )
-), boilerplate AS (
+), widespread AS (
     SELECT content FROM sightings WHERE content <> ''
     GROUP BY content HAVING count(DISTINCT source) >= 8
+), suspects AS MATERIALIZED (
+    SELECT DISTINCT version, content FROM sightings JOIN widespread USING (content)
+    WHERE source IS NOT NULL
+), texts AS (
+    SELECT DISTINCT md5(text) AS version, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS parts
+    FROM documents WHERE md5(text) IN (SELECT version FROM suspects)
+), words AS (
+    SELECT version, len(parts) AS n_words,
+           unnest(parts) AS word, generate_subscripts(parts, 1) AS place
+    FROM texts
+), shingles AS (
+    SELECT DISTINCT version, concat_ws(' ', word,
+        lead(word, 1) OVER along, lead(word, 2) OVER along, lead(word, 3) OVER along) AS shingle
+    FROM words
+    WINDOW along AS (PARTITION BY version ORDER BY place)
+    QUALIFY place <= greatest(n_words - 3, 1)
+), members AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY version) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT one.version, other.version AS neighbour
+    FROM members one JOIN members other ON one.shingle = other.shingle
+    WHERE one.version <> other.version
+    GROUP BY one.version, one.size, other.version, other.size
+    HAVING 100 * count(*) >= 50 * (one.size + other.size - count(*))
+), reach AS (
+    SELECT version, neighbour AS lesser FROM links WHERE neighbour < version
+    UNION
+    SELECT neighbour, lesser FROM reach JOIN links USING (version) WHERE lesser < neighbour
+), boilerplate AS (
+    SELECT content FROM suspects
+    LEFT JOIN (SELECT version, min(lesser) AS root FROM reach GROUP BY version) USING (version)
+    GROUP BY content HAVING count(DISTINCT coalesce(root, version)) >= 8
 ), judged AS (
     SELECT DISTINCT version, number, line, content IN (FROM boilerplate) AS removed FROM sightings
 ), cleaned AS (

@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from playtally.llm.boilerplate import strip_boilerplate, widespread_lines, without_boilerplate
+from playtally.llm.near_duplicates import without_near_duplicates
 from tests.llm.support import extras_survive, prose, with_extras
 from tests.support import rows_of, tuples
 
@@ -37,6 +38,28 @@ def test_lines_near_a_high_threshold_are_counted_exactly(spark):
     assert found == [(n,) for n in (*range(3000, 3010), 9000)]
 
 
+def on_own_sites(spark, texts):
+    return tuples(spark, [(n, text, f"site{n}") for n, text in enumerate(texts)], DOCS)
+
+
+def test_copies_on_many_sites_leave_one_whole_document(spark, either_plan):
+    dice = random.Random(2)
+    article, note = "\n".join(prose(dice, 30) for _ in range(6)), prose(dice, 40)
+    edited = [article.replace(word, "edited", 1) for word in article.split()[::12]]
+    others = [prose(dice, 40) for _ in range(8)]
+    texts = [f"{text}\nsign up today" for text in [article] * 12 + edited + others] + [note] * 12
+    kept = without_near_duplicates(without_boilerplate(on_own_sites(spark, texts)))
+    assert sorted(row.text for row in kept.collect()) == sorted([article, note, *others])
+
+
+def test_much_edited_copies_keep_their_common_lines(spark):
+    dice = random.Random(3)
+    opening = f"{prose(dice, 5)}\n{prose(dice, 80)}"
+    texts = [f"{opening} {prose(dice, 20)}" for _ in range(12)]
+    stripped = strip_boilerplate(on_own_sites(spark, texts))
+    assert rows_of(stripped, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_odd_rows(spark):
     rows = [
         (1, "menu\n\nown\n", "a", "\nown\n", 1),

@@ -58,8 +58,8 @@ def build_index(
 
     Usable is a row with an id and a vector of the most common length that is finite, not zero and
     free of nulls. Other columns are ignored. The codebooks are fitted on at most ``sample_rows``
-    distinct vectors. Some of those are then searched for by brute force, and the depth is set to
-    the number of cells that holds the share ``recall`` of their ``k`` nearest.
+    distinct vectors. Some others are then searched for by brute force, and the depth is set to the
+    number of cells that holds the share ``recall`` of their ``k`` nearest.
     """
     if not 0 < recall <= 1 or min(k, sample_rows, shard_rows) < 1:
         raise ValueError("recall must be above 0 and at most 1, and the sizes at least 1")
@@ -71,7 +71,10 @@ def build_index(
     dimension, n_rows = most_common
     rows = _usable(vectors).where(F.size("embedding") == dimension)
 
-    sample = _sample(rows, n_rows, sample_rows)
+    # Vectors that shaped the centroids lie unusually near them, and would make the depth too small.
+    drawn = _sample(rows, n_rows, sample_rows + _TRIAL_QUERIES)
+    n_trials = min(_TRIAL_QUERIES, drawn.num_rows // 2)
+    trials, sample = drawn.slice(0, n_trials), drawn.slice(n_trials, sample_rows)
     centroids = min(ceil(sqrt(n_rows / _ROWS_PER_CELL)), _MAX_CENTROIDS)
     quantiser = Quantiser(_matrix(sample["embedding"]), centroids)
 
@@ -86,7 +89,7 @@ def build_index(
     cell_rows[counts["cell"].to_numpy()] = counts["count"].to_numpy()
     entries = _with_shards(assigned, cell_rows, shard_rows)
     index = MultiIndex(entries, quantiser, dimension, cell_rows, shard_rows, quantiser.n_cells)
-    return replace(index, depth=_depth_for(index, sample.slice(0, _TRIAL_QUERIES), k, recall))
+    return replace(index, depth=_depth_for(index, trials, k, recall))
 
 
 def nearest_neighbours(index: MultiIndex, queries: DataFrame, k: int = 5) -> DataFrame:

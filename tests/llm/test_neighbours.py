@@ -43,6 +43,15 @@ def test_a_part_of_the_cells_holds_nearly_all_neighbours(spark, monkeypatch, spr
     assert index.depth <= most_cells * np.count_nonzero(index.cell_rows)
 
 
+def test_recall_holds_when_every_sampled_vector_is_a_centroid(spark, monkeypatch):
+    monkeypatch.setattr("playtally.llm.neighbours._ROWS_PER_CELL", 1)
+    points = np.random.default_rng(4).normal(size=(4000, 64))
+    _, found = search(spark, enumerate(points.tolist()), "vec_id % 10 = 0", sample_rows=64)
+    units = points / np.linalg.norm(points, axis=1)[:, None]
+    nearest = {query: np.argsort(-units @ units[query])[1:6] for query in range(0, 4000, 10)}
+    assert np.mean([other in nearest[query] for query, _, other, _ in found]) >= 0.97
+
+
 def test_a_crowd_of_copies_is_split_and_ties_go_to_the_smaller_id(spark):
     points = np.random.default_rng(3).normal(size=(900, 9))
     points[::3] = points[0]

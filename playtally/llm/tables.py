@@ -29,14 +29,15 @@ def unpack(packed: DataFrame, **added: Column) -> DataFrame:
 def sample_per_class(examples: DataFrame, texts_per_class: int) -> DataFrame:
     """The distinct rows of a sample of ``examples`` (``label``, ``text``), without nulls.
 
-    A class with more than ``texts_per_class`` rows is thinned to about that many by a hash of the
-    text, so the sample depends neither on the order of the rows nor on their partitions.
+    A class with more than ``texts_per_class`` distinct texts is thinned to about that many by a
+    hash of the text, so the sample does not depend on the rows' order, partitions or repeats.
     """
-    examples = examples.select("label", "text").where(F.col("label").isNotNull())
-    sizes = examples.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1)
+    examples = examples.select("label", "text").dropna()
+    n_texts = F.count_distinct(F.xxhash64("text"))
+    sizes = examples.groupBy("label").agg(n_texts).orderBy("label").take(MAX_CLASSES + 1)
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"a classifier can learn at most {MAX_CLASSES} classes")
     rates = [F.lit(part) for label, size in sizes for part in (label, texts_per_class / size)]
     rate = F.create_map(*rates)[F.col("label")] if sizes else F.lit(0)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
-    return examples.where(F.col("text").isNotNull() & (draw < rate)).distinct()
+    return examples.where(draw < rate).distinct()

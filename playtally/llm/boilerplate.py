@@ -10,7 +10,7 @@ from playtally.llm.tables import ROW_KEYS, pack, row_keys, unpack
 from playtally.operators.lookup import lookup
 from playtally.sources.workspace import materialize, scratch
 
-MIN_SITES = 8
+MIN_SITES = 3
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
 _SKETCH_BITS = 10

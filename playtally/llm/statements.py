@@ -54,7 +54,7 @@ WITH RECURSIVE lines AS (
     )
 ), widespread AS (
     SELECT content FROM sightings WHERE content <> ''
-    GROUP BY content HAVING count(DISTINCT source) >= 8
+    GROUP BY content HAVING count(DISTINCT source) >= 3
 ), suspects AS MATERIALIZED (
     SELECT DISTINCT version, content FROM sightings JOIN widespread USING (content)
     WHERE source IS NOT NULL
@@ -88,7 +88,7 @@ WITH RECURSIVE lines AS (
 ), boilerplate AS (
     SELECT content FROM suspects
     LEFT JOIN (SELECT version, min(lesser) AS root FROM reach GROUP BY version) USING (version)
-    GROUP BY content HAVING count(DISTINCT coalesce(root, version)) >= 8
+    GROUP BY content HAVING count(DISTINCT coalesce(root, version)) >= 3
 ), judged AS (
     SELECT DISTINCT version, number, line, content IN (FROM boilerplate) AS removed FROM sightings
 ), cleaned AS (

@@ -60,6 +60,13 @@ def test_much_edited_copies_keep_their_common_lines(spark):
     assert rows_of(stripped, "doc_id", "text") == list(enumerate(texts))
 
 
+def test_three_sites_make_boilerplate_and_two_do_not(spark):
+    dice = random.Random(4)
+    bodies = [prose(dice, 30) + "\na shared quote" * (n < 2) for n in range(3)]
+    docs = on_own_sites(spark, [f"{body}\nAll rights reserved." for body in bodies])
+    assert rows_of(strip_boilerplate(docs), "doc_id", "text") == list(enumerate(bodies))
+
+
 def test_odd_rows(spark):
     rows = [
         (1, "menu\n\nown\n", "a", "\nown\n", 1),

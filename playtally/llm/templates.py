@@ -5,7 +5,7 @@ from itertools import groupby
 
 from playtally.llm.dom import NAMELESS, Node
 
-# The best alignment of two long lists of children is sought this close to their diagonal.
+# The best alignment of two long lists of children is first sought this close to their diagonal.
 _BAND = 32
 
 
@@ -26,6 +26,7 @@ class Shape:
 
     def __init__(self, label: str, children: tuple["Shape", ...]):
         self.label, self.children = label, children
+        self.size = 1 + sum(child.size for child in children)
 
 
 class Template:
@@ -72,27 +73,43 @@ def match_trees(slot: Slot, shape: Shape, known: dict) -> tuple[int, dict[int, i
     if not slot.children or not shape.children:
         return 1, {}
     if (slot, shape) not in known:
-        # Each cell holds the best score for two prefixes, and its pairs as a linked list.
-        cells, reached = [(0, None)] * (len(slot.children) + 1), 0
-        band = _BAND + len(slot.children) // len(shape.children)
-        for row, child in enumerate(shape.children):
-            centre = row * len(slot.children) // len(shape.children)
-            first, last = max(centre - band, 0), min(centre + band, len(slot.children))
-            cells[reached + 1 : last + 1], reached = [cells[reached]] * (last - reached), last
-            diagonal = cells[first]
-            for column in range(first, last):
-                above, gain = cells[column + 1], match_trees(slot.children[column], child, known)[0]
-                best = above if above[0] > cells[column][0] else cells[column]
-                if diagonal[0] + gain > best[0]:
-                    best = diagonal[0] + gain, (row, column, diagonal[1])
-                cells[column + 1], diagonal = best, above
-        (score, link), pairs = cells[reached], {}
-        while link:
-            row, pairs[row], link = link
+        sizes = sorted((child.size for child in shape.children), reverse=True)
+        band = _BAND
+        while True:
+            score, pairs = _match_children(slot.children, shape.children, band, known)
+            # To leave the band, an alignment must skip more than that many children of both lists.
+            most_pairs = max(min(len(slot.children), len(sizes)) - band - 1, 0)
+            if score >= sum(sizes[:most_pairs]):
+                break
+            band *= 2
         known[slot, shape] = score + 1, pairs
     return known[slot, shape]
 
 
+def _match_children(
+    slots: list[Slot], shapes: tuple[Shape, ...], band: int, known: dict
+) -> tuple[int, dict[int, int]]:
+    """The best alignment that shifts no child over ``band`` places more than the lengths differ."""
+    surplus = len(slots) - len(shapes)
+    behind, ahead = band + max(-surplus, 0), band + max(surplus, 0)
+    # Each cell holds the best score for two prefixes, and its pairs as a linked list.
+    cells, reached = [(0, None)] * (len(slots) + 1), 0
+    for row, child in enumerate(shapes):
+        first, last = max(row - behind, 0), min(row + ahead + 1, len(slots))
+        cells[reached + 1 : last + 1], reached = [cells[reached]] * (last - reached), last
+        diagonal = cells[first]
+        for column in range(first, last):
+            above, gain = cells[column + 1], match_trees(slots[column], child, known)[0]
+            best = above if above[0] > cells[column][0] else cells[column]
+            if diagonal[0] + gain > best[0]:
+                best = diagonal[0] + gain, (row, column, diagonal[1])
+            cells[column + 1], diagonal = best, above
+    (score, link), pairs = cells[reached], {}
+    while link:
+        row, pairs[row], link = link
+    return score, pairs
+
+
 def _graft(slot: Slot, shape: Shape, known: dict) -> tuple:
     """Give ``slot`` the children of ``shape`` that it lacks; return the slots in that shape."""
     pairs = match_trees(slot, shape, known)[1]

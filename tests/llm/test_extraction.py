@@ -72,25 +72,47 @@ def most_pairs(left: tuple, right: tuple) -> int:
     return max(skipped, paired + most_pairs(left[1:], right[1:]))
 
 
+def as_shape(node):
+    return Shape(node[0], tuple(map(as_shape, node[1])))
+
+
+def as_slot(node):
+    slot = Slot(node[0])
+    slot.children = list(map(as_slot, node[1]))
+    return slot
+
+
 def test_tree_matching_finds_the_most_pairs():
     dice = random.Random(1)
 
     def tree(depth):
         return dice.choice("ab"), tuple(tree(depth - 1) for _ in range(dice.randint(0, depth)))
 
-    def as_shape(node):
-        return Shape(node[0], tuple(map(as_shape, node[1])))
-
-    def as_slot(node):
-        slot = Slot(node[0])
-        slot.children = list(map(as_slot, node[1]))
-        return slot
-
     for _ in range(200):
         one, other = tree(4), tree(4)
         assert match_trees(as_slot(one), as_shape(other), {})[0] == most_pairs((one,), (other,))
 
 
+@pytest.mark.parametrize("before, after", [(120, 120), (120, 0), (0, 120), (33, 33)])
+def test_tree_matching_pairs_siblings_however_far_they_are_shifted(before, after):
+    common = tuple((f"box{n}", ()) for n in range(150))
+    one, other = ("body", (("a", ()),) * before + common), ("body", common + (("b", ()),) * after)
+    assert match_trees(as_slot(one), as_shape(other), {})[1] == {n: n + before for n in range(150)}
+    assert match_trees(as_slot(other), as_shape(one), {})[1] == {n + before: n for n in range(150)}
+
+
+def test_a_narrow_band_widens_until_it_holds_the_most_pairs(monkeypatch):
+    monkeypatch.setattr("playtally.llm.templates._BAND", 1)
+    dice = random.Random(6)
+
+    def forest(most):
+        return tuple((dice.choice("abcd"), forest(most // 5)) for _ in range(dice.randint(0, most)))
+
+    for _ in range(300):
+        one, other = ("body", forest(20)), ("body", forest(20))
+        assert match_trees(as_slot(one), as_shape(other), {})[0] == most_pairs((one,), (other,))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_site_gives_up_its_articles(layout):
     dice = random.Random(2)

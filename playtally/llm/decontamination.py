@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.bloom import build_bloom
 from playtally.llm.tables import ROW_KEYS, pack, row_keys, unpack
 from playtally.llm.text import plain_words
-from playtally.operators.lookup import lookup, store
+from playtally.operators.lookup import Stored, lookup, store
 
 # Texts are cut into overlapping pieces, so that no row of the seed stream drags a long text along.
 _WORDS_PER_PIECE = 256
@@ -31,7 +31,8 @@ class OverlapRule:
     """Two texts overlap where ``window`` aligned places differ in at most ``substitutions``.
 
     A place beyond the end of either text differs. An item too short for that overlaps only where
-    it stands whole and unchanged, and one with fewer than ``min_words`` words overlaps nothing.
+    it stands whole and unchanged. Fewer than ``min_words`` words can occur within prose by chance,
+    so such an item overlaps where it makes up a whole line or a whole text.
     The ``masks`` are checked to hit every overlap, wherever its substitutions fall.
     """
 
@@ -73,7 +74,8 @@ def benchmark_overlaps(
     overlap nothing, repeated rows count once, and other columns are ignored.
 
     A small benchmark is broadcast, and no text is shuffled. For a large one, a Bloom filter of
-    its seeds picks the places whose surroundings go to a salted join.
+    its seeds picks the places whose surroundings go to a salted join. If there are items of fewer
+    than ``rule.min_words`` words, a hash of each line is shuffled too.
     """
     context = F.slice("piece", F.col("at") + 1, rule.reach + rule.window)
     n_words, place, span = F.col("n_words"), F.col("place"), F.col("span")
@@ -96,11 +98,16 @@ def benchmark_overlaps(
         possible = possible.where("possible").withColumn("found", context).drop("piece")
         hits = lookup(store(possible).rows, index, ["seed"], spread=[*ROW_KEYS, "place"])
 
+    hits = hits.withColumn("same", _agreement(rule)).withColumn("agreeing", _best_window(rule))
+    phrases = _phrases(benchmark.select("item_id", "text"))
+    short = store(phrases.where(n_words < rule.min_words).distinct())
+    if not short.rows.isEmpty():
+        whole = _whole_hits(docs, short)
+        hits = hits.select(*whole.columns).union(whole)
+
     verified = F.col("agreeing") >= F.col("required")
     return (
-        hits.withColumn("same", _agreement(rule))
-        .withColumn("agreeing", _best_window(rule))
-        .groupBy(*ROW_KEYS, "doc_id", "item_id")
+        hits.groupBy(*ROW_KEYS, "doc_id", "item_id")
         .agg(
             F.min(F.when(verified, place)).alias("first_word"),
             F.max(F.when(verified, place + span - 1)).alias("last_word"),
@@ -144,6 +151,29 @@ def without_contaminated(
     return unpack(lookup(pack(docs, *row_keys()), found, ROW_KEYS, "left_anti"))
 
 
+def _phrases(texts: DataFrame) -> DataFrame:
+    """The rows whose ``text`` has words, with ``n_words`` and their hash, ``phrase``, instead."""
+    return (
+        texts.withColumn("words", plain_words(F.col("text")))
+        .withColumns({"n_words": F.size("words"), "phrase": F.xxhash64("words")})
+        .where("n_words > 0")
+        .drop("text", "words")
+    )
+
+
+def _whole_hits(docs: DataFrame, items: Stored) -> DataFrame:
+    """A hit for each line and each whole text that has just the words of one of ``items``."""
+    keys, n_words = [*ROW_KEYS, "doc_id"], F.col("n_words")
+    texts = docs.select(*row_keys(), "doc_id", "text")
+    lines = texts.select(*keys, F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    place = F.sum(n_words).over(Window.partitionBy(*keys).orderBy("number")) - n_words
+    placed = _phrases(lines).distinct().withColumn("place", place.cast("int")).drop("number")
+    passages = placed.unionByName(_phrases(texts).withColumn("place", F.lit(0)))
+    lengths = [n_words.alias(name) for name in ("span", "agreeing", "required")]
+    hits = lookup(passages, items, ["phrase", "n_words"], spread=ROW_KEYS)
+    return hits.select(*keys, "item_id", "place", *lengths)
+
+
 def _seeds(texts: DataFrame, rule: OverlapRule, filler: int) -> DataFrame:
     """The ``seed`` and ``span`` of each mask at each ``place`` of each text.
 

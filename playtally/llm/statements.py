@@ -127,9 +127,18 @@ WITH texts AS (
     SELECT DISTINCT version, item FROM expected JOIN words USING (version, place, word)
     QUALIFY required <= count(*) OVER (
         PARTITION BY version, item, shift ORDER BY place RANGE 12 PRECEDING)
+), passages AS (
+    SELECT md5(text) AS version, unnest(list_append(string_split(text, chr(10)), text)) AS passage
+    FROM documents
+), found AS (
+    FROM leaks
+    UNION
+    SELECT passages.version, texts.version
+    FROM passages JOIN texts ON parts = regexp_extract_all(lower(passage), '[\pL\pM\pN]+')
+    WHERE len(parts) BETWEEN 1 AND 7
 ), totals AS (
     SELECT version, count(*) AS n_items, min(item_id) AS first_item
-    FROM (SELECT DISTINCT version, item_id FROM leaks JOIN benchmark ON item = md5(text))
+    FROM (SELECT DISTINCT version, item_id FROM found JOIN benchmark ON item = md5(text))
     GROUP BY version
 )
 SELECT doc_id, n_items IS NOT NULL AS contaminated, coalesce(n_items, 0) AS n_items, first_item

@@ -38,7 +38,7 @@ def test_overlaps_equal_a_comparison_of_all_alignments(spark, either_plan):
         (doc_id, item_id, agreeing)
         for doc_id, document in enumerate(docs)
         for item_id, item in enumerate(items)
-        if len(item) >= 8 and sum(word in document for word in item) >= 8
+        if document == item or (len(item) >= 8 and sum(word in document for word in item) >= 8)
         if (agreeing := most_agreeing(document, item)) >= min(11, len(item))
     ]
     assert 40 < len(expected) < 180
@@ -57,6 +57,26 @@ def test_a_passage_is_located_in_a_very_long_text_whatever_its_spelling(spark):
     assert rows_of(found, "first_word", "last_word") == [(100_000, 100_029)]
 
 
+def test_short_items_are_found_as_whole_lines_and_texts(spark, either_plan):
+    dice = random.Random(6)
+    item, long_item = prose(dice, 7), prose(dice, 20)
+    items = benchmark(spark, [item, "yes", long_item, "?", None])
+    texts = [
+        item,
+        item.replace(" ", "\n"),
+        f"{prose(dice, 5)}\n\n {item.upper()}?\r\n{prose(dice, 5)}",
+        f"{long_item}\nYes.",
+        "yes and no\n?",
+        None,
+    ]
+    docs = documents(spark, texts)
+    found = benchmark_overlaps(docs.union(docs), items)
+    assert not runs_python(found)
+    expected = [(0, 0, 0, 6), (1, 0, 0, 6), (2, 0, 5, 11), (3, 1, 20, 20), (3, 2, 0, 19)]
+    assert rows_of(found, "doc_id", "item_id", "first_word", "last_word") == expected
+    assert rows_of(without_contaminated(docs, items), "doc_id") == [(4,), (5,)]
+
+
 def test_each_odd_row_is_judged_by_its_own_text(spark):
     item = prose(random.Random(3), 20)
     items = with_extras(benchmark(spark, [None, "", item, item]), "seed doc_id")

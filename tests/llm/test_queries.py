@@ -36,7 +36,7 @@ def odd_corpus_dir(spark, tmp_path_factory):
     quotes = [" ".join("x" if n in edit else word for n, word in enumerate(item)) for edit in edits]
     texts = [None, "", " \n", "one", "ONE", article, article.upper(), f"{article} more", *quotes]
     texts += [f"{prose(dice, 9)}\n\n{' ' * n}sign up\r" + "\nseen less" * (n < 7) for n in range(8)]
-    texts += ["sign up"]
+    texts += ["sign up", "\n".join(item[:7]), f"{prose(dice, 9)}\n{' '.join(item[:7])}"]
     rows = [{"doc_id": n, "text": text, "source": f"src{n}"} for n, text in enumerate(texts)]
     rows += [rows[5], rows[8], {}, {"text": article}, {"doc_id": 3, "text": article}]
     items = [(1, item), (1, item), (2, item[:9]), (3, item[:7]), (None, item[1:])]

@@ -1,4 +1,4 @@
-"""Joins for keys that can be null."""
+"""Joins for keys that can be null, and for tables that must stay on the executors."""
 
 from collections.abc import Sequence
 
@@ -15,6 +15,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def join_shuffled(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join on ``keys`` that broadcasts neither side, for tables that both grow with the input.
+
+    Spark judges a table by its compressed files, and an exploded one by its size before that. Left
+    to itself, it may gather millions of rows on one machine because they look like a few megabytes.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     """All rows of several tables under all their columns, null where a table lacks one.
 

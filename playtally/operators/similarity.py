@@ -6,6 +6,11 @@ that number. A similar pair must then share the remainder outside the tails. Thi
 filtering (Bayardo et al., 2007; Wang et al., 2012). The tail takes in all broad listeners if it
 can, so accounts that have heard everything propose a pair only where they could make it similar
 by themselves. Candidates are then counted over their whole audiences, where everyone counts.
+
+That count costs a row for each listener of the smaller song, so who is broad depends on the size
+of the audience. Merely keen listeners do not fill the tail of a well-known song, and a pair of such
+songs must show a quarter of what it needs before it is counted, not one chance listener. Small
+audiences, for which one listener is a quarter, are told apart by bitmaps (Sandes et al., 2017).
 """
 
 from fractions import Fraction
@@ -14,16 +19,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count
+from playtally.operators.joins import join_shuffled
 from playtally.session import shuffle_partitions
 from playtally.sources.workspace import materialize
 
 # A listener's songs are compared in lanes of about this many, which go to different tasks.
 SONGS_PER_LANE = 512
 
-# A listener with more songs than this is broad: too costly as mere evidence for a pair.
+# A listener with more songs than this can be broad: too costly as mere evidence for a pair.
 _BROAD = 64
+# To be broad for a song takes this many songs for each of its listeners, or ``_ALWAYS_BROAD``.
+_BROAD_PER_LISTENER = 16
+_ALWAYS_BROAD = 2048
 # A song's audience is split so that one task looks up about this many listeners for its partners.
 _LOOKUPS_PER_LANE = 1_000_000
+# Each listener flips one bit in one of these 64-bit words of an audience's bitmap.
+_WORDS = [f"word_{number}" for number in range(4)]
+# The bitmap of a larger audience is too full to rule anything out, so it has none.
+_LARGEST_MAPPED = 128
 
 
 def similar_songs(
@@ -40,9 +53,10 @@ def similar_songs(
 
     shared = F.col("shared_listeners")
     union = F.col("small_size") + F.col("large_size") - shared
+    lookups = _with_small_audience(candidates, heard)
+    large_audiences = heard.withColumnRenamed("song_id", "large")
     similar = (
-        _with_small_audience(candidates, heard)
-        .join(heard.withColumnRenamed("song_id", "large"), ["large", "user_id"], "left_semi")
+        join_shuffled(lookups, large_audiences, ["large", "user_id"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(row_count("shared_listeners"))
         .where((shared >= min_shared) & (shared >= _ceil_times(union, min_similarity)))
@@ -87,16 +101,20 @@ def candidate_pairs(
     )
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        figures = [F.col(figure).alias(f"{name}_{figure}") for figure in ("size", "rest", "broad")]
+        carried = "size", "rest", "broad", *_WORDS
+        figures = [F.col(figure).alias(f"{name}_{figure}") for figure in carried]
         return rows.select("user_id", "lane", F.col("song_id").alias(name), *figures)
 
-    required = needed(F.col("small_size") + F.col("large_size"))
+    both_sizes = F.col("small_size") + F.col("large_size")
+    required = needed(both_sizes)
+    # Every bit in which two bitmaps differ takes a listener whom only one of the songs has.
+    unshared = sum(F.expr(f"bit_count(small_{word} ^ large_{word})") for word in _WORDS)
     set_aside = tail(required, F.greatest("small_broad", "large_broad"))
     return (
-        side(as_small, "small")
-        .join(side(as_large, "large"), ["user_id", "lane"])
+        join_shuffled(side(as_small, "small"), side(as_large, "large"), ["user_id", "lane"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.col("small_size") >= required)
+        .where(both_sizes - F.zeroifnull(unshared) >= 2 * required)
         .where(F.least("small_rest", "large_rest") > set_aside)
         .groupBy("small", "large", "small_size", "large_size")
         .agg((row_count() + F.max(set_aside)).alias("most_shared"))
@@ -109,39 +127,50 @@ def _with_small_audience(candidates: DataFrame, heard: DataFrame) -> DataFrame:
     """Each candidate with each listener of its small song, in lanes of bounded work."""
     needed = F.least(F.ceil(F.sum("small_size") / _LOOKUPS_PER_LANE), F.max("small_size"))
     lanes = materialize(candidates.groupBy("small").agg(needed.alias("lanes")))
-    audiences = heard.withColumnRenamed("song_id", "small").join(lanes, "small")
+    audiences = join_shuffled(heard.withColumnRenamed("song_id", "small"), lanes, ["small"])
     dealt = audiences.withColumn("lane", F.pmod(F.xxhash64("user_id"), "lanes")).drop("lanes")
     each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     # The join's input is small beside its output, so Spark must not merge its partitions by size.
-    return (
-        candidates.join(lanes, "small")
+    seated = (
+        join_shuffled(candidates, lanes, ["small"])
         .withColumn("lane", each_lane)
         .repartition(shuffle_partitions(heard.sparkSession), "small", "lane")
-        .join(dealt, ["small", "lane"])
     )
+    return join_shuffled(seated, dealt, ["small", "lane"])
 
 
 def _ordered_audiences(heard: DataFrame) -> DataFrame:
     """Add the listener's ``breadth``, the audience's ``size``, and the ``rest`` at least as broad.
 
-    ``broad`` counts the audience's broad listeners. Listeners of equal breadth are counted
-    together, so a hit's audience is never sorted.
+    ``broad`` counts the audience's broad listeners, and ``_WORDS`` hold its bitmap. Listeners of
+    equal breadth are counted together, so a hit's audience is never sorted.
     """
     breadths = materialize(heard.groupBy("user_id").agg(row_count("breadth")))
-    graded = materialize(heard.join(breadths, "user_id"))
-    audience, is_broad = Window.partitionBy("song_id"), F.col("breadth") > _BROAD
+    graded = materialize(join_shuffled(heard, breadths, ["user_id"]))
+    audience = Window.partitionBy("song_id")
+    for_size = F.least(F.col("size") * _BROAD_PER_LISTENER, F.lit(_ALWAYS_BROAD))
+    is_broad = F.col("breadth") > F.greatest(for_size, F.lit(_BROAD))
+    place = F.pmod(F.hash("user_id"), F.lit(64 * len(_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    flips = [
+        F.bit_xor(F.when(F.shiftright(place, 6) == number, bit).otherwise(0)).alias(word)
+        for number, word in enumerate(_WORDS)
+    ]
+    mapped = F.col("size") <= _LARGEST_MAPPED
     tiers = (
         graded.groupBy("song_id", "breadth")
-        .count()
+        .agg(row_count("count"), *flips)
+        .withColumn("size", F.sum("count").over(audience))
         .select(
             "song_id",
             "breadth",
-            F.sum("count").over(audience).alias("size"),
+            "size",
             F.sum("count").over(audience.orderBy(F.desc("breadth"))).alias("rest"),
             F.sum(F.when(is_broad, F.col("count")).otherwise(0)).over(audience).alias("broad"),
+            *[F.when(mapped, F.bit_xor(word).over(audience)).alias(word) for word in _WORDS],
         )
     )
-    return graded.where("breadth > 1").join(tiers, ["song_id", "breadth"])
+    return join_shuffled(graded.where("breadth > 1"), tiers, ["song_id", "breadth"])
 
 
 def _ceil_times(count: Column, factor: Fraction) -> Column:

@@ -7,7 +7,9 @@ score is appeal times leaning.
 
 The best unheard songs are found exactly without scoring all songs for everyone. Within an artist
 the order is that of appeal. So is the order among all artists a listener has not heard, who share
-one leaning. It is enough to go down each of these lists past what the listener knows.
+one leaning. It is enough to go down each of these lists past what the listener knows. The
+second list sets a floor under the scores that can still win, and an artist whose best song stays
+below it is not gone through at all.
 """
 
 from collections.abc import Sequence
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import row_count
 from playtally.functions.time import WEEK, instant, seconds
 from playtally.operators.audience import identified
-from playtally.operators.joins import stack
+from playtally.operators.joins import join_shuffled, stack
 from playtally.operators.ranking import highest_first, top_per_group, with_position
 from playtally.sources.workspace import materialize
 
@@ -48,21 +50,28 @@ def recommend(
     heard = materialize(history.groupBy(*_PAIR).agg(weight.cast("decimal(8,7)").alias("weight")))
     songs = _ranked_songs(history, heard)
 
-    known = heard.join(songs, "song_id")
+    known = join_shuffled(heard, songs, ["song_id"])
     tastes = materialize(known.groupBy("user_id", "act").agg(row_count("known")))
-    listeners = materialize(tastes.groupBy("user_id").agg(F.sum("known").alias("breadth")))
-    acts = materialize(songs.groupBy("act").agg(F.sum("reach").alias("act_reach")))
+    breadths = tastes.groupBy("user_id").agg(F.sum("known").alias("breadth"))
+    listeners = materialize(_with_floor(breadths, songs, size))
+    act_figures = F.sum("reach").alias("act_reach"), F.max("appeal").alias("best_appeal")
+    acts = materialize(songs.groupBy("act").agg(*act_figures))
     prior = _fit_prior(tastes, listeners, songs, acts)
 
     expected = F.col("breadth") * F.col("act_reach")
     leaning = F.greatest((F.col("known") + prior) / (expected + prior), F.lit(1.0))
-    leanings = tastes.join(listeners, "user_id").join(acts, "act").withColumn("leaning", leaning)
+    leanings = materialize(
+        join_shuffled(join_shuffled(tastes, listeners, ["user_id"]), acts, ["act"])
+        .where(F.col("best_appeal") * leaning >= F.col("floor"))
+        .select("user_id", "act", "known", "floor", leaning.alias("leaning"))
+    )
     neutral = listeners.withColumns({"known": F.col("breadth"), "leaning": F.lit(1.0)})
     offers = stack(
         _past_known(leanings, songs.withColumnRenamed("act_place", "place"), ["act"], size),
         _past_known(neutral, songs.withColumnRenamed("overall_place", "place"), [], size),
     )
-    scored = offers.select(*_PAIR, (F.col("appeal") * F.col("leaning")).alias("score"))
+    score = F.col("appeal") * F.col("leaning")
+    scored = offers.where(score >= F.col("floor")).select(*_PAIR, score.alias("score"))
     return _best_unheard(scored, heard, size)
 
 
@@ -80,7 +89,7 @@ def count_hits(plays: DataFrame, cutoff: datetime, **lists: DataFrame) -> DataFr
     """One row that tells how many pairs of each named list were played from ``cutoff`` on."""
     later = plays.where(F.col("event_time") >= instant(cutoff)).select(*_PAIR).distinct()
     named = stack(*[rows.select(*_PAIR, F.lit(name).alias("list")) for name, rows in lists.items()])
-    hits = named.join(later, _PAIR, "left_semi")
+    hits = join_shuffled(named, later, _PAIR, "left_semi")
     return hits.agg(*[F.count_if(F.col("list") == name).alias(name) for name in lists])
 
 
@@ -98,7 +107,7 @@ def _ranked_songs(history: DataFrame, heard: DataFrame) -> DataFrame:
     credits = top_per_group(names, ["song_id"], highest_first("plays", "artist"), 1)
     sizes = [row_count("listeners"), F.sum("weight").cast("double").alias("weight")]
     audiences, totals = heard.groupBy("song_id").agg(*sizes), heard.agg(*sizes).first()
-    songs = audiences.join(credits, "song_id", "left").select(
+    songs = join_shuffled(audiences, credits, ["song_id"], "left").select(
         "song_id",
         F.xxhash64("artist", F.when(F.col("artist").isNull(), F.col("song_id"))).alias("act"),
         (F.col("listeners") / totals.listeners).alias("reach"),
@@ -109,6 +118,16 @@ def _ranked_songs(history: DataFrame, heard: DataFrame) -> DataFrame:
     return materialize(with_position(by_act, [], order, "overall_place"))
 
 
+def _with_floor(listeners: DataFrame, songs: DataFrame, size: int) -> DataFrame:
+    """Add the ``floor``, a score that ``size`` unheard songs reach; 0 if there are not as many.
+
+    No leaning is below 1, so the appeal ``size`` places past the listener's breadth will do.
+    """
+    floors = songs.select((F.col("overall_place") - size).alias("breadth"), "appeal")
+    placed = join_shuffled(listeners, floors, ["breadth"], "left")
+    return placed.select(*listeners.columns, F.zeroifnull("appeal").alias("floor"))
+
+
 def _fit_prior(tastes: DataFrame, listeners: DataFrame, songs: DataFrame, acts: DataFrame) -> float:
     """The prior's shape, by the method of moments.
 
@@ -148,12 +167,13 @@ def _past_known(readers: DataFrame, chart: DataFrame, keys: Sequence[str], size:
     by_chart = F.create_map(*[F.lit(n).cast("bigint") for entry in much_read for n in entry])
     split = by_chart[name] if much_read else F.lit(None)
     lanes = F.coalesce(F.when(place <= _PLACES_PER_ROW, split), F.lit(1))
-    return (
+    seats = (
         readers.withColumn("first_place", F.explode(firsts))
         .withColumn("place", F.explode(F.sequence(first, last)))
         .withColumn("lane", F.pmod(F.xxhash64("user_id"), lanes) + 1)
-        .join(chart.withColumn("lane", F.explode(F.sequence(F.lit(1), lanes))), [*keys, *_SEAT])
     )
+    copies = chart.withColumn("lane", F.explode(F.sequence(F.lit(1), lanes)))
+    return join_shuffled(seats, copies, [*keys, *_SEAT])
 
 
 def _best_unheard(scored: DataFrame, heard: DataFrame, size: int) -> DataFrame:

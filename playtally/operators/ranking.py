@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.operators.joins import join_shuffled
 from playtally.operators.skew import sorted_slices
 
 
@@ -54,4 +55,4 @@ def with_position(
     through_slice = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_slice"))
     shifts = slices.select(*groups, "_slice", (through_slice - F.col("_last_row")).alias("_shift"))
     position = (F.col("_row") + F.col("_shift")).alias(name)
-    return sliced.join(shifts, [*groups, "_slice"]).select(*rows.columns, position)
+    return join_shuffled(sliced, shifts, [*groups, "_slice"]).select(*rows.columns, position)

@@ -5,7 +5,7 @@ import sys
 import time
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward import write_awkward_tables, write_tables
 
@@ -60,3 +60,18 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def broadcasting_steps(monkeypatch):
+    """The plans with a broadcast among those of all tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        if "BroadcastExchange" in plan:
+            plans.append(plan)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -9,7 +9,7 @@ from playtally.functions.measures import row_count, sums
 from playtally.functions.time import shifted
 from playtally.operators.audience import song_starts
 from playtally.operators.graphs import walk_shares
-from playtally.operators.joins import stack
+from playtally.operators.joins import join_shuffled, stack
 from playtally.operators.ranking import top_with_total
 from playtally.operators.sequences import neighbours
 from playtally.operators.sessions import SESSION_GAP
@@ -60,4 +60,4 @@ def flow_rank(plays: DataFrame, damping: float = 0.85) -> DataFrame:
     )
     songs = materialize(ends.groupBy("node").agg(*sums("incoming", "outgoing")).fillna(0))
     scores = walk_shares(songs.select("node"), edges, damping)
-    return scores.join(songs, "node").withColumnRenamed("node", "song_id")
+    return join_shuffled(scores, songs, ["node"]).withColumnRenamed("node", "song_id")

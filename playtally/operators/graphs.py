@@ -1,19 +1,22 @@
 """Iterative graph algorithms. Each pass is stored, so a lost executor costs one pass at most."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sum_where
-from playtally.operators.joins import stack
+from playtally.operators.joins import join_shuffled, stack
 from playtally.operators.skew import with_group_value
-from playtally.session import SHUFFLE_PARTITIONS, overriding, shuffle_partitions
+from playtally.session import SHUFFLE_PARTITIONS, overriding, task_count
 from playtally.sources.workspace import cached, materialize, materialize_measuring, scratch
 
 # A hub's edges are split into lanes of about this many, which different tasks follow.
 EDGES_PER_LANE = 100_000
 
 _STEPS_PER_PASS = 6
-_FEWEST_LINKS_PER_TASK = 25_000
+# Every task of every step reports back to one machine, so the tasks are few and large.
+_LINKS_PER_TASK = 2_000_000
 
 
 def walk_shares(
@@ -35,12 +38,13 @@ def walk_shares(
         F.sum("weight").alias("exit_weight"), F.ceil(row_count() / edges_per_lane).alias("lanes")
     )
     origins, graph = materialize_measuring(
-        nodes.join(exits, "node", "left").fillna({"lanes": 1}), hubs=F.count_if(F.col("lanes") > 1)
+        join_shuffled(nodes, exits, ["node"], "left").fillna({"lanes": 1}),
+        hubs=F.count_if(F.col("lanes") > 1),
     )
     # Without hubs, a step leaves its result where the next one's join needs it.
     keys = ["node", "lane"] if graph.hubs else ["node"]
     links = materialize(_links(origins, edges))
-    tasks = min(shuffle_partitions(links.sparkSession), links.count() // _FEWEST_LINKS_PER_TASK + 1)
+    tasks = task_count(links.sparkSession, links.count(), _LINKS_PER_TASK)
     links = links.repartition(tasks, *keys).sortWithinPartitions(*keys)
     # All steps have the same known size and no hot key, so planning each anew would only cost time.
     fixed_plan = {SHUFFLE_PARTITIONS: str(tasks), "spark.sql.adaptive.enabled": "false"}
@@ -53,14 +57,44 @@ def walk_shares(
         "jump": F.try_divide(F.sum("rank") - followed, row_count()),
         "change": F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
     }
+    shortcut = _Shortcut(damping**_STEPS_PER_PASS)
     with overriding(links.sparkSession, fixed_plan), cached(links), scratch() as passes:
         while True:
             walked = _walk(ranks, links, keys, damping, jump)
-            ranks, state = materialize_measuring(walked, **measures)
-            passes.keep_only(ranks)
+            walked, state = materialize_measuring(walked, **measures)
             if state.change is None or state.change <= tolerance:
-                return ranks.select("node", (F.col("rank") / state.total).alias("score"))
-            jump = state.jump
+                passes.keep_only(walked)
+                return walked.select("node", (F.col("rank") / state.total).alias("score"))
+            if shortcut.is_due(state.change):
+                ahead = shortcut.extrapolate(ranks, walked)
+                walked, state = materialize_measuring(ahead, jump=measures["jump"])
+            ranks, jump = passes.keep_only(walked), state.jump
+
+
+class _Shortcut:
+    """Power extrapolation (Haveliwala et al., 2003), for as long as it helps.
+
+    Where a few nodes lead only to each other, a pass leaves ``decay`` of the error, long after the
+    rest of the graph has settled. The ranks before and after one pass tell where that will end.
+    """
+
+    def __init__(self, decay: float):
+        self.decay, self.change = decay, math.inf
+        self.taken, self.helps = False, True
+
+    def is_due(self, change: float) -> bool:
+        """Note the ``change`` that a pass ended with, and tell whether it fell that slowly."""
+        slow = change > 0.8 * self.decay * self.change
+        self.helps = self.helps and not (self.taken and slow)
+        self.taken, self.change = self.helps and slow, change
+        return self.taken
+
+    def extrapolate(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The ranks that the pass was heading for. None can be less than its jump."""
+        starts = before.select("node", F.col("rank").alias("start"))
+        limit = (F.col("rank") - self.decay * F.col("start")) / (1 - self.decay)
+        rank = F.greatest(limit, F.col("jump")).alias("rank")
+        return join_shuffled(after, starts, ["node"]).select("node", "lanes", "dead_end", rank)
 
 
 def _links(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -68,7 +102,7 @@ def _links(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     The loop keeps a node in the result if nothing leads to it, and carries its own columns along.
     """
-    moves = edges.join(origins, F.col("source") == F.col("node")).select(
+    moves = join_shuffled(edges.withColumnRenamed("source", "node"), origins, ["node"]).select(
         "node",
         F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane"),
         "target",

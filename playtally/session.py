@@ -1,5 +1,6 @@
 """Session settings. The library works in any session; these are the ones it runs best with."""
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_FEWEST_ROWS_PER_TASK = 25_000
+
 # Keep streaming state off the heap, and checkpoint only what a trigger changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,6 +46,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to give each ``rows_per_task`` at most, and to use the cores if that pays."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK + 1)
+    return max(worthwhile, math.ceil(rows / rows_per_task))
+
+
 def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has no value of its own."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

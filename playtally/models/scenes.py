@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count, sums
 from playtally.operators.charts import CHART_SIZE
-from playtally.operators.joins import stack
+from playtally.operators.joins import join_shuffled, stack
 from playtally.operators.ranking import top_with_total
-from playtally.sources.workspace import materialize, materialize_measuring, scratch
+from playtally.session import task_count
+from playtally.sources.workspace import cached, materialize, materialize_measuring, scratch
 
 log = logging.getLogger(__name__)
 
+# The links of a hit or of a shared account are split into lanes of about this many.
+_LINKS_PER_LANE = 50_000
+_LINKS_PER_TASK = 1_000_000
+
 
 class _Division(NamedTuple):
     """Every listener and song with its ``scene``, and how well that division fits."""
@@ -40,7 +45,7 @@ def find_scenes(plays: DataFrame, min_gain: float = 0.001) -> DataFrame:
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, got {min_gain}")
     graph = _ListeningGraph(plays)
-    with scratch() as passes:
+    with cached(graph.links["user"]), cached(graph.links["song"]), scratch() as passes:
         best = graph.settle(graph.songs.withColumn("scene", F.xxhash64("song_id")), min_gain)
         while (songs := graph.merge(best, min_gain)) is not None:
             merged = graph.settle(songs, min_gain)
@@ -55,7 +60,7 @@ def find_scenes(plays: DataFrame, min_gain: float = 0.001) -> DataFrame:
         F.min(F.struct(-F.col("song_links"), "song_id"))["song_id"].alias("scene_id"),
         row_count("scene_songs"),
     )
-    return best.songs.join(materialize(scenes), "scene").select(
+    return join_shuffled(best.songs, materialize(scenes), ["scene"]).select(
         "song_id",
         "scene_id",
         "scene_songs",
@@ -73,15 +78,27 @@ def scene_charts(plays: DataFrame, scenes: DataFrame, size: int = CHART_SIZE) ->
 
 
 class _ListeningGraph:
-    """Who has heard what: one link per listener and song, with the link counts of both ends."""
+    """Who has heard what: one link per listener and song, with the link counts of both ends.
+
+    The ``links`` are laid out once by ``user`` and once by ``song``. They then stay where they are,
+    and each pass sends a node's scene only to the tasks that hold its links.
+    """
 
     def __init__(self, plays: DataFrame):
         pairs = plays.where("user_id != '' AND song_id != ''").select("user_id", "song_id")
         heard = materialize(pairs.distinct())
         users = materialize(heard.groupBy("user_id").agg(row_count("user_links")))
         self.songs = materialize(heard.groupBy("song_id").agg(row_count("song_links")))
-        self.links = materialize(heard.join(users, "user_id").join(self.songs, "song_id"))
-        self.total = max(self.links.count(), 1)
+        by_user = join_shuffled(heard, users, ["user_id"])
+        links = materialize(join_shuffled(by_user, self.songs, ["song_id"]))
+        self.total = max(links.count(), 1)
+        tasks = task_count(plays.sparkSession, self.total, _LINKS_PER_TASK)
+        self.links = {
+            side: links.withColumn("lane", F.pmod(F.xxhash64("user_id", "song_id"), _lanes(side)))
+            .repartition(tasks, f"{side}_id", "lane")
+            .sortWithinPartitions(f"{side}_id", "lane")
+            for side in ("user", "song")
+        }
 
     def settle(self, songs: DataFrame, min_gain: float) -> _Division:
         """From the scenes of ``songs``, move listeners and songs in turn while that helps."""
@@ -104,11 +121,11 @@ class _ListeningGraph:
         options = self._attractions(division).groupBy("scene")
         wishes = materialize(options.agg(F.max(F.struct("excess", "host")).alias("best")))
         wishes = wishes.select("scene", "best.*")
-        moves = wishes.join(wishes.select(F.col("scene").alias("host")), "host", "left_anti")
+        moves = join_shuffled(wishes, wishes.selectExpr("scene AS host"), ["host"], "left_anti")
         moves, promise = materialize_measuring(moves, gain=self._excess_share())
         if promise.gain < min_gain:
             return None
-        moved = division.songs.join(moves, "scene", "left")
+        moved = join_shuffled(division.songs, moves, ["scene"], "left")
         scene = F.coalesce("host", "scene").alias("scene")
         return materialize(moved.select("song_id", "song_links", scene))
 
@@ -116,12 +133,12 @@ class _ListeningGraph:
         """For each node of ``side``, the scene where its links most exceed what chance gives."""
         node = [f"{side}_id", f"{side}_links"]
         sizes = others.groupBy("scene").agg(F.sum(f"{other_side}_links").alias("size"))
+        sized = join_shuffled(others, materialize(sizes), ["scene"])
         excess = F.col("inside") - F.col(f"{side}_links") * (F.col("size") / self.total)
         return (
-            self.links.join(others.select(f"{other_side}_id", "scene"), f"{other_side}_id")
-            .groupBy(*node, "scene")
+            self._links_with(other_side, sized, "scene", "size")
+            .groupBy(*node, "scene", "size")
             .agg(row_count("inside"))
-            .join(materialize(sizes), "scene")
             .groupBy(*node)
             .agg(F.max(F.struct(excess.alias("excess"), "scene", "inside")).alias("best"))
             .select(*node, "best.*")
@@ -138,17 +155,29 @@ class _ListeningGraph:
         outward = small["user_links"] * (large["song_links"] / self.total)
         inward = large["user_links"] * (small["song_links"] / self.total)
         excess = (F.col("between") - outward - inward).alias("excess")
-        return (
-            self.links.join(division.users.selectExpr("user_id", "scene AS home"), "user_id")
-            .join(division.songs.selectExpr("song_id", "scene AS away"), "song_id")
+        homes = self._links_with("user", division.users, F.col("scene").alias("home"))
+        crossings = (
+            join_shuffled(homes, division.songs.selectExpr("song_id", "scene AS away"), ["song_id"])
             .where("home != away")
             .groupBy(F.least("home", "away").alias("low"), F.greatest("home", "away").alias("high"))
             .agg(row_count("between"))
-            .join(sizes.toDF("low", "first"), "low")
-            .join(sizes.toDF("high", "second"), "high")
+        )
+        with_first = join_shuffled(crossings, sizes.toDF("low", "first"), ["low"])
+        return (
+            join_shuffled(with_first, sizes.toDF("high", "second"), ["high"])
             .select(small["scene"].alias("scene"), large["scene"].alias("host"), excess)
             .where("excess > 0")
         )
 
+    def _links_with(self, side: str, nodes: DataFrame, *columns: Column | str) -> DataFrame:
+        """Every link with the ``columns`` that ``nodes`` has for its end on ``side``."""
+        each_lane = F.explode(F.sequence(F.lit(0), _lanes(side) - 1)).alias("lane")
+        ends = nodes.select(f"{side}_id", each_lane, *columns)
+        return join_shuffled(self.links[side], ends, [f"{side}_id", "lane"])
+
     def _excess_share(self) -> Column:
         return F.zeroifnull(F.sum("excess")) / self.total
+
+
+def _lanes(side: str) -> Column:
+    return F.ceil(F.col(f"{side}_links") / _LINKS_PER_LANE)

@@ -71,7 +71,8 @@ def find_scenes(plays: DataFrame, min_gain: float = 0.001) -> DataFrame:
 
 def scene_charts(plays: DataFrame, scenes: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     """The most played songs of each scene, with their share of the scene's plays."""
-    counts = plays.groupBy("song_id").agg(row_count("play_count")).join(scenes, "song_id")
+    played = plays.groupBy("song_id").agg(row_count("play_count"))
+    counts = join_shuffled(played, scenes, ["song_id"])
     share = (F.col("play_count") / F.col("group_total")).alias("share")
     leaders = top_with_total(materialize(counts), ["scene_id"], "play_count", ["song_id"], size)
     return leaders.select("scene_id", "rank", "song_id", "play_count", share)

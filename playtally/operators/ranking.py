@@ -37,7 +37,7 @@ def top_with_total(
     """As ``top_per_group`` by ``measure``, with its ``group_total`` over all rows of the group."""
     totals = rows.groupBy(*groups).agg(F.sum(measure).alias("group_total"))
     leaders = top_per_group(rows, groups, highest_first(measure, *tie_breaks), size)
-    return leaders.join(totals, list(groups))
+    return join_shuffled(leaders, totals, groups)
 
 
 def with_position(

@@ -6,6 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.models.scenes import scene_charts
 from playtally.operators import flow, sessions
 from playtally.operators.lookup import SMALL_TABLE_BYTES, store
 from playtally.operators.ranking import with_position
@@ -17,6 +18,7 @@ from playtally.session import overriding
 from playtally.sources.dataset import song_plays
 from playtally.sources.lake import write_lake
 from playtally.sources.topics import FolderTopic
+from playtally.sources.workspace import materialize
 from playtally.streaming.archive import catch_up_lake
 from tests.support import (
     assert_same_rows,
@@ -138,3 +140,11 @@ def test_filters_do_not_multiply_the_parsing_of_a_message(spark, awkward_dir, ca
     plays = all_queries()["decode_plays"](spark, awkward_dir)
     plan = physical_plan(plays.where("completed AND event_time IS NOT NULL"), capsys)
     assert plan.count("cast(msg_value") == 1
+
+
+def test_scene_charts_broadcast_neither_songs_nor_scenes(spark, broadcasting_steps):
+    plays = lake_frame(spark, map(stored, "AAABC"))
+    scenes = tuples(spark, zip("ABC", "AAC"), "song_id string, scene_id string")
+    charts = materialize(scene_charts(plays, scenes, size=1))
+    assert rows_of(charts) == [("A", 1, "A", 3, 0.75), ("C", 1, "C", 1, 1.0)]
+    assert not broadcasting_steps

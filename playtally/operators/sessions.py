@@ -15,10 +15,12 @@ from playtally.functions.measures import completed_plays, row_count, sums, total
 from playtally.functions.time import shifted, slot_number
 from playtally.operators.audience import identified
 from playtally.operators.skew import HOT_ROWS, split_hot
+from playtally.session import task_count
 
 SESSION_GAP = timedelta(minutes=30)
 
 _SESSION = ("user_id", "session_number")
+_PLAYS_PER_TASK = 500_000
 
 
 def slot_spans(plays: DataFrame, keys: Sequence[str], gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -55,11 +57,18 @@ def listening_sessions(
     """One row per session, numbered from 1 for each listener.
 
     An ordinary listener's plays are ordered by one task, which takes a single shuffle. Those of an
-    account with more than ``hot_rows`` stay spread out, and only its slots are put in order.
+    account with more than ``hot_rows`` stay spread out, and only its slots are put in order. The
+    number of tasks follows the number of plays, so what one task holds does not grow with them.
     """
     ordinary, hot = split_hot(identified(plays), "user_id", hot_rows)
-    numbered = number_sessions(ordinary, ["user_id"], gap, ("event_time", "event_time"))
-    sessions = _session_totals(_spans(numbered, *_SESSION, "song_id"))
+    tasks = task_count(plays.sparkSession, plays.count(), _PLAYS_PER_TASK)
+    times = "event_time", "event_time"
+    numbered = number_sessions(ordinary.repartition(tasks, "user_id"), ["user_id"], gap, times)
+    # A session has at most ``hot_rows`` plays here, so its songs fit in one set.
+    songs = F.size(F.collect_set("song_id")).cast("bigint").alias("songs")
+    sessions = numbered.groupBy(*_SESSION).agg(
+        *_extent(*times), row_count(), completed_plays(), songs, total_duration()
+    )
     if hot is None:
         return sessions
 

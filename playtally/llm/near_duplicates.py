@@ -35,6 +35,8 @@ from playtally.sources.workspace import materialize, scratch
 # In a block, a document weighs its shingles and this many more, which bounds their number too.
 _DOCUMENT_WEIGHT = 250
 _BATCH_BYTES = 1 << 20
+# Texts with this many shingles fill a few batches.
+_SHINGLES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -192,7 +194,9 @@ class _Buckets:
         if crowded.isEmpty():
             return members
         names = self.members.within(crowded.select("doc_id", "group").distinct())
-        sharing = _sharing_enough(lookup(texts, names, ["doc_id"]), self.similarity)
+        sizes = crowded.select("doc_id", "n_shingles").distinct()
+        (shingles,) = sizes.agg(F.sum("n_shingles")).first()
+        sharing = _sharing_enough(lookup(texts, names, ["doc_id"]), shingles, self.similarity)
         # At best, all that a document shares is in the smallest set of its bucket.
         least_union = F.col("n_shingles") + F.col("smallest") - F.col("shared")
         thinned = lookup(crowded, sharing, ["doc_id", "n_shingles"]).where(
@@ -250,18 +254,20 @@ class _Buckets:
         return self._with_blocks(docs, "anchor").withColumn("block", block)
 
 
-def _sharing_enough(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _sharing_enough(docs: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
     """The documents whose shingles ``shared`` with other groups are enough for a link.
 
     These documents are much alike. So each task packs its own into batches over a common
-    vocabulary, and a shingle is looked up once per batch instead of once per document.
+    vocabulary, and a shingle is looked up once per batch instead of once per document. That only
+    saves work if the batches are full, so the documents are first dealt to as many tasks as their
+    total of ``shingles`` calls for, however thinly the input spread them.
     """
 
     def pack_batches(rows: Iterator[tuple]) -> Iterator[tuple]:
         for batch in in_chunks(rows, lambda row: len(row[-1]), _BATCH_BYTES):
             doc_ids, groups, texts = zip(*batch)
             sets = [shingle_set(text, similarity.shingle_words) for text in texts]
-            sizes = [len(shingles) for shingles in sets]
+            sizes = list(map(len, sets))
             vocabulary, codes = np.unique(np.concatenate(sets).view(np.int64), return_inverse=True)
             owners = pd.Series(np.repeat(groups, sizes)).groupby(codes)
             yield doc_ids, sizes, codes, vocabulary, owners.min().values, owners.max().values
@@ -276,6 +282,7 @@ def _sharing_enough(docs: DataFrame, similarity: Similarity) -> DataFrame:
     fields = "doc_ids", "sizes", "codes", "shingle", "first", "last"
     schema = ", ".join(f"{field} array<long>" for field in fields)
     rows = docs.select("doc_id", "group", F.col("text").cast("binary"))
+    rows = rows.repartition(shingles // _SHINGLES_PER_TASK + 1).sortWithinPartitions("group")
     packed = map_rows(rows, pack_batches, schema, rows_at_once=1)
     batches = materialize(packed.withColumn("batch", F.monotonically_increasing_id()))
     entries = F.posexplode(F.arrays_zip(*fields[3:])).alias("code", "entry")

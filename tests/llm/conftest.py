@@ -2,6 +2,7 @@
 
 import pytest
 
+from playtally.llm import near_duplicates
 from playtally.operators.lookup import SMALL_TABLE_BYTES
 from playtally.session import overriding
 
@@ -12,3 +13,18 @@ def either_plan(request, spark):
     large = {SMALL_TABLE_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with overriding(spark, large if request.param == "shuffled" else {}):
         yield
+
+
+@pytest.fixture
+def shingle_postings(monkeypatch):
+    """The number of rows in each table of shingles that is stored during a test."""
+    counts, store = [], near_duplicates.store
+
+    def counting(rows):
+        stored = store(rows)
+        if "shingle" in rows.columns:
+            counts.append(stored.rows.count())
+        return stored
+
+    monkeypatch.setattr(near_duplicates, "store", counting)
+    return counts

@@ -9,6 +9,7 @@ import pytest
 from playtally.llm import near_duplicates
 from playtally.llm.near_duplicates import Similarity, near_duplicate_groups, without_near_duplicates
 from playtally.llm.superminhash import draws, signatures
+from playtally.session import overriding
 from tests.llm.support import documents, extras_survive, prose, with_extras, words
 from tests.support import rows_of, tuples
 
@@ -118,3 +119,12 @@ def test_no_documents_and_unfit_bands(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="would miss"):
         Similarity(min_percent=50)
+
+
+def test_a_common_passage_is_not_listed_again_for_each_partition(spark, shingle_postings):
+    dice = random.Random(6)
+    passage = words(dice, 70)
+    docs = documents(spark, [" ".join(passage + words(dice, 12)) for _ in range(300)])
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(near_duplicate_groups(docs), "kept") == [(True,)] * 300
+    assert 0 < sum(shingle_postings) <= 66 + 300 * 12

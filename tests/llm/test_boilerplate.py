@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.boilerplate import strip_boilerplate, widespread_lines, without_boilerplate
 from playtally.llm.near_duplicates import without_near_duplicates
+from playtally.session import overriding
 from tests.llm.support import extras_survive, prose, with_extras
 from tests.support import rows_of, tuples
 
@@ -90,3 +91,13 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert strip_boilerplate(tuples(spark, [], DOCS)).collect() == []
+
+
+def test_a_line_in_every_document_costs_one_lookup_per_distinct_shingle(spark, shingle_postings):
+    dice = random.Random(7)
+    footer, bodies = prose(dice, 40), [prose(dice, 45) for _ in range(1000)]
+    rows = [(number, f"{body}\n{footer}", f"site {number}") for number, body in enumerate(bodies)]
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stripped = strip_boilerplate(tuples(spark, rows, DOCS))
+    assert rows_of(stripped, "doc_id", "text") == list(enumerate(bodies))
+    assert 0 < sum(shingle_postings) <= 37 + 1000 * 45

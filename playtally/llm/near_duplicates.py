@@ -6,7 +6,8 @@ end up connected, compared, or proven too different, yet no bucket is expanded i
 1. Equal sets are linked by their fingerprint, and only one of them goes on.
 2. Each document is compared with the first of the buckets that it shares most. That connects
    ordinary groups of copies, however large, with work in proportion to their size.
-3. Buckets that still span several groups stay open. From crowded ones, those documents leave that
+3. The buckets that hold most of one large group become one, so its documents go on once each.
+   Buckets that still span several groups stay open. From crowded ones, those documents leave that
    have too many shingles which no other group has. That clears buckets made by a common passage.
 4. The rest are cut into blocks, and blocks that meet in a bucket are compared, two to a tile.
 
@@ -188,7 +189,8 @@ class _Buckets:
     def contested(self, groups: Stored, texts: DataFrame) -> DataFrame:
         """The members of open buckets, less those of crowded ones that can have no new link."""
         placed = lookup(self.members.rows, groups, ["doc_id"], "left")
-        members = self._open(placed.withColumn("group", F.coalesce("root", "doc_id")))
+        placed = placed.withColumn("group", F.coalesce("root", "doc_id"))
+        members = self._open(self._merged(placed, groups))
         in_crowd = F.col("rows") > self.similarity.crowd
         crowded = members.where(in_crowd)
         if crowded.isEmpty():
@@ -234,6 +236,27 @@ class _Buckets:
         tile = F.xxhash64(F.least(*sides), F.greatest(*sides))
         return store(meetings.select(tile.alias("tile"), "doc_id", "group"))
 
+    def _merged(self, members: DataFrame, groups: Stored) -> DataFrame:
+        """The members, with one bucket for all those that hold most of the same large group.
+
+        Near copies fill a bucket in every band, and a few outsiders can keep all of these open.
+        Merging them parts no two documents, and at most doubles the copies that an outsider meets.
+        """
+        sizes = groups.rows.groupBy("root").agg(F.count("*") + 1).toDF("group", "size")
+        crowds = members.groupBy("bucket", "group").count()
+        crowds = crowds.where(F.col("count") > self.similarity.crowd)
+        mergers = store(
+            lookup(crowds, groups.within(sizes), ["group"], spread=["bucket"])
+            .where("2 * count > size")
+            .groupBy("bucket")
+            .agg(F.xxhash64(F.max(F.struct("size", "group"))).alias("merged"))
+        )
+        if mergers.rows.isEmpty():
+            return members
+        moved = lookup(members, mergers, ["bucket"], "left", spread=["doc_id"])
+        bucket = F.coalesce("merged", "bucket").alias("bucket")
+        return materialize(moved.select(bucket, "doc_id", "n_shingles", "group").distinct())
+
     def _open(self, members: DataFrame) -> DataFrame:
         """The members of the buckets that span several groups."""
         members = members.select("bucket", "doc_id", "n_shingles", "group")

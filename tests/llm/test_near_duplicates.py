@@ -128,3 +128,19 @@ def test_a_common_passage_is_not_listed_again_for_each_partition(spark, shingle_
     with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert rows_of(near_duplicate_groups(docs), "kept") == [(True,)] * 300
     assert 0 < sum(shingle_postings) <= 66 + 300 * 12
+
+
+def test_outsiders_do_not_keep_a_large_group_in_play_once_per_band(spark, monkeypatch):
+    dice = random.Random(8)
+    base = words(dice, 200)
+    texts = [edited(dice, base, 1) for _ in range(300)] + [base[:150], base[50:]]
+    texts = list(map(" ".join, texts))
+    last_seats, members = near_duplicates._Buckets.last_seats, []
+
+    def counting(buckets, contested):
+        members.append(contested.count())
+        return last_seats(buckets, contested)
+
+    monkeypatch.setattr(near_duplicates._Buckets, "last_seats", counting)
+    assert rows_of(near_duplicate_groups(documents(spark, texts))) == groups_by_all_pairs(texts, 5)
+    assert 0 < sum(members) < 2 * len(texts)

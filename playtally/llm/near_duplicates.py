@@ -22,6 +22,8 @@ from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -38,6 +40,8 @@ _DOCUMENT_WEIGHT = 250
 _BATCH_BYTES = 1 << 20
 # Texts with this many shingles fill a few batches.
 _SHINGLES_PER_TASK = 500_000
+# A batch's distinct shingles, and the least and the greatest group that has each of them.
+_ENTRIES = "vocabulary", "first", "last"
 
 
 @dataclass(frozen=True)
@@ -285,43 +289,69 @@ def _sharing_enough(docs: DataFrame, shingles: int, similarity: Similarity) -> D
     saves work if the batches are full, so the documents are first dealt to as many tasks as their
     total of ``shingles`` calls for, however thinly the input spread them.
     """
+    tasks = shingles // _SHINGLES_PER_TASK + 1
+    ranges = max(tasks, docs.sparkSession.sparkContext.defaultParallelism)
 
     def pack_batches(rows: Iterator[tuple]) -> Iterator[tuple]:
         for batch in in_chunks(rows, lambda row: len(row[-1]), _BATCH_BYTES):
             doc_ids, groups, texts = zip(*batch)
             sets = [shingle_set(text, similarity.shingle_words) for text in texts]
             sizes = list(map(len, sets))
-            vocabulary, codes = np.unique(np.concatenate(sets).view(np.int64), return_inverse=True)
+            vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
             owners = pd.Series(np.repeat(groups, sizes)).groupby(codes)
-            yield doc_ids, sizes, codes, vocabulary, owners.min().values, owners.max().values
+            entries = vocabulary.view(np.int64), owners.min().values, owners.max().values
+            yield doc_ids, sizes, codes, *entries, _cuts(vocabulary, ranges)
 
     def count_shared(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_ids, sizes, codes, shared in rows:
-            holders = np.repeat(np.arange(len(sizes)), sizes)[np.isin(codes, shared)]
+        for doc_ids, sizes, codes, vocabulary, shared in rows:
+            holders = np.repeat(np.arange(len(sizes)), sizes)[np.isin(vocabulary, shared)[codes]]
             for doc_id, size, count in zip(doc_ids, sizes, np.bincount(holders)):
                 if 100 * count >= similarity.min_percent * size:
                     yield doc_id, size, count
 
-    fields = "doc_ids", "sizes", "codes", "shingle", "first", "last"
-    schema = ", ".join(f"{field} array<long>" for field in fields)
+    fields = "doc_ids", "sizes", "codes", *_ENTRIES
+    schema = ", ".join([*(f"{field} array<long>" for field in fields), "cuts array<array<int>>"])
     rows = docs.select("doc_id", "group", F.col("text").cast("binary"))
-    rows = rows.repartition(shingles // _SHINGLES_PER_TASK + 1).sortWithinPartitions("group")
+    rows = rows.repartition(tasks).sortWithinPartitions("group")
     packed = map_rows(rows, pack_batches, schema, rows_at_once=1)
     batches = materialize(packed.withColumn("batch", F.monotonically_increasing_id()))
-    entries = F.posexplode(F.arrays_zip(*fields[3:])).alias("code", "entry")
-    postings = store(batches.select("batch", entries).select("batch", "code", "entry.*"))
-    spans = postings.rows.groupBy("shingle").agg((F.min("first") < F.max("last")).alias("shared"))
-    shared = postings.within(spans.where("shared"))
-    found = (
-        lookup(postings.rows, shared, ["shingle"], "left_semi", spread=["batch"])
-        .groupBy("batch")
-        .agg(F.collect_list("code").alias("shared"))
-    )
-    answered = lookup(batches, postings.within(found), ["batch"]).select(*fields[:3], "shared")
+    postings = store(_shared_shingles(batches))
+    found = postings.rows.groupBy("batch").agg(F.collect_list("shingle").alias("shared"))
+    answered = lookup(batches, postings.within(found), ["batch"]).select(*fields[:4], "shared")
     counts = "doc_id long, n_shingles long, shared long"
     return map_rows(answered, count_shared, counts, rows_at_once=1)
 
 
+def _cuts(vocabulary: np.ndarray, ranges: int) -> list[list[int]]:
+    """The number, start and length of each of the equal hash ``ranges`` in a sorted vocabulary."""
+    numbers = ((vocabulary >> 32) * ranges >> 32).view(np.int64)
+    return np.column_stack(np.unique(numbers, return_index=True, return_counts=True)).tolist()
+
+
+def _shared_shingles(batches: DataFrame) -> DataFrame:
+    """Each ``shingle`` that several groups have, once for each ``batch`` that holds it.
+
+    Beside a common passage, most shingles are a document's own. So the vocabularies are shuffled
+    in slices that meet by their range of hashes, and only shared shingles become rows.
+    """
+
+    def find_shared(slices: pa.Table) -> pa.Table:
+        entries = pa.table({name: pc.list_flatten(slices[name]) for name in _ENTRIES})
+        spans = entries.group_by("vocabulary", use_threads=False)
+        spans = spans.aggregate([("first", "min"), ("last", "max")])
+        shared = spans["vocabulary"].filter(pc.less(spans["first_min"], spans["last_max"]))
+        holders = slices["batch"].take(pc.list_parent_indices(slices["vocabulary"]))
+        postings = pa.table({"batch": holders, "shingle": entries["vocabulary"]})
+        return postings.filter(pc.is_in(postings["shingle"], shared))
+
+    def sliced(cut: Column) -> Column:
+        entries = [F.slice(name, cut[1] + 1, cut[2]).alias(name) for name in _ENTRIES]
+        return F.struct(cut[0].alias("range"), *entries)
+
+    slices = batches.select("batch", F.inline(F.transform("cuts", sliced)))
+    return slices.groupBy("range").applyInArrow(find_shared, "batch long, shingle long")
+
+
 def _verify(seats: Stored, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``LINKS`` that join the groups whose documents are similar enough within a ``tile``."""
 

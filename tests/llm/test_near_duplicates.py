@@ -144,3 +144,24 @@ def test_outsiders_do_not_keep_a_large_group_in_play_once_per_band(spark, monkey
     monkeypatch.setattr(near_duplicates._Buckets, "last_seats", counting)
     assert rows_of(near_duplicate_groups(documents(spark, texts))) == groups_by_all_pairs(texts, 5)
     assert 0 < sum(members) < 2 * len(texts)
+
+
+def test_only_shingles_of_several_groups_are_listed(spark, monkeypatch, shingle_postings):
+    dice = random.Random(9)
+    passage, quote, refrain = words(dice, 70), words(dice, 10), words(dice, 5)
+    texts = [passage + [f"own{n}.{place}" for place in range(12)] for n in range(40)]
+    texts = [text + quote * (n in (0, 39)) + refrain * (n < 2) for n, text in enumerate(texts)]
+    sets = [set(zip(text, text[1:])) for text in texts]
+    shared = [
+        len(own & set().union(*[other for m, other in enumerate(sets) if m // 2 != n // 2]))
+        for n, own in enumerate(sets)
+    ]
+    # With a batch for each text, only the shuffle can show what the groups have in common.
+    monkeypatch.setattr(near_duplicates, "_BATCH_BYTES", 1)
+    monkeypatch.setattr(near_duplicates, "_SHINGLES_PER_TASK", 300)
+    rows = [(n, n // 2, " ".join(text)) for n, text in enumerate(texts)]
+    docs = tuples(spark, rows, "doc_id long, group long, text string")
+    found = near_duplicates._sharing_enough(docs, sum(map(len, sets)), Similarity(shingle_words=2))
+    exact = [(n, len(own), shared[n]) for n, own in enumerate(sets)]
+    assert rows_of(found) == [row for row in exact if 100 * row[2] >= 80 * row[1]]
+    assert sum(shingle_postings) == sum(shared)

similar_songs: order each audience once and reuse it

Symptom: similar_songs wrote 488 MB of shuffle and read 506 MB for 0.05 GB of plays.
Evidence: Ordering the audiences for both sides of the pair search took 108 MB. Candidates were then recounted over whole audiences, 8.55 M rows and 96 MB, although the search had counted most of those listeners.
Fix: Audiences are ordered in one shuffle and stored, so the search keeps its counts and only the uncounted listeners are looked up. Songs with over 100,000 listeners are still counted in groups, across tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1244 -> 914 s, shuffle 6.21 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.10 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 570 MB; at 6 GB of input CPU 5075 -> 3885 s, shuffle 44.64 -> 25.23 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 7.00 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 1061 -> 848 s, shuffle 4.98 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.99 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,9 +5,9 @@ how many songs its listeners have heard, and set aside a tail of the busiest tha
 that number. A similar pair must then share the remainder outside the tails. This is prefix
 filtering (Bayardo et al., 2007; Wang et al., 2012). The tail takes in all broad listeners if it
 can, so accounts that have heard everything propose a pair only where they could make it similar
-by themselves. Candidates are then counted over their whole audiences, where everyone counts.
+by themselves. Only the tails of the candidates are then left to count, so everyone counts once.
 
-That count costs a row for each listener of the smaller song, so who is broad depends on the size
+That costs a row for each listener in the smaller song's tail, so who is broad depends on the size
 of the audience. Merely keen listeners do not fill the tail of a well-known song, and a pair of such
 songs must show a quarter of what it needs before it is counted, not one chance listener. Small
 audiences, for which one listener is a quarter, are told apart by bitmaps (Sandes et al., 2017).
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_count
 from playtally.operators.joins import join_shuffled
+from playtally.operators.skew import HOT_ROWS, split_hot
 from playtally.session import shuffle_partitions
 from playtally.sources.workspace import materialize
 
@@ -49,16 +50,23 @@ def similar_songs(
     if min_shared < 1 or not 0 < min_similarity <= 1:
         raise ValueError("expected min_shared >= 1 and 0 < min_similarity <= 1")
     heard = materialize(plays.select("user_id", "song_id").dropna().distinct())
-    candidates = materialize(candidate_pairs(heard, min_shared, min_similarity, songs_per_lane))
+    entries = _ordered_audiences(heard).where(F.col("size") >= min_shared)
+    candidates = materialize(
+        candidate_pairs(entries, min_shared, min_similarity, songs_per_lane, ordered=True)
+    )
 
+    lookups = _with_small_audience(candidates, entries)
+    large_audiences = entries.withColumnRenamed("song_id", "large")
+    tails = (
+        join_shuffled(lookups, large_audiences, ["large", "user_id"], "left_semi")
+        .groupBy("small", "large")
+        .agg(row_count("in_tail"))
+    )
     shared = F.col("shared_listeners")
     union = F.col("small_size") + F.col("large_size") - shared
-    lookups = _with_small_audience(candidates, heard)
-    large_audiences = heard.withColumnRenamed("song_id", "large")
     similar = (
-        join_shuffled(lookups, large_audiences, ["large", "user_id"], "left_semi")
-        .groupBy(*candidates.columns)
-        .agg(row_count("shared_listeners"))
+        join_shuffled(candidates, tails, ["small", "large"], "left")
+        .withColumn("shared_listeners", F.col("counted") + F.zeroifnull("in_tail"))
         .where((shared >= min_shared) & (shared >= _ceil_times(union, min_similarity)))
     )
     small, large = [
@@ -77,21 +85,30 @@ def similar_songs(
 
 
 def candidate_pairs(
-    heard: DataFrame, min_shared: int, min_similarity: Fraction, songs_per_lane: int
+    heard: DataFrame,
+    min_shared: int,
+    min_similarity: Fraction,
+    songs_per_lane: int,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` audience among which all similar pairs are."""
+    """Pairs of a ``small`` and a ``large`` audience among which all similar pairs are.
+
+    Of the small song's listeners whose ``rest`` is ``last_rest`` or more, the large song has
+    exactly ``counted``. With ``ordered``, ``heard`` has been through ``_ordered_audiences``.
+    """
 
     def needed(sizes: Column) -> Column:
         by_similarity = _ceil_times(sizes, min_similarity / (1 + min_similarity))
         return F.greatest(by_similarity, F.lit(min_shared))
 
-    def tail(shared: Column, broad: Column = F.col("broad")) -> Column:
+    def tail(shared: Column) -> Column:
         # A tail short of ``shared - 1`` asks for several listeners as evidence, not just one.
-        return F.least(shared - 1, F.greatest(F.shiftright(shared * 3, 2), broad))
+        return F.least(shared - 1, F.greatest(F.shiftright(shared * 3, 2), "broad"))
 
-    # The least that any partner would need already rules out most of the busy listeners.
-    entries, size = _ordered_audiences(heard).where(F.col("size") >= min_shared), F.col("size")
+    size = F.col("size")
+    entries = (heard if ordered else _ordered_audiences(heard)).where(size >= min_shared)
     lanes = F.ceil(F.col("breadth") / songs_per_lane)
+    # The least that any partner would need already rules out most of the busy listeners.
     as_small = entries.where(F.col("rest") > tail(needed(2 * size))).withColumn(
         "lane", F.pmod(F.xxhash64("song_id"), lanes)
     )
@@ -109,68 +126,85 @@ def candidate_pairs(
     required = needed(both_sizes)
     # Every bit in which two bitmaps differ takes a listener whom only one of the songs has.
     unshared = sum(F.expr(f"bit_count(small_{word} ^ large_{word})") for word in _WORDS)
-    set_aside = tail(required, F.greatest("small_broad", "large_broad"))
+    set_aside = tail(required)
     return (
         join_shuffled(side(as_small, "small"), side(as_large, "large"), ["user_id", "lane"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.col("small_size") >= required)
         .where(both_sizes - F.zeroifnull(unshared) >= 2 * required)
+        .withColumn("broad", F.greatest("small_broad", "large_broad"))
         .where(F.least("small_rest", "large_rest") > set_aside)
-        .groupBy("small", "large", "small_size", "large_size")
-        .agg((row_count() + F.max(set_aside)).alias("most_shared"))
-        .where(F.col("most_shared") >= required)
-        .drop("most_shared")
+        .groupBy("small", "large", "small_size", "large_size", "broad")
+        .agg(row_count("counted"), F.min("small_rest").alias("last_rest"))
+        .where(F.col("counted") + set_aside >= required)
+        .drop("broad")
     )
 
 
-def _with_small_audience(candidates: DataFrame, heard: DataFrame) -> DataFrame:
-    """Each candidate with each listener of its small song, in lanes of bounded work."""
+def _with_small_audience(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each candidate with each uncounted listener of its small song, in lanes of bounded work."""
     needed = F.least(F.ceil(F.sum("small_size") / _LOOKUPS_PER_LANE), F.max("small_size"))
-    lanes = materialize(candidates.groupBy("small").agg(needed.alias("lanes")))
-    audiences = join_shuffled(heard.withColumnRenamed("song_id", "small"), lanes, ["small"])
-    dealt = audiences.withColumn("lane", F.pmod(F.xxhash64("user_id"), "lanes")).drop("lanes")
+    reach = F.max("last_rest").alias("reach")
+    lanes = materialize(candidates.groupBy("small").agg(needed.alias("lanes"), reach))
+    dealt = (
+        join_shuffled(entries.withColumnRenamed("song_id", "small"), lanes, ["small"])
+        .where("rest < reach")
+        .select("small", "user_id", "rest", F.pmod(F.xxhash64("user_id"), "lanes").alias("lane"))
+    )
     each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     # The join's input is small beside its output, so Spark must not merge its partitions by size.
     seated = (
         join_shuffled(candidates, lanes, ["small"])
         .withColumn("lane", each_lane)
-        .repartition(shuffle_partitions(heard.sparkSession), "small", "lane")
+        .repartition(shuffle_partitions(entries.sparkSession), "small", "lane")
     )
-    return join_shuffled(seated, dealt, ["small", "lane"])
+    return join_shuffled(seated, dealt, ["small", "lane"]).where("rest < last_rest")
 
 
 def _ordered_audiences(heard: DataFrame) -> DataFrame:
-    """Add the listener's ``breadth``, the audience's ``size``, and the ``rest`` at least as broad.
+    """Add the listener's ``breadth`` and the figures of the audience, and store the result.
 
-    ``broad`` counts the audience's broad listeners, and ``_WORDS`` hold its bitmap. Listeners of
-    equal breadth are counted together, so a hit's audience is never sorted.
+    Listeners of one song only are in the figures, but get no row. A hit's listeners of equal
+    breadth are counted together, so its audience is never sorted or brought to one task.
     """
     breadths = materialize(heard.groupBy("user_id").agg(row_count("breadth")))
-    graded = materialize(join_shuffled(heard, breadths, ["user_id"]))
-    audience = Window.partitionBy("song_id")
-    for_size = F.least(F.col("size") * _BROAD_PER_LISTENER, F.lit(_ALWAYS_BROAD))
-    is_broad = F.col("breadth") > F.greatest(for_size, F.lit(_BROAD))
     place = F.pmod(F.hash("user_id"), F.lit(64 * len(_WORDS)))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
-    flips = [
-        F.bit_xor(F.when(F.shiftright(place, 6) == number, bit).otherwise(0)).alias(word)
+    bits = {
+        word: F.when(F.shiftright(place, 6) == number, bit).otherwise(0)
         for number, word in enumerate(_WORDS)
-    ]
+    }
+    ordinary, hits = split_hot(heard, "song_id", HOT_ROWS)
+    graded = join_shuffled(ordinary, breadths, ["user_id"])
+    entries = _with_figures(graded.withColumns({"count": F.lit(1), **bits}))
+    if hits is not None:
+        graded = materialize(join_shuffled(hits, breadths, ["user_id"]))
+        no_bitmap = dict.fromkeys(_WORDS, F.lit(None).cast("bigint"))
+        tiers = graded.groupBy("song_id", "breadth").agg(row_count("count")).withColumns(no_bitmap)
+        of_hits = join_shuffled(graded, _with_figures(tiers), ["song_id", "breadth"])
+        entries = entries.unionByName(of_hits)
+    return materialize(entries.where("breadth > 1"))
+
+
+def _with_figures(listeners: DataFrame) -> DataFrame:
+    """Add the audience's ``size``, and the ``rest`` at least as broad, to rows of ``count`` each.
+
+    ``broad`` counts the audience's broad listeners, and ``_WORDS`` come to hold its bitmap.
+    """
+    broadest_first = Window.partitionBy("song_id").orderBy(F.desc("breadth"))
+    audience = broadest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for_size = F.least(F.col("size") * _BROAD_PER_LISTENER, F.lit(_ALWAYS_BROAD))
+    is_broad = F.col("breadth") > F.greatest(for_size, F.lit(_BROAD))
     mapped = F.col("size") <= _LARGEST_MAPPED
-    tiers = (
-        graded.groupBy("song_id", "breadth")
-        .agg(row_count("count"), *flips)
-        .withColumn("size", F.sum("count").over(audience))
-        .select(
-            "song_id",
-            "breadth",
-            "size",
-            F.sum("count").over(audience.orderBy(F.desc("breadth"))).alias("rest"),
-            F.sum(F.when(is_broad, F.col("count")).otherwise(0)).over(audience).alias("broad"),
-            *[F.when(mapped, F.bit_xor(word).over(audience)).alias(word) for word in _WORDS],
-        )
-    )
-    return join_shuffled(graded.where("breadth > 1"), tiers, ["song_id", "breadth"])
+    totals = {
+        "size": F.sum("count").over(audience),
+        "rest": F.sum("count").over(broadest_first),
+    }
+    by_size = {
+        "broad": F.sum(F.when(is_broad, F.col("count")).otherwise(0)).over(audience),
+        **{word: F.when(mapped, F.bit_xor(word).over(audience)) for word in _WORDS},
+    }
+    return listeners.withColumns(totals).withColumns(by_size).drop("count")
 
 
 def _ceil_times(count: Column, factor: Fraction) -> Column:

@@ -1,12 +1,19 @@
 """Songs that share a listener by chance are not counted over their audiences."""
 
+import itertools
 import random
 from fractions import Fraction
 
 import pytest
 
-from playtally.operators.similarity import candidate_pairs
-from tests.support import rows_of, tuples
+from playtally.operators import similarity
+from playtally.operators.similarity import candidate_pairs, similar_songs
+from playtally.operators.skew import HOT_ROWS
+from playtally.sources.workspace import materialize
+from tests.costs import recording_writes, total
+from tests.support import assert_same_rows, rows_of, tuples
+
+HEARD = "user_id string, song_id string"
 
 
 @pytest.mark.parametrize("songs, listeners, size, most", [(500, 400, 60, 300), (400, 400, 6, 40)])
@@ -22,3 +29,50 @@ def test_chance_listeners_propose_few_pairs(spark, songs, listeners, size, most)
     pairs = tuples(spark, heard, "user_id string, song_id string")
     proposed = rows_of(candidate_pairs(pairs, 3, Fraction(1, 5), 512), "small", "large")
     assert ("S0", "twin") in proposed and len(proposed) < most
+
+
+def test_counted_listeners_are_not_shuffled_again_for_each_partner(spark):
+    songs, fans = 40, 60
+    heard = [(f"U{user}", f"S{song}") for song in range(songs) for user in range(fans)]
+    heard += [(f"U{user}", f"rarity {n} of {user}") for user in range(fans) for n in range(user)]
+    with recording_writes() as steps:
+        similar = materialize(similar_songs(tuples(spark, heard, HEARD)))
+    pairs = songs * (songs - 1) // 2
+    assert rows_of(similar, "shared_listeners") == [(fans,)] * pairs
+    lookups = total(steps, r"Exchange hashpartitioning\(large", "shuffleRecordsWritten")
+    assert 0 < lookups < pairs * fans / 2
+    by_song = total(steps, r"Exchange hashpartitioning\(song_id", "shuffleRecordsWritten")
+    assert 0 < by_song < 2 * len(heard)
+    assert total(steps, "BroadcastExchange") == 0
+
+
+@pytest.mark.parametrize("hot_rows", [1, 20, HOT_ROWS])
+def test_hits_and_odd_rows_give_the_pairs_of_a_full_comparison(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(similarity, "HOT_ROWS", hot_rows, raising=False)
+    monkeypatch.setattr(similarity, "_BROAD", 15)
+    monkeypatch.setattr(similarity, "_BROAD_PER_LISTENER", 1)
+    dice = random.Random(5)
+    audiences = {}
+    for song in ["", "s1", *[f"S{number}" for number in range(60)]]:
+        pool = dice.choice([5, 25, 90])
+        regulars = {f"U{user}" for user in dice.sample(range(pool), dice.randint(1, pool))}
+        fans = {f"fan {n} of {song}" for n in range(dice.randint(0, 4))}
+        audiences[song] = regulars | fans | {""}
+    expected = [
+        (a, b, len(of_a), len(of_b), len(of_a & of_b), len(of_a & of_b) / len(of_a | of_b))
+        for (a, of_a), (b, of_b) in itertools.combinations(sorted(audiences.items()), 2)
+        if len(of_a & of_b) >= 3 and 5 * len(of_a & of_b) >= len(of_a | of_b)
+    ]
+    heard = [(user, song) for song, users in audiences.items() for user in [*users, None]]
+    heard += [*heard[::3], ("U1", None), (None, None)]
+    assert_same_rows(similar_songs(tuples(spark, heard, HEARD)), expected)
+
+
+def test_the_audience_of_a_hit_is_not_brought_to_one_task(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "HOT_ROWS", 100, raising=False)
+    heard = [(f"U{user}", song) for song in ("hit", "remix") for user in range(1000)]
+    with recording_writes() as steps:
+        similar = similar_songs(tuples(spark, heard, HEARD))
+    assert rows_of(similar, "shared_listeners") == [(1000,)]
+    by_song = total(steps, r"Exchange hashpartitioning\(song_id#\d+, \d", "shuffleRecordsWritten")
+    assert 0 < by_song < 100

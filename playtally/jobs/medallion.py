@@ -16,6 +16,7 @@ from playtally.functions.time import utc_date
 from playtally.operators.codec import decode_plays, is_accepted, without_accepted_bytes
 from playtally.operators.joins import stack
 from playtally.schema import EVENT_COLUMNS, MESSAGE_SCHEMA, PLAY_SCHEMA, POSITION
+from playtally.session import overriding
 from playtally.sources.stores import BY_ARRIVAL, quarantine_table, with_arrival_date
 from playtally.sources.table import Table
 from playtally.sources.workspace import cached
@@ -29,6 +30,12 @@ _REPORT = (
     "listeners bigint, total_duration_ms bigint"
 )
 
+# Take row counts from the footers of Parquet files, which only Spark's newer reader can do.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def refresh_layers(messages: DataFrame, root: str) -> DataFrame:
     """Bring ``raw``, ``quarantine``, ``clean`` and ``report`` under ``root`` up to ``messages``.
@@ -56,20 +63,32 @@ def refresh_layers(messages: DataFrame, root: str) -> DataFrame:
         plays = judged.where(is_accepted()).withColumns(once)
         clean.merge(plays, change, _count_copies)
         days = clean.stored_folders_of(plays)
-    check_balance(raw.read(), clean.read(), quarantine.read())
 
-    figures = [row_count(), completed_plays(), listeners(), total_duration()]
-    report.replace(clean.read(days).groupBy("date", "song_id").agg(*figures), change)
+    rewritten = F.col("date").cast("string").isin([day for (day,) in days])
+    other_days = clean.read().where(~rewritten | F.isnull("date"))
+    repeats = F.sum(F.col("copies") - 1).alias("repeats")
+    figures = [row_count(), completed_plays(), listeners(), total_duration(), repeats]
+    with cached(clean.read(days).groupBy("date", "song_id").agg(*figures)) as daily:
+        with overriding(spark, _FOOTER_COUNTS):
+            check_balance(raw.read(), other_days, quarantine.read(), daily)
+        report.replace(daily, change)
     return refresh_layers(messages, root) if interrupted else report.read()
 
 
-def check_balance(raw: DataFrame, clean: DataFrame, rejects: DataFrame) -> None:
-    """Raise unless the raw rows equal the clean rows plus their repeats plus the rejects."""
+def check_balance(
+    raw: DataFrame, clean: DataFrame, rejects: DataFrame, summed: DataFrame | None = None
+) -> None:
+    """Raise unless the raw rows equal the clean rows plus their repeats plus the rejects.
+
+    ``summed`` stands for further clean rows, added up already into ``plays`` and ``repeats``.
+    """
     tallies = stack(
-        raw.select(F.lit(1).alias("raw")),
+        raw.agg(row_count("raw")),
         clean.select(F.lit(1).alias("clean"), (F.col("copies") - 1).alias("repeats")),
-        rejects.select(F.lit(1).alias("rejects")),
+        rejects.agg(row_count("rejects")),
     )
+    if summed is not None:
+        tallies = stack(tallies, summed.select(F.col("plays").alias("clean"), "repeats"))
     rows = tallies.agg(*sums(*tallies.columns)).fillna(0).first()
     if rows.raw != rows.clean + rows.repeats + rows.rejects:
         raise RuntimeError(f"the layers do not balance: {rows.asDict()}")

@@ -7,12 +7,12 @@ from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-# The description of a node in a plan, and its counters by name.
-Step = tuple[str, dict[str, int]]
+# The id and the description of a node in a plan, and its counters by name.
+Step = tuple[int, str, dict[str, int]]
 
 
 def steps_of(result: DataFrame) -> list[Step]:
-    """The nodes of the plan that ran when ``result`` was collected."""
+    """The nodes of the plan that ran when ``result`` was collected, and of the caches it read."""
 
     def below(node) -> Iterator[Step]:
         if node.nodeName() == "AdaptiveSparkPlan":
@@ -22,7 +22,10 @@ def steps_of(result: DataFrame) -> list[Step]:
         else:
             counters, children = node.metrics(), node.children()
             names = filter(counters.contains, ["numOutputRows", "shuffleRecordsWritten"])
-            yield node.simpleString(100), {name: counters.apply(name).value() for name in names}
+            values = {name: counters.apply(name).value() for name in names}
+            yield node.id(), node.simpleString(100), values
+            if node.nodeName() == "InMemoryTableScan":
+                yield from below(node.relation().cachedPlan())
             for number in range(children.size()):
                 yield from below(children.apply(number))
 
@@ -44,6 +47,24 @@ def recording_writes() -> Iterator[list[Step]]:
         yield steps
 
 
+@contextmanager
+def recording_results(rows: DataFrame) -> Iterator[list[Step]]:
+    """The steps of all that DataFrames like ``rows`` collect or count within a block."""
+    steps, collect = [], type(rows).collect
+
+    def collecting(result):
+        collected = collect(result)
+        steps.extend(steps_of(result))
+        return collected
+
+    def counting(result):
+        return collecting(result.groupBy().count())[0][0]
+
+    with patch.multiple(type(rows), collect=collecting, count=counting):
+        yield steps
+
+
 def total(steps: list[Step], pattern: str, counter: str = "numOutputRows") -> int:
     """The sum of ``counter`` over the steps whose description starts with ``pattern``."""
-    return sum(counters[counter] for text, counters in steps if re.match(pattern, text))
+    by_node = {node: values[counter] for node, text, values in steps if re.match(pattern, text)}
+    return sum(by_node.values())

serving_song_totals: stop redoing work on a trigger's plays

Symptom: serving_song_totals went over a trigger's cached plays six times, and took 511 CPU seconds a GB.
Evidence: The plays were counted twice and their timestamps parsed again to find the day. They were shuffled (92 MB) and cached with all nine fields, although only a digest of those is matched.
Fix: Plays are cut down to song, time and digest before they are grouped. The day comes from the time already parsed, and the lookup takes its count from the pass that finds its time ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 852 -> 681 s, shuffle 2.10 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 3.48 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3453 -> 2822 s, shuffle 13.02 -> 9.81 GB, spill 0.00 -> 0.00 GB, read 41.43 -> 21.06 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 845 -> 741 s, shuffle 2.10 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 3.46 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.functions.measures import row_count, sums
 from playtally.functions.time import MINUTE, parse_event_time, slot_number
 from playtally.operators.joins import join_null_safe
 from playtally.schema import PLAY_FIELDS
@@ -18,15 +19,17 @@ BROADCAST_ROWS = 1_000_000
 _MAX_RANGES = 48
 
 
-def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def not_stored(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], size: int | None = None
+) -> DataFrame:
     """The ``rows`` that no stored row equals in all ``keys``, null equalling null.
 
     An anti join cannot broadcast its left side, and would shuffle all that is stored. So if
     ``rows`` are few, their hashes first cut the stored side down to likely matches where it lies.
-    ``rows`` is read several times and should be stored or cached.
+    ``rows`` is read several times and should be stored or cached; ``size`` saves counting them.
     """
     stored = stored.select(*keys)
-    if rows.count() <= BROADCAST_ROWS:
+    if (rows.count() if size is None else size) <= BROADCAST_ROWS:
         hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("_hash")))
         stored = stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
     return join_null_safe(rows, stored.distinct(), keys, "left_anti")
@@ -38,25 +41,26 @@ def not_in_lake(plays: DataFrame, lake: DataFrame, keys: Sequence[str] = PLAY_FI
     A stored play can sit in the wrong folder, so folders cannot narrow the search. The timestamp
     text can: it is part of the play, and Parquet skips the row groups outside the wanted ranges.
     """
-    return not_stored(plays, lake.where(_timestamp_among(plays)), keys)
+    wanted, size = _timestamp_among(plays)
+    return not_stored(plays, lake.where(wanted), keys, size)
 
 
-def _timestamp_among(plays: DataFrame) -> Column:
-    """A filter that every timestamp text of ``plays`` passes, and few others do."""
+def _timestamp_among(plays: DataFrame) -> tuple[Column, int]:
+    """A filter that the timestamp texts of ``plays`` and few others pass, and the plays' number."""
     text = F.col("timestamp")
     # One extent per minute, and for unreadable texts one per first character.
     minute = slot_number(parse_event_time(text), MINUTE).alias("minute")
     in_order = Window.orderBy("low")
     widest_gaps_first = Window.orderBy(F.desc_nulls_first("gap"), "low")
     ranges = (
-        plays.where(text.isNotNull())
-        .groupBy(minute, F.ascii(text))
-        .agg(F.min(text).alias("low"), F.max(text).alias("high"))
+        plays.groupBy(minute, F.ascii(text))
+        .agg(F.min(text).alias("low"), F.max(text).alias("high"), row_count())
         .withColumn("gap", F.col("minute") - F.lag("minute").over(in_order))
         .withColumn("opens", F.row_number().over(widest_gaps_first) <= _MAX_RANGES)
         .withColumn("range", F.count_if("opens").over(in_order))
         .groupBy("range")
-        .agg(F.min("low"), F.max("high"))
+        .agg(F.min("low"), F.max("high"), *sums("plays"))
+        .collect()
     )
-    wanted = [text.between(low, high) for _, low, high in ranges.collect()]
-    return reduce(or_, wanted, text.isNull())
+    wanted = [text.between(low, high) for _, low, high, _ in ranges if low is not None]
+    return reduce(or_, wanted, text.isNull()), sum(extent.plays for extent in ranges)

@@ -138,7 +138,9 @@ class ServingTotals(LiveView):
         return plays.where("song_id IS NOT NULL").select(*EVENT_COLUMNS)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return self._with_index_entry(rows.groupBy(*EVENT_COLUMNS).agg(row_count("hot_plays")))
+        # The digest stands for the other fields, and a message's timestamp is parsed already.
+        plays = self._with_index_entry(rows).groupBy("song_id", "timestamp", "event_time", "digest")
+        return plays.agg(row_count("hot_plays"), utc_date("event_time").alias("date"))
 
     def absorb(self, summary: DataFrame, trigger: int) -> None:
         archived = self.index.read(self.index.stored_folders_of(summary))

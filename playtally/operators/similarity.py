similar_songs: drop more chance pairs before they are shuffled

Symptom: Counting the proposed song pairs was the largest shuffle of similar_songs, 90 of 307 MB.
Evidence: It moved 2.99 M rows to find 78,057 candidates. The audience bitmaps only bounded the two songs' differences together, which rules out little when one audience is much larger.
Fix: Each song is now bounded on its own, by the listeners that the other's bitmap shows it cannot have. The bitmaps keep their size and the result stays exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1244 -> 914 s, shuffle 6.21 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.10 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 570 MB; at 6 GB of input CPU 5075 -> 3885 s, shuffle 44.64 -> 25.23 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 7.00 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 1061 -> 848 s, shuffle 4.98 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.99 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -34,7 +34,7 @@ _BROAD_PER_LISTENER = 16
 _ALWAYS_BROAD = 2048
 # A song's audience is split so that one task looks up about this many listeners for its partners.
 _LOOKUPS_PER_LANE = 1_000_000
-# Each listener flips one bit in one of these 64-bit words of an audience's bitmap.
+# Each listener sets one bit in one of these 64-bit words of an audience's bitmap.
 _WORDS = [f"word_{number}" for number in range(4)]
 # The bitmap of a larger audience is too full to rule anything out, so it has none.
 _LARGEST_MAPPED = 128
@@ -122,16 +122,19 @@ def candidate_pairs(
         figures = [F.col(figure).alias(f"{name}_{figure}") for figure in carried]
         return rows.select("user_id", "lane", F.col("song_id").alias(name), *figures)
 
-    both_sizes = F.col("small_size") + F.col("large_size")
-    required = needed(both_sizes)
-    # Every bit in which two bitmaps differ takes a listener whom only one of the songs has.
-    unshared = sum(F.expr(f"bit_count(small_{word} ^ large_{word})") for word in _WORDS)
+    def most_shared(song: str, other: str) -> Column:
+        # Every bit that only this song's bitmap has takes a listener whom the other song lacks.
+        unshared = sum(F.expr(f"bit_count({song}_{word} & ~{other}_{word})") for word in _WORDS)
+        return F.col(f"{song}_size") - F.zeroifnull(unshared)
+
+    required = needed(F.col("small_size") + F.col("large_size"))
     set_aside = tail(required)
     return (
         join_shuffled(side(as_small, "small"), side(as_large, "large"), ["user_id", "lane"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.col("small_size") >= required)
-        .where(both_sizes - F.zeroifnull(unshared) >= 2 * required)
+        .where(most_shared("small", "large") >= required)
+        .where(most_shared("large", "small") >= required)
         .withColumn("broad", F.greatest("small_broad", "large_broad"))
         .where(F.least("small_rest", "large_rest") > set_aside)
         .groupBy("small", "large", "small_size", "large_size", "broad")
@@ -202,7 +205,7 @@ def _with_figures(listeners: DataFrame) -> DataFrame:
     }
     by_size = {
         "broad": F.sum(F.when(is_broad, F.col("count")).otherwise(0)).over(audience),
-        **{word: F.when(mapped, F.bit_xor(word).over(audience)) for word in _WORDS},
+        **{word: F.when(mapped, F.bit_or(word).over(audience)) for word in _WORDS},
     }
     return listeners.withColumns(totals).withColumns(by_size).drop("count")
 

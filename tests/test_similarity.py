@@ -10,7 +10,7 @@ from playtally.operators import similarity
 from playtally.operators.similarity import candidate_pairs, similar_songs
 from playtally.operators.skew import HOT_ROWS
 from playtally.sources.workspace import materialize
-from tests.costs import recording_writes, total
+from tests.costs import recording_writes, steps_of, total
 from tests.support import assert_same_rows, rows_of, tuples
 
 HEARD = "user_id string, song_id string"
@@ -76,3 +76,14 @@ def test_the_audience_of_a_hit_is_not_brought_to_one_task(spark, monkeypatch):
     assert rows_of(similar, "shared_listeners") == [(1000,)]
     by_song = total(steps, r"Exchange hashpartitioning\(song_id#\d+, \d", "shuffleRecordsWritten")
     assert 0 < by_song < 100
+
+
+def test_chance_pairs_of_unequal_audiences_are_dropped_before_the_shuffle(spark):
+    dice = random.Random(7)
+    audiences = [dice.sample(range(2000), size) for size in [40] * 150 + [120] * 6]
+    audiences.append(audiences[-1][:24])
+    heard = [(f"U{user}", f"S{song}") for song, users in enumerate(audiences) for user in users]
+    candidates = candidate_pairs(tuples(spark, heard, HEARD), 3, Fraction(1, 5), 512)
+    assert ("S156", "S155") in [(pair.small, pair.large) for pair in candidates.collect()]
+    by_pair = r"Exchange hashpartitioning\(small"
+    assert 0 < total(steps_of(candidates), by_pair, "shuffleRecordsWritten") < 150
